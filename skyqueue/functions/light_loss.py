@@ -1,0 +1,138 @@
+"""How far a fibre must be placed beside a star to lose a given number of magnitudes of its light."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple, Protocol
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skyqueue.functions.values import first_that_holds
+from skyqueue.settings import BRIGHTNESS_CLASSES, INSTRUMENTS
+
+
+class Curve(Protocol):
+    @property
+    def max_excess(self) -> float:
+        """The greatest excess brightness, in magnitudes, that an offset can remove."""
+
+    def offset(self, excess: str) -> Column:
+        """The offset in arcsec for an excess from 0 to ``max_excess``."""
+
+
+@dataclass(frozen=True)
+class LinearCurve:
+    """Straight lines between measured ``(excess, arcsec)`` points, which start at an excess of 0."""
+
+    points: tuple[tuple[float, float], ...]
+
+    def __post_init__(self) -> None:
+        excesses = [excess for excess, _ in self.points]
+        if len(excesses) < 2 or excesses[0] != 0 or any(low >= high for low, high in pairwise(excesses)):
+            raise ValueError("A curve needs at least two points whose excess rises from 0")
+
+    @property
+    def max_excess(self) -> float:
+        return float(self.points[-1][0])
+
+    def offset(self, excess: str) -> Column:
+        segments = " ".join(
+            f"WHEN {excess} <= {x1}D THEN {y0}D + ({excess} - {x0}D) * {(y1 - y0) / (x1 - x0)}D"
+            for (x0, y0), (x1, y1) in pairwise(self.points)
+        )
+        return F.expr(f"CASE {segments} END")
+
+
+@dataclass(frozen=True)
+class MoffatCurve:
+    """A star with a Moffat profile seen through a round fibre. Lengths are in arcsec.
+
+    ``margin`` is the number of magnitudes to lose on top of the excess, as a reserve against poor seeing.
+    """
+
+    fiber_diameter: float
+    fwhm: float
+    beta: float = 3.0
+    margin: float = 0.0
+    max_offset: float = 6.0
+
+    def loss(self, offsets: np.ndarray) -> np.ndarray:
+        """Magnitudes lost at these offsets compared with a centred fibre.
+
+        By Green's theorem the light in the fibre is an integral around its rim of the profile's encircled
+        energy. The integrand is smooth and periodic, so an even sum converges very fast.
+        """
+        radius = self.fiber_diameter / 2
+        core = (self.fwhm / 2) ** 2 / (2 ** (1 / self.beta) - 1)
+        shift = np.append(offsets, 0.0)[:, np.newaxis]
+        along = shift * radius * np.cos((np.arange(64) + 0.5) * np.pi / 64)
+        squared = shift**2 + radius**2 + 2 * along
+        light = np.mean((1 - (1 + squared / core) ** (1 - self.beta)) * (radius**2 + along) / squared, axis=1)
+        return 2.5 * np.log10(light[-1] / light[:-1])
+
+    @cached_property
+    def max_excess(self) -> float:
+        return float(self.loss(np.array([self.max_offset]))[0]) - self.margin
+
+    def offset(self, excess: str, steps: int = 256) -> Column:
+        """Invert the model through a table that is even in the root of the loss, where it is nearly straight."""
+        offsets = np.linspace(0, self.max_offset, 16 * steps)
+        roots = np.sqrt(self.loss(offsets))
+        table = np.interp(np.linspace(0, roots[-1], steps + 1), roots, offsets)
+        knots = F.expr(f"array({', '.join(f'{value}D' for value in table)})")
+        place = F.sqrt(F.col(excess) + self.margin) * float(steps / roots[-1])
+        below = F.least(place.cast("int"), F.lit(steps - 1))
+        return knots[below] + (knots[below + 1] - knots[below]) * (place - below)
+
+
+class Setup(NamedTuple):
+    """What a light-loss curve depends on."""
+
+    observatory: str
+    fiber_type: str
+    brightness_class: str
+
+
+@dataclass(frozen=True)
+class OffsetCurves:
+    """A curve per set-up, and one for all other rows. Where there is no curve, nothing can be offset."""
+
+    default: Curve | None = None
+    by_setup: Mapping[Setup, Curve] = field(default_factory=dict)
+
+    def choose(self, value_of: Callable[[Curve], Column | float]) -> Column:
+        """Evaluate something on each row's own curve."""
+        cases = [
+            (value_of(curve), F.array(*Setup._fields) == F.lit(list(setup))) for setup, curve in self.by_setup.items()
+        ]
+        return first_that_holds(cases, None if self.default is None else value_of(self.default)).cast("double")
+
+
+STANDARD_CURVES = OffsetCurves(LinearCurve(((0, 0), (1, 1.5), (4, 3))))
+
+# Nominal values of the physical model: arcsec, except the wavelength in nm and the margin in magnitudes.
+FIBER_DIAMETER = {"APO": 2.0, "LCO": 1.3}
+SEEING_AT_500_NM = {"APO": 1.5, "LCO": 1.1}
+WAVELENGTH = {"BOSS": 540, "APOGEE": 1600}
+MARGIN = {"bright": 0.25, "dark": 0.5}
+
+
+def physical_curves() -> OffsetCurves:
+    """The Moffat model for every set-up. Seeing sharpens with the fifth root of the wavelength."""
+    return OffsetCurves(
+        by_setup={
+            Setup(site, instrument, brightness): MoffatCurve(
+                fiber_diameter=diameter,
+                fwhm=SEEING_AT_500_NM[site] * (500 / WAVELENGTH[instrument]) ** 0.2,
+                margin=MARGIN[brightness],
+            )
+            for site, diameter in FIBER_DIAMETER.items()
+            for instrument in INSTRUMENTS
+            for brightness in BRIGHTNESS_CLASSES
+        }
+    )

@@ -1,0 +1,35 @@
+"""Frames with a declared schema: projected, empty or made from a few parameter rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from skyqueue.schemas import Schema
+
+
+def project(frame: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, in its order and types. A missing column is an error."""
+    return frame.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+
+
+def pad(frame: DataFrame, schema: Schema) -> DataFrame:
+    """Like :func:`project`, but a column that the frame lacks is filled with nulls."""
+    present = {name: f"`{name}`" for name in frame.columns}
+    return frame.selectExpr(
+        *(f"cast({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
+    )
+
+
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as empty."""
+    return pad(spark.range(0).select(), schema).limit(0)
+
+
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:
+    """Rows held in the plan itself, so reading them starts no Python worker."""
+    if not rows:
+        return empty_frame(spark, schema)
+    return project(spark.createDataFrame(pa.table(dict(zip(schema, map(list, zip(*rows)))))), schema)
