@@ -6,9 +6,12 @@ two polar caps grow by four pixels each; those of the belt between them hold ``4
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.functions.sphere import valid_position_sql
+from skyqueue.functions.values import opaque
+
 # The resolution of bright-neighbour masks: pixels about 0.8 arcsec wide.
 MASK_NSIDE = 2**18
 
@@ -18,29 +21,31 @@ def pixel_count(nside: int) -> int:
     return 12 * nside * nside
 
 
-def ring_pixel(nside: int, ra: str = "ra", decl: str = "decl") -> Column:
-    """The pixel that holds a valid position.
+def with_pixel(frame: DataFrame, nside: int, name: str = "pixel") -> DataFrame:
+    """Add the pixel that holds ``ra`` and ``decl``, or null if they are not a valid position.
 
-    Pixel edges form two families of diagonal lines. Counting the lines of each family that lie below the
-    position gives its ring and its place in the ring.
+    Pixel edges form two families of diagonal lines. Counting the lines of each family up to the position
+    gives its ring and its place in the ring. Each step is a column of its own, so it is computed once.
     """
     n = f"{nside}L"
-    z, turn = f"sin(radians({decl}))", f"({ra} / 90)"
-
-    rising = f"floor({n} * ({turn} + 0.5D) - {n} * {z} * 0.75D)"
-    falling = f"floor({n} * ({turn} + 0.5D) + {n} * {z} * 0.75D)"
-    belt_ring = f"({n} + {rising} - {falling})"
-    belt_place = f"pmod(shiftright({rising} + {falling} - {n} + 1 + ({belt_ring} & 1), 1), 4 * {n})"
-
-    from_pole = f"({n} * cos(radians({decl})) / sqrt((1 + abs({z})) / 3))"
-    cap_ring = f"(floor({turn} % 1 * {from_pole}) + floor((1 - {turn} % 1) * {from_pole}) + 1)"
-    cap_place = f"floor({turn} * {cap_ring}) % (4 * {cap_ring})"
-
-    return F.expr(
-        f"""CASE WHEN abs({z}) <= 2D / 3 THEN 2 * {n} * ({n} - 1) + 4 * {n} * {belt_ring} + {belt_place}
-                 WHEN {decl} > 0 THEN 2 * {cap_ring} * ({cap_ring} - 1) + {cap_place}
-                 ELSE 12 * {n} * {n} - 2 * {cap_ring} * ({cap_ring} + 1) + {cap_place} END"""
-    )
+    in_belt = "abs(_z) <= 2D / 3"
+    steps = [
+        {"_z": f"if({valid_position_sql()}, sin(radians(decl)), NULL)", "_turn": "ra / 90"},
+        {"_from_pole": f"{n} * cos(radians(decl)) / sqrt((1 + abs(_z)) / 3)", "_fraction": "_turn - floor(_turn)"},
+        {
+            "_rising": f"floor(if({in_belt}, {n} * (_turn + 0.5D) - {n} * _z * 0.75D, _fraction * _from_pole))",
+            "_falling": f"floor(if({in_belt}, {n} * (_turn + 0.5D) + {n} * _z * 0.75D, (1 - _fraction) * _from_pole))",
+        },
+        {"_ring": f"if({in_belt}, {n} + _rising - _falling, _rising + _falling + 1)"},
+    ]
+    belt_place = f"shiftright(_rising + _falling + (_ring & 1) + 7 * {n} + 1, 1) % (4 * {n})"
+    belt_pixel = f"2 * {n} * ({n} - 1) + 4 * {n} * _ring + {belt_place}"
+    cap_start = f"if(_z > 0, 2 * _ring * (_ring - 1), 12 * {n} * {n} - 2 * _ring * (_ring + 1))"
+    cap_pixel = f"{cap_start} + floor(_turn * _ring) % (4 * _ring)"
+    for step in steps:
+        frame = frame.withColumns({column: F.expr(formula) for column, formula in step.items()})
+    indexed = frame.withColumn(name, opaque(F.expr(f"if({in_belt}, {belt_pixel}, {cap_pixel})")))
+    return indexed.drop(*(column for step in steps for column in step))
 
 
 def ring_number(nside: int, decl: str) -> Column:

@@ -24,13 +24,18 @@ LIMIT_BANDS = {
 }
 
 
-def measured(magnitude: str) -> Column:
-    """The magnitude, or null if it is NaN or a stand-in. Stand-ins are compared in single precision."""
-    stand_ins = ", ".join(f"float({value})" for value in STAND_IN_MAGNITUDES)
-    return F.expr(f"if(isnan({magnitude}) OR {magnitude} IN ({stand_ins}), NULL, {magnitude})")
+def measured_sql(magnitude: str) -> str:
+    """SQL for the magnitude, or null if it is NaN or a stand-in. Stand-ins are compared in single precision."""
+    stand_ins = ", ".join(f"{value}F" for value in STAND_IN_MAGNITUDES)
+    return f"if(isnan({magnitude}) OR {magnitude} IN ({stand_ins}), NULL, {magnitude})"
 
 
-def bound_sql(limits: str, position: int) -> str:
-    """SQL for one entry of a limit list, counted from 0, or null where the list sets no bound."""
-    entry = f"get({limits}, {position})"
-    return f"if(isnan({entry}) OR {entry} = {NO_BOUND}, NULL, {entry})"
+def magnitude_list() -> Column:
+    """A request's measured magnitudes in the order of the limit lists."""
+    columns = ", ".join(column or "NULL" for column in LIMIT_BANDS.values())
+    return F.expr(f"transform(array({columns}), magnitude -> double({measured_sql('magnitude')}))")
+
+
+def bound_list(limits: str) -> Column:
+    """A limit list with null wherever it sets no bound."""
+    return F.expr(f"transform({limits}, entry -> if(isnan(entry) OR entry = {NO_BOUND}, NULL, entry))")

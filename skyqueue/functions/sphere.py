@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 ARCSEC_PER_DEGREE = 3600.0
 
 
+def valid_position_sql(ra: str = "ra", decl: str = "decl") -> str:
+    return f"{ra} IS NOT NULL AND {decl} IS NOT NULL AND {ra} >= 0 AND {ra} < 360 AND {decl} > -90 AND {decl} < 90"
+
+
 def valid_position(ra: str = "ra", decl: str = "decl") -> Column:
     """True for ``ra`` in [0, 360) and ``decl`` in (-90, 90); false for null and NaN."""
-    return F.expr(
-        f"{ra} IS NOT NULL AND {decl} IS NOT NULL AND {ra} >= 0 AND {ra} < 360 AND {decl} > -90 AND {decl} < 90"
-    )
+    return F.expr(valid_position_sql(ra, decl))
 
 
 def haversine_sql(ra1: str, decl1: str, ra2: str, decl2: str) -> str:

@@ -35,11 +35,16 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def spelling(*kinds: str) -> str:
+    """A regular expression for comma-separated values of these types, any of which may be empty."""
+    return r"\A" + ",".join(f"(?:{_SPELLINGS[kind]})?" for kind in kinds) + r"\z"
+
+
 def parse_text(text: str, kind: str) -> Column:
     """Text as a value of the given type, or null if it is misspelt or out of range."""
     if kind == "string":
         return F.expr(text)
-    return F.expr(rf"if({text} RLIKE r'\A(?:{_SPELLINGS[kind]})\z', try_cast({text} AS {kind}), NULL)")
+    return F.expr(f"if({text} RLIKE r'{spelling(kind)}', try_cast({text} AS {kind}), NULL)")
 
 
 def parse_braced_list(text: str, element_kind: str) -> Column:

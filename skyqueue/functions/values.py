@@ -28,6 +28,15 @@ def look_up(name: str, table: Mapping[Any, Any]) -> Column:
     return first_that_holds((value, F.col(name) == key) for key, value in table.items())
 
 
+def opaque(value: Column) -> Column:
+    """The same value, through a one-row generator that the optimizer does not look behind.
+
+    For a join key or a filtered column, Spark otherwise substitutes the whole chain of formulas that led
+    to it, which takes seconds of planning once that chain is a few steps long.
+    """
+    return F.explode(F.array(value))
+
+
 def change_kind(old: str, new: str) -> Column:
     """How a value changed: 'same', 'set', 'cleared' or 'changed'. Null equals null and NaN equals NaN."""
     return F.expr(

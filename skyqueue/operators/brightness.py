@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.functions.healpix import MASK_NSIDE, ring_pixel
+from skyqueue.functions.healpix import MASK_NSIDE, with_pixel
 from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves
-from skyqueue.functions.magnitudes import LIMIT_BANDS, bound_sql, measured
+from skyqueue.functions.magnitudes import LIMIT_BANDS, bound_list, magnitude_list
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds
 from skyqueue.operators.motion import apply_offsets, propagate_positions
@@ -29,32 +29,23 @@ MAX_DESIGN_MODES = 1000
 
 OFFSET_APPLIED, OFFSET_NOT_NEEDED, NO_USABLE_MAGNITUDE, OFFSET_NOT_ALLOWED, BEYOND_CURVE = 0, 1, 2, 4, 8
 
-_SUBMITTED_BANDS = {band: column for band, column in LIMIT_BANDS.items() if column}
-
 
 def _limits_by_instrument(design_modes: DataFrame) -> DataFrame:
-    """One row per mode and instrument with a column ``min_<band>`` and ``max_<band>`` for every band."""
+    """One row per mode and instrument with its lists of bounds, ``minima`` and ``maxima``."""
     lists = ", ".join(
         f"'{name}', {name.lower()}_bright_limit_targets_min, {name.lower()}_bright_limit_targets_max"
         for name in INSTRUMENTS
     )
-    bounds = [
-        f"{bound_sql(f'{side}_list', position)} AS {side}_{band}"
-        for position, band in enumerate(LIMIT_BANDS)
-        for side in ("min", "max")
-    ]
-    stacked = design_modes.selectExpr(
-        "design_mode", f"stack({len(INSTRUMENTS)}, {lists}) AS (fiber_type, min_list, max_list)"
-    )
-    return stacked.selectExpr("design_mode", "fiber_type", *bounds)
+    stacked = design_modes.selectExpr("design_mode", f"stack({len(INSTRUMENTS)}, {lists}) AS (fiber_type, minima, maxima)")
+    return stacked.withColumns({name: bound_list(name) for name in ("minima", "maxima")})
 
 
 def mode_limits(design_modes: DataFrame) -> DataFrame:
     """One row per mode, instrument and band that has a bound."""
-    bands = ", ".join(f"'{band}', min_{band}, max_{band}" for band in LIMIT_BANDS)
     return (
         _limits_by_instrument(design_modes)
-        .selectExpr("design_mode", "fiber_type", f"stack({len(LIMIT_BANDS)}, {bands}) AS (band, mag_min, mag_max)")
+        .selectExpr("*", f"posexplode(array{tuple(LIMIT_BANDS)}) AS (place, band)")
+        .selectExpr("design_mode", "fiber_type", "band", "get(minima, place) AS mag_min", "get(maxima, place) AS mag_max")
         .where("mag_min IS NOT NULL OR mag_max IS NOT NULL")
     )
 
@@ -91,9 +82,7 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
     ``offset_arcsec``; ``waived``, if an offset removes the excess; and the verdict ``magnitude_valid``.
     Missing magnitudes are not compared. Curves that differ by site need a column ``observatory``.
     """
-    values = {f"_{band}": measured(column).cast("double") for band, column in _SUBMITTED_BANDS.items()}
-    outside = " OR ".join(f"_{band} <= min_{band} OR _{band} >= max_{band}" for band in _SUBMITTED_BANDS)
-    excess = f"greatest({', '.join(f'min_{band} - _{band}' for band in _SUBMITTED_BANDS)})"
+    overshoot = "array_max(zip_with({}, {}, (low, high) -> low - high))"
     flag = first_that_holds(
         [
             (NO_USABLE_MAGNITUDE, "excess IS NULL"),
@@ -105,10 +94,14 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
     )
     waived = F.expr(f"offset_flag = {OFFSET_APPLIED}")
     return (
-        applicable_modes(requests, design_modes)
-        .withColumns(values)
-        .selectExpr("*", f"({outside}) IS NOT TRUE AS within_limits", f"{excess} AS excess")
-        .withColumn("offset_flag", flag)
+        applicable_modes(requests.withColumn("magnitudes", magnitude_list()), design_modes)
+        .withColumns(
+            {
+                "excess": F.expr(overshoot.format("minima", "magnitudes")),
+                "shortfall": F.expr(overshoot.format("magnitudes", "maxima")),
+            }
+        )
+        .withColumns({"within_limits": F.expr("(excess >= 0 OR shortfall >= 0) IS NOT TRUE"), "offset_flag": flag})
         .withColumns(
             {
                 "offset_arcsec": F.when(waived, curves.choose(lambda curve: curve.offset("excess"))).otherwise(0.0),
@@ -116,7 +109,7 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
                 "magnitude_valid": F.col("within_limits") | waived,
             }
         )
-        .drop(*values, *(f"{side}_{band}" for band in LIMIT_BANDS for side in ("min", "max")))
+        .drop("magnitudes", "minima", "maxima", "shortfall")
     )
 
 
@@ -146,7 +139,7 @@ def check_brightness(
     in_force = ~F.col("design_mode").isin(unmasked)
     checked = check_magnitudes(requests.where(valid_position()), design_modes, curves)
     pointings = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
-    pointings = pointings.withColumns({"pixel": ring_pixel(MASK_NSIDE), "mask_in_force": in_force})
+    pointings = with_pixel(pointings, MASK_NSIDE).withColumn("mask_in_force", in_force)
     key = ["pixel", "design_mode", "fiber_type"]
     spoilt = masks.where(in_force).select(*key).distinct().withColumn("_spoilt", F.lit(True))
     looked_up = join_hot_keys(pointings, spoilt, key, "left")
@@ -167,12 +160,12 @@ def usable_mode_count(labels: Sequence[str]) -> Column:
     return F.expr(" + ".join(["0", *(f"int(`bn_{label}_valid` AND `mag_lim_{label}_valid`)" for label in labels)]))
 
 
-def with_mode_flags(rows: DataFrame, verdicts: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add a neighbour flag and a magnitude flag per mode to the rows whose request can be checked.
+def with_mode_flags(requests: DataFrame, verdicts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add a neighbour flag and a magnitude flag per mode to the requests that can be checked.
 
     ``verdicts`` comes from :func:`check_brightness`. A mode that does not apply to a request is false.
     """
-    rows = checkable(rows).where(valid_position())
+    rows = checkable(requests).where(valid_position())
     if not (flags := flag_columns(labels)):
         return rows
     passed = verdicts.groupBy("target_id").agg(
@@ -181,7 +174,7 @@ def with_mode_flags(rows: DataFrame, verdicts: DataFrame, labels: Sequence[str])
             for name, (verdict, label) in flags.items()
         )
     )
-    flagged = join_hot_keys(rows, passed, "target_id", "left")
+    flagged = rows.join(passed, "target_id", "left")
     return flagged.withColumns({name: F.expr(f"`{name}` IS TRUE") for name in flags})
 
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +14,14 @@ from skyqueue.errors import ConfigurationError, ValidationError
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, haversine_sql, separation, unit_vector, valid_position
 from skyqueue.functions.values import look_up
 from skyqueue.operators.cone import cone_join, distinct_positions, nearest_within
+from skyqueue.operators.field_index import candidate_index, tile_of
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize, materialize_measuring
+from skyqueue.runtime import materialize, materialize_measuring, session_settings
 from skyqueue.settings import OBSERVATORIES, Observatory
 
-# The largest plan and sky index that are broadcast: about 5 MB and 100 MB.
+# The largest plan, and the most rows of its sky index, that are broadcast: about 5 MB and 64 MB.
 MAX_BROADCAST_FIELDS = 50_000
-MAX_BROADCAST_CANDIDATES = 1_500_000
-
-# The index starts from the whole sky and splits its tiles to each of these widths, in degrees, in turn.
-_TILE_WIDTHS = (90.0, 30.0, 10.0, 5.0, 2.5, 1.25)
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
 _SQUARE_DEGREES_OF_SKY = 4 * math.pi * math.degrees(1) ** 2
 
@@ -45,65 +44,45 @@ def with_nearest_field(
     ``field_pk``. With a plan small enough to broadcast, the targets are not shuffled at all.
     """
     planned = plan_fields(fields, plan_name)
-    n_fields = planned.count()
-    if n_fields == 0:
+    centres = planned.selectExpr("field_pk", "field_ra AS ra", "field_dec AS decl")
+    bounded = centres.limit(max_broadcast_fields + 1).toArrow()
+    if bounded.num_rows == 0:
         raise ConfigurationError(f"The field plan {plan_name!r} has no fields")
     placed = targets.where(valid_position())
-    centres = distinct_positions(planned.selectExpr("field_pk", "field_ra AS ra", "field_dec AS decl"), "field_pk")
-    if n_fields <= max_broadcast_fields:
-        matched = _nearest_by_index(placed, centres).join(F.broadcast(planned), "field_pk", "left")
+    index = candidate_index(bounded, MAX_BROADCAST_CANDIDATES) if bounded.num_rows <= max_broadcast_fields else None
+    if index is not None:
+        matched = _nearest_by_index(placed, index).join(F.broadcast(planned), "field_pk", "left")
     else:
-        matched = join_hot_keys(_nearest_by_widening(placed, centres, n_fields), planned, "field_pk")
+        matched = join_hot_keys(_nearest_by_widening(placed, centres), planned, "field_pk")
     return matched.withColumn("field_separation", separation("ra", "decl", "field_ra", "field_dec"))
 
 
-def _sky_index(centres: DataFrame) -> DataFrame:
-    """For each small tile of the sky, the few fields that can be nearest to a point in it.
-
-    No point of a tile is further from its middle than half its diagonal. So by the triangle inequality a
-    field can only win if it is at most one diagonal further from the middle than the closest field. Each
-    split hands a tile's candidates to its children, which narrow them down in the same way.
-    """
+def _nearest_by_index(targets: DataFrame, index: pa.Table) -> DataFrame:
+    """Keep the candidate of a target's tile that no other one beats: two broadcast joins and no shuffle."""
+    # Rows held in the plan itself would be walked by every pass of the optimizer.
+    with session_settings(targets.sparkSession, {"spark.sql.execution.arrow.localRelationThreshold": 0}):
+        candidates = targets.sparkSession.createDataFrame(index)
+    own, rival = (candidates.toDF(*(f"{role}_{name}" for name in index.column_names)) for role in ("own", "rival"))
     vector = unit_vector()
-    candidate = F.struct("field_pk", "ra", "decl", *vector)
-    tiles = centres.withColumns(vector).agg(F.collect_list(candidate).alias("_candidates"))
-    tiles = tiles.withColumns({"_column": F.lit(0), "_row": F.lit(0)})
-    alignment = "field._x * _x + field._y * _y + field._z * _z"
-    closest = f"acos(least(array_max(transform(_candidates, field -> {alignment})), 1))"
-    across, up = 360.0, 180.0
-    for width in _TILE_WIDTHS:
-        for axis, pieces in (("_column", round(across / width)), ("_row", round(up / width))):
-            tiles = tiles.withColumn(axis, F.expr(f"explode(sequence({axis} * {pieces}, ({axis} + 1) * {pieces} - 1))"))
-        if width == _TILE_WIDTHS[0]:
-            tiles = tiles.repartition(round(across * up / width**2))
-        middles = tiles.withColumns(unit_vector(f"(_column + 0.5D) * {width}D", f"(_row + 0.5D) * {width}D - 90"))
-        threshold = f"cos(least({closest} + radians({width}D) * sqrt(2), pi())) - 1e-9"
-        # As a plain column the threshold would be inlined into the filter and computed again for every field.
-        narrowed = f"transform(array({threshold}), bar -> filter(_candidates, field -> {alignment} >= bar))[0]"
-        tiles = middles.selectExpr("_column", "_row", f"{narrowed} AS _candidates")
-        across = up = width
-    return tiles
-
-
-def _nearest_by_index(targets: DataFrame, centres: DataFrame) -> DataFrame:
-    index, n_candidates = materialize_measuring(_sky_index(centres), F.sum(F.size("_candidates")))
-    width = _TILE_WIDTHS[-1]
-    tile = {
-        "_column": F.expr(f"least(int(ra / {width}D), {round(360 / width) - 1})"),
-        "_row": F.expr(f"least(int((decl + 90) / {width}D), {round(180 / width) - 1})"),
-    }
-    ranked = f"struct({haversine_sql('ra', 'decl', 'field.ra', 'field.decl')}, field.field_pk AS field_pk)"
+    lead = " + ".join(f"{axis} * (rival{axis} - own{axis})" for axis in vector)
+    own_rank, rival_rank = (
+        f"named_struct('angle', {haversine_sql('ra', 'decl', f'{role}_ra', f'{role}_decl')}, 'pk', {role}_field_pk)"
+        for role in ("own", "rival")
+    )
+    # A dot product decides all but the near ties, which get the exact comparison.
+    beats = f"rival_field_pk <> own_field_pk AND if(abs({lead}) > 1e-12, {lead} > 0, {rival_rank} < {own_rank})"
     return (
-        targets.withColumns(tile)
-        .join(F.broadcast(index) if n_candidates <= MAX_BROADCAST_CANDIDATES else index.hint("merge"), list(tile))
-        .withColumn("field_pk", F.expr(f"array_min(transform(_candidates, field -> {ranked})).field_pk"))
-        .drop(*tile, "_candidates")
+        targets.withColumns({**vector, "own_tile": tile_of()})
+        .join(F.broadcast(own), "own_tile")
+        .join(F.broadcast(rival), F.expr(f"own_tile = rival_tile AND {beats}"), "left_anti")
+        .withColumn("field_pk", F.col("own_field_pk"))
+        .drop(*vector, *own.columns)
     )
 
 
-def _nearest_by_widening(targets: DataFrame, centres: DataFrame, n_fields: int) -> DataFrame:
+def _nearest_by_widening(targets: DataFrame, centres: DataFrame) -> DataFrame:
     """Search in cones that start at the mean field spacing and double until every position has a field."""
-    positions = materialize(centres)
+    positions, n_fields = materialize_measuring(distinct_positions(centres, "field_pk"), F.count("*"))
     unplaced = materialize(targets.select("ra", "decl").distinct())
     radius = math.sqrt(_SQUARE_DEGREES_OF_SKY / n_fields) * ARCSEC_PER_DEGREE
     found = []

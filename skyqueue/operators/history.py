@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyqueue.functions.healpix import pixel_count, ring_pixel
+from skyqueue.functions.healpix import pixel_count, with_pixel
 from skyqueue.functions.nights import mjd_of, night_of
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import is_finite
@@ -191,8 +191,8 @@ def coverage_map(catalog: DataFrame, targets: DataFrame, log: DataFrame, nside:
     return (
         union_sources(
             [
-                objects.select(ring_pixel(nside).alias("pixel"), "version_id", "n_logged"),
-                targets.where(valid_position()).select(ring_pixel(nside).alias("pixel"), "target_id"),
+                with_pixel(objects, nside).select("pixel", "version_id", "n_logged"),
+                with_pixel(targets.where(valid_position()), nside).select("pixel", "target_id"),
                 catalog.sparkSession.range(pixel_count(nside)).toDF("pixel"),
             ]
         )

@@ -1,8 +1,8 @@
 """Which requests still need observing, given the exposures that the observatories have logged.
 
 The log is the largest table and a monitored object can hold a large share of it, as well as many requests.
-Requests start on whole MJDs, so the log is first reduced to one count per object, site and day. An object's
-calendar is then no longer than the days in operation, and a request meets one calendar, not many exposures.
+Requests start on whole MJDs, so the log is first reduced to one count per object, site and day. A request
+then meets at most one row for each day in operation, however often its object was observed.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds, is_finite
 from skyqueue.operators.skew import join_hot_keys, top_per_key
 from skyqueue.operators.submissions import DEFAULT_PRIORITY
+from skyqueue.runtime import materialize
 from skyqueue.settings import INSTRUMENTS
 
 OBJECT_AT_SITE = ("catalogid", "observatory")
 JULIAN_DATE_OF_MJD_ZERO = 2_400_000.5
 
 LISTED_STATUSES = ("marked_observed", "zero_priority", "not_started", "ready")
+URGENCY_COLUMNS = ("field_pk", "field_id", "fiber_type", "priority", "observed", "observe_until_mjd")
 
 
 def is_live(night: int) -> Column:
@@ -55,19 +57,14 @@ def exposures(log: DataFrame, epoch_offset: float = 0.0) -> DataFrame:
     return timed.withColumn("day", F.ceil("epoch"))
 
 
-def _with_done_counts(pairs: DataFrame, exposed: DataFrame, counts: dict[str, Column]) -> DataFrame:
-    """Add named counts of the exposures of each pair's object and site after its ``observe_from_mjd``."""
-    calendars = (
-        exposed.groupBy(*OBJECT_AT_SITE, "day")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .groupBy(*OBJECT_AT_SITE)
-        .agg(F.collect_list(F.struct("day", *counts)).alias("_calendar"))
-    )
-    since_start = "coalesce(aggregate(_calendar, 0L, (n, entry) -> n + if(entry.day > observe_from_mjd, {}, 0)), 0)"
+def _with_done_counts(pairs: DataFrame, exposed: DataFrame, counts: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+    """Each pair's terms and ``keep`` columns, with named counts of its exposures after ``observe_from_mjd``."""
+    columns = list(dict.fromkeys(["target_id", *OBJECT_AT_SITE, "observe_from_mjd", "n_exposures", *keep]))
+    daily = exposed.groupBy(*OBJECT_AT_SITE, "day").agg(*(count.alias(name) for name, count in counts.items()))
     return (
-        join_hot_keys(pairs, calendars, OBJECT_AT_SITE, "left")
-        .withColumns({name: F.expr(since_start.format(f"entry.{name}")) for name in counts})
-        .drop("_calendar")
+        join_hot_keys(pairs.selectExpr(*columns), daily, OBJECT_AT_SITE, "left")
+        .groupBy(*columns)
+        .agg(*(F.expr(f"sum(if(day > observe_from_mjd, {name}, 0)) AS {name}") for name in counts))
     )
 
 
@@ -76,9 +73,12 @@ def pair_with_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     return join_hot_keys(objects, requests.drop("catalogid"), "target_id")
 
 
-def unfinished(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
-    """The pairs, placed at an observatory, that want more exposures than their ``n_done``."""
-    return _with_done_counts(pairs, exposed, {"n_done": F.count("*")}).where("n_exposures > n_done")
+def unfinished(pairs: DataFrame, exposed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pairs, placed at an observatory, that want more exposures than their ``n_done``.
+
+    Beside the ids, the observatory and the request's terms, only the ``keep`` columns are carried along.
+    """
+    return _with_done_counts(pairs, exposed, {"n_done": F.count("*")}, keep).where("n_exposures > n_done")
 
 
 def list_changes(pairs: DataFrame, exposed: DataFrame, tonight: int, earlier: datetime) -> DataFrame:
@@ -89,7 +89,7 @@ def list_changes(pairs: DataFrame, exposed: DataFrame, tonight: int, earlier: da
     cutoff = F.lit(earlier)
     counts = {"n_done": F.count("*"), "n_done_then": F.count_if(F.col("logged_at") <= cutoff)}
     stored_then = F.coalesce(F.col("added_date") <= cutoff, F.lit(True))
-    compared = _with_done_counts(pairs, exposed, counts).withColumns(
+    compared = _with_done_counts(pairs, exposed, counts, ["active", "observe_until_mjd", "added_date"]).withColumns(
         {
             "listed_now": is_live(tonight) & F.expr("n_exposures > n_done"),
             "listed_then": stored_then & F.expr("n_exposures > n_done_then"),
@@ -131,9 +131,12 @@ def target_statuses(
 
 
 def most_urgent_per_field(eligible: DataFrame, tonight: int, count: int = 3) -> DataFrame:
-    """The first targets of each field and instrument by priority, then by nearest expiry."""
-    group: Sequence[str] = ["field_pk", "fiber_type"]
-    candidates = (
+    """The first targets of each field and instrument by priority, then by nearest expiry.
+
+    ``eligible`` must carry the ``URGENCY_COLUMNS``.
+    """
+    group = ["field_pk", "fiber_type"]
+    candidates = materialize(
         eligible.fillna({"priority": DEFAULT_PRIORITY})
         .where(F.expr(f"fiber_type IN {INSTRUMENTS} AND priority > 0") & ~is_held_back(tonight))
         .select(*group, "field_id", "observatory", "target_id", "priority", "observe_until_mjd")
@@ -143,6 +146,6 @@ def most_urgent_per_field(eligible: DataFrame, tonight: int, count: int = 3) ->
     sizes = candidates.groupBy(*group).agg(F.count("*").alias("n_candidates"))
     return (
         top_per_key(candidates, group, urgency, count)
-        .join(sizes, list(group))
+        .join(sizes, group)
         .select(*group, "place", "field_id", "observatory", "target_id", "priority", "n_candidates")
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.functions.magnitudes import measured
+from skyqueue.functions.magnitudes import measured_sql
 from skyqueue.functions.nights import utc_date
 from skyqueue.functions.values import is_finite
 from skyqueue.schemas import SURVEY_BANDS
@@ -45,7 +45,7 @@ def magnitude_quantiles(
     values = sources.unpivot([], list(SURVEY_BANDS), "band", "magnitude")
     fractions = [point / 100 for point in percent_points]
     return (
-        values.where(is_finite("magnitude") & measured("magnitude").isNotNull())
+        values.where(is_finite("magnitude") & F.expr(measured_sql("magnitude")).isNotNull())
         .groupBy("band")
         .agg(
             F.count("*").alias("n_values"),

@@ -64,8 +64,11 @@ def match_and_publish(store: Store, clock: Clock, options: IntakeOptions = Intak
     report = IntakeReport(n_links=crossmatch(store, options.match_plan).n_links)
     if not options.publish:
         return report
-    n_published = publish(store, clock, options.carton)
-    return replace(report, n_published=n_published, n_identities=assign_identities(store, clock))
+    # The two read the same links and write different tables.
+    n_published, n_identities = run_together(
+        store.spark, lambda: publish(store, clock, options.carton), lambda: assign_identities(store, clock)
+    )
+    return replace(report, n_published=n_published, n_identities=n_identities)
 
 
 def process_files(

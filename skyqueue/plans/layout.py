@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.functions.healpix import MASK_NSIDE, ring_pixel
+from skyqueue.functions.healpix import MASK_NSIDE, with_pixel
 from skyqueue.functions.nights import exposure_night
-from skyqueue.functions.sphere import valid_position
 from skyqueue.settings import OBSERVATORIES, Observatory
 from skyqueue.sources import files
 
@@ -28,11 +27,8 @@ def _write_partitioned(frame: DataFrame, path: str, partition: str, order: str)
 
 def write_catalog_by_region(catalog: DataFrame, path: str, region_nside: int = REGION_NSIDE) -> DataFrame:
     """Store the catalogue with its mask ``pixel``, by ``sky_region``. Both are null without a valid position."""
-    indexes = {
-        "pixel": F.when(valid_position(), ring_pixel(MASK_NSIDE)),
-        "sky_region": F.when(valid_position(), ring_pixel(region_nside)).cast("int"),
-    }
-    return _write_partitioned(catalog.withColumns(indexes), path, "sky_region", "pixel")
+    indexed = with_pixel(with_pixel(catalog, MASK_NSIDE), region_nside, "sky_region")
+    return _write_partitioned(indexed.withColumn("sky_region", F.expr("int(sky_region)")), path, "sky_region", "pixel")
 
 
 def write_log_by_night(

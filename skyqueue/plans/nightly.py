@@ -69,10 +69,12 @@ def object_pairs(store: Store, requests: DataFrame, options: NightlyOptions = Ni
     return pair_with_objects(requests, objects)
 
 
-def eligible_pairs(store: Store, placed: DataFrame, options: NightlyOptions = NightlyOptions()) -> DataFrame:
+def eligible_pairs(
+    store: Store, placed: DataFrame, options: NightlyOptions = NightlyOptions(), keep: Sequence[str] = ()
+) -> DataFrame:
     """The pairs of a placed request and a linked object that still need exposures, with ``n_done``."""
     exposed = exposures(store.read("fiber_assignments"), options.epoch_offset)
-    return unfinished(object_pairs(store, placed, options), exposed)
+    return unfinished(object_pairs(store, placed, options), exposed, keep)
 
 
 def nightly_list(store: Store, placed: DataFrame, clock: Clock, options: NightlyOptions = NightlyOptions()) -> DataFrame:
@@ -80,7 +82,8 @@ def nightly_list(store: Store, placed: DataFrame, clock: Clock, options: Nightly
     design_modes = store.read("design_modes")
     labels = mode_labels(design_modes) if options.flag_modes is None else options.flag_modes
     verdicts = check_brightness(placed, design_modes, store.read("bright_masks"), clock.year, options.curves)
-    flagged = with_mode_flags(eligible_pairs(store, placed, options), verdicts, labels)
+    eligible = eligible_pairs(store, placed, options).select("target_id", "catalogid")
+    flagged = pair_with_objects(with_mode_flags(placed, verdicts, labels), eligible)
     return project(flagged, {**NIGHTLY_TARGET, **dict.fromkeys(flag_columns(labels), "boolean")})
 
 

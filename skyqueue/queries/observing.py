@@ -18,8 +18,8 @@ from skyqueue.settings import OBSERVATORIES, Clock, Observatory
 from skyqueue.sources.tables import Store, read_table
 
 
-def _eligible(store: Store, clock: Clock) -> DataFrame:
-    return nightly.eligible_pairs(store, nightly.placed_requests(store, clock.tonight))
+def _eligible(store: Store, clock: Clock, keep: Sequence[str] = ()) -> DataFrame:
+    return nightly.eligible_pairs(store, nightly.placed_requests(store, clock.tonight), keep=keep)
 
 
 def export_nightly_targets(
@@ -34,7 +34,7 @@ def export_nightly_targets(
 
 def eligible_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """Which targets still need observing tonight, from where, and with how many exposures done."""
-    return _eligible(working_copy(spark, data_dir), clock).selectExpr(
+    return _eligible(working_copy(spark, data_dir), clock, keep=["field_id", "field_separation"]).selectExpr(
         "target_id", "catalogid", "field_id", "observatory", "field_separation", "int(n_exposures)", "n_done"
     )
 
@@ -49,7 +49,8 @@ def explain_target_status(spark: SparkSession, data_dir: str, clock: Clock = AS_
 
 def top_targets_per_field(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, count: int = 3) -> DataFrame:
     """The most urgent eligible targets of each field and instrument."""
-    return observing.most_urgent_per_field(_eligible(working_copy(spark, data_dir), clock), clock.tonight, count)
+    eligible = _eligible(working_copy(spark, data_dir), clock, keep=observing.URGENCY_COLUMNS)
+    return observing.most_urgent_per_field(eligible, clock.tonight, count)
 
 
 def nightly_list_changes(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, days: int = 7) -> DataFrame:

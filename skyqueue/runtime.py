@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -67,6 +70,17 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return materialize(frame.observe(observation, measure.alias("value"))), observation.get["value"]
 
 
+def materialize_lookup(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and mark the result for broadcast if it is measured to be small.
+
+    A checkpoint does not tell the planner its size, so without the mark a join would shuffle the other,
+    possibly huge, side first. The columns must be text or of a fixed size.
+    """
+    sizes = [f"coalesce(octet_length(`{name}`), 0) + 16L" if kind == "string" else "8L" for name, kind in frame.dtypes]
+    saved, n_bytes = materialize_measuring(frame, F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
+    return F.broadcast(saved) if n_bytes <= MAX_BROADCAST_BYTES else saved
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into scratch Parquet files.
 
