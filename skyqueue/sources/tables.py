@@ -25,6 +25,7 @@ from skyqueue.schemas import TABLES, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.frames import empty_frame, project
+from skyqueue.sources.mask_files import read_masks
 
 _PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace)(?:-(?P<label>.+))?")
 _COMPLETE_MARKER = "_COMPLETE"
@@ -135,11 +136,13 @@ class Store:
     """The tables of one installation, written under ``folder``.
 
     ``base_dir`` holds the tables to start from, each as ``name.parquet``. One that it lacks starts empty.
+    With a ``mask_folder``, the bright-neighbour masks are read from its files instead of from a table.
     """
 
     spark: SparkSession
     folder: str
     base_dir: str | None = None
+    mask_folder: str | None = None
 
     def __post_init__(self) -> None:
         if self.base_dir is not None and not files.exists(self.spark, self.base_dir):
@@ -152,4 +155,6 @@ class Store:
         return Table(self.spark, f"{self.folder}/{name}", schema or TABLES[name], base if has_base else None)
 
     def read(self, name: str) -> DataFrame:
+        if name == "bright_masks" and self.mask_folder is not None:
+            return read_masks(self.spark, self.mask_folder)
         return self.table(name).read()
