@@ -82,7 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     intake.add_argument("--publish", **switch, help="publish and assign identities after matching")
     intake.add_argument("--strict", action="store_true", help="fail on an invalid row instead of quarantining it")
     intake.add_argument("--normalize", action="store_true", help="forgive case and spaces in labels")
-    intake.add_argument("--screening", choices=("discard", "error", "off"), default="discard", help="for bright targets")
+    intake.add_argument(
+        "--screening", choices=("discard", "error", "off"), default="discard", help="for bright targets"
+    )
     listing.add_argument("--field-plan", default=FIELD_PLAN, help="plan whose fields the targets are placed in")
     listing.add_argument("--best-only", action="store_true", help="list a target only under its best link")
     listing.add_argument("--honor-holds", action="store_true", help="omit observed, ignored and future requests")

@@ -1,8 +1,9 @@
-"""Frames with a declared schema: projected, empty or made from a few parameter rows."""
+"""Shaping frames: projecting to a schema, stacking, and making one from a few parameter rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def pad(frame: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def stack_frames(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name, with nulls for the columns that one of them lacks."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
     return pad(spark.range(0).select(), schema).limit(0)

@@ -36,7 +36,9 @@ def _limits_by_instrument(design_modes: DataFrame) -> DataFrame:
         f"'{name}', {name.lower()}_bright_limit_targets_min, {name.lower()}_bright_limit_targets_max"
         for name in INSTRUMENTS
     )
-    stacked = design_modes.selectExpr("design_mode", f"stack({len(INSTRUMENTS)}, {lists}) AS (fiber_type, minima, maxima)")
+    stacked = design_modes.selectExpr(
+        "design_mode", f"stack({len(INSTRUMENTS)}, {lists}) AS (fiber_type, minima, maxima)"
+    )
     return stacked.withColumns({name: bound_list(name) for name in ("minima", "maxima")})
 
 
@@ -45,7 +47,9 @@ def mode_limits(design_modes: DataFrame) -> DataFrame:
     return (
         _limits_by_instrument(design_modes)
         .selectExpr("*", f"posexplode(array{tuple(LIMIT_BANDS)}) AS (place, band)")
-        .selectExpr("design_mode", "fiber_type", "band", "get(minima, place) AS mag_min", "get(maxima, place) AS mag_max")
+        .selectExpr(
+            "design_mode", "fiber_type", "band", "get(minima, place) AS mag_min", "get(maxima, place) AS mag_max"
+        )
         .where("mag_min IS NOT NULL OR mag_max IS NOT NULL")
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.functions.sphere import chord, separation_arcsec, unit_vector, valid_position
+from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, chord, separation_arcsec, unit_vector, valid_position
 
 # Three cube coordinates of 21 bits each are packed into one long.
 _AXIS_BITS = 21
@@ -57,6 +57,7 @@ def cone_join(left: DataFrame, right: DataFrame, radius_arcsec: float, cell_radi
     return (
         probes.join(others.withColumnsRenamed({"ra": "other_ra", "decl": "other_decl"}), "_cell")
         .drop("_cell")
+        .where(f"abs(decl - other_decl) <= {radius_arcsec / ARCSEC_PER_DEGREE + _ROUNDING_MARGIN!r}D")
         .withColumn("distance", separation_arcsec("ra", "decl", "other_ra", "other_decl"))
         .where(f"distance <= {radius_arcsec!r}D")
     )

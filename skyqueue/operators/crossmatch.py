@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import IntegrityError
+from skyqueue.frames import pad, project, stack_frames
 from skyqueue.functions.sphere import separation_arcsec, valid_position
 from skyqueue.functions.values import first_that_holds
 from skyqueue.operators.cone import cone_join
@@ -21,17 +22,16 @@ from skyqueue.operators.links import (
 )
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.operators.submissions import union_sources
-from skyqueue.runtime import materialize, stage
+from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.schemas import CATALOG, LINK, MATCH
 from skyqueue.settings import CURRENT_VERSION, RUN_ID_SHIFT, MatchPlan
-from skyqueue.sources.frames import pad, project
 
 # The surveys whose keys a sender can give, most trusted first, with the column that holds each key.
 SURVEY_KEYS = {"gaia": "gaia_dr3_source_id", "twomass": "twomass_pts_key"}
 IDENTIFIERS = ("catalogid", "identity_id", *SURVEY_KEYS.values())
 
 SURVEY_KEY_PHASE, POSITION_PHASE, NEW_OBJECT_PHASE = 1, 2, 3
+PHASE_NAMES = {SURVEY_KEY_PHASE: "survey_key", POSITION_PHASE: "position", NEW_OBJECT_PHASE: "new_object"}
 
 
 def unmatched_targets(targets: DataFrame, links: DataFrame) -> DataFrame:
@@ -65,30 +65,27 @@ def explain_unmatched(targets: DataFrame, links: DataFrame) -> DataFrame:
 def resolve_identifiers(
     targets: DataFrame, identities: DataFrame, sources: DataFrame, links: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """Add the object that each submitted identifier leads to, as ``by_identity``, ``by_gaia`` and ``by_twomass``.
+    """By ``target_id``, the object that each identifier leads to: ``by_identity``, ``by_gaia`` and ``by_twomass``.
 
-    The survey links are first cut down to the keys that the targets name, so the work after that follows
-    the size of the request, not of the surveys.
+    Most identifiers are null, so only those that are given are looked up, all kinds in one join. The survey
+    links are first cut down to them, and the work after that follows the size of the request.
     """
-    source_key = ["origin", "source_id"]
-    named = (
-        targets.selectExpr(*(f"{key} AS {survey}" for survey, key in SURVEY_KEYS.items()))
-        .unpivot([], list(SURVEY_KEYS), *source_key)
+    key, routes = ["origin", "source_id"], {"identity": "identity_id", **SURVEY_KEYS}
+    claims = (
+        targets.selectExpr("target_id", *(f"{column} AS {route}" for route, column in routes.items()))
+        .unpivot("target_id", list(routes), *key)
         .dropna()
-        .distinct()
     )
     wanted = best_links(links).where(F.col("origin").isin(*SURVEY_KEYS))
-    wanted = join_hot_keys(wanted, named, source_key, "left_semi")
-    wanted = join_hot_keys(wanted, sources.selectExpr("survey AS origin", "source_id"), source_key)
-    by_source = materialize(lowest_object_per_source(in_catalog(wanted, catalog)))
-
-    by_identity = identities.where("catalogid31 IS NOT NULL").selectExpr("identity_id", "catalogid31 AS by_identity")
-    by_identity = by_identity.join(targets.select("identity_id").dropna().distinct(), "identity_id", "left_semi")
-    resolved = join_hot_keys(targets, by_identity, "identity_id", "left")
-    for survey, key in SURVEY_KEYS.items():
-        found = by_source.where(f"survey = '{survey}'").selectExpr(f"source_id AS {key}", f"catalogid AS by_{survey}")
-        resolved = join_hot_keys(resolved, found, key, "left")
-    return resolved
+    wanted = join_hot_keys(wanted, claims.select(*key).distinct(), key, "left_semi")
+    wanted = join_hot_keys(wanted, sources.selectExpr("survey AS origin", "source_id"), key)
+    answers = lowest_object_per_source(in_catalog(wanted, catalog)).withColumnRenamed("survey", "origin")
+    answers = answers.union(identities.selectExpr("'identity'", "identity_id", "catalogid31"))
+    return (
+        join_hot_keys(claims, answers, key)
+        .groupBy("target_id")
+        .agg(*(F.expr(f"min(if(origin = '{route}', catalogid, NULL)) AS by_{route}") for route in routes))
+    )
 
 
 def audit_identifiers(
@@ -98,7 +95,7 @@ def audit_identifiers(
     identified = targets.where(f"coalesce({', '.join(IDENTIFIERS)}) IS NOT NULL")
     routes = ["by_catalogid", "by_identity", *(f"by_{survey}" for survey in SURVEY_KEYS)]
     resolved = (
-        resolve_identifiers(identified, identities, sources, links, catalog)
+        identified.join(resolve_identifiers(identified, identities, sources, links, catalog), "target_id", "left")
         .withColumnRenamed("catalogid", "by_catalogid")
         .withColumn("chosen_catalogid", F.coalesce(*routes))
     )
@@ -158,21 +155,22 @@ def match_targets(
     The steps are: the submitted catalogue id or identity; a survey key; every object within the plan's
     radius; and a new catalogue id. The last two need a valid position.
     """
-    pending = stage(unmatched_targets(targets, links).select("target_id", "ra", "decl", *IDENTIFIERS), "pending")
-    resolved = resolve_identifiers(pending, identities, sources, links, catalog).selectExpr(
+    pending = materialize_sized(unmatched_targets(targets, links).select("target_id", "ra", "decl", *IDENTIFIERS))
+    routes = resolve_identifiers(pending.lookup, identities, sources, links, catalog)
+    identified = pending.rows.join(routes, "target_id", "left").selectExpr(
         "target_id",
         "ra",
         "decl",
         f"coalesce(catalogid, by_identity, {', '.join(f'by_{survey}' for survey in SURVEY_KEYS)}) AS catalogid",
         f"if(coalesce(catalogid, by_identity) IS NULL, {SURVEY_KEY_PHASE}, NULL) AS added_by_phase",
     )
-    resolved = stage(resolved, "resolved")
-    unresolved = resolved.where(F.col("catalogid").isNull() & valid_position())
-    nearby = cone_candidates(unresolved, catalog, plan.radius_arcsec)
-    alone = unresolved.join(nearby.where("best").select("target_id"), "target_id", "left_anti")
-    matches = union_sources(
+    resolved = materialize_sized(identified)
+    unresolved = F.col("catalogid").isNull() & valid_position()
+    nearby = cone_candidates(resolved.lookup.where(unresolved), catalog, plan.radius_arcsec)
+    alone = resolved.rows.where(unresolved).join(nearby.where("best").select("target_id"), "target_id", "left_anti")
+    matches = stack_frames(
         [
-            resolved.where("catalogid IS NOT NULL"),
+            resolved.rows.where("catalogid IS NOT NULL"),
             nearby.withColumn("added_by_phase", F.lit(POSITION_PHASE)),
             mint_catalog_ids(alone, catalog, plan).withColumn("added_by_phase", F.lit(NEW_OBJECT_PHASE)),
         ]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError, ValidationError
+from skyqueue.frames import stack_frames
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, haversine_sql, separation, unit_vector, valid_position
 from skyqueue.functions.values import look_up
 from skyqueue.operators.cone import cone_join, distinct_positions, nearest_within
@@ -92,7 +92,7 @@ def _nearest_by_widening(targets: DataFrame, centres: DataFrame) -> DataFrame:
         found.append(attempt.where("field_pk IS NOT NULL"))
         unplaced = attempt.where("field_pk IS NULL").drop("field_pk")
         radius *= 2
-    return join_hot_keys(targets, reduce(DataFrame.unionByName, found), ["ra", "decl"])
+    return join_hot_keys(targets, stack_frames(found), ["ra", "decl"])
 
 
 def _field_radius(sites: Sequence[Observatory]) -> Column:

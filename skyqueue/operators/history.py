@@ -7,36 +7,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyqueue.frames import stack_frames
 from skyqueue.functions.healpix import pixel_count, with_pixel
-from skyqueue.functions.nights import mjd_of, night_of
+from skyqueue.functions.nights import exposure_night, mjd_of, night_of
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import is_finite
 from skyqueue.operators.identities import held_ids
 from skyqueue.operators.numbering import rank_within
 from skyqueue.operators.observing import OBJECT_AT_SITE
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.operators.submissions import union_sources
 from skyqueue.runtime import materialize
 from skyqueue.settings import CURRENT_VERSION, OBSERVATORIES, Observatory
 
 _SITE_NAMES = [site.name for site in OBSERVATORIES]
 
 
-def daily_epochs(exposed: DataFrame) -> DataFrame:
-    """The sorted epochs of each object, site and day: a history in pieces that never outgrow a night."""
-    return exposed.groupBy(*OBJECT_AT_SITE, "day").agg(F.expr("sort_array(collect_list(epoch)) AS epochs"))
+def _daily_epochs(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
+    wanted = join_hot_keys(exposed, pairs.select("catalogid").distinct(), "catalogid", "left_semi")
+    return wanted.groupBy(*OBJECT_AT_SITE, "day").agg(F.expr("sort_array(collect_list(epoch)) AS epochs"))
+
+
+def history_by_night(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
+    """For each pair of a request and an object, one row per site and night on which the object was observed."""
+    pieces = (
+        exposed.withColumn("night", exposure_night())
+        .where("night IS NOT NULL")
+        .groupBy(*OBJECT_AT_SITE, "night", "day")
+        .agg(F.expr("count(*) AS n"), F.expr("min(epoch) AS first_epoch"), F.expr("max(epoch) AS last_epoch"))
+    )
+    return (
+        join_hot_keys(pairs.select("target_id", "catalogid", "observe_from_mjd"), pieces, "catalogid")
+        .groupBy("target_id", *OBJECT_AT_SITE, "night")
+        .agg(
+            F.expr("sum(n) AS n_epochs"),
+            F.expr("min(first_epoch) AS first_epoch"),
+            F.expr("max(last_epoch) AS last_epoch"),
+            F.expr("sum(if(day > observe_from_mjd, n, 0)) AS n_done"),
+        )
+    )
 
 
 def observation_history(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
     """All epochs of each pair of a request and an object, at each site, as one sorted list.
 
     The days are sorted in parallel and only joined end to end, but the finished list of a monitored object
-    is as long as its share of the log. Use :func:`daily_epochs` where that is too long for one row.
+    is as long as its share of the log. Use :func:`history_by_night` where that is too long for one row.
     """
-    wanted = join_hot_keys(exposed, pairs.select("catalogid").distinct(), "catalogid", "left_semi")
-    calendars = (
-        daily_epochs(wanted).groupBy(*OBJECT_AT_SITE).agg(F.expr("sort_array(collect_list(struct(day, epochs))) AS days"))
-    )
+    in_order = F.expr("sort_array(collect_list(struct(day, epochs))) AS days")
+    calendars = _daily_epochs(pairs, exposed).groupBy(*OBJECT_AT_SITE).agg(in_order)
     at_each_site = pairs.withColumn("observatory", F.explode(F.lit(_SITE_NAMES)))
     n_done = "aggregate(days, 0L, (n, entry) -> n + if(entry.day > observe_from_mjd, size(entry.epochs), 0))"
     return (
@@ -74,14 +92,10 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
     that brings exposures and when its window closes; a running sum over the calendar does the rest.
     """
     terms = [*OBJECT_AT_SITE, "observe_from_mjd", "n_exposures", "opens", "closes"]
-    requests = (
+    requests = materialize(
         pairs.where("active AND observe_from_mjd IS NOT NULL AND n_exposures > 0")
-        .withColumns(
-            {
-                "opens": F.expr(f"greatest(observe_from_mjd, {first_night})"),
-                "closes": F.expr(f"least(observe_until_mjd, {last_night})"),
-            }
-        )
+        .withColumn("opens", F.expr(f"greatest(observe_from_mjd, {first_night})"))
+        .withColumn("closes", F.expr(f"least(observe_until_mjd, {last_night})"))
         .where(F.col("observatory").isin(_SITE_NAMES) & F.expr("opens <= closes"))
         .groupBy(*terms)
         .agg(F.count("*").alias("n_pairs"))
@@ -91,22 +105,21 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
         .groupBy(*OBJECT_AT_SITE, "day", F.expr("floor(epoch) + 1 AS counts_from"))
         .agg(F.count("*").alias("n_new"))
     )
-    so_far = Window.partitionBy(*terms).orderBy("day", "counts_from")
-    steps = (
-        join_hot_keys(requests, daily, OBJECT_AT_SITE, "left")
-        .withColumn("n_new", F.expr("if(day > observe_from_mjd AND counts_from <= closes, n_new, 0)"))
-        .withColumns({"n_done": F.sum("n_new").over(so_far), "step": F.row_number().over(so_far)})
-        .withColumn("left_before", F.expr("greatest(n_exposures - n_done + n_new, 0)"))
-        .withColumn("left_after", F.expr("greatest(n_exposures - n_done, 0)"))
-    )
-    spans = steps.selectExpr(
-        "observatory",
-        "n_pairs",
-        "closes",
-        """stack(2, bigint(opens), int(step = 1), if(step = 1, left_before, 0),
-                    greatest(counts_from, opens), int(left_after > 0) - int(left_before > 0), left_after - left_before)
-           AS (starts, waiting, wanted)""",
-    ).where("wanted <> 0")
+    progress = (
+        join_hot_keys(requests, daily, OBJECT_AT_SITE)
+        .where("day > observe_from_mjd AND counts_from <= closes")
+        .withColumn("n_done", F.sum("n_new").over(Window.partitionBy(*terms).orderBy("day", "counts_from")))
+        .where("n_done - n_new < n_exposures")
+        .selectExpr(
+            "*",
+            "greatest(counts_from, opens) AS starts",
+            "-int(n_done >= n_exposures) AS waiting",
+            "-least(n_new, n_exposures - n_done + n_new) AS wanted",
+        )
+    )
+    spans = stack_frames(
+        [requests.selectExpr("*", "opens AS starts", "1 AS waiting", "n_exposures AS wanted"), progress]
+    )
     changes = spans.selectExpr(
         "observatory", "waiting", "wanted", "stack(2, starts, n_pairs, closes + 1L, -n_pairs) AS (night, weight)"
     )
@@ -115,7 +128,7 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
     )
     until_tonight = Window.partitionBy("observatory").orderBy("night")
     return (
-        union_sources([changes.where(f"night <= {last_night}"), calendar])
+        stack_frames([changes.where(f"night <= {last_night}"), calendar])
         .groupBy("observatory", "night")
         .agg(*(F.expr(f"coalesce(sum({name} * weight), 0) AS {name}") for name in ("waiting", "wanted")))
         .select(
@@ -139,12 +152,18 @@ def completion_by_program(requests: DataFrame, matches: DataFrame, exposed: Data
         "target_id", "coalesce(program, '') AS program", "n_exposures", "observe_from_mjd", "observe_until_mjd"
     )
     daily = exposed.groupBy("catalogid", "day").agg(F.expr("count(*) AS n"), F.expr("min(epoch) AS first_epoch"))
-    starts = join_hot_keys(matches, wishes.select("target_id", "observe_from_mjd"), "target_id")
-    progress = (
-        join_hot_keys(starts, daily, "catalogid")
+    start = ["catalogid", "observe_from_mjd"]
+    pairs = join_hot_keys(matches, wishes.select("target_id", "observe_from_mjd"), "target_id")
+    per_start = (
+        join_hot_keys(daily, pairs.select(*start).distinct(), "catalogid")
         .where("day > observe_from_mjd")
+        .groupBy(*start)
+        .agg(F.expr("sum(n) AS n"), F.expr("min(first_epoch - observe_from_mjd) AS wait"))
+    )
+    progress = (
+        join_hot_keys(pairs, per_start, start)
         .groupBy("target_id")
-        .agg(F.expr("sum(n) AS n_done"), F.expr("min(first_epoch - observe_from_mjd) AS wait"))
+        .agg(F.expr("sum(n) AS n_done"), F.expr("min(wait) AS wait"))
     )
     outcomes = materialize(
         wishes.join(progress, "target_id", "left").selectExpr(
@@ -189,7 +208,7 @@ def coverage_map(catalog: DataFrame, targets: DataFrame, log: DataFrame, nside:
     per_object = log.where("catalogid IS NOT NULL").groupBy("catalogid").agg(F.count("*").alias("n_logged"))
     objects = catalog.where(valid_position()).join(per_object, "catalogid", "left")
     return (
-        union_sources(
+        stack_frames(
             [
                 with_pixel(objects, nside).select("pixel", "version_id", "n_logged"),
                 with_pixel(targets.where(valid_position()), nside).select("pixel", "target_id"),

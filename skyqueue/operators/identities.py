@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.frames import project, stack_frames
 from skyqueue.operators.components import connected_components
 from skyqueue.operators.links import matched_objects, survey_links
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize, stage
+from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.schemas import FLAT_IDENTITY, IDENTITY
 from skyqueue.settings import CURRENT_VERSION, FIRST_IDENTITY_ID, OLD_VERSIONS, VERSIONS
-from skyqueue.sources.frames import project
 
 ID_COLUMNS = tuple(f"catalogid{version}" for version in VERSIONS)
 
@@ -40,17 +40,16 @@ def new_identities(links: DataFrame, catalog: DataFrame, identities: DataFrame,
     """Identities for the matched objects that have none: one per combination of their older relatives."""
     known = identities.selectExpr("catalogid31 AS catalogid").dropna().distinct()
     unknown = matched_objects(links).join(known, "catalogid", "left_anti")
-    objects = stage(catalog.select("catalogid", "ra", "decl").join(unknown, "catalogid"), "new-objects")
-    relatives = materialize(older_relatives(objects.select("catalogid"), links))
-    rows = objects.withColumnRenamed("catalogid", "catalogid31")
+    objects = materialize_sized(catalog.select("catalogid", "ra", "decl").join(unknown, "catalogid"))
+    relatives = materialize(older_relatives(objects.lookup.select("catalogid"), links))
+    rows = objects.rows.withColumnRenamed("catalogid", "catalogid31")
+    object_ids = rows.select("catalogid31")
     for version in OLD_VERSIONS:
         partners = relatives.where(f"old_version_id = {version}")
         partners = partners.selectExpr("catalogid31", f"old_catalogid AS catalogid{version}")
-        lonely = objects.selectExpr("catalogid AS catalogid31").join(
-            partners.select("catalogid31").distinct(), "catalogid31", "left_anti"
-        )
+        lonely = object_ids.join(partners.select("catalogid31").distinct(), "catalogid31", "left_anti")
         # Unlike an outer join, an inner one can be split on the side of an object with very many partners.
-        rows = join_hot_keys(rows, partners.unionByName(lonely, allowMissingColumns=True), "catalogid31")
+        rows = join_hot_keys(rows, stack_frames([partners, lonely]), "catalogid31")
     first = max(FIRST_IDENTITY_ID, greatest(identities, "identity_id", default=0) + 1)
     numbered = number_rows(rows, ID_COLUMNS[::-1], "identity_id", start=first).rows
     return project(numbered.withColumn("last_updated", F.lit(today)), IDENTITY)

@@ -89,3 +89,20 @@ def mask_sizes(masks: DataFrame, design_modes: DataFrame, nside: int = MASK_NSID
         .withColumn("sky_fraction", F.col("n_pixels") / pixel_count(nside))
         .withColumn("in_force", F.min("n_rows").over(Window.partitionBy("design_mode")) > 0)
     )
+
+
+def mask_differences(installed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per mask, how many distinct pixels a fresh set of masks would keep, add and release."""
+    key = ["design_mode", "fiber_type"]
+    both = installed.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+    return (
+        both.where("pixel IS NOT NULL")
+        .groupBy(*key, "pixel")
+        .agg(F.expr("bool_or(NOT fresh) AS before"), F.expr("bool_or(fresh) AS after"))
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(before AND after) AS n_kept"),
+            F.expr("count_if(NOT before) AS n_added"),
+            F.expr("count_if(NOT after) AS n_released"),
+        )
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.functions.sphere import valid_position
+from skyqueue.functions.values import first_that_holds
 from skyqueue.operators.cone import closest_pairs, cone_join, distinct_positions, nearest_within
+from skyqueue.operators.crossmatch import PHASE_NAMES
 from skyqueue.operators.links import current_objects, source_matches
 from skyqueue.operators.motion import MAS_PER_ARCSEC, has_motion, propagate_positions
 from skyqueue.operators.skew import join_hot_keys
@@ -29,8 +31,10 @@ def catalog_positions(catalog: DataFrame) -> DataFrame:
 def motion_effect(targets: DataFrame, catalog: DataFrame, radius_arcsec: float) -> DataFrame:
     """Match each moving target both as stored and at the catalogue's epoch, in one pass over the catalogue."""
     moving = targets.where(valid_position() & has_motion())
-    at_catalog_epoch = propagate_positions(moving, CATALOG_EPOCH).withColumn("moved", F.lit(True))
-    probes = moving.withColumn("moved", F.lit(False)).unionByName(at_catalog_epoch)
+    both = propagate_positions(moving.selectExpr("*", "ra AS stored_ra", "decl AS stored_decl"), CATALOG_EPOCH)
+    probes = both.selectExpr(
+        "target_id", "stack(2, false, stored_ra, stored_decl, true, ra, decl) AS (moved, ra, decl)"
+    )
     matches = (
         nearest_within(probes, ["target_id", "moved"], catalog_positions(catalog), "catalogid", radius_arcsec)
         .groupBy("target_id")
@@ -132,3 +136,21 @@ def positional_accuracy(sources: DataFrame, catalog: DataFrame, links: DataFrame
             F.expr("try_divide(count_if(correct), count_if(known)) AS recall"),
         )
     )
+
+
+def score_matches(sample: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
+    """Per stratum of a hold-out sample and step of the matcher, how often the best link is a known one."""
+    source = ["survey", "source_id"]
+    truth = source_matches(links)
+    step = first_that_holds(
+        [("unmatched", "catalogid IS NULL"), *((name, f"added_by_phase = {n}") for n, name in PHASE_NAMES.items())],
+        otherwise="known_id",
+    )
+    return (
+        sample.select("target_id", "stratum", *source)
+        .join(matches.where("best"), "target_id", "left")
+        .join(truth.selectExpr(*source, "true AS known").distinct(), source, "left")
+        .join(truth.withColumn("correct", F.lit(True)), [*source, "catalogid"], "left")
+        .groupBy("stratum", step.alias("step"))
+        .agg(F.expr("count(*) AS n_targets"), F.expr("count(known) AS n_known"), F.expr("count(correct) AS n_correct"))
+    )

@@ -57,7 +57,9 @@ def exposures(log: DataFrame, epoch_offset: float = 0.0) -> DataFrame:
     return timed.withColumn("day", F.ceil("epoch"))
 
 
-def _with_done_counts(pairs: DataFrame, exposed: DataFrame, counts: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+def _with_done_counts(
+    pairs: DataFrame, exposed: DataFrame, counts: dict[str, Column], keep: Sequence[str]
+) -> DataFrame:
     """Each pair's terms and ``keep`` columns, with named counts of its exposures after ``observe_from_mjd``."""
     columns = list(dict.fromkeys(["target_id", *OBJECT_AT_SITE, "observe_from_mjd", "n_exposures", *keep]))
     daily = exposed.groupBy(*OBJECT_AT_SITE, "day").agg(*(count.alias(name) for name, count in counts.items()))

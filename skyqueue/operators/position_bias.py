@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.frames import stack_frames
 from skyqueue.operators.cone import nearest_within
 from skyqueue.operators.match_quality import catalog_positions
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.operators.submissions import union_sources
 from skyqueue.runtime import materialize, materialize_measuring
 
 PAIR_RADIUS_ARCSEC = 2.0
@@ -81,7 +81,7 @@ def _clip_across_tasks(offsets: DataFrame, sizes: DataFrame, n_programs: int, fa
             f"array_append(circles, struct(bias_east AS x, bias_north AS y, {factor!r}D * scatter AS r)) AS circles",
             "n_kept AS n_before",
         )
-    return union_sources(settled).select("program", "n_pairs", "n_kept", "bias_east", "bias_north", "scatter")
+    return stack_frames(settled).select("program", "n_pairs", "n_kept", "bias_east", "bias_north", "scatter")
 
 
 def clipped_bias(

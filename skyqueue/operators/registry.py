@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import IntegrityError
+from skyqueue.frames import project
 from skyqueue.functions.values import change_kind
 from skyqueue.operators.links import IS_BEST_CURRENT, target_links
 from skyqueue.operators.rules import first_broken_rule
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.schemas import FIXED_COLUMNS, METADATA, METADATA_COLUMNS, TARGET
 from skyqueue.settings import OPTICAL_PROVENANCE
-from skyqueue.sources.frames import project
 
 CHANGE_KINDS = ("same", "set", "cleared", "changed")
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ValidationError
+from skyqueue.frames import pad
 from skyqueue.functions.nights import utc_date
 from skyqueue.operators.numbering import number_rows
 from skyqueue.operators.rules import valid_rows
 from skyqueue.operators.skew import first_per_key
 from skyqueue.schemas import FIXED_COLUMNS, METADATA_COLUMNS, SUBMISSION
 from skyqueue.settings import UNIX_EPOCH_MJD, Clock
-from skyqueue.sources.frames import pad
 
 DEFAULT_PRIORITY = 5
 
@@ -82,11 +81,6 @@ def accepted_batch(submissions: DataFrame, tonight: int) -> DataFrame:
     return fill_defaults(latest_versions(valid_rows(submissions)), tonight)
 
 
-def union_sources(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, with nulls for the columns that one of them lacks."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
-
-
 def in_submission_order(submissions: DataFrame) -> DataFrame:
     """The order in which submission files are written."""
     return submissions.orderBy("added_on", "target_id")

@@ -119,6 +119,8 @@ def hold_out_sample(
     keeps_ids = F.pmod(lottery("keep"), F.lit(2**32)) < keep_id_rate * 2**32
     drawn = drawn.withColumns({name: F.when(keeps_ids, F.col(name)) for name in _CATALOG_IDS})
     for stratum in strata:
-        drawn = drawn.withColumns({name: F.when(F.col("stratum") != stratum.name, F.col(name)) for name in stratum.hidden})
+        drawn = drawn.withColumns(
+            {name: F.when(F.col("stratum") != stratum.name, F.col(name)) for name in stratum.hidden}
+        )
     shuffled = drawn.withColumn("_ticket", lottery("order"))
     return number_rows(shuffled, ["_ticket", "stratum", "source_id"], "target_id").rows.drop("_ticket", "n_group")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ValidationError
+from skyqueue.frames import pad
 from skyqueue.functions.nights import MICROSECONDS_PER_DAY
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
@@ -19,7 +20,6 @@ from skyqueue.operators.submissions import accepted_batch, normalize_labels, rep
 from skyqueue.runtime import materialize, materialize_measuring, run_together
 from skyqueue.schemas import QUARANTINE
 from skyqueue.settings import Clock
-from skyqueue.sources.frames import pad
 from skyqueue.sources.tables import Store
 
 logger = logging.getLogger(__name__)
@@ -61,7 +61,9 @@ def accept(submissions: DataFrame, clock: Clock, strict: bool = False) -> tuple[
     return accepted_batch(submissions, clock.tonight), pad(invalid, QUARANTINE)
 
 
-def screen_batch(store: Store, batch: DataFrame, clock: Clock, screening: Screening = "discard") -> tuple[DataFrame, int]:
+def screen_batch(
+    store: Store, batch: DataFrame, clock: Clock, screening: Screening = "discard"
+) -> tuple[DataFrame, int]:
     """The batch with its brightness verdicts, computed once, and the number of targets to discard."""
     if screening == "off":
         return batch.withColumn("discarded", F.lit(False)).withColumn("n_magnitude_failures", F.lit(0)), 0

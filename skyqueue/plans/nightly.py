@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
+from skyqueue.frames import project
 from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves
 from skyqueue.operators.brightness import check_brightness, flag_columns, mode_labels, with_mode_flags
 from skyqueue.operators.fields import with_nearest_field
@@ -22,7 +23,6 @@ from skyqueue.runtime import materialize, materialize_measuring, run_together
 from skyqueue.schemas import NIGHTLY_TARGET
 from skyqueue.settings import FIELD_PLAN, OBSERVATORIES, Clock, Observatory, find_observatory
 from skyqueue.sources import files
-from skyqueue.sources.frames import project
 from skyqueue.sources.tables import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,9 @@ def eligible_pairs(
     return unfinished(object_pairs(store, placed, options), exposed, keep)
 
 
-def nightly_list(store: Store, placed: DataFrame, clock: Clock, options: NightlyOptions = NightlyOptions()) -> DataFrame:
+def nightly_list(
+    store: Store, placed: DataFrame, clock: Clock, options: NightlyOptions = NightlyOptions()
+) -> DataFrame:
     """The eligible pairs with their brightness flags, in the columns that the observatories read."""
     design_modes = store.read("design_modes")
     labels = mode_labels(design_modes) if options.flag_modes is None else options.flag_modes
@@ -104,7 +106,9 @@ def export_nightly(
     listed = materialize(nightly_list(store, placed.where(at_these_sites), clock, options))
     exports = run_together(store.spark, *(partial(_export_site, listed, site, folder, clock) for site in sites))
     for export in exports:
-        logger.info("Exported %d eligible rows for %s, of %d live targets in all", export.n_rows, export.observatory, n_live)
+        logger.info(
+            "Exported %d eligible rows for %s, of %d live targets in all", export.n_rows, export.observatory, n_live
+        )
     return exports
 
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.frames import literal_frame
 from skyqueue.operators.carton import select_carton
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.registry import requests_of
@@ -14,7 +15,6 @@ from skyqueue.operators.skew import join_hot_keys
 from skyqueue.runtime import run_together
 from skyqueue.schemas import CARTON, CARTON_MAGNITUDE
 from skyqueue.settings import Carton, Clock
-from skyqueue.sources.frames import literal_frame
 from skyqueue.sources.tables import Store
 
 logger = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves, physical_curves
 from skyqueue.operators import brightness
 from skyqueue.operators.fields import with_nearest_field
-from skyqueue.operators.masks import mask_pixels
+from skyqueue.operators.masks import mask_differences, mask_pixels
 from skyqueue.operators.submissions import accepted_batch
 from skyqueue.plans.load import Screening, discarded_rows, screen_batch
 from skyqueue.queries.snapshot import AS_OF, FLAG_MODES, read_tables, stored_requests, working_copy
@@ -87,3 +87,9 @@ def build_bright_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "masks")
     write_masks(mask_pixels(*read_tables(spark, data_dir, "survey_sources", "design_modes")), folder)
     return read_masks(spark, folder).select("design_mode", "fiber_type", "pixel")
+
+
+def preview_mask_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the installed masks have drifted from those that today's surveys and rules would give."""
+    installed, sources, design_modes = read_tables(spark, data_dir, "bright_masks", "survey_sources", "design_modes")
+    return mask_differences(installed, mask_pixels(sources, design_modes))

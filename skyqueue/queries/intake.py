@@ -10,7 +10,7 @@ from skyqueue.operators import csv_lines, rules, submissions
 from skyqueue.plans.load import accept
 from skyqueue.plans.validate import prefilter
 from skyqueue.queries.snapshot import AS_OF, working_copy
-from skyqueue.runtime import materialize_lookup
+from skyqueue.runtime import materialize_sized
 from skyqueue.schemas import ARCHIVED_SUBMISSION, SUBMISSION
 from skyqueue.settings import Clock
 from skyqueue.sources.tables import read_table
@@ -25,8 +25,8 @@ def check_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_copy(spark, data_dir)
     lines = store.read("inbox_lines").selectExpr("file_name AS file", "line", "line_no AS position")
-    headers = materialize_lookup(csv_lines.file_headers(lines))
-    statuses = csv_lines.file_statuses(headers, csv_lines.parse_records(lines, headers))
+    headers = materialize_sized(csv_lines.file_headers(lines))
+    statuses = csv_lines.file_statuses(headers.rows, csv_lines.parse_records(lines, headers.lookup))
     report = store.table("inbox_report", dict(statuses.dtypes))
     logger.info("Wrote the findings on %d files to %s", report.replace(statuses), report.folder)
     return report.read().selectExpr("file AS file_name", "status", "n_records")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyqueue.operators import crossmatch, match_quality, position_bias
 from skyqueue.operators.duplicates import duplicate_groups
-from skyqueue.operators.links import target_links
+from skyqueue.operators.links import TARGET_ORIGIN, target_links
+from skyqueue.operators.surveys import hold_out_sample
 from skyqueue.plans import match
-from skyqueue.queries.snapshot import read_tables, working_copy
+from skyqueue.queries.snapshot import SEED, read_tables, working_copy
 from skyqueue.schemas import CATALOG
 from skyqueue.settings import MatchPlan
 from skyqueue.sources.tables import read_table
@@ -80,6 +81,19 @@ def blind_match_accuracy(spark: SparkSession, data_dir: str, radius_arcsec: floa
     return match_quality.positional_accuracy(sources, catalog, links, radius_arcsec)
 
 
+def score_matcher_on_hold_out(
+    spark: SparkSession, data_dir: str, plan: MatchPlan = MatchPlan(), seed: int = SEED
+) -> DataFrame:
+    """Run the whole matcher on a hold-out sample of real sources, and score each of its steps."""
+    sources, links, identities, catalog = read_tables(
+        spark, data_dir, "survey_sources", "catalog_links", "identities", "sky_catalog"
+    )
+    links = links.where(f"origin <> '{TARGET_ORIGIN}'")
+    sample = hold_out_sample(sources, links, identities, seed)
+    matches = crossmatch.match_targets(sample, links, identities, sources, catalog, plan)
+    return match_quality.score_matches(sample, matches, links)
+
+
 def group_duplicate_targets(spark: SparkSession, data_dir: str, radius_arcsec: float = MATCH_RADIUS) -> DataFrame:
     """Group the stored targets that report one event under different ids."""
     return duplicate_groups(read_table(spark, data_dir, "stored_targets"), radius_arcsec)

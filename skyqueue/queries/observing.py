@@ -7,9 +7,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyqueue.frames import stack_frames
 from skyqueue.operators import history, observing, sketches
 from skyqueue.operators.links import linked_objects, matched_pairs
-from skyqueue.operators.submissions import union_sources
 from skyqueue.plans import nightly
 from skyqueue.plans.layout import write_log_by_night
 from skyqueue.queries.snapshot import AS_OF, FLAG_MODES, read_tables, stored_requests, working_copy
@@ -29,7 +29,7 @@ def export_nightly_targets(
     store = working_copy(spark, data_dir)
     options = nightly.NightlyOptions(flag_modes=FLAG_MODES)
     exports = nightly.export_nightly(store, f"{store.folder}/exports", clock, observatories, options)
-    return union_sources([export.table.read() for export in exports])
+    return stack_frames([export.table.read() for export in exports])
 
 
 def eligible_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
@@ -68,6 +68,13 @@ def target_observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.observation_history(pairs, observing.exposures(store.read("fiber_assignments")))
 
 
+def target_history_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's exposures per linked object, observatory and night, in rows that never grow with the log."""
+    store = working_copy(spark, data_dir)
+    pairs = nightly.object_pairs(store, stored_requests(spark, data_dir))
+    return history.history_by_night(pairs, observing.exposures(store.read("fiber_assignments")))
+
+
 def assign_observing_nights(
     spark: SparkSession, data_dir: str, sites: Sequence[Observatory] = OBSERVATORIES
 ) -> DataFrame:

@@ -82,6 +82,11 @@ LOG_WITH_NIGHTS = """(
     SELECT *, (CASE observatory WHEN 'APO' THEN 0.3 ELSE 0.4 END)::DOUBLE AS rollover, floor(epoch + rollover)::INT AS night
     FROM fiber_assignments WHERE observatory IN ('APO', 'LCO') AND isfinite(epoch) AND epoch BETWEEN 0 AND 100000)"""
 
+HISTORY_BY_NIGHT = f"""
+    SELECT target_id, catalogid, observatory, night, count(*) AS n_epochs, min(a.epoch) AS first_epoch,
+           max(a.epoch) AS last_epoch, count(*) FILTER (a.epoch > observe_from_mjd) AS n_done
+    FROM {_PAIRS} JOIN {LOG_WITH_NIGHTS} a USING (catalogid) GROUP BY ALL"""
+
 LOGGING_DELAYS = f"""
     SELECT observatory, night, count(*) AS n_rows, count(DISTINCT configuration_id) AS n_configurations,
            count(*) FILTER (logged_night > night) AS n_late, max(logged_night - night) AS max_delay_nights

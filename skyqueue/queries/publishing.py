@@ -7,9 +7,9 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyqueue.frames import stack_frames
 from skyqueue.operators import identities as identity_rules
 from skyqueue.operators.links import matched_objects
-from skyqueue.operators.submissions import union_sources
 from skyqueue.plans.identities import assign_identities, extend_flat_table, write_delta
 from skyqueue.plans.publish import publish, published_rows
 from skyqueue.plans.transfer import back_up, identity_backup_report
@@ -79,7 +79,7 @@ def backup_identity_tables(spark: SparkSession, data_dir: str, clock: Clock = AS
     store = working_copy(spark, data_dir)
     extend_flat_table(store)
     restored = back_up(store, f"{store.folder}/backups", suffix=f"{clock.today:%Y%m%d}")
-    return union_sources([identity_backup_report(name, tallied) for name, tallied in restored.items()])
+    return stack_frames([identity_backup_report(name, tallied) for name, tallied in restored.items()])
 
 
 def catalog_id_families(spark: SparkSession, data_dir: str) -> DataFrame:

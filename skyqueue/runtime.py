@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,27 +71,22 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return materialize(frame.observe(observation, measure.alias("value"))), observation.get["value"]
 
 
-def materialize_lookup(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, and mark the result for broadcast if it is measured to be small.
+class Sized(NamedTuple):
+    """Checkpointed ``rows``, and the same rows as a ``lookup`` that is marked for broadcast if they are few."""
 
-    A checkpoint does not tell the planner its size, so without the mark a join would shuffle the other,
-    possibly huge, side first. The columns must be text or of a fixed size.
-    """
-    sizes = [f"coalesce(octet_length(`{name}`), 0) + 16L" if kind == "string" else "8L" for name, kind in frame.dtypes]
-    saved, n_bytes = materialize_measuring(frame, F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
-    return F.broadcast(saved) if n_bytes <= MAX_BROADCAST_BYTES else saved
+    rows: DataFrame
+    lookup: DataFrame
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into scratch Parquet files.
+def materialize_sized(frame: DataFrame) -> Sized:
+    """Like :func:`materialize`, and measure the rows, whose columns must be text or of a fixed size.
 
-    Unlike a checkpoint, the files tell the planner their true size. When they turn out small, a join
-    with a large table broadcasts them and the large table is never shuffled.
+    A checkpoint does not tell the planner its size, so a join would first shuffle the other, possibly
+    huge, side. Joining to the ``lookup`` spares that shuffle whenever the rows turn out to be few.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    sizes = [f"coalesce(octet_length(`{name}`), 0) + 16L" if kind == "string" else "8L" for name, kind in frame.dtypes]
+    rows, n_bytes = materialize_measuring(frame, F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
+    return Sized(rows, F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows)
 
 
 @contextmanager

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.operators.submissions import union_sources
+from skyqueue.frames import empty_frame, stack_frames
 from skyqueue.schemas import MASK
 from skyqueue.settings import INSTRUMENTS
 from skyqueue.sources import files
-from skyqueue.sources.frames import empty_frame
 
 _SUFFIX = "_bn_healpix.parquet"
 _MASK_NAME = re.compile(f"(?P<mode>.*)_(?P<instrument>{'|'.join(INSTRUMENTS).lower()}){re.escape(_SUFFIX)}")
@@ -46,4 +45,4 @@ def read_masks(spark: SparkSession, folder: str) -> DataFrame:
         for entry in files.list_folder(spark, folder)
         if (name := _MASK_NAME.fullmatch(entry.name))
     ]
-    return union_sources(masks) if masks else empty_frame(spark, MASK)
+    return stack_frames(masks) if masks else empty_frame(spark, MASK)

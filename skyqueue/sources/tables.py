@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
+from skyqueue.frames import empty_frame, project
 from skyqueue.schemas import TABLES, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.csv_dumps import read_dump, write_dump
-from skyqueue.sources.frames import empty_frame, project
 from skyqueue.sources.mask_files import read_masks
 
 _PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace)(?:-(?P<label>.+))?")

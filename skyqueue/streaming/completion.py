@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyqueue.frames import stack_frames
 from skyqueue.operators.links import matched_pairs
 from skyqueue.operators.observing import OBJECT_AT_SITE, exposures
 from skyqueue.operators.skew import join_hot_keys, top_per_key
@@ -28,27 +29,37 @@ def open_requests(metadata: DataFrame, links: DataFrame) -> DataFrame:
     return join_hot_keys(matched_pairs(links), wishes.select("target_id", "n_exposures", "observe_from_mjd"), "target_id")
 
 
-def _daily_progress(log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
-    """What each day of the log adds to each request. Only the days that can hold its n earliest keep epochs."""
-    object_day = [*OBJECT_AT_SITE, "day"]
+def _progress_in(log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
+    """What a piece of the log adds to each request.
+
+    It is worked out once for all requests of an object that start on the same day, and only the days that
+    can hold their earliest exposures contribute epochs.
+    """
+    object_day, start = [*OBJECT_AT_SITE, "day"], ["catalogid", "observe_from_mjd"]
     exposed = exposures(log).select(*object_day, "epoch")
     counts = exposed.groupBy(*object_day).agg(F.expr("count(*) AS n_done"), F.expr("max(epoch) AS last_epoch"))
-    earliest = top_per_key(exposed, object_day, ["epoch"], most_exposures)
-    days = counts.join(earliest.groupBy(*object_day).agg(F.expr("collect_list(epoch) AS earliest")), object_day)
-    earlier_days = Window.partitionBy(*_REQUEST_AT_SITE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        join_hot_keys(requests, days, "catalogid")
-        .where("day > observe_from_mjd")
-        .withColumn("earliest", F.expr("slice(sort_array(earliest), 1, n_exposures)"))
-        .withColumn("n_before", F.sum("n_done").over(earlier_days))
-        .withColumn("earliest", F.expr("if(n_before >= n_exposures, NULL, earliest)"))
+    # One row per day carries its counts, and one row per early epoch carries that epoch.
+    facts = stack_frames([counts, top_per_key(exposed, object_day, ["epoch"], most_exposures)])
+    starts = requests.groupBy(*start).agg(F.max("n_exposures").alias("n_needed"))
+    place = F.row_number().over(Window.partitionBy(*start, "observatory").orderBy(F.asc_nulls_last("epoch")))
+    per_start = (
+        join_hot_keys(facts, starts, "catalogid")
+        .where("day > observe_from_mjd AND coalesce(place, 0) <= n_needed")
+        .withColumn("place", place)
+        .groupBy(*start, "observatory")
+        .agg(
+            F.expr("sum(n_done) AS n_done"),
+            F.expr("max(last_epoch) AS last_epoch"),
+            F.expr("sort_array(collect_list(if(place <= n_needed, epoch, NULL))) AS earliest"),
+        )
     )
+    return join_hot_keys(requests, per_start, start).withColumn("earliest", F.expr("slice(earliest, 1, n_exposures)"))
 
 
 def advance(progress: DataFrame, log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
     """The progress table after a further piece of the log. The order of the pieces does not matter."""
     merged = (
-        progress.unionByName(_daily_progress(log, requests, most_exposures), allowMissingColumns=True)
+        progress.unionByName(_progress_in(log, requests, most_exposures), allowMissingColumns=True)
         .groupBy(*_REQUEST_AT_SITE)
         .agg(
             F.expr("max(n_exposures) AS n_exposures"),
@@ -72,4 +83,6 @@ def start_completion(store: Store, arrivals: Arrivals) -> StreamingQuery:
         table.replace(advance(table.read(), batch, requests, most_exposures), label)
 
     stream = arrivals.read(store.spark, FIBER_ASSIGNMENT)
-    return start_job("completion", stream, store, arrivals, handle)
+    # Spark only cuts a ranking short before the shuffle if its limit is below this threshold.
+    settings = {"spark.sql.optimizer.windowGroupLimitThreshold": most_exposures + 1}
+    return start_job("completion", stream, store, arrivals, handle, settings=settings)

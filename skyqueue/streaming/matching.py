@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyqueue.functions.sphere import valid_position
 from skyqueue.operators.cone import nearest_within
+from skyqueue.operators.match_quality import catalog_positions
+from skyqueue.runtime import materialize
 from skyqueue.schemas import ARCHIVED_SUBMISSION
 from skyqueue.settings import MatchPlan
 from skyqueue.sources.tables import Store
@@ -25,13 +27,12 @@ def match_submissions(submissions: DataFrame, positions: DataFrame, radius_arcse
     )
 
 
-def start_matching(
-    store: Store, arrivals: Arrivals, positions: DataFrame, plan: MatchPlan = MatchPlan()
-) -> StreamingQuery:
+def start_matching(store: Store, arrivals: Arrivals, plan: MatchPlan = MatchPlan()) -> StreamingQuery:
     """Append the matches of every batch to the table ``submission_matches``, exactly once.
 
-    ``positions`` are the catalogue's distinct positions. Stage them once, and each batch only scans them.
+    The catalogue is reduced to its distinct positions at the start, so a batch only has to scan those.
     """
+    positions = materialize(catalog_positions(store.read("sky_catalog")))
     table = store.table("submission_matches")
 
     def handle(batch: DataFrame, label: str) -> None:

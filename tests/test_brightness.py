@@ -1,5 +1,7 @@
 """Magnitude limits, offsets, masks and screening."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from skyqueue.functions.light_loss import LinearCurve, MoffatCurve, OffsetCurves
 from skyqueue.operators.brightness import check_magnitudes, screen
 from skyqueue.operators.masks import disc_pixels
 from skyqueue.operators.motion import apply_offsets
-from skyqueue.queries.brightness import build_bright_masks, solve_light_loss_offsets
+from skyqueue.queries.brightness import build_bright_masks, preview_mask_changes, solve_light_loss_offsets
 from skyqueue.sources.mask_files import read_masks, write_masks
+from skyqueue.sources.tables import read_table
 from tests.builders import NAN, arcsec_between, design_mode, field, frame, make_store, points, request, rows_of
 from tests.pixels import pixel_centres
 
@@ -127,6 +130,15 @@ def test_built_masks_hold_exactly_the_pixels_around_bright_stars(spark, tmp_path
     assert rows_of(build_bright_masks(spark, store.base_dir)) == [("dark_a", "BOSS", pixel) for pixel in inside]
 
 
+def test_mask_changes_equal_the_difference_of_the_pixel_sets(spark, rough_tables):
+    fresh = set(rows_of(build_bright_masks(spark, rough_tables)))
+    installed = set(rows_of(read_table(spark, rough_tables, "bright_masks").dropna(), "design_mode", "fiber_type", "pixel"))
+    parts = [Counter(row[:2] for row in part) for part in (fresh & installed, fresh - installed, installed - fresh)]
+    assert rows_of(preview_mask_changes(spark, rough_tables)) == [
+        (*mask, *(part[mask] for part in parts)) for mask in sorted(set().union(*parts))
+    ]
+
+
 def test_mask_files_carry_their_labels_in_their_names(spark, tmp_path):
     rows = [(None, "dark_boss_x", "APOGEE"), (1, "dark_boss_x", "BOSS"), (2, "a/b: 50% [c]", "BOSS")]
     masks = spark.createDataFrame([*rows, (3, "dark", "boss")], "pixel bigint, design_mode string, fiber_type string")

@@ -5,6 +5,7 @@ import pytest
 from skyqueue.errors import IntegrityError
 from skyqueue.operators.crossmatch import id_range_usage
 from skyqueue.plans.match import crossmatch
+from skyqueue.queries.matching import score_matcher_on_hold_out
 from skyqueue.settings import MatchPlan
 from tests.builders import ARCSEC, NAN, frame, link, make_store, request, rows_of, sky_object, stopped_while_writing
 
@@ -97,3 +98,23 @@ def test_a_full_id_range_fails_before_any_write(spark, tmp_path):
 def test_id_ranges_at_their_extremes(spark):
     usage = id_range_usage(frame(spark, "sky_catalog", map(sky_object, (-5, 0, 2**63 - 1))))
     assert rows_of(usage, "run_id", "next_catalogid", "n_free") == [(0, 1, 2**53 - 1), (10, NEW, 2**53), (1023, None, 0)]
+
+
+def test_the_hold_out_score_tells_right_matches_from_wrong_and_missed_ones(spark, tmp_path):
+    offsets = {"gaia": 2.0, "twomass": NAN, "optical": 0.3}
+    sources, catalog, links = [], [], [link(1, 0)]
+    for n in range(1000):
+        survey = list(offsets)[n % 3]
+        sources.append({"survey": survey, "source_id": n, "ra": n / 10, "decl": offsets[survey] * ARCSEC})
+        catalog.append(sky_object(n, n / 10, 0.0))
+        links += [] if survey == "twomass" else [link(n, n, survey)]
+    store = make_store(spark, tmp_path, survey_sources=sources, sky_catalog=catalog, catalog_links=links, identities=[])
+    by_id, by_key, *others = rows_of(score_matcher_on_hold_out(spark, store.base_dir))
+    assert (by_id[:2], by_key[:2]) == (("gaia_known", "known_id"), ("gaia_known", "survey_key"))
+    assert by_id[-1] + by_key[-1] == 32
+    assert others == [
+        ("gaia_unknown", "new_object", 18, 18, 0),
+        ("optical_known", "position", 4, 4, 4),
+        ("optical_unknown", "position", 12, 12, 12),
+        ("twomass_known", "unmatched", 4, 0, 0),
+    ]

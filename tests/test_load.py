@@ -1,7 +1,5 @@
 """Loading the registry."""
 
-from datetime import date
-
 import pytest
 
 from skyqueue.errors import IntegrityError, ValidationError

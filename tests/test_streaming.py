@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 
-from skyqueue.operators.match_quality import catalog_positions
 from skyqueue.schemas import TABLES
 from skyqueue.settings import FIRST_IDENTITY_ID, MatchPlan
 from skyqueue.streaming.arrivals import Arrivals
@@ -81,8 +80,8 @@ def test_a_replayed_intake_reissues_no_id_and_a_discarded_target_stays_out(spark
 
 def test_each_submitted_position_is_matched_once(spark, tmp_path, arrivals):
     store = make_store(spark, tmp_path, sky_catalog=[sky_object(102, 11.0, 20.0), sky_object(101, 11.0, 20.0)])
-    start = partial(start_matching, positions=catalog_positions(store.read("sky_catalog")))
-    deliver(start, store, arrivals, "submissions", [request(1)], [request(2), request(3, ra=NAN)], "submission_matches")
+    first, second = [request(1)], [request(2), request(3, ra=NAN)]
+    deliver(start_matching, store, arrivals, "submissions", first, second, "submission_matches")
     assert rows_of(store.read("submission_matches")) == [(1, 1, 101, 0.0, 2), (2, 2, None, None, 0)]
 
 
