@@ -8,7 +8,7 @@ STORED_REQUESTS = "(FROM stored_targets JOIN stored_metadata USING (target_id))"
 
 
 def _bound(side: str) -> str:
-    entry = f"(CASE fiber_type WHEN 'BOSS' THEN boss_bright_limit_targets_{side} ELSE apogee_bright_limit_targets_{side} END)"
+    entry = f"if(fiber_type = 'BOSS', boss_bright_limit_targets_{side}, apogee_bright_limit_targets_{side})"
     return f"nullif(nullif({entry}[band], -999), 'nan'::DOUBLE)"
 
 
@@ -17,7 +17,7 @@ def _magnitude_checks(requests: str) -> str:
         WITH bands AS (
             SELECT target_id, design_mode, fiber_type, ra, decl, pmra, pmdec, epoch, can_offset,
                    [g_mag, r_mag, i_mag, z_mag, gaia_bp_mag, gaia_g_mag, gaia_rp_mag, NULL, h_mag][band] AS given,
-                   if(isnan(given) OR given IN (-999, -9999, 999, 0) OR given = 99.9::FLOAT, NULL, given)::DOUBLE AS mag,
+                   if(isnan(given) OR given IN (-999, -9999, 999, 0, 99.9::FLOAT), NULL, given)::DOUBLE AS mag,
                    {_bound("min")} AS lowest, {_bound("max")} AS highest
             FROM {requests}
             JOIN design_modes ON (design_mode LIKE 'bright%' AND sky_brightness_mode IN ('bright', 'either'))
@@ -47,7 +47,8 @@ def _all_checks(requests: str) -> str:
                   (SELECT count(DISTINCT m.fiber_type) = 2 FROM bright_masks m
                    WHERE m.design_mode = p.design_mode AND m.fiber_type IN ('BOSS', 'APOGEE')) AS mask_in_force,
                   EXISTS (FROM bright_masks m
-                          WHERE m.design_mode = p.design_mode AND m.fiber_type = p.fiber_type AND m.pixel = p.pixel) AS masked
+                          WHERE m.design_mode = p.design_mode AND m.fiber_type = p.fiber_type
+                            AND m.pixel = p.pixel) AS masked
               FROM pixels p))"""
 
 
@@ -58,7 +59,8 @@ def screened(batch: str) -> str:
                    (count(*) FILTER (NOT magnitude_valid))::INT AS n_magnitude_failures,
                    (count(*) FILTER (NOT neighbour_valid))::INT AS n_neighbour_failures
             FROM (SELECT target_id FROM requests) LEFT JOIN {_all_checks("requests")} USING (target_id) GROUP BY ALL)
-        SELECT *, sky_brightness_mode <> 'either' AND greatest(n_magnitude_failures, n_neighbour_failures) > 0 AS discarded
+        SELECT *, sky_brightness_mode <> 'either'
+               AND greatest(n_magnitude_failures, n_neighbour_failures) > 0 AS discarded
         FROM requests JOIN counts USING (target_id))"""
 
 

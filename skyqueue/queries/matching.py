@@ -62,7 +62,9 @@ def catalog_id_ranges(spark: SparkSession, data_dir: str, plan: MatchPlan = Matc
 
 def shared_catalog_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that several requests ask for, so that programs can share the exposures."""
-    return crossmatch.shared_objects(*read_tables(spark, data_dir, "catalog_links", "stored_targets", "stored_metadata"))
+    return crossmatch.shared_objects(
+        *read_tables(spark, data_dir, "catalog_links", "stored_targets", "stored_metadata")
+    )
 
 
 def match_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

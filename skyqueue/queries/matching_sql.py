@@ -46,7 +46,8 @@ NEW_LINKS = f"""
     ), unresolved AS (SELECT target_id, ra, decl FROM pending WHERE known IS NULL AND keyed IS NULL AND {valid()}),
     nearby AS MATERIALIZED {pairs_within("unresolved", OBJECTS, 1)},
     found AS (
-        SELECT target_id, known AS catalogid, NULL AS distance, true AS best, NULL AS phase FROM pending WHERE known IS NOT NULL
+        SELECT target_id, known AS catalogid, NULL AS distance, true AS best, NULL AS phase FROM pending
+               WHERE known IS NOT NULL
         UNION ALL SELECT target_id, keyed, NULL, true, 1 FROM pending WHERE known IS NULL AND keyed IS NOT NULL
         UNION ALL SELECT target_id, catalogid, distance,
                          row_number() OVER (PARTITION BY target_id ORDER BY distance, catalogid) = 1, 2 FROM nearby
@@ -116,7 +117,8 @@ SHARED_OBJECTS = f"""
     GROUP BY l.catalogid HAVING count(*) >= 2"""
 
 _DISPLACED = f"""(
-    SELECT target_id, ra, decl + if(decl > 0, -0.005, 0.005)::DOUBLE AS decl FROM (FROM stored_targets WHERE {valid()}))"""
+    SELECT target_id, ra, decl + if(decl > 0, -0.005, 0.005)::DOUBLE AS decl
+    FROM (FROM stored_targets WHERE {valid()}))"""
 
 RADIUS_SWEEP = f"""
     WITH real_pairs AS MATERIALIZED {pairs_within(_TARGETS, OBJECTS, 5)},
@@ -131,7 +133,8 @@ RADIUS_SWEEP = f"""
     FROM (VALUES (250), (500), (1000), (2000), (5000)) radii(radius_mas)"""
 
 MUTUAL_SURVEY_MATCHES = f"""
-    WITH twomass AS (SELECT source_id AS twomass_id, ra, decl FROM survey_sources WHERE survey = 'twomass' AND {valid()}),
+    WITH twomass AS (SELECT source_id AS twomass_id, ra, decl FROM survey_sources
+      WHERE survey = 'twomass' AND {valid()}),
     gaia AS (SELECT source_id AS gaia_id, ra, decl FROM survey_sources WHERE survey = 'gaia'),
     nearest AS (
         SELECT *, count(*) OVER (PARTITION BY twomass_id) AS n,

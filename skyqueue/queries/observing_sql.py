@@ -73,13 +73,15 @@ LIST_CHANGES = f"""
 OBSERVATION_HISTORY = f"""
     SELECT target_id, catalogid, observatory,
            coalesce(list(a.epoch ORDER BY a.epoch) FILTER (a.epoch IS NOT NULL), []) AS epochs,
-           count(a.epoch) AS n_epochs, max(a.epoch) AS last_epoch, count(*) FILTER (a.epoch > observe_from_mjd) AS n_done
+           count(a.epoch) AS n_epochs, max(a.epoch) AS last_epoch,
+           count(*) FILTER (a.epoch > observe_from_mjd) AS n_done
     FROM (SELECT *, unnest(['APO', 'LCO']) AS observatory FROM {_PAIRS})
     LEFT JOIN (FROM fiber_assignments WHERE isfinite(epoch)) a USING (catalogid, observatory)
     GROUP BY ALL"""
 
 LOG_WITH_NIGHTS = """(
-    SELECT *, (CASE observatory WHEN 'APO' THEN 0.3 ELSE 0.4 END)::DOUBLE AS rollover, floor(epoch + rollover)::INT AS night
+    SELECT *, (CASE observatory WHEN 'APO' THEN 0.3 ELSE 0.4 END)::DOUBLE AS rollover,
+           floor(epoch + rollover)::INT AS night
     FROM fiber_assignments WHERE observatory IN ('APO', 'LCO') AND isfinite(epoch) AND epoch BETWEEN 0 AND 100000)"""
 
 HISTORY_BY_NIGHT = f"""
@@ -112,7 +114,8 @@ PROGRAM_COMPLETION = f"""
                count(a.pk) AS n_done, min(a.epoch - observe_from_mjd) AS wait
         FROM {STORED_REQUESTS} r
         LEFT JOIN {BEST_TARGET_LINKS} l USING (target_id)
-        LEFT JOIN (FROM fiber_assignments WHERE isfinite(epoch)) a ON a.catalogid = l.catalogid AND a.epoch > observe_from_mjd
+        LEFT JOIN (FROM fiber_assignments WHERE isfinite(epoch)) a
+          ON a.catalogid = l.catalogid AND a.epoch > observe_from_mjd
         WHERE observe_from_mjd IS NOT NULL AND n_exposures > 0 GROUP BY ALL)
     SELECT program, count(*) AS n_targets, count(*) FILTER (n_done > 0) AS n_started,
            count(*) FILTER (n_done >= n_exposures) AS n_complete,
@@ -135,5 +138,6 @@ EXACT_OBJECTS_PER_MONTH = """
     GROUP BY CUBE (log.observatory, log.month)"""
 
 EXACT_ROWS_PER_OBJECT = """
-    SELECT observatory, catalogid, count(*) AS n_rows, (sum(count(*)) OVER (PARTITION BY observatory))::BIGINT AS n_total
+    SELECT observatory, catalogid, count(*) AS n_rows,
+           (sum(count(*)) OVER (PARTITION BY observatory))::BIGINT AS n_total
     FROM fiber_assignments WHERE catalogid IS NOT NULL GROUP BY observatory, catalogid"""

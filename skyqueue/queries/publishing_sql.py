@@ -7,7 +7,8 @@ def representatives(condition: str = "true") -> str:
     return f"""(
         SELECT c.catalogid, c.ra, c.decl, c.pmra, c.pmdec, c.parallax, t.fiber_type, m.*
         FROM {BEST_TARGET_LINKS} l
-        JOIN sky_catalog c USING (catalogid) JOIN stored_targets t USING (target_id) JOIN stored_metadata m USING (target_id)
+        JOIN sky_catalog c USING (catalogid) JOIN stored_targets t USING (target_id) JOIN stored_metadata m
+          USING (target_id)
         WHERE {condition}
         QUALIFY row_number() OVER (PARTITION BY c.catalogid ORDER BY priority DESC NULLS LAST, m.target_id) = 1)"""
 
@@ -59,7 +60,8 @@ FLAT_IDENTITIES = f"""
            c.ra AS ra_catalogid, c.decl AS decl_catalogid,
            (count(DISTINCT identity_id) OVER (PARTITION BY catalogid))::INT AS n_associated,
            (dense_rank() OVER (PARTITION BY catalogid ORDER BY identity_id))::INT AS id_rank,
-           3 * (dense_rank() OVER (ORDER BY catalogid, identity_id) - 1) + list_position([21, 25, 31], h.version_id) AS pk
+           3 * (dense_rank() OVER (ORDER BY catalogid,
+           identity_id) - 1) + list_position([21, 25, 31], h.version_id) AS pk
     FROM {HELD_IDS} h LEFT JOIN sky_catalog c USING (catalogid)"""
 
 IDENTITY_DELTA = f"""

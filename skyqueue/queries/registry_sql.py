@@ -55,8 +55,10 @@ METADATA_CHANGES = f"WITH batch AS MATERIALIZED {_stamped(BATCH)}" + " UNION ALL
 )
 
 INTEGRITY_PROBLEMS = """
-    WITH links AS (SELECT *, source_id AS target_id FROM catalog_links WHERE origin = 'target' AND source_id IS NOT NULL)
-    SELECT target_id, 'metadata_without_target' AS problem FROM stored_metadata ANTI JOIN stored_targets USING (target_id)
+    WITH links AS (SELECT *, source_id AS target_id FROM catalog_links
+      WHERE origin = 'target' AND source_id IS NOT NULL)
+    SELECT target_id, 'metadata_without_target' AS problem
+    FROM stored_metadata ANTI JOIN stored_targets USING (target_id)
     UNION SELECT target_id, 'target_without_metadata' FROM stored_targets ANTI JOIN stored_metadata USING (target_id)
     UNION SELECT target_id, 'link_without_target' FROM links ANTI JOIN stored_targets USING (target_id)
     UNION SELECT target_id, 'link_without_catalogid' FROM links WHERE catalogid IS NULL
@@ -88,7 +90,8 @@ REPLAYED_REGISTRY = f"""
         SELECT loads.day AS load_day, r.*
         FROM (SELECT DISTINCT target_id, day FROM received) loads
         JOIN received r ON r.target_id = loads.target_id AND r.day <= loads.day
-        QUALIFY row_number() OVER (PARTITION BY r.target_id, loads.day ORDER BY added_on DESC NULLS LAST, row_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY r.target_id, loads.day
+          ORDER BY added_on DESC NULLS LAST, row_id DESC) = 1
     ), spans AS (
         SELECT target_id, min(load_day) AS first_day, max(load_day) AS last_day, count(DISTINCT row_id) - 1 AS n_updates
         FROM winners GROUP BY target_id)

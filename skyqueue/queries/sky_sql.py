@@ -51,7 +51,9 @@ PLAN_CHANGES = f"""
     FROM {placed_targets("eta-6")} o JOIN {placed_targets()} n USING (target_id) GROUP BY ALL"""
 
 _WITH_SENDER_OFFSETS = moved(
-    f"(FROM {STORED_REQUESTS} WHERE {valid()})", "if(isfinite(delta_ra), delta_ra, 0)", "if(isfinite(delta_dec), delta_dec, 0)"
+    f"(FROM {STORED_REQUESTS} WHERE {valid()})",
+    "if(isfinite(delta_ra), delta_ra, 0)",
+    "if(isfinite(delta_dec), delta_dec, 0)",
 )
 
 FIBER_POSITIONS = f"""

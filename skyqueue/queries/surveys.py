@@ -48,7 +48,9 @@ def sample_surveys(spark: SparkSession, data_dir: str, one_in: int = 10, seed: i
 def blind_match_sample(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, seed: int = SEED) -> DataFrame:
     """Write a hold-out submission for testing the matcher and its answer key, and return the two joined."""
     store = working_copy(spark, data_dir)
-    drawn = surveys.hold_out_sample(*read_tables(spark, data_dir, "survey_sources", "catalog_links", "identities"), seed)
+    drawn = surveys.hold_out_sample(
+        *read_tables(spark, data_dir, "survey_sources", "catalog_links", "identities"), seed
+    )
     submission, answer_key = store.table("hold_out", SUBMISSION), store.table("answer_key", _ANSWER_KEY)
     run_together(
         spark,

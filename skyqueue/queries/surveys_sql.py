@@ -23,7 +23,8 @@ HARMONIZED_SOURCES = """
         FROM renamed s)
     SELECT survey, source_id, gaia_dr3_source_id, twomass_pts_key, catalogid,
            (SELECT min(identity_id) FROM identities WHERE catalogid31 = catalogid) AS identity_id,
-           ra, decl, pmra, pmdec, parallax, u_mag, g_mag, r_mag, i_mag, z_mag, gaia_bp_mag, gaia_rp_mag, gaia_g_mag, h_mag
+           ra, decl, pmra, pmdec, parallax, u_mag, g_mag, r_mag, i_mag, z_mag, gaia_bp_mag, gaia_rp_mag, gaia_g_mag,
+           h_mag
     FROM linked"""
 
 _COMPLETED = {

@@ -26,7 +26,9 @@ _REQUEST_AT_SITE = ("target_id", *OBJECT_AT_SITE)
 def open_requests(metadata: DataFrame, links: DataFrame) -> DataFrame:
     """The active requests with a start and a number of exposures, one row per best-linked object."""
     wishes = metadata.where("active AND n_exposures > 0 AND observe_from_mjd IS NOT NULL")
-    return join_hot_keys(matched_pairs(links), wishes.select("target_id", "n_exposures", "observe_from_mjd"), "target_id")
+    return join_hot_keys(
+        matched_pairs(links), wishes.select("target_id", "n_exposures", "observe_from_mjd"), "target_id"
+    )
 
 
 def _progress_in(log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
@@ -68,7 +70,9 @@ def advance(progress: DataFrame, log: DataFrame, requests: DataFrame, most_expos
             F.expr("slice(sort_array(flatten(collect_list(earliest))), 1, max(n_exposures)) AS earliest"),
         )
     )
-    return merged.selectExpr("*", "get(earliest, n_exposures - 1) AS completed_epoch", "n_done >= n_exposures AS complete")
+    return merged.selectExpr(
+        "*", "get(earliest, n_exposures - 1) AS completed_epoch", "n_done >= n_exposures AS complete"
+    )
 
 
 def start_completion(store: Store, arrivals: Arrivals) -> StreamingQuery:

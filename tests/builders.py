@@ -132,9 +132,13 @@ def scattered(rng: np.random.Generator, count: int) -> list[tuple[float, float]]
 def awkward_clumps(rng: np.random.Generator, count: int, arcsec: float) -> list[tuple[float, float]]:
     """Clumps of this size around both poles, across ra 0 and in an ordinary place."""
     spread = arcsec * ARCSEC
-    positions = [(rng.uniform(0, 360), sign * (90 - rng.uniform(1e-9, spread))) for sign in (1, -1) for _ in range(count)]
+    positions = [
+        (rng.uniform(0, 360), sign * (90 - rng.uniform(1e-9, spread))) for sign in (1, -1) for _ in range(count)
+    ]
     for ra, decl in ((0.0, 0.0), (0.0, 55.0), (211.3, -33.0)):
-        positions += [((ra + rng.uniform(-spread, spread)) % 360, decl + rng.uniform(-spread, spread)) for _ in range(count)]
+        positions += [
+            ((ra + rng.uniform(-spread, spread)) % 360, decl + rng.uniform(-spread, spread)) for _ in range(count)
+        ]
     return positions
 
 

@@ -17,7 +17,9 @@ def _centre(nside: int, pixel: int) -> tuple[float, float]:
         place = pixel - 2 * ring * (ring - 1)
         return (place + 0.5) * 90 / ring, math.degrees(math.atan2(1 - drop, math.sqrt(drop * (2 - drop))))
     below_cap, place = divmod(pixel - in_cap, 4 * nside)
-    return (place + (1 - below_cap % 2) / 2) * 90 / nside, math.degrees(math.asin(2 * (nside - below_cap) / (3 * nside)))
+    return (place + (1 - below_cap % 2) / 2) * 90 / nside, math.degrees(
+        math.asin(2 * (nside - below_cap) / (3 * nside))
+    )
 
 
 def pixel_centres(nside: int, pixels: Iterable[int]) -> list[tuple[float, float]]:

@@ -63,14 +63,18 @@ def test_each_set_up_can_have_its_own_curve(spark):
 def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
     magnitudes = [15.0, 14.99, 14.3, 12.7, 11.0, 1.0, 16.0, NAN]
     requests = [
-        request(index, ra=ra, fiber_type=instrument, g_mag=mag, h_mag=mag, can_offset=True, sky_brightness_mode="either")
+        request(
+            index, ra=ra, fiber_type=instrument, g_mag=mag, h_mag=mag, can_offset=True, sky_brightness_mode="either"
+        )
         for index, (ra, instrument, mag) in enumerate(
             (ra, instrument, mag) for ra in (10.0, 200.0) for instrument in ("BOSS", "APOGEE") for mag in magnitudes
         )
     ]
     modes = [design_mode(name, apogee_bright_limit_targets_min=[15.0] * 10) for name in ("dark_a", "bright_a")]
     fields = [field(1, 10.0, 20.0, "APO"), field(2, 200.0, 20.0, "LCO")]
-    store = make_store(spark, tmp_path, stored_targets=requests, stored_metadata=requests, design_modes=modes, sky_fields=fields)
+    store = make_store(
+        spark, tmp_path, stored_targets=requests, stored_metadata=requests, design_modes=modes, sky_fields=fields
+    )
     solved = solve_light_loss_offsets(spark, store.base_dir).collect()
     assert len(solved) == 8 * 6
     for row in solved:
@@ -83,7 +87,12 @@ def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
 
 def test_screening_needs_both_masks_and_never_discards_either(spark, caplog):
     ((pixel,),) = rows_of(with_pixel(points(spark, "id", [(50.0, 20.0)]), MASK_NSIDE), "pixel")
-    masks = [("dark_a", "BOSS", pixel), ("dark_a", "BOSS", pixel), ("dark_a", "APOGEE", None), ("bright_a", "BOSS", pixel)]
+    masks = [
+        ("dark_a", "BOSS", pixel),
+        ("dark_a", "BOSS", pixel),
+        ("dark_a", "APOGEE", None),
+        ("bright_a", "BOSS", pixel),
+    ]
     requests = [
         request(1, ra=50.0),
         request(2, ra=50.0, sky_brightness_mode="either", g_mag=9.0),
@@ -108,7 +117,10 @@ def test_screening_needs_both_masks_and_never_discards_either(spark, caplog):
 
 def test_disc_pixels_equal_a_test_of_every_pixel(spark):
     nside, centres = 16, [(0.3, 0.2), (359.0, 42.0), (120.0, 88.5), (300.0, -89.9), (45.0, -41.0), (200.0, 10.0)]
-    discs = [(index, *centre, radius) for index, (centre, radius) in enumerate((c, r) for c in centres for r in (0.3, 7.0, 100.0))]
+    discs = [
+        (index, *centre, radius)
+        for index, (centre, radius) in enumerate((c, r) for c in centres for r in (0.3, 7.0, 100.0))
+    ]
     found = disc_pixels(spark.createDataFrame(discs, "id int, ra double, decl double, radius double"), ["id"], nside)
     distances = arcsec_between([disc[1:3] for disc in discs], pixel_centres(nside, range(pixel_count(nside)))) / 3600
     assert rows_of(found) == list(map(tuple, np.argwhere(distances <= [[disc[3]] for disc in discs]).tolist()))
@@ -117,9 +129,16 @@ def test_disc_pixels_equal_a_test_of_every_pixel(spark):
 def test_built_masks_hold_exactly_the_pixels_around_bright_stars(spark, tmp_path):
     centres = [(0.0001, 10.0), (77.0, 89.9997), (200.0, -41.8103), (200.0, -41.8101)]
     stars = [{"survey": "gaia", "ra": ra, "decl": decl, "phot_g_mean_mag": 8.0} for ra, decl in centres]
-    stars += [{"survey": "gaia", "ra": 5.0, "decl": 5.0, "phot_g_mean_mag": mag} for mag in (12.0, 0.0, -999.0, NAN, None)]
-    stars += [{"survey": "gaia", "ra": NAN, "decl": 5.0, "phot_g_mean_mag": 8.0}, {"survey": "twomass", "ra": 5.0, "decl": 5.0, "h_m": 5.0}]
-    modes = [design_mode("dark_a", boss_sky_neighbors_targets=[1.5, 0.5, 12.0], apogee_sky_neighbors_targets=[1.0, NAN, 9.0])]
+    stars += [
+        {"survey": "gaia", "ra": 5.0, "decl": 5.0, "phot_g_mean_mag": mag} for mag in (12.0, 0.0, -999.0, NAN, None)
+    ]
+    stars += [
+        {"survey": "gaia", "ra": NAN, "decl": 5.0, "phot_g_mean_mag": 8.0},
+        {"survey": "twomass", "ra": 5.0, "decl": 5.0, "h_m": 5.0},
+    ]
+    modes = [
+        design_mode("dark_a", boss_sky_neighbors_targets=[1.5, 0.5, 12.0], apogee_sky_neighbors_targets=[1.0, NAN, 9.0])
+    ]
     store = make_store(spark, tmp_path, survey_sources=stars, design_modes=modes)
 
     steps = F.expr("explode(sequence(-25, 25))")
@@ -132,7 +151,9 @@ def test_built_masks_hold_exactly_the_pixels_around_bright_stars(spark, tmp_path
 
 def test_mask_changes_equal_the_difference_of_the_pixel_sets(spark, rough_tables):
     fresh = set(rows_of(build_bright_masks(spark, rough_tables)))
-    installed = set(rows_of(read_table(spark, rough_tables, "bright_masks").dropna(), "design_mode", "fiber_type", "pixel"))
+    installed = set(
+        rows_of(read_table(spark, rough_tables, "bright_masks").dropna(), "design_mode", "fiber_type", "pixel")
+    )
     parts = [Counter(row[:2] for row in part) for part in (fresh & installed, fresh - installed, installed - fresh)]
     assert rows_of(preview_mask_changes(spark, rough_tables)) == [
         (*mask, *(part[mask] for part in parts)) for mask in sorted(set().union(*parts))

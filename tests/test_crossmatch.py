@@ -97,7 +97,11 @@ def test_a_full_id_range_fails_before_any_write(spark, tmp_path):
 
 def test_id_ranges_at_their_extremes(spark):
     usage = id_range_usage(frame(spark, "sky_catalog", map(sky_object, (-5, 0, 2**63 - 1))))
-    assert rows_of(usage, "run_id", "next_catalogid", "n_free") == [(0, 1, 2**53 - 1), (10, NEW, 2**53), (1023, None, 0)]
+    assert rows_of(usage, "run_id", "next_catalogid", "n_free") == [
+        (0, 1, 2**53 - 1),
+        (10, NEW, 2**53),
+        (1023, None, 0),
+    ]
 
 
 def test_the_hold_out_score_tells_right_matches_from_wrong_and_missed_ones(spark, tmp_path):

@@ -41,7 +41,10 @@ def test_a_sample_depends_on_its_seed_but_not_on_partitioning(spark):
 
 
 def test_the_hold_out_sample_fills_its_quotas_and_hides_identifiers(spark, rough_tables):
-    sources = {(row["survey"], row["source_id"]): row for row in sql_result(rough_tables, surveys_sql.HARMONIZED_SOURCES).to_pylist()}
+    sources = {
+        (row["survey"], row["source_id"]): row
+        for row in sql_result(rough_tables, surveys_sql.HARMONIZED_SOURCES).to_pylist()
+    }
     sample = surveys.blind_match_sample(spark, rough_tables).collect()
     assert sorted(row.target_id for row in sample) == list(range(1, len(sample) + 1))
     could_keep = []
@@ -50,7 +53,10 @@ def test_the_hold_out_sample_fills_its_quotas_and_hides_identifiers(spark, rough
         assert sorted(row.draw_no for row in drawn) == list(range(1, len(sources) * stratum.quota // 1000 + 1))
         assert len({row.source_id for row in drawn}) == len(drawn)
         for row in drawn:
-            expected = sources[stratum.survey, row.source_id] | dict.fromkeys(stratum.hidden) | {"priority": 5, "n_exposures": 3}
+            expected = sources[stratum.survey, row.source_id] | dict.fromkeys(stratum.hidden) | {
+                "priority": 5,
+                "n_exposures": 3,
+            }
             if expected["catalogid"] is not None:
                 could_keep.append(row.catalogid is not None)
             if row.catalogid is None:
@@ -60,15 +66,19 @@ def test_the_hold_out_sample_fills_its_quotas_and_hides_identifiers(spark, rough
 
 
 def test_distinct_objects_are_within_five_percent(spark, rough_tables):
-    exact = sorted(tuple(row.values()) for row in sql_result(rough_tables, observing_sql.EXACT_OBJECTS_PER_MONTH).to_pylist())
+    exact = sorted(
+        tuple(row.values()) for row in sql_result(rough_tables, observing_sql.EXACT_OBJECTS_PER_MONTH).to_pylist()
+    )
     assert rows_of(observing.approx_objects_observed(spark, rough_tables)) == [
         (*group, pytest.approx(n_objects, rel=0.05, abs=2)) for *group, n_objects in exact
     ]
 
 
 def test_heavy_hitters_survive_among_far_more_objects_than_counters(spark):
-    catalogid = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 750 = 1 THEN 2 WHEN id % 2400 = 2 THEN 3 WHEN id > 10 THEN id END"
-    log = spark.range(600_000, numPartitions=8).selectExpr("'APO' AS observatory", f"{2**60} + {catalogid} AS catalogid")
+    key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 750 = 1 THEN 2 WHEN id % 2400 = 2 THEN 3 WHEN id > 10 THEN id END"
+    log = spark.range(600_000, numPartitions=8).selectExpr(
+        "'APO' AS observatory", f"{2**60} + {key} AS catalogid"
+    )
     exact = Counter(log.dropna().toArrow()["catalogid"].to_pylist())
     assert rows_of(sketches.heavy_hitters(log)) == [
         ("APO", 2**60 + n, pytest.approx(exact[2**60 + n], abs=0.0005 * exact.total()), exact.total()) for n in (1, 2)
@@ -76,8 +86,13 @@ def test_heavy_hitters_survive_among_far_more_objects_than_counters(spark):
 
 
 def test_most_observed_objects_of_the_tables(spark, rough_tables):
-    exact = {(r["observatory"], r["catalogid"]): r for r in sql_result(rough_tables, observing_sql.EXACT_ROWS_PER_OBJECT).to_pylist()}
-    found = {(row.observatory, row.catalogid): row for row in observing.approx_most_observed(spark, rough_tables).collect()}
+    exact = {
+        (r["observatory"], r["catalogid"]): r
+        for r in sql_result(rough_tables, observing_sql.EXACT_ROWS_PER_OBJECT).to_pylist()
+    }
+    found = {
+        (row.observatory, row.catalogid): row for row in observing.approx_most_observed(spark, rough_tables).collect()
+    }
     assert {key for key, row in exact.items() if row["n_rows"] >= 0.001 * row["n_total"]} <= set(found)
     for key, row in found.items():
         assert row.n_total == exact[key]["n_total"]
@@ -100,7 +115,10 @@ def star_tables(magnitudes: np.ndarray, h: np.ndarray) -> dict:
     sources = [{"survey": "gaia", "source_id": n, **dict(zip(bands, row))} for n, row in enumerate(magnitudes.tolist())]
     sources += [{"survey": "twomass", "source_id": n, "h_m": value} for n, value in enumerate(h.tolist())]
     sources += [{"survey": "gaia", "source_id": -1, **dict(zip(bands, (15.0, NAN, 99.9)))}]
-    return {"survey_sources": sources, "catalog_links": [link(n, n, s) for n in range(len(h)) for s in ("gaia", "twomass")]}
+    return {
+        "survey_sources": sources,
+        "catalog_links": [link(n, n, s) for n in range(len(h)) for s in ("gaia", "twomass")],
+    }
 
 
 def test_the_h_model_is_least_squares_on_the_training_stars_and_scores_submissions(spark, tmp_path):
@@ -113,7 +131,9 @@ def test_the_h_model_is_least_squares_on_the_training_stars_and_scores_submissio
     predicted = surveys.predict_h_magnitude(spark, store.base_dir, str(tmp_path / "model"))
     design = np.column_stack([magnitudes, np.ones(200)])
     weights = np.linalg.lstsq(design[training], h[training])[0]
-    assert [value for _, value in rows_of(predicted, "source_id", "h_predicted")] == pytest.approx(design @ weights, abs=1e-4)
+    assert [
+        value for _, value in rows_of(predicted, "source_id", "h_predicted")
+    ] == pytest.approx(design @ weights, abs=1e-4)
 
     submission = frame(spark, "submissions", [request(1, gaia_g_mag=15.0, gaia_bp_mag=15.5, gaia_rp_mag=14.5)])
     scored = PipelineModel.load(str(tmp_path / "model")).transform(submission).first()
@@ -135,20 +155,26 @@ def test_h_labels_of_the_tables(spark, rough_tables):
 def test_match_probabilities_beat_the_nearest_neighbour_rule_on_held_out_pairs(spark, rough_tables):
     pairs = surveys.learn_match_probability(spark, rough_tables).toArrow()
     assert_same_table(pairs.drop_columns("probability"), sql_result(rough_tables, surveys_sql.LABELLED_CANDIDATES))
-    match, nearest, test, probability = (pairs[n].to_numpy() for n in ("is_match", "is_nearest", "is_test", "probability"))
+    match, nearest, test, probability = (
+        pairs[n].to_numpy() for n in ("is_match", "is_nearest", "is_test", "probability")
+    )
     baseline = np.where(nearest, match[~test & nearest].mean(), match[~test & ~nearest].mean())
     assert test.sum() >= 100 and 0 <= probability.min() <= probability.max() <= 1
     assert np.mean((probability - match)[test] ** 2) <= np.mean((baseline - match)[test] ** 2)
 
 
 def test_held_out_labels_do_not_influence_match_probabilities(spark, tmp_path):
-    sources = [{"survey": "optical", "source_id": n, "ra": 1.0 + n, "decl": n / 20_000, "psfmag_r": NAN} for n in range(15)]
+    sources = [
+        {"survey": "optical", "source_id": n, "ra": 1.0 + n, "decl": n / 20_000, "psfmag_r": NAN} for n in range(15)
+    ]
     catalog = [sky_object(n, 1.0 + n, 0.0, pmra=float("inf")) for n in range(15)]
 
     def probabilities(name: str, detected: list[dict], linked: tuple[int, ...]) -> list[float]:
         links = [link(n, n, "optical") for n in linked]
         store = make_store(spark, tmp_path / name, survey_sources=detected, sky_catalog=catalog, catalog_links=links)
-        return [p for _, p in rows_of(surveys.learn_match_probability(spark, store.base_dir), "source_id", "probability")]
+        return [
+            p for _, p in rows_of(surveys.learn_match_probability(spark, store.base_dir), "source_id", "probability")
+        ]
 
     assert probabilities("a", sources, (1, 2, 3, 4)) == pytest.approx(probabilities("b", sources, (0, 1, 2, 3, 4, 10)))
     assert probabilities("only_held_out", sources[:1], (0,)) == [0.5]

@@ -29,7 +29,9 @@ from tests.pixels import pixel_centres
 def test_cone_join_equals_brute_force_at_the_poles_and_across_ra_zero(spark, as_on_a_cluster, radius):
     rng = np.random.default_rng(1)
     left, right = awkward_clumps(rng, 40, 4 * radius), awkward_clumps(rng, 40, 4 * radius)
-    pairs = cone_join(points(spark, "a", left + INVALID_POSITIONS), points(spark, "b", right + INVALID_POSITIONS), radius)
+    pairs = cone_join(
+        points(spark, "a", left + INVALID_POSITIONS), points(spark, "b", right + INVALID_POSITIONS), radius
+    )
     distances = arcsec_between(left, right)
     found = rows_of(pairs, "a", "b", "distance")
     assert [[a, b] for a, b, _ in found] == np.argwhere(distances <= radius).tolist()
@@ -37,7 +39,9 @@ def test_cone_join_equals_brute_force_at_the_poles_and_across_ra_zero(spark, as_
 
 
 def test_nearest_object_counts_copies_and_prefers_the_lowest_id(spark):
-    objects = points(spark, "id", [(10.0, 0.999 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, 1.001 * ARCSEC)])
+    objects = points(
+        spark, "id", [(10.0, 0.999 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, 1.001 * ARCSEC)]
+    )
     targets = points(spark, "target", [(10.0, 0.0), (50.0, 0.0)])
     nearest = nearest_within(targets, ["target"], distinct_positions(objects, "id"), "id", 1.0)
     assert rows_of(nearest, "target", "id", "n_candidates") == [(0, 1, 3)]
@@ -53,7 +57,9 @@ def test_nearest_field_equals_brute_force(spark, layout, max_broadcast_fields):
     centres += centres[:10]
     targets = scattered(rng, 2000) + awkward_clumps(rng, 5, 100) + [(np.nextafter(360, 0), np.nextafter(90, 0))]
     plan = frame(spark, "sky_fields", [field(pk, *centre) for pk, centre in enumerate(centres)])
-    placed = fields.with_nearest_field(points(spark, "id", targets + INVALID_POSITIONS), plan, "theta-1", max_broadcast_fields)
+    placed = fields.with_nearest_field(
+        points(spark, "id", targets + INVALID_POSITIONS), plan, "theta-1", max_broadcast_fields
+    )
     distances = arcsec_between(targets, centres)
     ids, chosen, separations = zip(*rows_of(placed, "id", "field_pk", "field_separation"))
     assert list(ids) == list(range(len(targets)))
@@ -65,7 +71,9 @@ def test_equally_distant_fields_tie_to_the_lowest_key_and_other_plans_do_not_cou
     rows = [field(4, 1.0, 30.0), field(3, 359.0, 30.0), field(5, 101.0, -7.0), field(6, 99.0, -7.0)]
     rows += [field(1, 0.0, 30.0, plan_name="other"), field(2, 0.0, 30.0, scheduling=None), field(0, 360.0, 30.0)]
     targets = points(spark, "id", [(0.0, 30.0), (100.0, -7.0)])
-    assert rows_of(fields.with_nearest_field(targets, frame(spark, "sky_fields", rows), "theta-1"), "id", "field_pk") == [
+    assert rows_of(
+        fields.with_nearest_field(targets, frame(spark, "sky_fields", rows), "theta-1"), "id", "field_pk"
+    ) == [
         (0, 3),
         (1, 5),
     ]
@@ -106,6 +114,8 @@ def test_moves_cross_ra_zero_and_the_pole_and_a_zero_move_is_exact(spark):
 def test_motion_needs_both_components_and_a_missing_epoch_is_the_catalogue_epoch(spark):
     moving = {"ra": 10.0, "decl": 60.0, "pmra": 1000.0, "pmdec": 0.0}
     variants = [{"epoch": 2025.0}, {"epoch": NAN}, {"pmdec": None}, {"pmdec": float("inf")}, {"inertial": True}]
-    requests = frame(spark, "submissions", [request(index, **moving | changes) for index, changes in enumerate(variants)])
+    requests = frame(
+        spark, "submissions", [request(index, **moving | changes) for index, changes in enumerate(variants)]
+    )
     moved = rows_of(propagate_positions(requests, 2026.0, honor_inertial=True), "target_id", "ra")
     assert [(ra - 10) / ARCSEC for _, ra in moved] == pytest.approx([2, 20, 0, 0, 0], abs=1e-6)

@@ -38,8 +38,12 @@ def test_csv_files_of_any_layout_keep_every_digit_and_character(spark, tmp_path)
     reordered = ["note", *reversed(SUBMISSION)]
     long_text = 'x"",' * 20_000
     write_text(tmp_path, "plain.csv", "", HEADER, record(target_id=2**63 - 1, program='" a,""b""\\ 星"'), "")
-    write_text(tmp_path, "other order.csv", ",".join(reordered), record(reordered, target_id="+2", program='""'), ending="\r\n")
-    write_text(tmp_path, "100%+[x].csv", HEADER, record(target_id='"3"', program=f'"{long_text}"', active="tRUE", ra="1.1E1"))
+    write_text(
+        tmp_path, "other order.csv", ",".join(reordered), record(reordered, target_id="+2", program='""'), ending="\r\n"
+    )
+    write_text(
+        tmp_path, "100%+[x].csv", HEADER, record(target_id='"3"', program=f'"{long_text}"', active="tRUE", ra="1.1E1")
+    )
     write_text(tmp_path, "header_only.csv", HEADER)
     write_text(tmp_path, "ignored.txt", "anything")
     (tmp_path / "nested.csv").mkdir()
@@ -100,7 +104,9 @@ def test_parquet_files_are_cast_by_name_or_skipped_whole(spark, tmp_path):
     loose = {"note": "string", **dict(reversed(SUBMISSION.items())), "priority": "bigint", "g_mag": "string"}
     write_parquet(tmp_path, "exact {1}.parquet", request(1))
     write_parquet(tmp_path, "loose.parquet", request(2, priority=7, g_mag="17.5"), schema=loose)
-    write_parquet(tmp_path, "over flow.parquet", request(3, g_mag="1"), request(4, priority=10**6, g_mag="1"), schema=loose)
+    write_parquet(
+        tmp_path, "over flow.parquet", request(3, g_mag="1"), request(4, priority=10**6, g_mag="1"), schema=loose
+    )
     write_parquet(tmp_path, "missing.parquet", request(5), schema={k: v for k, v in SUBMISSION.items() if k != "epoch"})
     write_parquet(tmp_path, "list.parquet", request(6, h_mag=[1.0]), schema={**SUBMISSION, "h_mag": "array<double>"})
     write_text(tmp_path, "broken.parquet", "not a Parquet file")
@@ -142,7 +148,11 @@ def test_each_rule_fails_its_file_and_the_first_broken_rule_wins(spark, tmp_path
         (11, {"can_offset": None}),
         (12, {"sky_brightness_mode": "dark "}),
     ]
-    expected = [("empty.parquet", 0, None, 0, True), ("fine.parquet", 1, None, 0, True), ("wide.parquet", 1, 1, 1, False)]
+    expected = [
+        ("empty.parquet", 0, None, 0, True),
+        ("fine.parquet", 1, None, 0, True),
+        ("wide.parquet", 1, 1, 1, False),
+    ]
     for index, (rule, changes) in enumerate(faults):
         write_parquet(tmp_path, f"{index}.parquet", request(1), request(2) | changes)
         expected.append((f"{index}.parquet", 2, rule, 2 if rule == 2 else 1, False))

@@ -15,7 +15,9 @@ REGISTRY = ("stored_targets", "stored_metadata", "quarantine")
 @pytest.fixture
 def store(spark, tmp_path):
     stored = [request(1, h_mag=12.0, priority=9), request(2)]
-    return make_store(spark, tmp_path, stored_targets=stored, stored_metadata=stored, design_modes=[design_mode("dark_a")])
+    return make_store(
+        spark, tmp_path, stored_targets=stored, stored_metadata=stored, design_modes=[design_mode("dark_a")]
+    )
 
 
 def test_a_load_keeps_positions_overwrites_with_nulls_and_can_be_repeated(spark, store, caplog):
@@ -28,7 +30,9 @@ def test_a_load_keeps_positions_overwrites_with_nulls_and_can_be_repeated(spark,
         (2, 12.0, None),
         (3, 13.0, CLOCK.now),
     ]
-    assert rows_of(store.read("stored_metadata"), "target_id", "h_mag", "priority", "observe_from_mjd", "optical_prov") == [
+    assert rows_of(
+        store.read("stored_metadata"), "target_id", "h_mag", "priority", "observe_from_mjd", "optical_prov"
+    ) == [
         (1, None, 5, 60736, "opportunity"),
         (2, None, None, None, None),
         (3, None, 5, 60736, "opportunity"),
@@ -62,7 +66,9 @@ def test_a_stopped_load_is_completed_by_the_next(spark, store, table, update_exi
         load_submissions(store, submissions, CLOCK, options)
     load_submissions(store, submissions, CLOCK, options)
     assert rows_of(store.read("stored_targets"), "target_id") == [(1,), (2,), (3,)]
-    assert rows_of(store.read("stored_metadata"), "target_id", "priority") == [(1, 1 if update_existing else 9), (2, None), (3, 3)]
+    assert rows_of(
+        store.read("stored_metadata"), "target_id", "priority"
+    ) == [(1, 1 if update_existing else 9), (2, None), (3, 3)]
 
 
 @pytest.mark.parametrize("ids", [[1, 1], [None]])
@@ -72,7 +78,11 @@ def test_a_broken_primary_key_is_an_error(spark, ids):
 
 
 def test_rows_from_files_tie_by_file_name_and_then_by_value(spark):
-    rows = [request(1, file_name="b", ra=1.0), request(1, file_name="a", ra=2.0), request(1, file_name="c", added_on=None)]
+    rows = [
+        request(1, file_name="b", ra=1.0),
+        request(1, file_name="a", ra=2.0),
+        request(1, file_name="c", added_on=None),
+    ]
     rows += [request(2, ra=3.0, pmra=pmra, priority=priority) for priority, pmra in enumerate([5.0, NAN, None])]
     latest = latest_versions(frame(spark, {"file_name": "string", **SUBMISSION}, rows))
     assert rows_of(latest, "target_id", "ra", "priority") == [(1, 1.0, None), (2, 3.0, 1)]

@@ -41,8 +41,17 @@ def store(spark, tmp_path):
         stored_targets=requests,
         stored_metadata=requests,
         sky_catalog=map(sky_object, (101, 102)),
-        catalog_links=[*(link(n, 101) for n in (1, 2, 5, 6)), link(3, 102), link(3, 102), link(4, 102), link(5, 102, best=False)],
-        fiber_assignments=[*(exposure(102, epoch) for epoch in (60700.0, 60700.1, NAN, None)), exposure(102, 60710.0, "LCO")],
+        catalog_links=[
+            *(link(n, 101) for n in (1, 2, 5, 6)),
+            link(3, 102),
+            link(3, 102),
+            link(4, 102),
+            link(5, 102, best=False),
+        ],
+        fiber_assignments=[
+            *(exposure(102, epoch) for epoch in (60700.0, 60700.1, NAN, None)),
+            exposure(102, 60710.0, "LCO"),
+        ],
         sky_fields=[field(1, 10.0, 20.0, "APO"), field(2, 200.0, -60.0, "LCO")],
         design_modes=[design_mode("dark_a"), design_mode("bright_a")],
     )
@@ -78,7 +87,12 @@ def test_exports_are_sorted_and_an_empty_one_has_the_full_schema(spark, store, t
     assert full["target_id"].to_pylist() == [1, 3, 5, 5, 6]
     assert empty.schema.names == full.schema.names
     assert full.slice(0, 1).select(full.schema.names[-4:]).to_pylist() == [
-        {"bn_bright_a_valid": False, "bn_dark_a_valid": True, "mag_lim_bright_a_valid": False, "mag_lim_dark_a_valid": True}
+        {
+            "bn_bright_a_valid": False,
+            "bn_dark_a_valid": True,
+            "mag_lim_bright_a_valid": False,
+            "mag_lim_dark_a_valid": True,
+        }
     ]
 
 

@@ -27,7 +27,15 @@ def store(spark, tmp_path):
         stored_targets=requests,
         stored_metadata=requests,
         sky_catalog=map(sky_object, (101, 102)),
-        catalog_links=[link(1, 101), link(2, 101), link(3, 101), link(4, 102), link(4, 404), link(7, 101, "gaia"), *older],
+        catalog_links=[
+            link(1, 101),
+            link(2, 101),
+            link(3, 101),
+            link(4, 102),
+            link(4, 404),
+            link(7, 101, "gaia"),
+            *older,
+        ],
         identities=[{"identity_id": 5, "catalogid21": 21, "last_updated": EARLIER}],
     )
 

@@ -54,7 +54,9 @@ def test_spatial_work_needs_no_nested_loop_and_no_python(spark, small_tables, as
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "InArrow", "InPandas"))
 
 
-def test_placing_targets_in_fields_shuffles_nothing_and_reads_three_columns(spark, small_tables, as_on_a_cluster, plan_of):
+def test_placing_targets_in_fields_shuffles_nothing_and_reads_three_columns(
+    spark, small_tables, as_on_a_cluster, plan_of
+):
     plan = plan_of(sky.nearest_field(spark, small_tables), "formatted")
     assert "hashpartitioning" not in plan
     assert "struct<target_id:bigint,ra:double,decl:double>" in plan

@@ -14,7 +14,23 @@ from skyqueue.sources.tables import Store, Table
 from tests.builders import NAN, exposure, frame, make_store, request, rows_of, sky_object, stopped_while_writing
 
 # Made up to trip CSV writers and readers.
-AWKWARD_TEXTS = [None, "", " ", '"', '""', " a, b ", "one\ntwo", "one\r\ntwo", "\r", "\\", '\\"', "#", "NULL", "é星🌠", "\t"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    '"',
+    '""',
+    " a, b ",
+    "one\ntwo",
+    "one\r\ntwo",
+    "\r",
+    "\\",
+    '\\"',
+    "#",
+    "NULL",
+    "é星🌠",
+    "\t",
+]
 
 
 def test_a_table_appends_and_replaces_without_touching_its_base_or_earlier_readers(spark, tmp_path):
@@ -48,7 +64,14 @@ def test_a_dump_restores_every_value(spark, tmp_path, compression):
     numbers = [None, NAN, float("inf"), -float("inf"), -0.0, 0.1 + 0.2, 1e-40, 5e-324]
     lists = [None, [], [None], [-999.0, NAN, None, 1e-7]]
     rows = [
-        {"text": text, "last": text, "id": 2**63 - 1 - n, "wide": numbers[n % 8], "narrow": numbers[n % 7], "values": lists[n % 4]}
+        {
+            "text": text,
+            "last": text,
+            "id": 2**63 - 1 - n,
+            "wide": numbers[n % 8],
+            "narrow": numbers[n % 7],
+            "values": lists[n % 4],
+        }
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     rows += [{}, {"day": date(1500, 1, 1), "instant": datetime(2024, 4, 7, 3, 30, 0, 123456, timezone.utc)}]
@@ -85,7 +108,9 @@ def test_a_backup_that_differs_is_noticed(spark):
 
 def test_one_sky_region_can_be_read_alone(spark, tmp_path):
     catalog = frame(spark, "sky_catalog", [sky_object(1, 10.0, 89.0), sky_object(2, 350.0, -89.0), sky_object(3, NAN)])
-    assert rows_of(write_catalog_by_region(catalog, str(tmp_path / "c")), "catalogid", "sky_region") == [(1, 0), (2, 47), (3, None)]
+    assert rows_of(
+        write_catalog_by_region(catalog, str(tmp_path / "c")), "catalogid", "sky_region"
+    ) == [(1, 0), (2, 47), (3, None)]
     assert rows_of(spark.read.parquet(str(tmp_path / "c" / "sky_region=47")), "catalogid") == [(2,)]
 
 
@@ -98,7 +123,10 @@ def test_log_rows_without_a_night_are_set_aside(spark, tmp_path):
 def test_an_in_process_database_keeps_ids_instants_and_text(spark):
     schema = {"id": "bigint", "text": "string", "number": "double", "instant": "timestamp"}
     instant = datetime(2024, 4, 7, 3, 30, 0, 123456, timezone.utc)
-    rows = [{"id": 2**63 - 1, "text": "星" * 50_000, "number": NAN, "instant": instant}, {"id": 1, "text": "", "number": 0.1}]
+    rows = [
+        {"id": 2**63 - 1, "text": "星" * 50_000, "number": NAN, "instant": instant},
+        {"id": 1, "text": "", "number": 0.1},
+    ]
     expected = [(1, "", 0.1, None), (2**63 - 1, "星" * 50_000, None, instant)]
     with embedded_database(spark) as database:
         for row in rows:

@@ -57,7 +57,9 @@ def test_the_latest_version_wins_in_any_arrival_order(spark, tmp_path, arrivals,
         request(4, row_id=15),
         request(None, row_id=16),
     ]
-    deliver(partial(start_intake, clock=CLOCK, options=LOAD_ONLY), store, arrivals, "submissions", first, second, stop_at)
+    deliver(
+        partial(start_intake, clock=CLOCK, options=LOAD_ONLY), store, arrivals, "submissions", first, second, stop_at
+    )
     assert rows_of(store.read("stored_targets"), "target_id", "ra") == [(1, 11.0), (2, 12.0), (3, 13.0), (4, 14.0)]
     assert rows_of(store.read("stored_metadata"), "target_id", "priority") == [(1, 1), (2, 2), (3, 2), (4, 5)]
     assert rows_of(store.read("quarantine"), "row_id", "reason") == [(16, "null_target_id")]
@@ -96,7 +98,15 @@ def test_submission_quality_counts_each_row_once_on_its_utc_day(spark, tmp_path,
 def test_a_late_exposure_counts_in_its_own_night(spark, tmp_path, arrivals):
     store = make_store(spark, tmp_path)
     first = [exposure(1, 60400.8), exposure(None, 60700.1, collided=True)]
-    deliver(start_nightly_exposures, store, arrivals, "fiber_assignments", first, [exposure(1, 60401.2), exposure(1, NAN)], "nightly_exposures")
+    deliver(
+        start_nightly_exposures,
+        store,
+        arrivals,
+        "fiber_assignments",
+        first,
+        [exposure(1, 60401.2), exposure(1, NAN)],
+        "nightly_exposures",
+    )
     assert rows_of(store.read("nightly_exposures")) == [
         ("APO", 60401, 2, 0, 0, 0, 60400.8, 60401.2),
         ("APO", 60700, 1, 1, 1, 0, 60700.1, 60700.1),
@@ -105,11 +115,15 @@ def test_a_late_exposure_counts_in_its_own_night(spark, tmp_path, arrivals):
 
 def test_a_late_exposure_moves_the_completion_earlier(spark, tmp_path, arrivals):
     requests = [request(1, observe_from_mjd=60500), request(2, observe_from_mjd=60600, n_exposures=4)]
-    store = make_store(spark, tmp_path, stored_metadata=requests, catalog_links=[link(1, 101), link(1, 101), link(2, 101)])
+    store = make_store(
+        spark, tmp_path, stored_metadata=requests, catalog_links=[link(1, 101), link(1, 101), link(2, 101)]
+    )
     first = [exposure(101, epoch) for epoch in (60700.3, 60700.1, 60700.1, 60500.0, NAN)]
     second = [exposure(101, 60550.5), exposure(101, 60510.5), exposure(101, 60510.5, "LCO")]
     deliver(start_completion, store, arrivals, "fiber_assignments", first, second, "request_progress")
-    assert rows_of(store.read("request_progress"), "target_id", "observatory", "n_done", "last_epoch", "completed_epoch") == [
+    assert rows_of(
+        store.read("request_progress"), "target_id", "observatory", "n_done", "last_epoch", "completed_epoch"
+    ) == [
         (1, "APO", 5, 60700.3, 60550.5),
         (1, "LCO", 1, 60510.5, None),
         (2, "APO", 3, 60700.3, None),
