@@ -13,22 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.functions.healpix import MASK_NSIDE, with_pixel
-from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves
+from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, with_pixel
 from skyqueue.functions.magnitudes import LIMIT_BANDS, bound_list, magnitude_list
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds
+from skyqueue.operators.light_loss import OFFSET_APPLIED, STANDARD_CURVES, OffsetCurves, with_offsets
 from skyqueue.operators.motion import apply_offsets, propagate_positions
 from skyqueue.operators.skew import broadcast_up_to, join_hot_keys
+from skyqueue.runtime import materialize_sized
 from skyqueue.settings import BRIGHTNESS_CLASSES, BRIGHTNESS_MODES, INSTRUMENTS
 
 logger = logging.getLogger(__name__)
 
-# Design modes are written by hand; more than this many are neither broadcast nor turned into columns.
+# Design modes are written by hand; a table of more than this many is neither broadcast nor collected.
 MAX_DESIGN_MODES = 1000
 
-OFFSET_APPLIED, OFFSET_NOT_NEEDED, NO_USABLE_MAGNITUDE, OFFSET_NOT_ALLOWED, BEYOND_CURVE = 0, 1, 2, 4, 8
-
 
 def _limits_by_instrument(design_modes: DataFrame) -> DataFrame:
     """One row per mode and instrument with its lists of bounds, ``minima`` and ``maxima``."""
@@ -55,10 +54,10 @@ def mode_limits(design_modes: DataFrame) -> DataFrame:
 
 
 def mode_labels(design_modes: DataFrame) -> list[str]:
-    """The names of all design modes, for use as column names."""
+    """The names of all design modes."""
     labels = sorted(row.design_mode for row in design_modes.select("design_mode").take(MAX_DESIGN_MODES + 1))
     if len(labels) > MAX_DESIGN_MODES:
-        raise ConfigurationError(f"More than {MAX_DESIGN_MODES} design modes; name the ones to flag")
+        raise ConfigurationError(f"There are more than {MAX_DESIGN_MODES} design modes")
     return labels
 
 
@@ -87,46 +86,32 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
     Missing magnitudes are not compared. Curves that differ by site need a column ``observatory``.
     """
     overshoot = "array_max(zip_with({}, {}, (low, high) -> low - high))"
-    flag = first_that_holds(
-        [
-            (NO_USABLE_MAGNITUDE, "excess IS NULL"),
-            (OFFSET_NOT_NEEDED, "excess < 0"),
-            (OFFSET_NOT_ALLOWED, "can_offset IS NOT TRUE"),
-            (OFFSET_APPLIED, F.col("excess") <= curves.choose(lambda curve: curve.max_excess)),
-        ],
-        otherwise=BEYOND_CURVE,
+    compared = applicable_modes(requests.withColumn("magnitudes", magnitude_list()), design_modes).withColumns(
+        {
+            "excess": F.expr(overshoot.format("minima", "magnitudes")),
+            "shortfall": F.expr(overshoot.format("magnitudes", "maxima")),
+        }
     )
-    waived = F.expr(f"offset_flag = {OFFSET_APPLIED}")
     return (
-        applicable_modes(requests.withColumn("magnitudes", magnitude_list()), design_modes)
-        .withColumns(
-            {
-                "excess": F.expr(overshoot.format("minima", "magnitudes")),
-                "shortfall": F.expr(overshoot.format("magnitudes", "maxima")),
-            }
-        )
-        .withColumns({"within_limits": F.expr("(excess >= 0 OR shortfall >= 0) IS NOT TRUE"), "offset_flag": flag})
-        .withColumns(
-            {
-                "offset_arcsec": F.when(waived, curves.choose(lambda curve: curve.offset("excess"))).otherwise(0.0),
-                "waived": waived,
-                "magnitude_valid": F.col("within_limits") | waived,
-            }
-        )
+        with_offsets(compared, curves)
+        .withColumn("within_limits", F.expr("(excess >= 0 OR shortfall >= 0) IS NOT TRUE"))
+        .withColumn("waived", F.col("offset_flag") == OFFSET_APPLIED)
+        .withColumn("magnitude_valid", F.expr("within_limits OR waived"))
         .drop("magnitudes", "minima", "maxima", "shortfall")
     )
 
 
-def modes_with_masks(design_modes: DataFrame, masks: DataFrame) -> DataFrame:
-    """The design modes whose neighbour check is in force: those with a mask for both instruments."""
-    complete = " AND ".join(f"bool_or(fiber_type = '{name}')" for name in INSTRUMENTS)
-    masked = masks.groupBy("design_mode").agg(F.expr(complete).alias("mask_in_force")).where("mask_in_force")
-    return masked.join(design_modes.select("design_mode"), "design_mode", "left_semi")
+def masked_modes(masks: DataFrame, labels: Sequence[str]) -> list[str]:
+    """Those of the design modes whose neighbour check is in force: they have a mask for both instruments."""
+    present = masks.where(F.col("design_mode").isin(*labels) & F.col("fiber_type").isin(*INSTRUMENTS))
+    found = set(map(tuple, present.select("design_mode", "fiber_type").distinct().collect()))
+    return [label for label in labels if all((label, instrument) in found for instrument in INSTRUMENTS)]
 
 
-def unmasked_modes(design_modes: DataFrame, masks: DataFrame) -> list[str]:
-    """The design modes whose neighbour check passes everything for lack of a mask."""
-    return mode_labels(design_modes.join(modes_with_masks(design_modes, masks), "design_mode", "left_anti"))
+def _mask_slot(labels: Sequence[str]) -> Column:
+    """Pixel, design mode and instrument as one number, which shrinks the shuffle of the masks severalfold."""
+    mode = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("design_mode"))
+    return (mode * 2 + F.expr(f"int(fiber_type = '{INSTRUMENTS[0]}')")) * pixel_count(MASK_NSIDE) + F.col("pixel")
 
 
 def check_brightness(
@@ -134,20 +119,30 @@ def check_brightness(
 ) -> DataFrame:
     """:func:`check_magnitudes`, and a lookup of where each row points in a given year in its mode's mask.
 
-    Adds ``pixel``, ``mask_in_force`` and the verdict ``neighbour_valid``; ``ra`` and ``decl`` become the
-    pointing. Requests without a valid position are dropped. Masks grow with the sky, so they are joined by
-    pixel and never forced into a broadcast.
+    Returns ``target_id``, ``design_mode``, ``pixel``, ``mask_in_force`` and the verdicts ``magnitude_valid``
+    and ``neighbour_valid``, for the requests with a valid position. For a small batch the masks, which
+    grow with the sky, are not shuffled but only scanned for its pixels.
     """
-    if unmasked := unmasked_modes(design_modes, masks):
+    labels = mode_labels(design_modes)
+    masked = masked_modes(masks, labels)
+    if unmasked := [label for label in labels if label not in masked]:
         logger.warning("These design modes lack a mask and pass the neighbour check unchecked: %s", ", ".join(unmasked))
-    in_force = ~F.col("design_mode").isin(unmasked)
+    in_force, slot = F.col("design_mode").isin(masked), _mask_slot(labels)
+
     checked = check_magnitudes(requests.where(valid_position()), design_modes, curves)
-    pointings = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
-    pointings = with_pixel(pointings, MASK_NSIDE).withColumn("mask_in_force", in_force)
-    key = ["pixel", "design_mode", "fiber_type"]
-    spoilt = masks.where(in_force).select(*key).distinct().withColumn("_spoilt", F.lit(True))
-    looked_up = join_hot_keys(pointings, spoilt, key, "left")
-    return looked_up.withColumn("neighbour_valid", F.expr("_spoilt IS NULL")).drop("_spoilt")
+    moved = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
+    pointings = materialize_sized(
+        with_pixel(moved, MASK_NSIDE).select("target_id", "design_mode", "pixel", "magnitude_valid", slot.alias("slot"))
+    )
+    usable = in_force & F.expr(f"fiber_type IN {INSTRUMENTS} AND pixel >= 0 AND pixel < {pixel_count(MASK_NSIDE)}")
+    spoilt = pointings.narrow_down(masks.where(usable).select(slot.alias("slot")), ["slot"]).distinct()
+    # Masks compress so well that the planner, going by their files, would broadcast millions of pixels.
+    spoilt = F.broadcast(spoilt) if pointings.is_small else spoilt.hint("merge")
+    return (
+        join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)), "slot", "left")
+        .withColumns({"mask_in_force": in_force, "neighbour_valid": F.isnull("spoilt")})
+        .drop("slot", "spoilt")
+    )
 
 
 def flag_columns(labels: Sequence[str]) -> dict[str, tuple[str, str]]:

@@ -2,7 +2,8 @@
 
 Positions become points of the unit sphere and space is cut into small cubes. One side of a join lies in
 exactly one cube; the other probes the few cubes that its search radius touches. Every pair therefore meets
-once, and ``ra`` 0 and the poles are no special cases.
+once, and ``ra`` 0 and the poles are no special cases. Both sides go from a shuffle straight into the join, so
+adaptive execution can split a crowded cube over many tasks.
 """
 
 from __future__ import annotations

@@ -16,17 +16,12 @@ from skyqueue.operators.identities import held_ids
 from skyqueue.operators.numbering import rank_within
 from skyqueue.operators.observing import OBJECT_AT_SITE
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize
+from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.settings import CURRENT_VERSION, OBSERVATORIES, Observatory
 
 _SITE_NAMES = [site.name for site in OBSERVATORIES]
 
 
-def _daily_epochs(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
-    wanted = join_hot_keys(exposed, pairs.select("catalogid").distinct(), "catalogid", "left_semi")
-    return wanted.groupBy(*OBJECT_AT_SITE, "day").agg(F.expr("sort_array(collect_list(epoch)) AS epochs"))
-
-
 def history_by_night(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
     """For each pair of a request and an object, one row per site and night on which the object was observed."""
     pieces = (
@@ -53,9 +48,15 @@ def observation_history(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
     The days are sorted in parallel and only joined end to end, but the finished list of a monitored object
     is as long as its share of the log. Use :func:`history_by_night` where that is too long for one row.
     """
-    in_order = F.expr("sort_array(collect_list(struct(day, epochs))) AS days")
-    calendars = _daily_epochs(pairs, exposed).groupBy(*OBJECT_AT_SITE).agg(in_order)
-    at_each_site = pairs.withColumn("observatory", F.explode(F.lit(_SITE_NAMES)))
+    wanted = materialize_sized(pairs.select("target_id", "catalogid", "observe_from_mjd"))
+    calendars = (
+        join_hot_keys(exposed, wanted.lookup.select("catalogid").distinct(), "catalogid", "left_semi")
+        .groupBy(*OBJECT_AT_SITE, "day")
+        .agg(F.expr("sort_array(collect_list(epoch)) AS epochs"))
+        .groupBy(*OBJECT_AT_SITE)
+        .agg(F.expr("sort_array(collect_list(struct(day, epochs))) AS days"))
+    )
+    at_each_site = wanted.rows.withColumn("observatory", F.explode(F.lit(_SITE_NAMES)))
     n_done = "aggregate(days, 0L, (n, entry) -> n + if(entry.day > observe_from_mjd, size(entry.epochs), 0))"
     return (
         join_hot_keys(at_each_site, calendars, OBJECT_AT_SITE, "left")
@@ -92,7 +93,7 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
     that brings exposures and when its window closes; a running sum over the calendar does the rest.
     """
     terms = [*OBJECT_AT_SITE, "observe_from_mjd", "n_exposures", "opens", "closes"]
-    requests = materialize(
+    requests = materialize_sized(
         pairs.where("active AND observe_from_mjd IS NOT NULL AND n_exposures > 0")
         .withColumn("opens", F.expr(f"greatest(observe_from_mjd, {first_night})"))
         .withColumn("closes", F.expr(f"least(observe_until_mjd, {last_night})"))
@@ -101,12 +102,12 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
         .agg(F.count("*").alias("n_pairs"))
     )
     daily = (
-        exposed.where(f"epoch < {last_night}")
+        requests.narrow_down(exposed.where(f"epoch < {last_night}"), ["catalogid"])
         .groupBy(*OBJECT_AT_SITE, "day", F.expr("floor(epoch) + 1 AS counts_from"))
         .agg(F.count("*").alias("n_new"))
     )
     progress = (
-        join_hot_keys(requests, daily, OBJECT_AT_SITE)
+        join_hot_keys(daily, requests.lookup, OBJECT_AT_SITE)
         .where("day > observe_from_mjd AND counts_from <= closes")
         .withColumn("n_done", F.sum("n_new").over(Window.partitionBy(*terms).orderBy("day", "counts_from")))
         .where("n_done - n_new < n_exposures")
@@ -117,10 +118,8 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
             "-least(n_new, n_exposures - n_done + n_new) AS wanted",
         )
     )
-    spans = stack_frames(
-        [requests.selectExpr("*", "opens AS starts", "1 AS waiting", "n_exposures AS wanted"), progress]
-    )
-    changes = spans.selectExpr(
+    openings = requests.rows.selectExpr("*", "opens AS starts", "1 AS waiting", "n_exposures AS wanted")
+    changes = stack_frames([openings, progress]).selectExpr(
         "observatory", "waiting", "wanted", "stack(2, starts, n_pairs, closes + 1L, -n_pairs) AS (night, weight)"
     )
     calendar = pairs.sparkSession.range(first_night, last_night + 1, numPartitions=1).select(

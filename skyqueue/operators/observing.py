@@ -1,8 +1,8 @@
 """Which requests still need observing, given the exposures that the observatories have logged.
 
 The log is the largest table and a monitored object can hold a large share of it, as well as many requests.
-Requests start on whole MJDs, so the log is first reduced to one count per object, site and day. A request
-then meets at most one row for each day in operation, however often its object was observed.
+Requests start on whole MJDs, so the log is first reduced to one count per object, site and day, and requests
+to their distinct start days. Neither side of their join then has more rows per object than the calendar has days.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds, is_finite
 from skyqueue.operators.skew import join_hot_keys, top_per_key
 from skyqueue.operators.submissions import DEFAULT_PRIORITY
-from skyqueue.runtime import materialize
+from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.settings import INSTRUMENTS
 
 OBJECT_AT_SITE = ("catalogid", "observatory")
@@ -61,13 +61,20 @@ def _with_done_counts(
     pairs: DataFrame, exposed: DataFrame, counts: dict[str, Column], keep: Sequence[str]
 ) -> DataFrame:
     """Each pair's terms and ``keep`` columns, with named counts of its exposures after ``observe_from_mjd``."""
-    columns = list(dict.fromkeys(["target_id", *OBJECT_AT_SITE, "observe_from_mjd", "n_exposures", *keep]))
-    daily = exposed.groupBy(*OBJECT_AT_SITE, "day").agg(*(count.alias(name) for name, count in counts.items()))
-    return (
-        join_hot_keys(pairs.selectExpr(*columns), daily, OBJECT_AT_SITE, "left")
-        .groupBy(*columns)
-        .agg(*(F.expr(f"sum(if(day > observe_from_mjd, {name}, 0)) AS {name}") for name in counts))
+    start = [*OBJECT_AT_SITE, "observe_from_mjd"]
+    wanted = materialize_sized(pairs.select("target_id", *start, "n_exposures", *keep))
+    daily = (
+        wanted.narrow_down(exposed, ["catalogid"])
+        .groupBy(*OBJECT_AT_SITE, "day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    done = (
+        join_hot_keys(daily, wanted.lookup.select(*start).distinct(), OBJECT_AT_SITE)
+        .where("day > observe_from_mjd")
+        .groupBy(*start)
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
+    return join_hot_keys(wanted.rows, done, start, "left").fillna(0, list(counts))
 
 
 def pair_with_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import project
-from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves
 from skyqueue.operators.brightness import check_brightness, flag_columns, mode_labels, with_mode_flags
 from skyqueue.operators.fields import with_nearest_field
+from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves
 from skyqueue.operators.links import best_links, linked_objects
 from skyqueue.operators.observing import exposures, is_held_back, is_live, pair_with_objects, unfinished
 from skyqueue.operators.registry import requests_of

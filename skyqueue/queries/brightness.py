@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyqueue.functions.light_loss import STANDARD_CURVES, OffsetCurves, physical_curves
 from skyqueue.operators import brightness
 from skyqueue.operators.fields import with_nearest_field
+from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves, physical_curves
 from skyqueue.operators.masks import mask_differences, mask_pixels
 from skyqueue.operators.submissions import accepted_batch
 from skyqueue.plans.load import Screening, discarded_rows, screen_batch

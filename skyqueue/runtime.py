@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -28,7 +28,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,21 +72,30 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
 
 
 class Sized(NamedTuple):
-    """Checkpointed ``rows``, and the same rows as a ``lookup`` that is marked for broadcast if they are few."""
+    """Checkpointed rows, and whether they were measured to be small enough to broadcast."""
 
     rows: DataFrame
-    lookup: DataFrame
+    is_small: bool
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as the other side of a join with a large table."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def narrow_down(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop the rows of a large table whose key is not among these, if that takes no shuffle."""
+        return table.join(self.lookup.select(*keys), list(keys), "left_semi") if self.is_small else table
 
 
 def materialize_sized(frame: DataFrame) -> Sized:
     """Like :func:`materialize`, and measure the rows, whose columns must be text or of a fixed size.
 
     A checkpoint does not tell the planner its size, so a join would first shuffle the other, possibly
-    huge, side. Joining to the ``lookup`` spares that shuffle whenever the rows turn out to be few.
+    huge, side. Knowing the size spares that shuffle whenever the rows turn out to be few.
     """
     sizes = [f"coalesce(octet_length(`{name}`), 0) + 16L" if kind == "string" else "8L" for name, kind in frame.dtypes]
     rows, n_bytes = materialize_measuring(frame, F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
-    return Sized(rows, F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows)
+    return Sized(rows, n_bytes <= MAX_BROADCAST_BYTES)
 
 
 @contextmanager

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, with_pixel
-from skyqueue.functions.light_loss import LinearCurve, MoffatCurve, OffsetCurves, Setup, physical_curves
 from skyqueue.operators.brightness import check_magnitudes, screen
+from skyqueue.operators.light_loss import Curve, MoffatModel, OffsetCurves, Setup
 from skyqueue.operators.masks import disc_pixels
 from skyqueue.operators.motion import apply_offsets
 from skyqueue.queries.brightness import build_bright_masks, preview_mask_changes, solve_light_loss_offsets
@@ -19,13 +19,13 @@ from tests.builders import NAN, arcsec_between, design_mode, field, frame, make_
 from tests.pixels import pixel_centres
 
 
-def brute_force_loss(curve: MoffatCurve, offset: float) -> float:
+def brute_force_loss(model: MoffatModel, offset: float) -> float:
     """Sum the star's profile over a fine polar grid on the fibre's face."""
-    radius, angle = np.meshgrid((np.arange(600) + 0.5) / 600 * curve.fiber_diameter / 2, np.radians(np.arange(360)))
+    radius, angle = np.meshgrid((np.arange(600) + 0.5) / 600 * model.fiber_diameter / 2, np.radians(np.arange(360)))
 
     def light(shift: float) -> float:
         squared = (radius * np.cos(angle) - shift) ** 2 + (radius * np.sin(angle)) ** 2
-        return np.sum(radius * (1 + 4 * (2 ** (1 / curve.beta) - 1) * squared / curve.fwhm**2) ** -curve.beta)
+        return np.sum(radius * (1 + 4 * (2 ** (1 / model.beta) - 1) * squared / model.fwhm**2) ** -model.beta)
 
     return 2.5 * np.log10(light(0) / light(offset))
 
@@ -51,13 +51,13 @@ def test_limits_are_strict_missing_magnitudes_pass_and_offsets_waive(spark):
 
 
 def test_each_set_up_can_have_its_own_curve(spark):
-    curves = OffsetCurves(by_setup={Setup("LCO", "BOSS", "dark"): LinearCurve(((0, 1), (2, 5)))})
+    curves = OffsetCurves(by_setup={Setup("LCO", "BOSS", "dark"): Curve((0, 2), (1, 5))})
     requests = frame(spark, "submissions", [request(1, g_mag=14.0, can_offset=True, sky_brightness_mode="either")])
     modes = frame(spark, "design_modes", [design_mode("dark_a"), design_mode("bright_a")])
     checked = check_magnitudes(requests.withColumn("observatory", F.lit("LCO")), modes, curves)
     assert rows_of(checked, "design_mode", "offset_flag", "offset_arcsec") == [("bright_a", 8, 0.0), ("dark_a", 0, 3.0)]
     with pytest.raises(ValueError):
-        LinearCurve(((0, 0), (2, 1), (1, 3)))
+        Curve((0, 2, 1), (0, 1, 3))
 
 
 def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
@@ -78,11 +78,11 @@ def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
     solved = solve_light_loss_offsets(spark, store.base_dir).collect()
     assert len(solved) == 8 * 6
     for row in solved:
-        curve = physical_curves().by_setup[Setup(row.observatory, row.fiber_type, row.brightness_class)]
+        model = MoffatModel.nominal(Setup(row.observatory, row.fiber_type, row.brightness_class))
         if row.excess == 14:
             assert (row.offset_flag, row.offset_arcsec) == (8, 0)
         else:
-            assert brute_force_loss(curve, row.offset_arcsec) == pytest.approx(row.excess + curve.margin, abs=1e-3)
+            assert brute_force_loss(model, row.offset_arcsec) == pytest.approx(row.excess + model.margin, abs=1e-3)
 
 
 def test_screening_needs_both_masks_and_never_discards_either(spark, caplog):
