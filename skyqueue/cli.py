@@ -15,6 +15,8 @@ from skyqueue.plans.load import LoadOptions
 from skyqueue.runtime import build_session
 from skyqueue.settings import FIELD_PLAN, Clock
 from skyqueue.sources.tables import Store
+from skyqueue.streaming.arrivals import Arrivals
+from skyqueue.streaming.intake import watch_inbox
 
 logger = logging.getLogger("skyqueue")
 
@@ -29,7 +31,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _intake_options(args: argparse.Namespace) -> daily.IntakeOptions:
-    load = LoadOptions(strict=args.strict, screening=args.screening, normalize=args.normalize)
+    load = LoadOptions(strict=args.strict, prefilter=args.prefilter, screening=args.screening, normalize=args.normalize)
     return daily.IntakeOptions(skip_bad_files=args.skip_bad_files, load=load, match=args.match, publish=args.publish)
 
 
@@ -47,6 +49,12 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     daily.process_files(_store(spark, args), args.paths, args.now, _intake_options(args))
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Process each file of an inbox once, as it arrives."""
+    arrivals, clock = Arrivals(args.inbox, interval=args.interval), None if args.interval else args.now
+    watch_inbox(_store(spark, args), arrivals, clock, _intake_options(args)).awaitTermination()
+
+
 def _export_targets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export tonight's list per observatory."""
     nightly.export_nightly(_store(spark, args), args.output, args.now, args.observatory, _nightly_options(args))
@@ -81,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     intake.add_argument("--match", **switch, help="cross-match after loading")
     intake.add_argument("--publish", **switch, help="publish and assign identities after matching")
     intake.add_argument("--strict", action="store_true", help="fail on an invalid row instead of quarantining it")
+    intake.add_argument("--prefilter", action="store_true", help="with --strict, still only quarantine hopeless rows")
     intake.add_argument("--normalize", action="store_true", help="forgive case and spaces in labels")
     intake.add_argument(
         "--screening", choices=("discard", "error", "off"), default="discard", help="for bright targets"
@@ -101,6 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     checking.add_argument("paths", nargs="+", help="request files or folders")
     checking.add_argument("--cast", action="store_true", help="cast columns to the submission types first")
     command("process", _process, tables, intake).add_argument("paths", nargs="*", help="request files or folders")
+    watching = command("watch", _watch, tables, intake)
+    watching.add_argument("inbox", help="folder of request files")
+    watching.add_argument("--interval", help="keep watching this often, e.g. '1 minute', by the present time")
     targets = command("export-targets", _export_targets, tables, output, listing)
     targets.add_argument("--observatory", action="append", help="may be repeated; all by default")
     delta = command("export-identities", _export_identities, tables, output)

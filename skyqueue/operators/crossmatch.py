@@ -20,11 +20,12 @@ from skyqueue.operators.links import (
     matched_pairs,
     target_links,
 )
+from skyqueue.operators.motion import propagate_positions
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.schemas import CATALOG, LINK, MATCH
-from skyqueue.settings import CURRENT_VERSION, RUN_ID_SHIFT, MatchPlan
+from skyqueue.settings import CATALOG_EPOCH, CURRENT_VERSION, RUN_ID_SHIFT, MatchPlan
 
 # The surveys whose keys a sender can give, most trusted first, with the column that holds each key.
 SURVEY_KEYS = {"gaia": "gaia_dr3_source_id", "twomass": "twomass_pts_key"}
@@ -155,17 +156,21 @@ def match_targets(
     The steps are: the submitted catalogue id or identity; a survey key; every object within the plan's
     radius; and a new catalogue id. The last two need a valid position.
     """
-    pending = materialize_sized(unmatched_targets(targets, links).select("target_id", "ra", "decl", *IDENTIFIERS))
+    unmatched = unmatched_targets(targets, links).withColumn("has_position", valid_position())
+    if plan.use_motion:
+        unmatched = propagate_positions(unmatched, CATALOG_EPOCH)
+    pending = materialize_sized(unmatched.select("target_id", "has_position", "ra", "decl", *IDENTIFIERS))
     routes = resolve_identifiers(pending.lookup, identities, sources, links, catalog)
     identified = pending.rows.join(routes, "target_id", "left").selectExpr(
         "target_id",
+        "has_position",
         "ra",
         "decl",
         f"coalesce(catalogid, by_identity, {', '.join(f'by_{survey}' for survey in SURVEY_KEYS)}) AS catalogid",
         f"if(coalesce(catalogid, by_identity) IS NULL, {SURVEY_KEY_PHASE}, NULL) AS added_by_phase",
     )
     resolved = materialize_sized(identified)
-    unresolved = F.col("catalogid").isNull() & valid_position()
+    unresolved = "catalogid IS NULL AND has_position"
     nearby = cone_candidates(resolved.lookup.where(unresolved), catalog, plan.radius_arcsec)
     alone = resolved.rows.where(unresolved).join(nearby.where("best").select("target_id"), "target_id", "left_anti")
     matches = stack_frames(

@@ -61,7 +61,7 @@ STANDARD_CURVES = OffsetCurves(Curve(excesses=(0, 1, 4), offsets=(0, 1.5, 3)))
 
 @dataclass(frozen=True)
 class MoffatModel:
-    """A star with a Moffat profile seen through a round fibre. Lengths are in arcsec.
+    """A star with a Moffat profile seen through a circular fibre. Lengths are in arcsec.
 
     ``margin`` is the number of magnitudes to lose on top of the excess, as a reserve against poor seeing.
     """

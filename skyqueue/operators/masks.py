@@ -14,7 +14,7 @@ from skyqueue.operators.brightness import MAX_DESIGN_MODES
 from skyqueue.operators.skew import broadcast_up_to
 from skyqueue.settings import INSTRUMENTS
 
-# The survey whose stars endanger each instrument, and the magnitude by which they are judged.
+# The survey whose stars endanger each instrument, and the magnitude that sets their radius.
 MASK_STARS = {"BOSS": ("gaia", "phot_g_mean_mag"), "APOGEE": ("twomass", "h_m")}
 
 

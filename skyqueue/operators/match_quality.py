@@ -115,10 +115,10 @@ def positional_accuracy(sources: DataFrame, catalog: DataFrame, links: DataFrame
     placed = sources.where(valid_position())
     guesses = nearest_within(placed, key, catalog_positions(catalog), "catalogid", radius_arcsec)
     truth = source_matches(links)
-    judged = guesses.join(truth.withColumn("correct", F.lit(True)), [*key, "catalogid"], "left")
+    graded = guesses.join(truth.withColumn("correct", F.lit(True)), [*key, "catalogid"], "left")
     per_source = (
         placed.selectExpr(*key, "true AS placed")
-        .unionByName(judged.selectExpr(*key, "true AS guessed", "correct"), allowMissingColumns=True)
+        .unionByName(graded.selectExpr(*key, "true AS guessed", "correct"), allowMissingColumns=True)
         .unionByName(truth.selectExpr(*key, "true AS known"), allowMissingColumns=True)
         .groupBy(*key)
         .agg(*(F.expr(f"count({fact}) > 0 AS {fact}") for fact in ("placed", "guessed", "correct", "known")))

@@ -63,16 +63,15 @@ def invalid_rows(submissions: DataFrame) -> DataFrame:
     return broken.withColumn("reason", look_up("failed_rule", REASONS))
 
 
-def with_removal_reason(submissions: DataFrame) -> DataFrame:
-    """The lenient pre-filter: mark as not ``kept`` only rows without a position, a mode or an instrument."""
-    reason = first_that_holds(
+def removal_reason() -> Column:
+    """The lenient pre-filter, which only objects to a row without a position, a mode or an instrument."""
+    return first_that_holds(
         [
             ("null_position", "ra IS NULL OR decl IS NULL"),
             ("null_mode", "sky_brightness_mode IS NULL"),
             ("bad_fiber_type", f"fiber_type IS NULL OR upper(fiber_type) NOT IN {INSTRUMENTS}"),
         ]
     )
-    return submissions.withColumns({"kept": reason.isNull(), "reason": reason})
 
 
 def file_verdicts(submissions: DataFrame, file_column: str = "file_name") -> DataFrame:

@@ -15,7 +15,7 @@ from skyqueue.functions.nights import MICROSECONDS_PER_DAY
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
 from skyqueue.operators.conform import conform
-from skyqueue.operators.rules import invalid_rows
+from skyqueue.operators.rules import invalid_rows, removal_reason
 from skyqueue.operators.submissions import accepted_batch, normalize_labels, replayed_requests
 from skyqueue.runtime import materialize, materialize_measuring, run_together
 from skyqueue.schemas import QUARANTINE
@@ -31,12 +31,14 @@ Screening = Literal["off", "discard", "error"]
 class LoadOptions:
     """How a load treats its input.
 
-    ``strict`` rejects the whole batch on an invalid row instead of quarantining the row. ``screening`` says
-    what happens to over-bright targets. Without ``update_existing``, stored targets keep their metadata.
+    ``strict`` rejects the whole batch on an invalid row instead of quarantining the row; with ``prefilter``,
+    rows that lack a position, a mode or an instrument are still only quarantined. ``screening`` says what
+    happens to over-bright targets. Without ``update_existing``, stored targets keep their metadata.
     ``normalize`` forgives the wrong case and stray spaces in labels.
     """
 
     strict: bool = False
+    prefilter: bool = False
     screening: Screening = "discard"
     update_existing: bool = True
     normalize: bool = False
@@ -52,10 +54,13 @@ class LoadReport:
     loaded: DataFrame = field(repr=False, compare=False)
 
 
-def accept(submissions: DataFrame, clock: Clock, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def accept(submissions: DataFrame, clock: Clock, options: LoadOptions = LoadOptions()) -> tuple[DataFrame, DataFrame]:
     """Split submissions into the batch that is fit to load and quarantine rows for the invalid ones."""
+    if options.normalize:
+        submissions = normalize_labels(submissions)
     invalid = invalid_rows(submissions)
-    if strict and (broken := invalid.groupBy("failed_rule", "reason").count().collect()):
+    fatal = invalid.where(removal_reason().isNull()) if options.prefilter else invalid
+    if options.strict and (broken := fatal.groupBy("failed_rule", "reason").count().collect()):
         rule, reason, count = min(broken)
         raise ValidationError(f"{count} submissions break rule {rule} ({reason})")
     return accepted_batch(submissions, clock.tonight), pad(invalid, QUARANTINE)
@@ -124,8 +129,7 @@ def load_submissions(
 
     Each run sees all of its input again, so its rejected rows replace the quarantine.
     """
-    submissions = conform(submissions)
-    batch, invalid = accept(normalize_labels(submissions) if options.normalize else submissions, clock, options.strict)
+    batch, invalid = accept(conform(submissions), clock, options)
     screened, n_discarded = screen_batch(store, materialize(batch), clock, options.screening)
     kept = screened.where("NOT discarded")
     n_rejected, n_new = run_together(

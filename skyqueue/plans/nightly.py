@@ -83,9 +83,12 @@ def nightly_list(
     """The eligible pairs with their brightness flags, in the columns that the observatories read."""
     design_modes = store.read("design_modes")
     labels = mode_labels(design_modes) if options.flag_modes is None else options.flag_modes
-    verdicts = check_brightness(placed, design_modes, store.read("bright_masks"), clock.year, options.curves)
-    eligible = eligible_pairs(store, placed, options).select("target_id", "catalogid")
-    flagged = pair_with_objects(with_mode_flags(placed, verdicts, labels), eligible)
+    verdicts, eligible = run_together(
+        store.spark,
+        lambda: check_brightness(placed, design_modes, store.read("bright_masks"), clock.year, options.curves),
+        lambda: eligible_pairs(store, placed, options),
+    )
+    flagged = pair_with_objects(with_mode_flags(placed, verdicts, labels), eligible.select("target_id", "catalogid"))
     return project(flagged, {**NIGHTLY_TARGET, **dict.fromkeys(flag_columns(labels), "boolean")})
 
 

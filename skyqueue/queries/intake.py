@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyqueue.operators import csv_lines, rules, submissions
-from skyqueue.plans.load import accept
+from skyqueue.plans.load import LoadOptions, accept
 from skyqueue.plans.validate import prefilter
 from skyqueue.queries.snapshot import AS_OF, working_copy
 from skyqueue.runtime import materialize_sized
@@ -50,7 +50,7 @@ def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def accept_submissions(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, strict: bool = False) -> DataFrame:
     """The batch that is fit to load. Invalid rows are quarantined, or in strict mode reject the batch."""
     store = working_copy(spark, data_dir)
-    batch, invalid = accept(store.read("submissions"), clock, strict)
+    batch, invalid = accept(store.read("submissions"), clock, LoadOptions(strict=strict))
     store.table("quarantine").replace(invalid)
     return batch.selectExpr(*SUBMISSION)
 

@@ -268,7 +268,7 @@ TABLES: Mapping[str, Schema] = {
     "carton_targets": CARTON_TARGET,
     "carton_members": CARTON_MEMBER,
     "carton_magnitudes": CARTON_MAGNITUDE,
-    "leading_versions": {"target_id": "bigint", "added_on": "date", "row_id": "bigint"},
+    "leading_versions": {"target_id": "bigint", "added_on": "date", "row_id": "bigint", "file_name": "string"},
     "submission_matches": SUBMISSION_MATCH,
     "submission_quality": SUBMISSION_QUALITY,
     "nightly_exposures": NIGHTLY_EXPOSURES,

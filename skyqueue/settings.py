@@ -84,11 +84,15 @@ class Clock:
 
 @dataclass(frozen=True)
 class MatchPlan:
-    """How targets are matched to the master catalogue, and which id range new objects draw from."""
+    """How targets are matched to the master catalogue, and which id range new objects draw from.
+
+    With ``use_motion``, targets are carried to the catalogue's epoch before they are matched by position.
+    """
 
     name: str = "1.2.0"
     run_id: int = 10
     radius_arcsec: float = 1.0
+    use_motion: bool = False
 
     @property
     def first_id(self) -> int:

@@ -1,4 +1,4 @@
-"""Reading a folder of arriving Parquet files as a stream, and running a job on each batch."""
+"""Reading a folder of arriving files as a stream, and running a job on each batch."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skyqueue.runtime import session_settings
 from skyqueue.schemas import Schema, ddl
@@ -26,11 +26,19 @@ class Arrivals:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        reader = spark.readStream.schema(ddl(schema))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        """The rows of arriving Parquet files that all have the declared schema."""
+        return self._reader(spark).schema(ddl(schema)).parquet(self.folder)
+
+    def list_files(self, spark: SparkSession, pattern: str) -> DataFrame:
+        """The ``path`` of each arriving file whose name matches a glob pattern. No content is read."""
+        reader = self._reader(spark).format("binaryFile").option("pathGlobFilter", pattern)
+        listing = "path string, modificationTime timestamp, length bigint, content binary"
+        return reader.schema(listing).load(self.folder).select("path")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores a file that is a week older than the newest; a late file must still count.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
 def start_job(

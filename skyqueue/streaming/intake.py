@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyqueue.operators.submissions import normalize_labels
+from skyqueue.frames import pad
 from skyqueue.plans.daily import IntakeOptions, match_and_publish
 from skyqueue.plans.load import LoadOptions, accept, discarded_rows, screen_batch, write_batch
 from skyqueue.runtime import materialize, run_together
 from skyqueue.schemas import ARCHIVED_SUBMISSION
 from skyqueue.settings import Clock
+from skyqueue.sources.inbox import read_submissions
 from skyqueue.sources.tables import Store
 from skyqueue.streaming.arrivals import Arrivals, start_job
 
@@ -24,22 +25,20 @@ LOAD_ONLY = IntakeOptions(load=LoadOptions(screening="off"), match=False)
 
 def not_superseded(batch: DataFrame, versions: DataFrame) -> DataFrame:
     """The batch rows that no known version beats. A row does not beat itself, so a replay keeps the same rows."""
-    known = versions.groupBy("target_id").agg(F.expr("max(struct(added_on, row_id)) AS _known"))
-    current = batch.join(known, "target_id", "left").where("_known IS NULL OR struct(added_on, row_id) >= _known")
-    return current.drop("_known")
+    recency = f"struct({', '.join(name for name in versions.columns[1:] if name in batch.columns)})"
+    known = versions.groupBy("target_id").agg(F.expr(f"max({recency}) AS _known"))
+    return batch.join(known, "target_id", "left").where(f"_known IS NULL OR {recency} >= _known").drop("_known")
 
 
 def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock, options: IntakeOptions) -> None:
-    """Take one batch of archived submissions through the intake. Doing so again changes nothing."""
+    """Take one batch of submissions through the intake. Doing so again changes nothing."""
     versions = store.table("leading_versions")
-    if options.load.normalize:
-        submissions = normalize_labels(submissions)
-    batch, invalid = accept(submissions, clock, options.load.strict)
+    batch, invalid = accept(submissions, clock, options.load)
     leading = materialize(not_superseded(batch, versions.read()))
     screened, _ = screen_batch(store, leading, clock, options.load.screening)
     run_together(
         store.spark,
-        lambda: versions.append(leading, label),
+        lambda: versions.append(pad(leading, versions.schema), label),
         lambda: store.table("quarantine").append(invalid.unionByName(discarded_rows(screened)), label),
         lambda: write_batch(store, screened.where("NOT discarded"), clock, options.load.update_existing),
     )
@@ -49,7 +48,7 @@ def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock
 def start_intake(
     store: Store, arrivals: Arrivals, clock: Clock | None = None, options: IntakeOptions = IntakeOptions()
 ) -> StreamingQuery:
-    """Run the intake on files as they arrive; ``LOAD_ONLY`` just keeps the registry current.
+    """Run the intake on arriving Parquet files of numbered submissions; ``LOAD_ONLY`` just loads them.
 
     Without a fixed ``clock``, each batch runs at the time when it is handled.
     """
@@ -58,3 +57,18 @@ def start_intake(
         take_in_batch(store, batch, label, clock or Clock.at_present(), options)
 
     return start_job("intake", arrivals.read(store.spark, ARCHIVED_SUBMISSION), store, arrivals, handle)
+
+
+def watch_inbox(
+    store: Store, arrivals: Arrivals, clock: Clock | None = None, options: IntakeOptions = IntakeOptions()
+) -> StreamingQuery:
+    """Like :func:`start_intake`, for request files as senders write them: CSV or Parquet, in any layout.
+
+    The stream carries only the names of new files, and each batch reads them as the daily run would.
+    """
+
+    def handle(listing: DataFrame, label: str) -> None:
+        inbox = read_submissions(store.spark, [row.path for row in listing.collect()], options.skip_bad_files)
+        take_in_batch(store, inbox.rows, label, clock or Clock.at_present(), options)
+
+    return start_job("inbox", arrivals.list_files(store.spark, "*.{csv,parquet}"), store, arrivals, handle)

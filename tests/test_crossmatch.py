@@ -87,6 +87,15 @@ def test_a_restart_gives_the_same_links_and_ids(store, table):
     assert_matched_once(store)
 
 
+@pytest.mark.parametrize(("use_motion", "expected"), [(False, NEW), (True, 101)])
+def test_a_fast_star_is_only_found_at_the_catalogue_epoch(spark, tmp_path, use_motion, expected):
+    moving = {"decl": 9 * ARCSEC, "pmra": 0.0, "pmdec": 1000.0, "epoch": 2025.0}
+    targets = [request(1, ra=40.0, **moving), request(2, ra=400.0, **moving)]
+    store = make_store(spark, tmp_path, stored_targets=targets, sky_catalog=[sky_object(101, 40.0, 0.0)])
+    found = crossmatch(store, MatchPlan(use_motion=use_motion), dry_run=True).links
+    assert rows_of(found, "target_id", "catalogid") == [(1, expected)]
+
+
 def test_a_full_id_range_fails_before_any_write(spark, tmp_path):
     catalog = [sky_object(PLAN.last_id - 1)]
     store = make_store(spark, tmp_path, stored_targets=[request(1), request(2)], sky_catalog=catalog)

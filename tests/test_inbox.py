@@ -111,7 +111,7 @@ def test_parquet_files_are_cast_by_name_or_skipped_whole(spark, tmp_path):
     write_parquet(tmp_path, "list.parquet", request(6, h_mag=[1.0]), schema={**SUBMISSION, "h_mag": "array<double>"})
     write_text(tmp_path, "broken.parquet", "not a Parquet file")
     inbox = read_submissions(spark, [str(tmp_path)], skip_bad_files=True)
-    assert inbox.rows.drop("file", "file_name").dtypes == list(SUBMISSION.items())
+    assert inbox.as_submission().dtypes == list(SUBMISSION.items())
     assert rows_of(inbox.rows, "target_id", "priority", "g_mag") == [(1, None, 18.0), (2, 7, 17.5)]
     assert {name: status for name, (status, _) in findings(inbox).items()} == {
         "over flow.parquet": "bad_value",

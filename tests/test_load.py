@@ -57,6 +57,14 @@ def test_a_rejected_batch_writes_nothing(spark, store, tmp_path, options, messag
     assert not (tmp_path / "store").exists()
 
 
+def test_the_prefilter_spares_a_strict_load_only_from_the_rows_that_it_removes(spark, store):
+    rows, options = [request(3), request(4, ra=None)], LoadOptions(strict=True, prefilter=True, screening="off")
+    with pytest.raises(ValidationError, match="rule 10"):
+        load_submissions(store, frame(spark, "submissions", [*rows, request(5, fiber_type="boss")]), CLOCK, options)
+    report = load_submissions(store, frame(spark, "submissions", rows), CLOCK, options)
+    assert (report.n_invalid, report.n_new) == (1, 1)
+
+
 @pytest.mark.parametrize("table", ["stored_metadata", "stored_targets"])
 @pytest.mark.parametrize("update_existing", [True, False])
 def test_a_stopped_load_is_completed_by_the_next(spark, store, table, update_existing):

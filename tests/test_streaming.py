@@ -5,13 +5,13 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyarrow import parquet
+from pyarrow import csv, parquet
 
-from skyqueue.schemas import TABLES
+from skyqueue.schemas import SUBMISSION, TABLES
 from skyqueue.settings import FIRST_IDENTITY_ID, MatchPlan
 from skyqueue.streaming.arrivals import Arrivals
 from skyqueue.streaming.completion import start_completion
-from skyqueue.streaming.intake import LOAD_ONLY, start_intake
+from skyqueue.streaming.intake import LOAD_ONLY, start_intake, watch_inbox
 from skyqueue.streaming.matching import start_matching
 from skyqueue.streaming.totals import start_nightly_exposures, start_submission_quality
 from tests.builders import (
@@ -80,6 +80,19 @@ def test_a_replayed_intake_reissues_no_id_and_a_discarded_target_stays_out(spark
     assert rows_of(store.read("quarantine"), "target_id", "reason") == [(3, "magnitude_limit")]
 
 
+def test_request_files_of_any_layout_are_loaded_as_they_arrive(spark, tmp_path, arrivals, caplog):
+    store, inbox = make_store(spark, tmp_path), Path(arrivals.folder)
+    parquet.write_table(arrow_table(SUBMISSION, [request(1, priority=1), request(2, priority=1)]), inbox / "b.parquet")
+    watch_inbox(store, arrivals, CLOCK, LOAD_ONLY).awaitTermination()
+    later = [request(1, priority=2), request(2, priority=2, added_on=date(2025, 2, 1)), request(3, priority=2)]
+    csv.write_csv(arrow_table(dict(reversed(SUBMISSION.items())), later), inbox / "a 100%.csv")
+    (inbox / "unusable.csv").write_text("ra,decl\n1,2\n")
+    (inbox / "notes.txt").write_text("not a request file")
+    watch_inbox(store, arrivals, CLOCK, LOAD_ONLY).awaitTermination()
+    assert rows_of(store.read("stored_metadata"), "target_id", "priority") == [(1, 1), (2, 2), (3, 2)]
+    assert "unusable.csv: bad_header" in caplog.text and "notes.txt" not in caplog.text
+
+
 def test_each_submitted_position_is_matched_once(spark, tmp_path, arrivals):
     store = make_store(spark, tmp_path, sky_catalog=[sky_object(102, 11.0, 20.0), sky_object(101, 11.0, 20.0)])
     first, second = [request(1)], [request(2), request(3, ra=NAN)]
