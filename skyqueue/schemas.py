@@ -275,6 +275,18 @@ TABLES: Mapping[str, Schema] = {
     "request_progress": REQUEST_PROGRESS,
 }
 
+# The tables that no job creates. Taking a missing one as empty would silently switch off a check or a match.
+INPUT_TABLES = (
+    "submissions",
+    "inbox_lines",
+    "sky_catalog",
+    "survey_sources",
+    "fiber_assignments",
+    "bright_masks",
+    "sky_fields",
+    "design_modes",
+)
+
 
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark's readers take."""

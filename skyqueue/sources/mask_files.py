@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyqueue.errors import ConfigurationError
+from skyqueue.errors import ConfigurationError, OutputExistsError
 from skyqueue.frames import empty_frame, stack_frames
 from skyqueue.schemas import MASK
 from skyqueue.settings import INSTRUMENTS
@@ -19,15 +20,21 @@ _MASK_NAME = re.compile(f"(?P<mode>.*)_(?P<instrument>{'|'.join(INSTRUMENTS).low
 
 
 def write_masks(masks: DataFrame, folder: str) -> None:
-    """Write all masks into a new folder in one pass, each as ``MODE_INSTRUMENT_bn_healpix.parquet``."""
-    spark = masks.sparkSession
+    """Write all masks into a new folder in one pass, each as ``MODE_INSTRUMENT_bn_healpix.parquet``.
+
+    The folder only appears once it is complete, since a mask that is missing lets every target pass.
+    """
+    spark, unfinished = masks.sparkSession, f"{folder.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
+    if files.exists(spark, folder):
+        raise OutputExistsError(f"{folder} already exists")
     named = masks.where(f"fiber_type IN {INSTRUMENTS}").selectExpr(
         "pixel AS data", f"concat(design_mode, '_', lower(fiber_type), '{_SUFFIX}') AS mask"
     )
-    named.write.partitionBy("mask").parquet(folder)
-    for entry in files.list_folder(spark, folder):
+    named.write.partitionBy("mask").parquet(unfinished)
+    for entry in files.list_folder(spark, unfinished):
         if entry.name.startswith("mask="):
-            files.rename(spark, entry.path, f"{folder}/{entry.name.removeprefix('mask=')}")
+            files.rename(spark, entry.path, f"{unfinished}/{entry.name.removeprefix('mask=')}")
+    files.rename(spark, unfinished, folder)
 
 
 def read_masks(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import empty_frame, project
-from skyqueue.schemas import TABLES, Schema, ddl
+from skyqueue.schemas import INPUT_TABLES, TABLES, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.mask_files import read_masks
@@ -135,8 +135,8 @@ class Table:
 class Store:
     """The tables of one installation, written under ``folder``.
 
-    ``base_dir`` holds the tables to start from, each as ``name.parquet``. One that it lacks starts empty.
-    With a ``mask_folder``, the bright-neighbour masks are read from its files instead of from a table.
+    ``base_dir`` holds the tables to start from, each as ``name.parquet``; those that the jobs fill themselves
+    may be absent. With a ``mask_folder``, the bright-neighbour masks come from its files instead of a table.
     """
 
     spark: SparkSession
@@ -157,4 +157,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if name == "bright_masks" and self.mask_folder is not None:
             return read_masks(self.spark, self.mask_folder)
-        return self.table(name).read()
+        table = self.table(name)
+        if name in INPUT_TABLES and not table.base and not table.parts():
+            raise ConfigurationError(f"The table {name} is neither among the base tables nor in the store")
+        return table.read()

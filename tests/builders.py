@@ -15,7 +15,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from skyqueue.schemas import TABLES, Schema, ddl
+from skyqueue.schemas import INPUT_TABLES, TABLES, Schema, ddl
 from skyqueue.settings import Clock
 from skyqueue.sources import files
 from skyqueue.sources.tables import Store
@@ -57,7 +57,7 @@ def points(spark: SparkSession, key: str, positions: Iterable[tuple]) -> DataFra
 
 def make_store(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> Store:
     (base := folder / "base").mkdir(parents=True)
-    for name, rows in tables.items():
+    for name, rows in (dict.fromkeys(INPUT_TABLES, ()) | tables).items():
         parquet.write_table(arrow_table(TABLES[name], rows), base / f"{name}.parquet")
     return Store(spark, str(folder / "store"), str(base))
 

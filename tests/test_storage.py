@@ -52,9 +52,11 @@ def test_an_unfinished_write_does_not_count_and_a_label_is_written_once(spark, t
     assert table.read().count() == 3
 
 
-def test_a_missing_base_folder_is_an_error(spark, tmp_path):
+def test_a_missing_base_folder_or_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         Store(spark, str(tmp_path), str(tmp_path / "absent"))
+    with pytest.raises(ConfigurationError, match="design_modes"):
+        Store(spark, str(tmp_path), str(tmp_path)).read("design_modes")
 
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
