@@ -1,4 +1,4 @@
-"""Shaping frames: projecting to a schema, stacking, and making one from a few parameter rows."""
+"""Shaping frames: projecting to a schema, stacking, upserting, and making one from a few parameter rows."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def stack_frames(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def upsert(stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    """Each changed row replaces the stored row of its key whole, nulls included; other rows stay."""
+    return changes.unionByName(stored.join(changed_keys, changed_keys.columns, "left_anti"))
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
     return pad(spark.range(0).select(), schema).limit(0)

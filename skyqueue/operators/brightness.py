@@ -135,9 +135,9 @@ def check_brightness(
         with_pixel(moved, MASK_NSIDE).select("target_id", "design_mode", "pixel", "magnitude_valid", slot.alias("slot"))
     )
     usable = in_force & F.expr(f"fiber_type IN {INSTRUMENTS} AND pixel >= 0 AND pixel < {pixel_count(MASK_NSIDE)}")
-    spoilt = pointings.narrow_down(masks.where(usable).select(slot.alias("slot")), ["slot"]).distinct()
+    spoilt = pointings.narrow_down(masks.where(usable).select(slot.alias("slot")), "slot").distinct()
     # Masks compress so well that the planner, going by their files, would broadcast millions of pixels.
-    spoilt = F.broadcast(spoilt) if pointings.is_small else spoilt.hint("merge")
+    spoilt = F.broadcast(spoilt) if pointings.has_few_keys else spoilt.hint("merge")
     return (
         join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)), "slot", "left")
         .withColumns({"mask_in_force": in_force, "neighbour_valid": F.isnull("spoilt")})

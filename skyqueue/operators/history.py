@@ -102,7 +102,7 @@ def nightly_backlog(pairs: DataFrame, exposed: DataFrame, first_night: int, last
         .agg(F.count("*").alias("n_pairs"))
     )
     daily = (
-        requests.narrow_down(exposed.where(f"epoch < {last_night}"), ["catalogid"])
+        requests.narrow_down(exposed.where(f"epoch < {last_night}"), "catalogid")
         .groupBy(*OBJECT_AT_SITE, "day", F.expr("floor(epoch) + 1 AS counts_from"))
         .agg(F.count("*").alias("n_new"))
     )

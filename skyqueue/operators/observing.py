@@ -64,7 +64,7 @@ def _with_done_counts(
     start = [*OBJECT_AT_SITE, "observe_from_mjd"]
     wanted = materialize_sized(pairs.select("target_id", *start, "n_exposures", *keep))
     daily = (
-        wanted.narrow_down(exposed, ["catalogid"])
+        wanted.narrow_down(exposed, "catalogid")
         .groupBy(*OBJECT_AT_SITE, "day")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +44,6 @@ def new_targets(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(stored.select("target_id"), "target_id", "left_anti")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each changed row replaces the stored row of its key whole, nulls included; other rows stay."""
-    return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
-
-
 def with_load_action(targets: DataFrame, inserted: DataFrame, loaded: DataFrame) -> DataFrame:
     """Add what a load did to each target: 'inserted', 'updated' or 'untouched'."""
     return (

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ValidationError
-from skyqueue.frames import pad
+from skyqueue.frames import pad, upsert
 from skyqueue.functions.nights import MICROSECONDS_PER_DAY
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
 from skyqueue.operators.conform import conform
 from skyqueue.operators.rules import invalid_rows, removal_reason
 from skyqueue.operators.submissions import accepted_batch, normalize_labels, replayed_requests
-from skyqueue.runtime import materialize, materialize_measuring, run_together
+from skyqueue.runtime import Sized, materialize, materialize_measuring, materialize_sized, run_together
 from skyqueue.schemas import QUARANTINE
 from skyqueue.settings import Clock
 from skyqueue.sources.tables import Store
@@ -85,25 +85,27 @@ def discarded_rows(screened: DataFrame) -> DataFrame:
     return pad(screened.where("discarded").withColumn("reason", reason), QUARANTINE)
 
 
-def write_batch(store: Store, batch: DataFrame, clock: Clock, update_existing: bool = True) -> int:
+def write_batch(store: Store, batch: Sized, clock: Clock, update_existing: bool, rewrite: bool = True) -> int:
     """Insert the new targets of an accepted batch, upsert its metadata and return the number inserted.
 
     The metadata goes first. If the job stops in between, the targets still count as new on the next run,
-    which therefore completes the load.
+    which therefore completes the load. Without ``rewrite`` only the changed metadata is written, not the
+    merged table, which suits frequent small batches.
     """
     targets, metadata = store.table("stored_targets"), store.table("stored_metadata")
-    stored = targets.read()
-    stamped = registry.stamp_provenance(batch, added=F.lit(clock.now), modified=F.lit(clock.now))
+    stored = batch.narrow_down(targets.read(), "target_id")
+    stamped = registry.stamp_provenance(batch.rows, added=F.lit(clock.now), modified=F.lit(clock.now))
     new = registry.new_targets(stamped, stored)
-    changes = registry.metadata_rows(stamped if update_existing else new)
-    run_together(
-        store.spark,
-        lambda: metadata.replace(registry.upsert(metadata.read(), changes, ["target_id"])),
-        lambda: _warn_of_ignored_changes(batch, stored),
-    )
-    n_new = targets.append(registry.target_rows(new))
-    _check_metadata(targets.read(), metadata.read())
-    return n_new
+    changes = batch.subset(registry.metadata_rows(stamped if update_existing else new))
+
+    def write_metadata() -> None:
+        if rewrite:
+            metadata.replace(upsert(metadata.read(), changes.rows, changes.keys("target_id")))
+        else:
+            metadata.upsert(changes.rows)
+
+    run_together(store.spark, write_metadata, lambda: _warn_of_ignored_changes(batch.rows, stored))
+    return targets.append(registry.target_rows(new))
 
 
 def _warn_of_ignored_changes(batch: DataFrame, stored: DataFrame) -> None:
@@ -130,13 +132,15 @@ def load_submissions(
     Each run sees all of its input again, so its rejected rows replace the quarantine.
     """
     batch, invalid = accept(conform(submissions), clock, options)
-    screened, n_discarded = screen_batch(store, materialize(batch), clock, options.screening)
+    accepted = materialize_sized(batch)
+    screened, n_discarded = screen_batch(store, accepted.rows, clock, options.screening)
     kept = screened.where("NOT discarded")
     n_rejected, n_new = run_together(
         store.spark,
         lambda: store.table("quarantine").replace(invalid.unionByName(discarded_rows(screened))),
-        lambda: write_batch(store, kept, clock, options.update_existing),
+        lambda: write_batch(store, accepted.subset(kept), clock, options.update_existing),
     )
+    _check_metadata(store.read("stored_targets"), store.read("stored_metadata"))
     report = LoadReport(n_invalid=n_rejected - n_discarded, n_discarded=n_discarded, n_new=n_new, loaded=kept)
     logger.info("Loaded submissions: %s", report)
     return report

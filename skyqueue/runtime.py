@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -29,6 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,26 +66,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and return an aggregate of the rows that is taken in the same pass."""
-    observation = Observation()
-    return materialize(frame.observe(observation, measure.alias("value"))), observation.get["value"]
+def materialize_measuring(frame: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like :func:`materialize`, followed by the values of aggregates that are taken in the same pass."""
+    observation, names = Observation(), [f"measure{place}" for place in range(len(measures))]
+    rows = materialize(frame.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    return rows, *(observation.get[name] for name in names)
 
 
 class Sized(NamedTuple):
-    """Checkpointed rows, and whether they were measured to be small enough to broadcast."""
+    """Checkpointed rows with measured upper bounds on their size, which decide what may be broadcast."""
 
     rows: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     @property
     def lookup(self) -> DataFrame:
         """The rows as the other side of a join with a large table."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return F.broadcast(self.rows) if self.n_bytes <= MAX_BROADCAST_BYTES else self.rows
 
-    def narrow_down(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop the rows of a large table whose key is not among these, if that takes no shuffle."""
-        return table.join(self.lookup.select(*keys), list(keys), "left_semi") if self.is_small else table
+    @property
+    def has_few_keys(self) -> bool:
+        return self.n_rows <= MAX_BROADCAST_KEYS
+
+    def keys(self, key: str) -> DataFrame:
+        """One integer column as the other side of a semi or anti join."""
+        return F.broadcast(self.rows.select(key)) if self.has_few_keys else self.rows.select(key)
+
+    def narrow_down(self, table: DataFrame, key: str) -> DataFrame:
+        """Drop the rows of a large table whose integer key is not among these, if that takes no shuffle."""
+        return table.join(self.keys(key), key, "left_semi") if self.has_few_keys else table
+
+    def subset(self, rows: DataFrame) -> Sized:
+        """Some of these rows, for which the bounds still hold."""
+        return self._replace(rows=rows)
 
 
 def materialize_sized(frame: DataFrame) -> Sized:
@@ -93,9 +108,10 @@ def materialize_sized(frame: DataFrame) -> Sized:
     A checkpoint does not tell the planner its size, so a join would first shuffle the other, possibly
     huge, side. Knowing the size spares that shuffle whenever the rows turn out to be few.
     """
-    sizes = [f"coalesce(octet_length(`{name}`), 0) + 16L" if kind == "string" else "8L" for name, kind in frame.dtypes]
-    rows, n_bytes = materialize_measuring(frame, F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)"))
-    return Sized(rows, n_bytes <= MAX_BROADCAST_BYTES)
+    types = frame.dtypes
+    texts = [f"coalesce(octet_length(`{name}`), 0) + 8" for name, kind in types if kind == "string"]
+    sizes = [f"{8 * len(types)}L", *texts]
+    return Sized(*materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")))
 
 
 @contextmanager

@@ -275,6 +275,9 @@ TABLES: Mapping[str, Schema] = {
     "request_progress": REQUEST_PROGRESS,
 }
 
+# The keys of the tables whose rows are replaced one by one.
+UPSERT_KEYS = {"stored_metadata": ("target_id",), "request_progress": ("target_id", "catalogid", "observatory")}
+
 # The tables that no job creates. Taking a missing one as empty would silently switch off a check or a match.
 INPUT_TABLES = (
     "submissions",

@@ -5,6 +5,7 @@ goes to a new numbered subfolder and counts only once it is marked as complete::
 
     stored_targets/000001-append/      rows added to what came before
     stored_metadata/000002-replace/    the whole table; earlier writes no longer count
+    stored_metadata/000003-upsert/     rows that take the place of earlier ones with their key
 
 A stopped job leaves only an unmarked folder, which readers ignore. A frame that was read keeps pointing at
 the same files whatever is written later. Nothing is ever deleted, and a table takes one writer at a time.
@@ -21,15 +22,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.frames import empty_frame, project
-from skyqueue.schemas import INPUT_TABLES, TABLES, Schema, ddl
+from skyqueue.frames import empty_frame, project, upsert
+from skyqueue.schemas import INPUT_TABLES, TABLES, UPSERT_KEYS, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.mask_files import read_masks
 
-_PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace)(?:-(?P<label>.+))?")
+_PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace|upsert)(?:-(?P<label>.+))?")
 _COMPLETE_MARKER = "_COMPLETE"
 
+# Every pending upsert costs readers a join, so after this many the table is written out whole.
+MAX_PENDING_UPSERTS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` with the table's declared schema."""
@@ -59,6 +63,7 @@ class Table:
     schema: Schema
     base: str | None = None
     file_format: Literal["parquet", "csv"] = "parquet"
+    key: Sequence[str] = ()
 
     def parts(self) -> list[Part]:
         """The complete writes that make up the table now, oldest first."""
@@ -72,9 +77,7 @@ class Table:
 
     def paths(self) -> list[str]:
         """The folders that hold the table's rows."""
-        parts = self.parts()
-        replaced = any(part.mode == "replace" for part in parts)
-        return ([self.base] if self.base and not replaced else []) + [part.path for part in parts]
+        return [part.path for part in self._parts_from_base()]
 
     def find(self, label: str) -> Part | None:
         """The complete write with this label, if there is one."""
@@ -82,13 +85,11 @@ class Table:
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The whole table, or only the rows of some of its writes."""
-        paths = self.paths() if parts is None else [part.path for part in parts]
-        paths = [files.literal_path(path) for path in paths]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        if self.file_format == "csv":
-            return read_dump(self.spark, paths, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        parts = self._parts_from_base() if parts is None else parts
+        rows = self._scan([part for part in parts if part.mode != "upsert"])
+        for changes in (self._scan([part]) for part in parts if part.mode == "upsert"):
+            rows = upsert(rows, changes, changes.select(*self.key))
+        return rows
 
     def read_written(self) -> DataFrame:
         """The rows written to this table, without those of its base."""
@@ -106,6 +107,27 @@ class Table:
         """Make these rows the whole table, and return their number. They may be derived from the table."""
         return self._write(rows, "replace", label)
 
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Put rows in the place of those with their ``key``, usually without rewriting the others."""
+        if not self.key:
+            raise ConfigurationError(f"{self.folder} has no key to upsert by")
+        self._write(rows, "upsert", label)
+        if sum(part.mode == "upsert" for part in self.parts()) > MAX_PENDING_UPSERTS:
+            self.replace(self.read())
+
+    def _parts_from_base(self) -> list[Part]:
+        parts = self.parts()
+        replaced = any(part.mode == "replace" for part in parts)
+        return parts if replaced or not self.base else [Part(0, "replace", None, self.base), *parts]
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        paths = [files.literal_path(part.path) for part in parts]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        if self.file_format == "csv":
+            return read_dump(self.spark, paths, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> int:
         if label is not None and self.find(label):
             return 0
@@ -151,8 +173,8 @@ class Store:
     def table(self, name: str, schema: Schema | None = None) -> Table:
         """A table by name; one that is not among the standard tables needs its schema."""
         base = f"{self.base_dir}/{name}.parquet"
-        has_base = self.base_dir is not None and files.exists(self.spark, base)
-        return Table(self.spark, f"{self.folder}/{name}", schema or TABLES[name], base if has_base else None)
+        found = base if self.base_dir is not None and files.exists(self.spark, base) else None
+        return Table(self.spark, f"{self.folder}/{name}", schema or TABLES[name], found, key=UPSERT_KEYS.get(name, ()))
 
     def read(self, name: str) -> DataFrame:
         if name == "bright_masks" and self.mask_folder is not None:

@@ -59,16 +59,19 @@ def _progress_in(log: DataFrame, requests: DataFrame, most_exposures: int) -> Da
 
 
 def advance(progress: DataFrame, log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
-    """The progress table after a further piece of the log. The order of the pieces does not matter."""
+    """The rows of the progress table that a further piece of the log changes. Pieces may come in any order."""
+    gained = _progress_in(log, requests, most_exposures).withColumn("changed", F.lit(True))
     merged = (
-        progress.unionByName(_progress_in(log, requests, most_exposures), allowMissingColumns=True)
+        stack_frames([progress, gained])
         .groupBy(*_REQUEST_AT_SITE)
         .agg(
             F.expr("max(n_exposures) AS n_exposures"),
             F.expr("sum(n_done) AS n_done"),
             F.expr("max(last_epoch) AS last_epoch"),
             F.expr("slice(sort_array(flatten(collect_list(earliest))), 1, max(n_exposures)) AS earliest"),
+            F.expr("bool_or(changed) AS changed"),
         )
+        .where("changed")
     )
     return merged.selectExpr(
         "*", "get(earliest, n_exposures - 1) AS completed_epoch", "n_done >= n_exposures AS complete"
@@ -84,7 +87,7 @@ def start_completion(store: Store, arrivals: Arrivals) -> StreamingQuery:
     table = store.table("request_progress")
 
     def handle(batch: DataFrame, label: str) -> None:
-        table.replace(advance(table.read(), batch, requests, most_exposures), label)
+        table.upsert(advance(table.read(), batch, requests, most_exposures), label)
 
     stream = arrivals.read(store.spark, FIBER_ASSIGNMENT)
     # Spark only cuts a ranking short before the shuffle if its limit is below this threshold.

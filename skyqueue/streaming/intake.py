@@ -2,6 +2,7 @@
 
 The state is the table ``leading_versions``: the versions of each request that were its latest when they
 arrived. A late file is compared with it, so nothing needs a watermark and nothing is dropped for lateness.
+Loading a small batch only scans the stored tables for its ids, and writes no more than its own rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyqueue.frames import pad
 from skyqueue.plans.daily import IntakeOptions, match_and_publish
 from skyqueue.plans.load import LoadOptions, accept, discarded_rows, screen_batch, write_batch
-from skyqueue.runtime import materialize, run_together
+from skyqueue.runtime import materialize, materialize_sized, run_together
 from skyqueue.schemas import ARCHIVED_SUBMISSION
 from skyqueue.settings import Clock
 from skyqueue.sources.inbox import read_submissions
@@ -34,13 +35,15 @@ def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock
     """Take one batch of submissions through the intake. Doing so again changes nothing."""
     versions = store.table("leading_versions")
     batch, invalid = accept(submissions, clock, options.load)
-    leading = materialize(not_superseded(batch, versions.read()))
+    accepted = materialize_sized(batch)
+    leading = materialize(not_superseded(accepted.rows, accepted.narrow_down(versions.read(), "target_id")))
     screened, _ = screen_batch(store, leading, clock, options.load.screening)
+    kept = accepted.subset(screened.where("NOT discarded"))
     run_together(
         store.spark,
         lambda: versions.append(pad(leading, versions.schema), label),
         lambda: store.table("quarantine").append(invalid.unionByName(discarded_rows(screened)), label),
-        lambda: write_batch(store, screened.where("NOT discarded"), clock, options.load.update_existing),
+        lambda: write_batch(store, kept, clock, options.load.update_existing, rewrite=False),
     )
     match_and_publish(store, clock, options)
 

@@ -8,6 +8,7 @@ from skyqueue.errors import ConfigurationError, IntegrityError
 from skyqueue.plans.layout import write_catalog_by_region, write_log_by_night
 from skyqueue.plans.transfer import identity_backup_report, import_dumps, require_faithful, tally
 from skyqueue.schemas import CATALOG
+from skyqueue.sources import tables
 from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.database import embedded_database
 from skyqueue.sources.tables import Store, Table
@@ -43,6 +44,21 @@ def test_a_table_appends_and_replaces_without_touching_its_base_or_earlier_reade
     assert rows_of(spark.read.parquet(table.base), "target_id") == [(1,)]
 
 
+def test_upserts_replace_whole_rows_and_are_folded_in_before_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    stored = [request(1, priority=1), request(2, priority=1)]
+    table = make_store(spark, tmp_path, stored_metadata=stored).table("stored_metadata")
+    for label, changes, modes, expected in [
+        ("a", {2: 2, 3: 2}, ["upsert"], [1, 2, 2]),
+        ("b", {3: None}, ["upsert", "upsert"], [1, 2, None]),
+        ("c", {1: 4}, ["replace"], [4, 2, None]),
+        ("a", {2: 2, 3: 2}, ["replace"], [4, 2, None]),
+    ]:
+        table.upsert(frame(spark, "stored_metadata", [request(n, priority=p) for n, p in changes.items()]), label)
+        assert [part.mode for part in table.parts()] == modes
+        assert rows_of(table.read(), "target_id", "priority") == list(enumerate(expected, 1))
+
+
 def test_an_unfinished_write_does_not_count_and_a_label_is_written_once(spark, tmp_path):
     table = Table(spark, str(tmp_path / "numbers"), {"id": "bigint"})
     with stopped_while_writing("numbers"):
