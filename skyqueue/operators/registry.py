@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import IntegrityError
 from skyqueue.frames import project
-from skyqueue.functions.values import change_kind
+from skyqueue.functions.values import change_kind, first_that_holds
 from skyqueue.operators.links import IS_BEST_CURRENT, target_links
 from skyqueue.operators.rules import first_broken_rule
 from skyqueue.operators.skew import join_hot_keys
@@ -44,14 +44,11 @@ def new_targets(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(stored.select("target_id"), "target_id", "left_anti")
 
 
-def with_load_action(targets: DataFrame, inserted: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Add what a load did to each target: 'inserted', 'updated' or 'untouched'."""
-    return (
-        targets.join(inserted.selectExpr("target_id", "'inserted' AS _inserted"), "target_id", "left")
-        .join(loaded.selectExpr("target_id", "'updated' AS _loaded"), "target_id", "left")
-        .withColumn("action", F.expr("coalesce(_inserted, _loaded, 'untouched')"))
-        .drop("_inserted", "_loaded")
-    )
+def with_load_action(targets: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add what a load did to each target, which says whether it ``is_new``: 'inserted', 'updated' or 'untouched'."""
+    action = first_that_holds([("inserted", "is_new"), ("updated", "_loaded")], otherwise="untouched")
+    marked = targets.join(loaded.selectExpr("target_id", "true AS _loaded"), "target_id", "left")
+    return marked.withColumn("action", action).drop("_loaded")
 
 
 def _paired(batch: DataFrame, stored: DataFrame) -> DataFrame:

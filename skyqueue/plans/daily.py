@@ -17,7 +17,7 @@ from skyqueue.operators.identities import lowest_identity_per_object
 from skyqueue.operators.links import TARGET_ORIGIN, lowest_object_per_source
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.plans.identities import IdentityTables, apply_delta, assign_identities, export_delta
-from skyqueue.plans.load import LoadOptions, LoadReport, load_submissions
+from skyqueue.plans.load import LoadOptions, LoadReport, load_submissions, registry_rows
 from skyqueue.plans.match import crossmatch
 from skyqueue.plans.nightly import Export, NightlyOptions, export_nightly
 from skyqueue.plans.publish import publish
@@ -107,8 +107,7 @@ def registry_overview(store: Store) -> DataFrame:
     )
     representatives = store.read("carton_members").selectExpr("target_id", "true AS published").distinct()
     return (
-        store.read("stored_targets")
-        .join(store.read("stored_metadata"), "target_id", "left")
+        registry_rows(store)
         .join(links, "target_id", "left")
         .join(representatives, "target_id", "left")
         .fillna({"published": False})

@@ -146,6 +146,12 @@ def load_submissions(
     return report
 
 
+def registry_rows(store: Store) -> DataFrame:
+    """Every target with its metadata, if it has any, and whether it ``is_new`` since the store's base tables."""
+    targets = store.table("stored_targets").read_marking_new("is_new")
+    return targets.join(store.read("stored_metadata"), "target_id", "left")
+
+
 def rebuild_registry(store: Store, archive: DataFrame) -> DataFrame:
     """Replace the registry by what daily loads of the archive would have left, and return those requests."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
 from skyqueue.operators.submissions import accepted_batch
-from skyqueue.plans.load import LoadOptions, load_submissions, rebuild_registry
+from skyqueue.plans.load import LoadOptions, load_submissions, rebuild_registry, registry_rows
 from skyqueue.plans.transfer import fetch_live_requests, send_registry
 from skyqueue.queries.snapshot import AS_OF, read_tables, working_copy
 from skyqueue.runtime import materialize, run_together
@@ -24,9 +24,7 @@ def load_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, stric
     """Insert new targets and upsert everyone's metadata; return the registry with what happened to each target."""
     store = working_copy(spark, data_dir)
     report = load_submissions(store, store.read("submissions"), clock, LoadOptions(strict=strict, screening="off"))
-    targets = store.table("stored_targets")
-    actions = registry.with_load_action(targets.read(), inserted=targets.read_written(), loaded=report.loaded)
-    return actions.join(store.read("stored_metadata"), "target_id", "left").selectExpr(*_STORED_COLUMNS, "action")
+    return registry.with_load_action(registry_rows(store), report.loaded).selectExpr(*_STORED_COLUMNS, "action")
 
 
 def insert_new_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:

@@ -95,6 +95,11 @@ class Table:
         """The rows written to this table, without those of its base."""
         return self.read(self.parts())
 
+    def read_marking_new(self, flag: str) -> DataFrame:
+        """An append-only table with a column that tells the rows added to it from those of its base."""
+        base = [part for part in self._parts_from_base() if part.path == self.base]
+        return self.read(base).withColumn(flag, F.lit(False)).union(self.read_written().withColumn(flag, F.lit(True)))
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add all of the rows or none of them, and return their number."""
         return self._write(rows, "append", label)

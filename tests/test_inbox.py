@@ -1,5 +1,8 @@
 """Reading and validating request files. The faults in them are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +10,7 @@ import pytest
 from pyarrow import parquet
 
 from skyqueue.errors import ConfigurationError, ValidationError
+from skyqueue.functions.text import csv_fields
 from skyqueue.operators.conform import conform
 from skyqueue.plans.validate import require_valid_files, validate_files
 from skyqueue.runtime import session_settings
@@ -56,6 +60,17 @@ def test_csv_files_of_any_layout_keep_every_digit_and_character(spark, tmp_path)
     ]
 
 
+def test_fields_split_like_the_standard_library_writes_them(spark):
+    rng = random.Random(11)
+    records = [["".join(rng.choices('a,"\\ 星', k=rng.randrange(5))) for _ in range(4)] for _ in range(500)]
+    text = io.StringIO()
+    for index, fields in enumerate(records):
+        csv.writer(text, quoting=csv.QUOTE_ALL if index % 3 == 0 else csv.QUOTE_MINIMAL).writerow(fields)
+    broken = ['"a', 'a"b', '"a"b', '"a"",b', ' "a"']
+    lines = spark.createDataFrame(enumerate(text.getvalue().splitlines() + broken), "number int, line string")
+    assert rows_of(lines.select("number", csv_fields("line"))) == list(enumerate(records + [None] * len(broken)))
+
+
 def test_a_bad_csv_file_is_skipped_whole_and_its_fault_is_named(spark, tmp_path):
     misfits = {
         "g_mag": "hello",
