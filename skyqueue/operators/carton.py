@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.functions.values import look_up
 from skyqueue.operators.links import matched_pairs
-from skyqueue.operators.skew import first_per_key, join_hot_keys
+from skyqueue.operators.skew import first_per_key, join_hot_keys, join_increment
 from skyqueue.settings import CATALOG_EPOCH
 
 INSTRUMENT_KEYS = {"BOSS": 0, "APOGEE": 1}
@@ -25,9 +25,6 @@ def select_carton(requests: DataFrame, links: DataFrame, catalog: DataFrame, pub
     )
     candidates = join_hot_keys(matched_pairs(links), wishes, "target_id")
     objects = catalog.select("catalogid", "ra", "decl", "pmra", "pmdec", "parallax")
-    return (
-        first_per_key(candidates, ["catalogid"], [F.desc_nulls_last("priority"), "target_id"])
-        .join(published.select("catalogid"), "catalogid", "left_anti")
-        .join(objects, "catalogid")
-        .withColumn("epoch", F.lit(CATALOG_EPOCH))
-    )
+    representatives = first_per_key(candidates, ["catalogid"], [F.desc_nulls_last("priority"), "target_id"])
+    unpublished = representatives.join(published.select("catalogid"), "catalogid", "left_anti")
+    return join_increment(unpublished, objects, "catalogid").withColumn("epoch", F.lit(CATALOG_EPOCH))

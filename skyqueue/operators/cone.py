@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, chord, separation_arcsec, unit_vector, valid_position
+from skyqueue.operators.skew import join_hot_keys
+from skyqueue.runtime import materialize
 
 # Three cube coordinates of 21 bits each are packed into one long.
 _AXIS_BITS = 21
@@ -92,3 +94,21 @@ def nearest_within(
     """
     probes = points.select(*dict.fromkeys([*point_keys, "ra", "decl"]))
     return closest_pairs(cone_join(probes, positions, radius_arcsec), point_keys, key)
+
+
+def all_within(points: DataFrame, objects: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
+    """Each point with every object within the radius, and how that object compares with the point's others.
+
+    Adds ``distance``, ``n_candidates``, ``nearest_distance`` and ``is_nearest``; ties go to the lowest
+    ``key``. Each position is searched once, however many points share it.
+    """
+    position = ["ra", "decl"]
+    pairs = materialize(cone_join(points.select(*position).distinct(), objects, radius_arcsec))
+    surroundings = pairs.groupBy(*position).agg(
+        F.expr(f"min(struct(distance, {key})) AS _nearest"), F.expr("int(count(*)) AS n_candidates")
+    )
+    return (
+        join_hot_keys(points, join_hot_keys(pairs, surroundings, position), position)
+        .selectExpr("*", "_nearest.distance AS nearest_distance", f"{key} = _nearest.{key} AS is_nearest")
+        .drop("_nearest")
+    )

@@ -9,21 +9,20 @@ from skyqueue.errors import IntegrityError
 from skyqueue.frames import pad, project, stack_frames
 from skyqueue.functions.sphere import separation_arcsec, valid_position
 from skyqueue.functions.values import first_that_holds
-from skyqueue.operators.cone import cone_join
+from skyqueue.operators.cone import all_within
 from skyqueue.operators.links import (
     IS_BEST_CURRENT,
     TARGET_ORIGIN,
     best_links,
     current_objects,
-    in_catalog,
     lowest_object_per_source,
     matched_pairs,
     target_links,
 )
 from skyqueue.operators.motion import propagate_positions
 from skyqueue.operators.numbering import greatest, number_rows
-from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize, materialize_sized
+from skyqueue.operators.skew import join_hot_keys, join_increment
+from skyqueue.runtime import materialize_sized
 from skyqueue.schemas import CATALOG, LINK, MATCH
 from skyqueue.settings import CATALOG_EPOCH, CURRENT_VERSION, RUN_ID_SHIFT, MatchPlan
 
@@ -77,10 +76,11 @@ def resolve_identifiers(
         .unpivot("target_id", list(routes), *key)
         .dropna()
     )
-    wanted = best_links(links).where(F.col("origin").isin(*SURVEY_KEYS))
+    wanted = best_links(links).where(F.col("origin").isin(*SURVEY_KEYS)).select(*key, "catalogid", "best", "version_id")
     wanted = join_hot_keys(wanted, claims.select(*key).distinct(), key, "left_semi")
-    wanted = join_hot_keys(wanted, sources.selectExpr("survey AS origin", "source_id"), key)
-    answers = lowest_object_per_source(in_catalog(wanted, catalog)).withColumnRenamed("survey", "origin")
+    wanted = join_increment(wanted, sources.selectExpr("source_id", "survey AS origin"), ["source_id", "origin"])
+    wanted = join_increment(wanted, catalog.select("catalogid"), "catalogid")
+    answers = lowest_object_per_source(wanted).withColumnRenamed("survey", "origin")
     answers = answers.union(identities.selectExpr("'identity'", "identity_id", "catalogid31"))
     return (
         join_hot_keys(claims, answers, key)
@@ -116,14 +116,8 @@ def audit_identifiers(
 def cone_candidates(targets: DataFrame, catalog: DataFrame, radius_arcsec: float) -> DataFrame:
     """Every current object within the radius of each target; the nearest, then lowest id, is ``best``."""
     objects = current_objects(catalog).select("catalogid", "ra", "decl")
-    pairs = cone_join(targets.select("target_id", "ra", "decl"), objects, radius_arcsec)
-    pairs = materialize(pairs.select("target_id", "catalogid", "distance"))
-    closest = pairs.groupBy("target_id").agg(
-        F.expr("min(struct(distance, catalogid)).catalogid AS closest"), F.expr("int(count(*)) AS n_candidates")
-    )
-    return join_hot_keys(pairs, closest, "target_id").selectExpr(
-        "target_id", "catalogid", "distance", "catalogid = closest AS best", "n_candidates"
-    )
+    pairs = all_within(targets.select("target_id", "ra", "decl"), objects, "catalogid", radius_arcsec)
+    return pairs.selectExpr("target_id", "catalogid", "distance", "is_nearest AS best", "n_candidates")
 
 
 def next_catalog_id(catalog: DataFrame, plan: MatchPlan) -> int:

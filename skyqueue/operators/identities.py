@@ -11,7 +11,7 @@ from skyqueue.frames import project, stack_frames
 from skyqueue.operators.components import connected_components
 from skyqueue.operators.links import matched_objects, survey_links
 from skyqueue.operators.numbering import greatest, number_rows
-from skyqueue.operators.skew import join_hot_keys
+from skyqueue.operators.skew import join_hot_keys, join_increment
 from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.schemas import FLAT_IDENTITY, IDENTITY
 from skyqueue.settings import CURRENT_VERSION, FIRST_IDENTITY_ID, OLD_VERSIONS, VERSIONS
@@ -21,12 +21,12 @@ ID_COLUMNS = tuple(f"catalogid{version}" for version in VERSIONS)
 
 def older_relatives(objects: DataFrame, links: DataFrame) -> DataFrame:
     """Relate current objects to the ids of older versions that share a survey source with them."""
-    source = ["origin", "source_id"]
+    source = ["source_id", "origin"]
     usable = survey_links(links)
     current = join_hot_keys(usable.where(f"version_id = {CURRENT_VERSION}"), objects, "catalogid", "left_semi")
     older = usable.where(F.col("version_id").isin(*OLD_VERSIONS))
     return (
-        join_hot_keys(
+        join_increment(
             current.selectExpr(*source, "catalogid AS catalogid31").distinct(),
             older.selectExpr(*source, "version_id AS old_version_id", "catalogid AS old_catalogid").distinct(),
             source,
@@ -39,8 +39,8 @@ def older_relatives(objects: DataFrame, links: DataFrame) -> DataFrame:
 def new_identities(links: DataFrame, catalog: DataFrame, identities: DataFrame, today: date) -> DataFrame:
     """Identities for the matched objects that have none: one per combination of their older relatives."""
     known = identities.selectExpr("catalogid31 AS catalogid").dropna().distinct()
-    unknown = matched_objects(links).join(known, "catalogid", "left_anti")
-    objects = materialize_sized(catalog.select("catalogid", "ra", "decl").join(unknown, "catalogid"))
+    unknown = join_increment(matched_objects(links), known, "catalogid", "left_anti")
+    objects = materialize_sized(join_increment(unknown, catalog.select("catalogid", "ra", "decl"), "catalogid"))
     relatives = materialize(older_relatives(objects.lookup.select("catalogid"), links))
     rows = objects.rows.withColumnRenamed("catalogid", "catalogid31")
     object_ids = rows.select("catalogid31")
@@ -76,7 +76,9 @@ def flat_rows(
     """
     held = held_ids(identities).drop("last_updated")
     if only is not None:
-        held = join_hot_keys(held, held_ids(only).select("catalogid").distinct(), "catalogid", "left_semi")
+        concerned = materialize_sized(held_ids(only).select("catalogid").distinct())
+        held = join_hot_keys(held, concerned.keys("catalogid"), "catalogid", "left_semi")
+        catalog = concerned.narrow_down(catalog, "catalogid")
     # One numbering by id, then identity, ranks the holders of even a very popular id in parallel.
     numbered = number_rows(held, ["catalogid", "identity_id"], "place", start=0).rows
     per_object = (
@@ -100,13 +102,13 @@ def flat_rows(
 def day_delta(identities: DataFrame, flat: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The identities last updated on a day, and their flat rows."""
     stacked = identities.where(F.col("last_updated") == day)
-    return stacked, flat.join(stacked.select("identity_id"), "identity_id", "left_semi")
+    return stacked, join_increment(stacked.select("identity_id"), flat, "identity_id")
 
 
 def with_current_counts(flat: DataFrame, identities: DataFrame) -> DataFrame:
     """Bring ``n_associated`` up to date. Stored flat rows do not change when a later identity shares their id."""
     holders = held_ids(identities).groupBy("catalogid").agg(F.count("*").alias("n_associated"))
-    return project(join_hot_keys(flat.drop("n_associated"), holders, "catalogid"), FLAT_IDENTITY)
+    return project(join_increment(flat.drop("n_associated"), holders, "catalogid"), FLAT_IDENTITY)
 
 
 def with_flat_counts(identities: DataFrame, flat: DataFrame) -> DataFrame:

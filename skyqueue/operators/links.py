@@ -54,12 +54,8 @@ def lowest_object_per_source(links: DataFrame) -> DataFrame:
     return by_source.agg(F.min("catalogid").alias("catalogid"))
 
 
-def in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose ``catalogid`` the catalogue lists, in any version."""
-    return join_hot_keys(rows, catalog.select("catalogid"), "catalogid", "left_semi")
-
-
 def linked_objects(links: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct pairs of a target and a listed object that any link joins, best or not."""
     pairs = target_links(links).where("target_id IS NOT NULL AND catalogid IS NOT NULL")
-    return in_catalog(pairs.select("target_id", "catalogid").distinct(), catalog)
+    distinct_pairs = pairs.select("target_id", "catalogid").distinct()
+    return join_hot_keys(distinct_pairs, catalog.select("catalogid"), "catalogid", "left_semi")

@@ -11,12 +11,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.operators.cone import cone_join
+from skyqueue.operators.cone import all_within
 from skyqueue.operators.links import current_objects, source_matches
 from skyqueue.operators.motion import has_motion
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.operators.surveys import as_submission_columns
-from skyqueue.runtime import materialize
 
 OPTICAL_MAGNITUDES = ("gaia_g_mag", "gaia_bp_mag", "gaia_rp_mag")
 MIN_TRAINING_STARS = 10
@@ -89,17 +88,7 @@ def match_candidates(
     )
     motion = F.when(has_motion(), F.hypot("pmra", "pmdec")).otherwise(0.0)
     objects = current_objects(catalog).select("catalogid", "ra", "decl", motion.alias("motion"))
-    key = ["survey", "source_id"]
-    pairs = cone_join(detections, objects, radius_arcsec).select(*key, "catalogid", "distance", "magnitude", "motion")
-    pairs = materialize(pairs)
-    surroundings = pairs.groupBy(*key).agg(
-        F.expr("min(struct(distance, catalogid)) AS nearest"), F.expr("count(*) AS n_candidates")
-    )
-    return (
-        join_hot_keys(pairs, surroundings, key)
-        .selectExpr("*", "catalogid = nearest.catalogid AS is_nearest", "nearest.distance AS nearest_distance")
-        .drop("nearest")
-    )
+    return all_within(detections, objects, "catalogid", radius_arcsec).drop("ra", "decl", "other_ra", "other_decl")
 
 
 def with_match_labels(candidates: DataFrame, links: DataFrame) -> DataFrame:

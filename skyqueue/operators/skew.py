@@ -1,4 +1,4 @@
-"""Joins and per-key picks that stay balanced when one key holds a large share of the rows."""
+"""Joins and per-key picks that stay balanced when one key, or one side, holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyqueue.runtime import materialize_sized, planner_would_broadcast
+
 
 def join_hot_keys(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which any key of ``left``, null included, may be hot.
@@ -22,6 +24,18 @@ def join_hot_keys(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     return joined.drop("_spread")
 
 
+def join_increment(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_hot_keys` for rows that are usually few, such as a day's additions, and a table that is not.
+
+    The rows are measured first. If they are indeed few, the table is only scanned for their first key, which
+    must be an integer, instead of being shuffled.
+    """
+    if not planner_would_broadcast(table):
+        measured = materialize_sized(rows)
+        rows, table = measured.rows, measured.narrow_down(table, keys if isinstance(keys, str) else keys[0])
+    return join_hot_keys(rows, table, keys, how)
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str = "place"
 ) -> DataFrame:

@@ -64,13 +64,15 @@ def flatten_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("flat_identities")
 
 
-def export_identity_delta(spark: SparkSession, data_dir: str, day: date = YESTERDAY) -> DataFrame:
+def export_identity_delta(
+    spark: SparkSession, data_dir: str, day: date = YESTERDAY, folder: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Export a day's identities and their flat rows as CSV; return what was written, with counts of flat rows."""
     store = working_copy(spark, data_dir)
     identities = store.read("identities")
     of_the_day = identities.where(F.col("last_updated") == day)
     flat = identity_rules.flat_rows(identities, store.read("sky_catalog"), only=of_the_day)
-    delta = write_delta(identities, flat, day, f"{store.folder}/identity_deltas/{day}")
+    delta = write_delta(of_the_day, flat, folder or f"{store.folder}/identity_deltas/{day}", overwrite)
     return identity_rules.with_flat_counts(delta.stacked.read(), delta.flat.read())
 
 

@@ -114,6 +114,12 @@ def materialize_sized(frame: DataFrame) -> Sized:
     return Sized(*materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")))
 
 
+def planner_would_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame is below its own threshold for broadcasting. No job is run."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's."""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import empty_frame, project, upsert
+from skyqueue.operators.skew import join_increment
 from skyqueue.schemas import INPUT_TABLES, TABLES, UPSERT_KEYS, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.csv_dumps import read_dump, write_dump
@@ -105,8 +106,8 @@ class Table:
         return self._write(rows, "append", label)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Append the rows whose key the table does not hold yet, and return their number."""
-        return self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
+        """Append the rows whose integer key the table does not hold yet, and return their number."""
+        return self.append(join_increment(rows, self.read().select(*keys), keys, "left_anti"))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make these rows the whole table, and return their number. They may be derived from the table."""

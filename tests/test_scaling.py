@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from skyqueue import runtime
 from skyqueue.errors import ConfigurationError
-from skyqueue.operators.skew import broadcast_up_to, join_hot_keys
+from skyqueue.operators.skew import broadcast_up_to, join_hot_keys, join_increment
 from skyqueue.queries import brightness, matching, observing, registry, sky, surveys
+from tests.builders import rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,13 @@ def test_only_frames_that_were_measured_to_be_small_are_broadcast(spark, as_on_a
             assert ("Broadcast" in plan_of(spark.range(100).join(side, "id"))) == expected
 
 
+def test_a_large_table_is_filtered_by_a_small_increment_before_it_is_shuffled(spark, as_on_a_cluster, plan_of):
+    joined = join_increment(spark.range(-1, 2), spark.range(10**6).groupBy("id").count(), "id", "left")
+    assert rows_of(joined) == [(-1, None), (0, 1), (1, 1)]
+    plan = plan_of(joined)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_scratch_space_is_the_configured_folder_and_a_cluster_must_name_one():
     def cluster(settings: dict) -> SimpleNamespace:
         chosen = [None]
