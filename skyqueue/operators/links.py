@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.operators.skew import join_hot_keys
+from skyqueue.operators.skew import join_increment
 from skyqueue.settings import CURRENT_VERSION
 
 TARGET_ORIGIN = "target"
@@ -58,4 +58,4 @@ def linked_objects(links: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct pairs of a target and a listed object that any link joins, best or not."""
     pairs = target_links(links).where("target_id IS NOT NULL AND catalogid IS NOT NULL")
     distinct_pairs = pairs.select("target_id", "catalogid").distinct()
-    return join_hot_keys(distinct_pairs, catalog.select("catalogid"), "catalogid", "left_semi")
+    return join_increment(distinct_pairs, catalog.select("catalogid"), "catalogid", "left_semi")
