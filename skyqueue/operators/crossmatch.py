@@ -15,7 +15,6 @@ from skyqueue.operators.links import (
     TARGET_ORIGIN,
     best_links,
     current_objects,
-    lowest_object_per_source,
     matched_pairs,
     target_links,
 )
@@ -76,12 +75,14 @@ def resolve_identifiers(
         .unpivot("target_id", list(routes), *key)
         .dropna()
     )
-    wanted = best_links(links).where(F.col("origin").isin(*SURVEY_KEYS)).select(*key, "catalogid", "best", "version_id")
+    wanted = best_links(links).where(F.col("origin").isin(*SURVEY_KEYS)).select(*key, "catalogid")
     wanted = join_hot_keys(wanted, claims.select(*key).distinct(), key, "left_semi")
     wanted = join_increment(wanted, sources.selectExpr("source_id", "survey AS origin"), ["source_id", "origin"])
     wanted = join_increment(wanted, catalog.select("catalogid"), "catalogid")
-    answers = lowest_object_per_source(wanted).withColumnRenamed("survey", "origin")
-    answers = answers.union(identities.selectExpr("'identity'", "identity_id", "catalogid31"))
+    answers = wanted.groupBy(*key).agg(F.min("catalogid").alias("catalogid"))
+    answers = answers.unionByName(
+        identities.selectExpr("'identity' AS origin", "identity_id AS source_id", "catalogid31 AS catalogid")
+    )
     return (
         join_hot_keys(claims, answers, key)
         .groupBy("target_id")

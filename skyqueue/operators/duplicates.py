@@ -27,9 +27,8 @@ _SLACK_ARCSEC = 1e-6
 def _relabel(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Merge the values of ``label`` that the edges connect."""
     merged = connected_components(edges.toDF("node", "other").distinct()).toDF("label", "merged")
-    return join_hot_keys(rows, merged, "label", "left").withColumn(
-        "label", F.coalesce("merged", "label")
-    ).drop("merged")
+    joined = join_hot_keys(rows, merged, "label", "left")
+    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
 def _missed_edges(labelled: DataFrame, witnesses: DataFrame, crowded: DataFrame, radius_arcsec: float) -> DataFrame:

@@ -38,7 +38,7 @@ def older_relatives(objects: DataFrame, links: DataFrame) -> DataFrame:
 
 def new_identities(links: DataFrame, catalog: DataFrame, identities: DataFrame, today: date) -> DataFrame:
     """Identities for the matched objects that have none: one per combination of their older relatives."""
-    known = identities.selectExpr("catalogid31 AS catalogid").dropna().distinct()
+    known = identities.where("catalogid31 IS NOT NULL").selectExpr("catalogid31 AS catalogid").distinct()
     unknown = join_increment(matched_objects(links), known, "catalogid", "left_anti")
     objects = materialize_sized(join_increment(unknown, catalog.select("catalogid", "ra", "decl"), "catalogid"))
     relatives = materialize(older_relatives(objects.lookup.select("catalogid"), links))

@@ -61,9 +61,8 @@ def stars_with_known_h(sources: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(h_mag, twomass_id) AS h_known"))
     )
     stars = harmonized.where(" AND ".join(map(_usable, OPTICAL_MAGNITUDES)))
-    return stars.selectExpr(
-        "source_id", f"{_IS_TEST} AS is_test", *OPTICAL_MAGNITUDES
-    ).join(labels, "source_id", "left")
+    labelled = stars.join(labels, "source_id", "left")
+    return labelled.selectExpr("source_id", f"{_IS_TEST} AS is_test", *OPTICAL_MAGNITUDES, "h_known")
 
 
 def fit_h_model(stars: DataFrame) -> PipelineModel:

@@ -276,9 +276,14 @@ TABLES: Mapping[str, Schema] = {
 }
 
 # The keys of the tables whose rows are replaced one by one.
-UPSERT_KEYS = {"stored_metadata": ("target_id",), "request_progress": ("target_id", "catalogid", "observatory")}
+UPSERT_KEYS = {
+    "stored_metadata": ("target_id",),
+    "submission_quality": ("received_day", "program"),
+    "nightly_exposures": ("observatory", "night"),
+    "request_progress": ("target_id", "catalogid", "observatory"),
+}
 
-# The tables that no job creates. Taking a missing one as empty would silently switch off a check or a match.
+# The tables that must be supplied. Taking a missing one as empty would silently switch off a check or a match.
 INPUT_TABLES = (
     "submissions",
     "inbox_lines",

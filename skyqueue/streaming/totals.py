@@ -54,19 +54,20 @@ def nightly_exposures(log: DataFrame) -> DataFrame:
     )
 
 
-def _keep_current(store: Store, arrivals: Arrivals, name: str, totals: DataFrame) -> StreamingQuery:
+def _keep_current(store: Store, arrivals: Arrivals, name: str, totals: DataFrame, partitions: int) -> StreamingQuery:
+    """Upsert the totals that each batch changed. They are absolute values, so a replay writes the same again."""
     table = store.table(name)
-    settings = {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
-    return start_job(name, totals, store, arrivals, lambda batch, _: table.replace(batch), "complete", settings)
+    settings = {"spark.sql.shuffle.partitions": partitions}
+    return start_job(name, totals, store, arrivals, lambda changed, _: table.upsert(changed), "update", settings)
 
 
-def start_submission_quality(store: Store, arrivals: Arrivals) -> StreamingQuery:
+def start_submission_quality(store: Store, arrivals: Arrivals, partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep the table ``submission_quality`` current."""
     totals = submission_quality(arrivals.read(store.spark, ARCHIVED_SUBMISSION))
-    return _keep_current(store, arrivals, "submission_quality", totals)
+    return _keep_current(store, arrivals, "submission_quality", totals, partitions)
 
 
-def start_nightly_exposures(store: Store, arrivals: Arrivals) -> StreamingQuery:
+def start_nightly_exposures(store: Store, arrivals: Arrivals, partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep the table ``nightly_exposures`` current."""
     totals = nightly_exposures(arrivals.read(store.spark, FIBER_ASSIGNMENT))
-    return _keep_current(store, arrivals, "nightly_exposures", totals)
+    return _keep_current(store, arrivals, "nightly_exposures", totals, partitions)

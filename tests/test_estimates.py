@@ -131,9 +131,8 @@ def test_the_h_model_is_least_squares_on_the_training_stars_and_scores_submissio
     predicted = surveys.predict_h_magnitude(spark, store.base_dir, str(tmp_path / "model"))
     design = np.column_stack([magnitudes, np.ones(200)])
     weights = np.linalg.lstsq(design[training], h[training])[0]
-    assert [
-        value for _, value in rows_of(predicted, "source_id", "h_predicted")
-    ] == pytest.approx(design @ weights, abs=1e-4)
+    predictions = [value for _, value in rows_of(predicted, "source_id", "h_predicted")]
+    assert predictions == pytest.approx(design @ weights, abs=1e-4)
 
     submission = frame(spark, "submissions", [request(1, gaia_g_mag=15.0, gaia_bp_mag=15.5, gaia_rp_mag=14.5)])
     scored = PipelineModel.load(str(tmp_path / "model")).transform(submission).first()

@@ -71,12 +71,8 @@ def test_equally_distant_fields_tie_to_the_lowest_key_and_other_plans_do_not_cou
     rows = [field(4, 1.0, 30.0), field(3, 359.0, 30.0), field(5, 101.0, -7.0), field(6, 99.0, -7.0)]
     rows += [field(1, 0.0, 30.0, plan_name="other"), field(2, 0.0, 30.0, scheduling=None), field(0, 360.0, 30.0)]
     targets = points(spark, "id", [(0.0, 30.0), (100.0, -7.0)])
-    assert rows_of(
-        fields.with_nearest_field(targets, frame(spark, "sky_fields", rows), "theta-1"), "id", "field_pk"
-    ) == [
-        (0, 3),
-        (1, 5),
-    ]
+    placed = fields.with_nearest_field(targets, frame(spark, "sky_fields", rows), "theta-1")
+    assert rows_of(placed, "id", "field_pk") == [(0, 3), (1, 5)]
 
 
 @pytest.mark.parametrize("plan_name", [None, "", "unknown"])

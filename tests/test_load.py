@@ -30,9 +30,8 @@ def test_a_load_keeps_positions_overwrites_with_nulls_and_can_be_repeated(spark,
         (2, 12.0, None),
         (3, 13.0, CLOCK.now),
     ]
-    assert rows_of(
-        store.read("stored_metadata"), "target_id", "h_mag", "priority", "observe_from_mjd", "optical_prov"
-    ) == [
+    metadata = store.read("stored_metadata")
+    assert rows_of(metadata, "target_id", "h_mag", "priority", "observe_from_mjd", "optical_prov") == [
         (1, None, 5, 60736, "opportunity"),
         (2, None, None, None, None),
         (3, None, 5, 60736, "opportunity"),
@@ -74,9 +73,8 @@ def test_a_stopped_load_is_completed_by_the_next(spark, store, table, update_exi
         load_submissions(store, submissions, CLOCK, options)
     load_submissions(store, submissions, CLOCK, options)
     assert rows_of(store.read("stored_targets"), "target_id") == [(1,), (2,), (3,)]
-    assert rows_of(
-        store.read("stored_metadata"), "target_id", "priority"
-    ) == [(1, 1 if update_existing else 9), (2, None), (3, 3)]
+    priorities = rows_of(store.read("stored_metadata"), "target_id", "priority")
+    assert priorities == [(1, 1 if update_existing else 9), (2, None), (3, 3)]
 
 
 @pytest.mark.parametrize("ids", [[1, 1], [None]])

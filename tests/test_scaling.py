@@ -82,11 +82,14 @@ def test_a_large_table_is_filtered_by_a_small_increment_before_it_is_shuffled(sp
 
 
 def test_scratch_space_is_the_configured_folder_and_a_cluster_must_name_one():
-    def cluster(settings: dict) -> SimpleNamespace:
-        chosen = [None]
+    def cluster(settings: dict, in_use: str | None = None) -> SimpleNamespace:
+        chosen = [in_use]
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert runtime.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    configured = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert runtime.shared_folder(cluster(configured)) == "hdfs:///shared"
+    assert runtime.shared_folder(cluster(configured, "file:/elsewhere/1")) == "hdfs:///shared"
+    assert runtime.shared_folder(cluster(configured, "hdfs://head/shared/1")) == "hdfs://head/shared/1"
     with pytest.raises(ConfigurationError):
         runtime.shared_folder(cluster({}))

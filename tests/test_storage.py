@@ -126,9 +126,8 @@ def test_a_backup_that_differs_is_noticed(spark):
 
 def test_one_sky_region_can_be_read_alone(spark, tmp_path):
     catalog = frame(spark, "sky_catalog", [sky_object(1, 10.0, 89.0), sky_object(2, 350.0, -89.0), sky_object(3, NAN)])
-    assert rows_of(
-        write_catalog_by_region(catalog, str(tmp_path / "c")), "catalogid", "sky_region"
-    ) == [(1, 0), (2, 47), (3, None)]
+    written = write_catalog_by_region(catalog, str(tmp_path / "c"))
+    assert rows_of(written, "catalogid", "sky_region") == [(1, 0), (2, 47), (3, None)]
     assert rows_of(spark.read.parquet(str(tmp_path / "c" / "sky_region=47")), "catalogid") == [(2,)]
 
 

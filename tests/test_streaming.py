@@ -134,9 +134,8 @@ def test_a_late_exposure_moves_the_completion_earlier(spark, tmp_path, arrivals)
     first = [exposure(101, epoch) for epoch in (60700.3, 60700.1, 60700.1, 60500.0, NAN)]
     second = [exposure(101, 60550.5), exposure(101, 60510.5), exposure(101, 60510.5, "LCO")]
     deliver(start_completion, store, arrivals, "fiber_assignments", first, second, "request_progress")
-    assert rows_of(
-        store.read("request_progress"), "target_id", "observatory", "n_done", "last_epoch", "completed_epoch"
-    ) == [
+    progress = store.read("request_progress")
+    assert rows_of(progress, "target_id", "observatory", "n_done", "last_epoch", "completed_epoch") == [
         (1, "APO", 5, 60700.3, 60550.5),
         (1, "LCO", 1, 60510.5, None),
         (2, "APO", 3, 60700.3, None),
