@@ -13,7 +13,7 @@ from skyqueue.operators.links import linked_objects, matched_pairs
 from skyqueue.plans import nightly
 from skyqueue.plans.layout import write_log_by_night
 from skyqueue.queries.snapshot import AS_OF, FLAG_MODES, read_tables, stored_requests, working_copy
-from skyqueue.runtime import scratch_folder
+from skyqueue.runtime import materialize, scratch_folder
 from skyqueue.settings import OBSERVATORIES, Clock, Observatory
 from skyqueue.sources.tables import Store, read_table
 
@@ -43,8 +43,10 @@ def explain_target_status(spark: SparkSession, data_dir: str, clock: Clock = AS_
     """Why each stored target is or is not on tonight's list."""
     store = working_copy(spark, data_dir)
     targets, metadata = store.read("stored_targets"), store.read("stored_metadata")
-    objects = linked_objects(store.read("catalog_links"), store.read("sky_catalog"))
-    return observing.target_statuses(targets, metadata, objects, _eligible(store, clock), clock.tonight)
+    objects = materialize(linked_objects(store.read("catalog_links"), store.read("sky_catalog")))
+    pairs = observing.pair_with_objects(nightly.placed_requests(store, clock.tonight), objects)
+    eligible = observing.unfinished(pairs, observing.exposures(store.read("fiber_assignments")))
+    return observing.target_statuses(targets, metadata, objects, eligible, clock.tonight)
 
 
 def top_targets_per_field(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, count: int = 3) -> DataFrame:

@@ -93,6 +93,8 @@ def test_a_bad_csv_file_is_skipped_whole_and_its_fault_is_named(spark, tmp_path)
     write_text(tmp_path, "header_again.csv", HEADER, record(), HEADER)
     write_text(tmp_path, "empty.csv")
     write_text(tmp_path, "_uploading.csv", HEADER, record())
+    write_text(tmp_path, "at 20:00.csv", HEADER, record())
+    (tmp_path / "latin.csv").write_text(f"{HEADER}\n{record(program='é')}", encoding="latin-1")
     inbox = read_submissions(spark, [str(tmp_path)], skip_bad_files=True)
     assert rows_of(inbox.rows, "file_name") == [("good.csv",)]
     assert findings(inbox) == {
@@ -103,7 +105,9 @@ def test_a_bad_csv_file_is_skipped_whole_and_its_fault_is_named(spark, tmp_path)
         "quote.csv": ("bad_record", record(program='"open')),
         "header_again.csv": ("bad_value", "target_id"),
         "empty.csv": ("bad_header", "the file is empty"),
-        "_uploading.csv": ("hidden_name", None),
+        "_uploading.csv": ("bad_name", None),
+        "at 20:00.csv": ("bad_name", None),
+        "latin.csv": ("bad_record", record(program="\N{REPLACEMENT CHARACTER}")),
     }
     with pytest.raises(ValidationError, match="g_mag"):
         read_submissions(spark, [str(tmp_path / "g_mag.csv")])
@@ -125,13 +129,21 @@ def test_parquet_files_are_cast_by_name_or_skipped_whole(spark, tmp_path):
     write_parquet(tmp_path, "missing.parquet", request(5), schema={k: v for k, v in SUBMISSION.items() if k != "epoch"})
     write_parquet(tmp_path, "list.parquet", request(6, h_mag=[1.0]), schema={**SUBMISSION, "h_mag": "array<double>"})
     write_text(tmp_path, "broken.parquet", "not a Parquet file")
+    (tmp_path / "garbled.parquet").write_bytes(b"PAR1" + b"\xff" * 20 + (20).to_bytes(4, "little") + b"PAR1")
+    inferred = {**SUBMISSION, "priority": "double", "added_on": "int"}
+    write_parquet(tmp_path, "whole.parquet", request(7, priority=3.0, added_on=None), schema=inferred)
+    write_parquet(tmp_path, "fraction.parquet", request(8, priority=3.7, added_on=None), schema=inferred)
+    write_parquet(tmp_path, "ambiguous.parquet", request(9), schema={**SUBMISSION, "RA": "double"})
     inbox = read_submissions(spark, [str(tmp_path)], skip_bad_files=True)
     assert inbox.as_submission().dtypes == list(SUBMISSION.items())
-    assert rows_of(inbox.rows, "target_id", "priority", "g_mag") == [(1, None, 18.0), (2, 7, 17.5)]
+    assert rows_of(inbox.rows, "target_id", "priority", "g_mag") == [(1, None, 18.0), (2, 7, 17.5), (7, 3, 18.0)]
     assert {name: status for name, (status, _) in findings(inbox).items()} == {
         "over flow.parquet": "bad_value",
         "missing.parquet": "bad_header",
-        "list.parquet": "bad_schema",
+        "list.parquet": "bad_value",
+        "fraction.parquet": "bad_value",
+        "ambiguous.parquet": "bad_schema",
+        "garbled.parquet": "unreadable",
         "broken.parquet": "unreadable",
     }
 
