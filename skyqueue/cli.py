@@ -10,10 +10,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from skyqueue.errors import SkyQueueError
+from skyqueue.operators.masks import mask_pixels
 from skyqueue.plans import daily, identities, nightly, transfer, validate
 from skyqueue.plans.load import LoadOptions
 from skyqueue.runtime import build_session
+from skyqueue.schemas import TABLES
 from skyqueue.settings import FIELD_PLAN, Clock
+from skyqueue.sources.mask_files import write_masks
 from skyqueue.sources.tables import Store
 from skyqueue.streaming.arrivals import Arrivals
 from skyqueue.streaming.intake import watch_inbox
@@ -70,6 +73,18 @@ def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
     transfer.require_faithful(transfer.back_up(_store(spark, args), args.output, suffix=f"{args.now.today:%Y%m%d}"))
 
 
+def _import_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a table of the store by plain or gzipped CSV dumps."""
+    table = _store(spark, args).table(args.table)
+    logger.info("Imported %d rows", transfer.import_dumps(table, args.paths, args.key))
+
+
+def _build_masks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a new folder of bright-neighbour masks from the surveys."""
+    store = _store(spark, args)
+    write_masks(mask_pixels(store.read("survey_sources"), store.read("design_modes")), args.output)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the inbox, export the lists and update the replicas."""
     replicas = [identities.IdentityTables.of_store(Store(spark, folder)) for folder in args.replica]
@@ -119,6 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
     delta.add_argument("--day", type=date.fromisoformat, help="today by default")
     delta.add_argument("--overwrite", action="store_true", help="supersede an existing export")
     command("backup", _backup, tables, output)
+    importing = command("import-table", _import_table, tables)
+    importing.add_argument("table", choices=sorted(TABLES), metavar="table", help="name of the table")
+    importing.add_argument("paths", nargs="+", help="CSV files or folders")
+    importing.add_argument("--key", help="column that must be filled and unique")
+    command("build-masks", _build_masks, tables, output)
     whole_day = command("daily", _daily, tables, output, intake, listing)
     whole_day.add_argument("inbox", help="folder of request files")
     whole_day.add_argument("--replica", action="append", default=[], help="store folder of a replica; may be repeated")

@@ -7,13 +7,14 @@ from pyarrow import parquet
 
 from skyqueue.cli import main
 from skyqueue.plans.nightly import current_export
-from skyqueue.schemas import SUBMISSION
+from skyqueue.schemas import DESIGN_MODE, SUBMISSION
 from skyqueue.sources.tables import Store
 from tests.builders import (
     arrow_table,
     contents,
     design_mode,
     field,
+    frame,
     make_store,
     request,
     rows_of,
@@ -110,3 +111,16 @@ def test_backups_are_named_by_schema_table_and_date(spark, tmp_path):
         "sandbox_identity_flat_20250301",
         "sandbox_identity_stacked_20250301",
     ]
+
+
+def test_imported_design_modes_and_masks_built_from_them_screen_a_watched_inbox(spark, tmp_path):
+    installation, masks = Installation(spark, tmp_path), tmp_path / "masks"
+    (tmp_path / "modes.csv").write_text(",".join(DESIGN_MODE) + '\ndark_b,,,,,"{1,0.5,12}","{1,0.5,12}"\n')
+    star = {"ra": 12.0, "decl": 20.0, "phot_g_mean_mag": 8.0, "h_m": 8.0}
+    stars = [{"survey": survey, **star} for survey in ("gaia", "twomass")]
+    installation.store.table("survey_sources").append(frame(spark, "survey_sources", stars))
+    assert installation.run("import-table", "design_modes", tmp_path / "modes.csv", "--key", "design_mode") == 0
+    assert installation.run("build-masks", "--output", masks) == 0
+    assert installation.run("watch", installation.inbox, "--masks", masks, "--no-match") == 0
+    quarantined = rows_of(installation.store.read("quarantine"), "target_id", "reason")
+    assert quarantined == [(2, "bright_neighbour"), (5, "null_active")]

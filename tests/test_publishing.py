@@ -9,6 +9,7 @@ from skyqueue.plans.identities import IdentityTables, apply_delta, assign_identi
 from skyqueue.plans.publish import publish, published_rows
 from skyqueue.schemas import IDENTITY
 from skyqueue.settings import FIRST_IDENTITY_ID, Carton
+from skyqueue.sources.database import embedded_database
 from skyqueue.sources.tables import Store
 from tests.builders import CLOCK, link, make_store, request, rows_of, sky_object, stopped_while_writing
 
@@ -102,3 +103,11 @@ def test_a_delta_is_applied_once_however_often_it_is_tried(spark, store, tmp_pat
     apply_delta(replica, folder)
     assert apply_delta(replica, folder) == 0
     assert [rows_of(copy.read()) for copy in replica] == [rows_of(own.read()) for own in IdentityTables.of_store(store)]
+
+
+def test_a_replica_can_live_in_an_in_process_database(spark, store, tmp_path):
+    delta = export_delta(store, EARLIER, str(tmp_path / "delta"))
+    with embedded_database(spark) as database:
+        replica = IdentityTables.of_database(database)
+        assert [apply_delta(replica, str(tmp_path / "delta")) for _ in range(2)] == [1, 0]
+        assert [rows_of(table.read()) for table in replica] == [rows_of(table.read()) for table in delta]
