@@ -55,7 +55,9 @@ def _local_stars(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
         if n_edges:
             yield resolve(chunk)
 
-    ranked = edges.selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
+    # Edges that share their lower end go to one task, unless there are too many, so small components arrive whole.
+    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").hint("rebalance", "node")
+    ranked = ordered.selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
     return ranked.mapInArrow(resolve_chunks, "node bigint, root bigint")
 
 

@@ -24,14 +24,16 @@ _SITE_NAMES = [site.name for site in OBSERVATORIES]
 
 def history_by_night(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
     """For each pair of a request and an object, one row per site and night on which the object was observed."""
+    wanted = materialize_sized(pairs.select("target_id", "catalogid", "observe_from_mjd"))
     pieces = (
-        exposed.withColumn("night", exposure_night())
+        wanted.narrow_down(exposed, "catalogid")
+        .withColumn("night", exposure_night())
         .where("night IS NOT NULL")
         .groupBy(*OBJECT_AT_SITE, "night", "day")
         .agg(F.expr("count(*) AS n"), F.expr("min(epoch) AS first_epoch"), F.expr("max(epoch) AS last_epoch"))
     )
     return (
-        join_hot_keys(pairs.select("target_id", "catalogid", "observe_from_mjd"), pieces, "catalogid")
+        join_hot_keys(wanted.rows, pieces, "catalogid")
         .groupBy("target_id", *OBJECT_AT_SITE, "night")
         .agg(
             F.expr("sum(n) AS n_epochs"),
@@ -49,8 +51,9 @@ def observation_history(pairs: DataFrame, exposed: DataFrame) -> DataFrame:
     is as long as its share of the log. Use :func:`history_by_night` where that is too long for one row.
     """
     wanted = materialize_sized(pairs.select("target_id", "catalogid", "observe_from_mjd"))
+    objects = wanted.lookup.select("catalogid").distinct()
     calendars = (
-        join_hot_keys(exposed, wanted.lookup.select("catalogid").distinct(), "catalogid", "left_semi")
+        join_hot_keys(wanted.narrow_down(exposed, "catalogid"), objects, "catalogid", "left_semi")
         .groupBy(*OBJECT_AT_SITE, "day")
         .agg(F.expr("sort_array(collect_list(epoch)) AS epochs"))
         .groupBy(*OBJECT_AT_SITE)
@@ -150,17 +153,21 @@ def completion_by_program(requests: DataFrame, matches: DataFrame, exposed: Data
     wishes = requests.where("observe_from_mjd IS NOT NULL AND n_exposures > 0").selectExpr(
         "target_id", "coalesce(program, '') AS program", "n_exposures", "observe_from_mjd", "observe_until_mjd"
     )
-    daily = exposed.groupBy("catalogid", "day").agg(F.expr("count(*) AS n"), F.expr("min(epoch) AS first_epoch"))
     start = ["catalogid", "observe_from_mjd"]
-    pairs = join_hot_keys(matches, wishes.select("target_id", "observe_from_mjd"), "target_id")
+    pairs = materialize_sized(join_hot_keys(matches, wishes.select("target_id", "observe_from_mjd"), "target_id"))
+    daily = (
+        pairs.narrow_down(exposed, "catalogid")
+        .groupBy("catalogid", "day")
+        .agg(F.expr("count(*) AS n"), F.expr("min(epoch) AS first_epoch"))
+    )
     per_start = (
-        join_hot_keys(daily, pairs.select(*start).distinct(), "catalogid")
+        join_hot_keys(daily, pairs.lookup.select(*start).distinct(), "catalogid")
         .where("day > observe_from_mjd")
         .groupBy(*start)
         .agg(F.expr("sum(n) AS n"), F.expr("min(first_epoch - observe_from_mjd) AS wait"))
     )
     progress = (
-        join_hot_keys(pairs, per_start, start)
+        join_hot_keys(pairs.rows, per_start, start)
         .groupBy("target_id")
         .agg(F.expr("sum(n) AS n_done"), F.expr("min(wait) AS wait"))
     )

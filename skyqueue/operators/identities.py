@@ -128,13 +128,10 @@ def id_families(links: DataFrame, identities: DataFrame) -> DataFrame:
     source = ["origin", "source_id"]
     linked = survey_links(links)
     hubs = linked.groupBy(*source).agg(F.min("catalogid").alias("hub"))
-    ties = materialize(
-        join_hot_keys(linked, hubs, source)
-        .select("catalogid", "hub")
-        .unionByName(held_ids(identities).select("catalogid", F.least(*ID_COLUMNS).alias("hub")))
-        .distinct()
-    )
-    members = connected_components(ties.toDF("node", "other")).toDF("catalogid", "component")
+    by_source = join_hot_keys(linked, hubs, source).select("catalogid", "hub")
+    by_identity = held_ids(identities).select("catalogid", F.least(*ID_COLUMNS).alias("hub"))
+    ties = by_source.unionByName(by_identity).toDF("node", "other")
+    members = connected_components(ties).toDF("catalogid", "component")
     families = members.groupBy("component").agg(
         F.min("catalogid").alias("family_id"), F.count("*").alias("family_size")
     )

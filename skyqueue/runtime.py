@@ -33,6 +33,9 @@ RECOMMENDED_SETTINGS = {
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
+# More keys than that are broadcast as a bitmap of this fixed size (a million longs), until it would be too full.
+KEY_BITMAP_BITS = 2**26
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without a master, spark-submit's is used."""
@@ -98,8 +101,18 @@ class Sized(NamedTuple):
         return F.broadcast(self.rows.select(key)) if self.has_few_keys else self.rows.select(key)
 
     def narrow_down(self, table: DataFrame, key: str) -> DataFrame:
-        """Drop the rows of a large table whose integer key is not among these, if that takes no shuffle."""
-        return table.join(self.keys(key), key, "left_semi") if self.has_few_keys else table
+        """Drop most rows of a large table whose integer key is not among these, if that takes no shuffle.
+
+        With few keys all such rows go. A row whose key is among these always stays.
+        """
+        if self.has_few_keys:
+            return table.join(self.keys(key), key, "left_semi")
+        if self.n_rows > KEY_BITMAP_BITS // 2:
+            return table
+        bit = f"pmod(xxhash64(bigint({key})), {KEY_BITMAP_BITS})"
+        word, mask = f"shiftright({bit}, 6)", f"shiftleft(1L, int({bit} & 63))"
+        bitmap = self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+        return table.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {mask}) <> 0"), "left_semi")
 
     def subset(self, rows: DataFrame) -> Sized:
         """Some of these rows, for which the bounds still hold."""

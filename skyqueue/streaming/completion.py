@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyqueue.frames import stack_frames
 from skyqueue.operators.links import matched_pairs
+from skyqueue.operators.numbering import greatest
 from skyqueue.operators.observing import OBJECT_AT_SITE, exposures
 from skyqueue.operators.skew import join_hot_keys, top_per_key
-from skyqueue.runtime import materialize_measuring
+from skyqueue.runtime import Sized, materialize_sized
 from skyqueue.schemas import FIBER_ASSIGNMENT
 from skyqueue.sources.tables import Store
 from skyqueue.streaming.arrivals import Arrivals, start_job
@@ -31,18 +32,18 @@ def open_requests(metadata: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _progress_in(log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
+def _progress_in(log: DataFrame, requests: Sized, most_exposures: int) -> DataFrame:
     """What a piece of the log adds to each request.
 
     It is worked out once for all requests of an object that start on the same day, and only the days that
     can hold their earliest exposures contribute epochs.
     """
     object_day, start = [*OBJECT_AT_SITE, "day"], ["catalogid", "observe_from_mjd"]
-    exposed = exposures(log).select(*object_day, "epoch")
+    exposed = exposures(requests.narrow_down(log, "catalogid")).select(*object_day, "epoch")
     counts = exposed.groupBy(*object_day).agg(F.expr("count(*) AS n_done"), F.expr("max(epoch) AS last_epoch"))
     # One row per day carries its counts, and one row per early epoch carries that epoch.
     facts = stack_frames([counts, top_per_key(exposed, object_day, ["epoch"], most_exposures)])
-    starts = requests.groupBy(*start).agg(F.max("n_exposures").alias("n_needed"))
+    starts = requests.lookup.groupBy(*start).agg(F.max("n_exposures").alias("n_needed"))
     place = F.row_number().over(Window.partitionBy(*start, "observatory").orderBy(F.asc_nulls_last("epoch")))
     per_start = (
         join_hot_keys(facts, starts, "catalogid")
@@ -55,10 +56,11 @@ def _progress_in(log: DataFrame, requests: DataFrame, most_exposures: int) -> Da
             F.expr("sort_array(collect_list(if(place <= n_needed, epoch, NULL))) AS earliest"),
         )
     )
-    return join_hot_keys(requests, per_start, start).withColumn("earliest", F.expr("slice(earliest, 1, n_exposures)"))
+    per_request = join_hot_keys(requests.rows, per_start, start)
+    return per_request.withColumn("earliest", F.expr("slice(earliest, 1, n_exposures)"))
 
 
-def advance(progress: DataFrame, log: DataFrame, requests: DataFrame, most_exposures: int) -> DataFrame:
+def advance(progress: DataFrame, log: DataFrame, requests: Sized, most_exposures: int) -> DataFrame:
     """The rows of the progress table that a further piece of the log changes. Pieces may come in any order."""
     gained = _progress_in(log, requests, most_exposures).withColumn("changed", F.lit(True))
     merged = (
@@ -80,10 +82,8 @@ def advance(progress: DataFrame, log: DataFrame, requests: DataFrame, most_expos
 
 def start_completion(store: Store, arrivals: Arrivals) -> StreamingQuery:
     """Keep the table ``request_progress`` current for the requests that the store holds at the start."""
-    requests, most_exposures = materialize_measuring(
-        open_requests(store.read("stored_metadata"), store.read("catalog_links")), F.max("n_exposures")
-    )
-    most_exposures = most_exposures or 1
+    requests = materialize_sized(open_requests(store.read("stored_metadata"), store.read("catalog_links")))
+    most_exposures = greatest(requests.rows, "n_exposures", default=1)
     table = store.table("request_progress")
 
     def handle(batch: DataFrame, label: str) -> None:
