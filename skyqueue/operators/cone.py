@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, chord, separation_arcsec, unit_vector, valid_position
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize
+from skyqueue.runtime import Sized, materialize, materialize_sized
+
+POSITION = ("ra", "decl")
+
+# Up to this many points are broadcast, each to at most eight cubes, so that the other side is only scanned.
+MAX_BROADCAST_POINTS = 200_000
 
 # Three cube coordinates of 21 bits each are packed into one long.
 _AXIS_BITS = 21
@@ -72,43 +77,51 @@ def distinct_positions(objects: DataFrame, key: str) -> DataFrame:
     Joining to these instead of the objects keeps a pile of copies from multiplying the other side.
     """
     placed = objects.where(valid_position())
-    return placed.groupBy("ra", "decl").agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
+    return placed.groupBy(*POSITION).agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
 
 
-def closest_pairs(pairs: DataFrame, point_keys: list[str], key: str) -> DataFrame:
-    """Reduce pairs with :func:`distinct_positions` to each point's nearest; ties go to the lowest ``key``."""
-    closest = pairs.groupBy(*point_keys).agg(
+def closest_pairs(pairs: DataFrame, key: str) -> DataFrame:
+    """Reduce pairs with :func:`distinct_positions` to each left position's nearest; ties go to the lowest ``key``."""
+    closest = pairs.groupBy(*POSITION).agg(
         F.min(F.struct("distance", key, "other_ra", "other_decl")).alias("_closest"),
         F.sum("n_copies").cast("int").alias("n_candidates"),
     )
-    return closest.select(*point_keys, "_closest.*", "n_candidates")
+    return closest.select(*POSITION, "_closest.*", "n_candidates")
+
+
+def _positions_to_search(points: Sized) -> DataFrame:
+    """Each position once, however many points share it.
+
+    The measured size picks the join. The planner's estimate does not count the copies made for neighbouring
+    cubes, and would broadcast millions of them.
+    """
+    positions = points.rows.select(*POSITION).distinct()
+    return positions.hint("broadcast" if points.n_rows <= MAX_BROADCAST_POINTS else "merge")
 
 
-def nearest_within(
-    points: DataFrame, point_keys: list[str], positions: DataFrame, key: str, radius_arcsec: float
-) -> DataFrame:
-    """For each point that has one, the nearest of the :func:`distinct_positions` within the radius.
+def with_nearest(points: DataFrame, positions: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
+    """Add to each point the nearest of the :func:`distinct_positions` within the radius.
 
-    Returns ``point_keys`` with the object's ``key``, position and ``distance``, and ``n_candidates``,
+    The new columns are the object's ``key``, position and ``distance``, null without one, and ``n_candidates``,
     the number of objects within the radius.
     """
-    probes = points.select(*dict.fromkeys([*point_keys, "ra", "decl"]))
-    return closest_pairs(cone_join(probes, positions, radius_arcsec), point_keys, key)
+    sized = materialize_sized(points)
+    closest = closest_pairs(cone_join(_positions_to_search(sized), positions, radius_arcsec), key)
+    return join_hot_keys(sized.rows, closest, POSITION, "left").fillna({"n_candidates": 0})
 
 
 def all_within(points: DataFrame, objects: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
     """Each point with every object within the radius, and how that object compares with the point's others.
 
-    Adds ``distance``, ``n_candidates``, ``nearest_distance`` and ``is_nearest``; ties go to the lowest
-    ``key``. Each position is searched once, however many points share it.
+    Adds ``distance``, ``n_candidates``, ``nearest_distance`` and ``is_nearest``; ties go to the lowest ``key``.
     """
-    position = ["ra", "decl"]
-    pairs = materialize(cone_join(points.select(*position).distinct(), objects, radius_arcsec))
-    surroundings = pairs.groupBy(*position).agg(
+    sized = materialize_sized(points)
+    pairs = materialize(cone_join(_positions_to_search(sized), objects, radius_arcsec))
+    surroundings = pairs.groupBy(*POSITION).agg(
         F.expr(f"min(struct(distance, {key})) AS _nearest"), F.expr("int(count(*)) AS n_candidates")
     )
     return (
-        join_hot_keys(points, join_hot_keys(pairs, surroundings, position), position)
+        join_hot_keys(sized.rows, join_hot_keys(pairs, surroundings, POSITION), POSITION)
         .selectExpr("*", "_nearest.distance AS nearest_distance", f"{key} = _nearest.{key} AS is_nearest")
         .drop("_nearest")
     )

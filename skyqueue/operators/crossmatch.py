@@ -21,7 +21,7 @@ from skyqueue.operators.links import (
 from skyqueue.operators.motion import propagate_positions
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.skew import join_hot_keys, join_increment
-from skyqueue.runtime import materialize_sized
+from skyqueue.runtime import materialize, materialize_sized
 from skyqueue.schemas import CATALOG, LINK, MATCH
 from skyqueue.settings import CATALOG_EPOCH, CURRENT_VERSION, RUN_ID_SHIFT, MatchPlan
 
@@ -164,13 +164,13 @@ def match_targets(
         f"coalesce(catalogid, by_identity, {', '.join(f'by_{survey}' for survey in SURVEY_KEYS)}) AS catalogid",
         f"if(coalesce(catalogid, by_identity) IS NULL, {SURVEY_KEY_PHASE}, NULL) AS added_by_phase",
     )
-    resolved = materialize_sized(identified)
-    unresolved = "catalogid IS NULL AND has_position"
-    nearby = cone_candidates(resolved.lookup.where(unresolved), catalog, plan.radius_arcsec)
-    alone = resolved.rows.where(unresolved).join(nearby.where("best").select("target_id"), "target_id", "left_anti")
+    resolved = materialize(identified)
+    unresolved = resolved.where("catalogid IS NULL AND has_position")
+    nearby = materialize(cone_candidates(unresolved, catalog, plan.radius_arcsec))
+    alone = unresolved.join(nearby.where("best").select("target_id"), "target_id", "left_anti")
     matches = stack_frames(
         [
-            resolved.rows.where("catalogid IS NOT NULL"),
+            resolved.where("catalogid IS NOT NULL"),
             nearby.withColumn("added_by_phase", F.lit(POSITION_PHASE)),
             mint_catalog_ids(alone, catalog, plan).withColumn("added_by_phase", F.lit(NEW_OBJECT_PHASE)),
         ]

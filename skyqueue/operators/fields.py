@@ -13,7 +13,7 @@ from skyqueue.errors import ConfigurationError, ValidationError
 from skyqueue.frames import stack_frames
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, haversine_sql, separation, unit_vector, valid_position
 from skyqueue.functions.values import look_up
-from skyqueue.operators.cone import cone_join, distinct_positions, nearest_within
+from skyqueue.operators.cone import cone_join, distinct_positions, with_nearest
 from skyqueue.operators.field_index import candidate_index, tile_of
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.runtime import materialize, materialize_measuring, session_settings
@@ -87,8 +87,7 @@ def _nearest_by_widening(targets: DataFrame, centres: DataFrame) -> DataFrame:
     radius = math.sqrt(_SQUARE_DEGREES_OF_SKY / n_fields) * ARCSEC_PER_DEGREE
     found = []
     while not found or not unplaced.isEmpty():
-        nearest = nearest_within(unplaced, ["ra", "decl"], positions, "field_pk", radius)
-        attempt = materialize(unplaced.join(nearest.select("ra", "decl", "field_pk"), ["ra", "decl"], "left"))
+        attempt = materialize(with_nearest(unplaced, positions, "field_pk", radius).select("ra", "decl", "field_pk"))
         found.append(attempt.where("field_pk IS NOT NULL"))
         unplaced = attempt.where("field_pk IS NULL").drop("field_pk")
         radius *= 2

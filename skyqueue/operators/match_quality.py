@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds
-from skyqueue.operators.cone import closest_pairs, cone_join, distinct_positions, nearest_within
+from skyqueue.operators.cone import closest_pairs, cone_join, distinct_positions, with_nearest
 from skyqueue.operators.crossmatch import PHASE_NAMES
 from skyqueue.operators.links import current_objects, source_matches
 from skyqueue.operators.motion import MAS_PER_ARCSEC, has_motion, propagate_positions
@@ -24,7 +24,7 @@ CHANCE_DISPLACEMENT_DEGREES = 0.005
 
 
 def catalog_positions(catalog: DataFrame) -> DataFrame:
-    """The distinct positions of the current catalogue, ready for :func:`nearest_within`."""
+    """The distinct positions of the current catalogue, ready for :func:`with_nearest`."""
     return distinct_positions(current_objects(catalog), "catalogid")
 
 
@@ -35,17 +35,16 @@ def motion_effect(targets: DataFrame, catalog: DataFrame, radius_arcsec: float)
     probes = both.selectExpr(
         "target_id", "stack(2, false, stored_ra, stored_decl, true, ra, decl) AS (moved, ra, decl)"
     )
-    matches = (
-        nearest_within(probes, ["target_id", "moved"], catalog_positions(catalog), "catalogid", radius_arcsec)
+    return (
+        with_nearest(probes, catalog_positions(catalog), "catalogid", radius_arcsec)
         .groupBy("target_id")
         .agg(
             F.expr("min(catalogid) FILTER (WHERE NOT moved) AS static_catalogid"),
             F.expr("min(catalogid) FILTER (WHERE moved) AS moved_catalogid"),
             F.expr("min(distance) FILTER (WHERE moved) AS moved_distance"),
         )
+        .withColumn("changed", F.expr("NOT (static_catalogid <=> moved_catalogid)"))
     )
-    compared = moving.select("target_id").join(matches, "target_id", "left")
-    return compared.withColumn("changed", F.expr("NOT (static_catalogid <=> moved_catalogid)"))
 
 
 def radius_sweep(targets: DataFrame, catalog: DataFrame, radii_mas: Sequence[int] = SWEEP_RADII_MAS) -> DataFrame:
@@ -99,7 +98,7 @@ def match_surveys(sources: DataFrame, left: str, right: str, radius_arcsec: floa
         )
     )
     chosen_back = pairs.groupBy(right_id).agg(F.min(F.struct("distance", left_id))[left_id].alias("chosen_back"))
-    per_position = join_hot_keys(closest_pairs(pairs, ["ra", "decl"], right_id), chosen_back, right_id)
+    per_position = join_hot_keys(closest_pairs(pairs, right_id), chosen_back, right_id)
     return join_hot_keys(lefts, per_position, ["ra", "decl"], "left").select(
         left_id,
         right_id,
@@ -109,22 +108,23 @@ def match_surveys(sources: DataFrame, left: str, right: str, radius_arcsec: floa
     )
 
 
+def _with_truth(guesses: DataFrame, links: DataFrame) -> DataFrame:
+    """Add whether each source has a ``known`` object, and whether its guessed ``catalogid`` is a ``correct`` one."""
+    source, truth = ["survey", "source_id"], source_matches(links)
+    return (
+        guesses.join(truth.select(*source).distinct().withColumn("known", F.lit(True)), source, "left")
+        .join(truth.withColumn("correct", F.lit(True)), [*source, "catalogid"], "left")
+        .fillna(False, ["known", "correct"])
+    )
+
+
 def positional_accuracy(sources: DataFrame, catalog: DataFrame, links: DataFrame, radius_arcsec: float) -> DataFrame:
     """Per survey, how well the nearest object within the radius recovers the known links."""
-    key = ["survey", "source_id"]
-    placed = sources.where(valid_position())
-    guesses = nearest_within(placed, key, catalog_positions(catalog), "catalogid", radius_arcsec)
-    truth = source_matches(links)
-    graded = guesses.join(truth.withColumn("correct", F.lit(True)), [*key, "catalogid"], "left")
-    per_source = (
-        placed.selectExpr(*key, "true AS placed")
-        .unionByName(graded.selectExpr(*key, "true AS guessed", "correct"), allowMissingColumns=True)
-        .unionByName(truth.selectExpr(*key, "true AS known"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*(F.expr(f"count({fact}) > 0 AS {fact}") for fact in ("placed", "guessed", "correct", "known")))
-    )
+    placed = sources.where(valid_position()).select("survey", "source_id", "ra", "decl")
+    guesses = with_nearest(placed, catalog_positions(catalog), "catalogid", radius_arcsec)
     return (
-        per_source.where("placed")
+        _with_truth(guesses, links)
+        .withColumn("guessed", F.isnotnull("catalogid"))
         .groupBy("survey")
         .agg(
             F.expr("count(*) AS n_sources"),
@@ -140,17 +140,17 @@ def positional_accuracy(sources: DataFrame, catalog: DataFrame, links: DataFrame
 
 def score_matches(sample: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:
     """Per stratum of a hold-out sample and step of the matcher, how often the best link is a known one."""
-    source = ["survey", "source_id"]
-    truth = source_matches(links)
     step = first_that_holds(
         [("unmatched", "catalogid IS NULL"), *((name, f"added_by_phase = {n}") for n, name in PHASE_NAMES.items())],
         otherwise="known_id",
     )
+    guesses = sample.select("target_id", "stratum", "survey", "source_id")
     return (
-        sample.select("target_id", "stratum", *source)
-        .join(matches.where("best"), "target_id", "left")
-        .join(truth.selectExpr(*source, "true AS known").distinct(), source, "left")
-        .join(truth.withColumn("correct", F.lit(True)), [*source, "catalogid"], "left")
+        _with_truth(guesses.join(matches.where("best"), "target_id", "left"), links)
         .groupBy("stratum", step.alias("step"))
-        .agg(F.expr("count(*) AS n_targets"), F.expr("count(known) AS n_known"), F.expr("count(correct) AS n_correct"))
+        .agg(
+            F.expr("count(*) AS n_targets"),
+            F.expr("count_if(known) AS n_known"),
+            F.expr("count_if(correct) AS n_correct"),
+        )
     )

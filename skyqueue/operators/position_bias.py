@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.frames import stack_frames
-from skyqueue.operators.cone import nearest_within
+from skyqueue.functions.sphere import valid_position
+from skyqueue.operators.cone import with_nearest
 from skyqueue.operators.match_quality import catalog_positions
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.runtime import materialize, materialize_measuring
@@ -26,9 +27,8 @@ _RESULT = "program string, n_pairs bigint, n_kept bigint, bias_east double, bias
 
 def catalog_offsets(targets: DataFrame, catalog: DataFrame, radius_arcsec: float = PAIR_RADIUS_ARCSEC) -> DataFrame:
     """The offset in arcsec, ``east`` and ``north``, of each target from its nearest object, by program."""
-    keys = ["target_id", "program", "ra", "decl"]
-    named = targets.where("program IS NOT NULL")
-    pairs = nearest_within(named, keys, catalog_positions(catalog), "catalogid", radius_arcsec)
+    named = targets.where(F.col("program").isNotNull() & valid_position()).select("program", "ra", "decl")
+    pairs = with_nearest(named, catalog_positions(catalog), "catalogid", radius_arcsec).where("catalogid IS NOT NULL")
     return pairs.withColumn("across", F.expr("ra - other_ra")).selectExpr(
         "program",
         "(across - 360 * floor((across + 180) / 360)) * cos(radians(other_decl)) * 3600 AS east",

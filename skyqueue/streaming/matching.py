@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyqueue.functions.sphere import valid_position
-from skyqueue.operators.cone import nearest_within
+from skyqueue.operators.cone import with_nearest
 from skyqueue.operators.match_quality import catalog_positions
 from skyqueue.runtime import materialize
 from skyqueue.schemas import ARCHIVED_SUBMISSION
@@ -17,14 +17,9 @@ from skyqueue.streaming.arrivals import Arrivals, start_job
 
 def match_submissions(submissions: DataFrame, positions: DataFrame, radius_arcsec: float) -> DataFrame:
     """Each submitted row with a valid position, with the nearest catalogue position within the radius."""
-    placed = submissions.where(valid_position())
-    nearest = nearest_within(placed, ["row_id"], positions, "catalogid", radius_arcsec)
-    return (
-        placed.select("row_id", "target_id")
-        .join(nearest, "row_id", "left")
-        .withColumnRenamed("catalogid", "matched_catalogid")
-        .fillna({"n_candidates": 0})
-    )
+    placed = submissions.where(valid_position()).select("row_id", "target_id", "ra", "decl")
+    matched = with_nearest(placed, positions, "catalogid", radius_arcsec)
+    return matched.withColumnRenamed("catalogid", "matched_catalogid")
 
 
 def start_matching(store: Store, arrivals: Arrivals, plan: MatchPlan = MatchPlan()) -> StreamingQuery:

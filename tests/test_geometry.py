@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyqueue.errors import ConfigurationError, ValidationError
 from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, with_pixel
 from skyqueue.operators import fields
-from skyqueue.operators.cone import cone_join, distinct_positions, nearest_within
+from skyqueue.operators.cone import cone_join, distinct_positions, with_nearest
 from skyqueue.operators.motion import apply_offsets, propagate_positions
 from tests.builders import (
     ARCSEC,
@@ -43,8 +43,16 @@ def test_nearest_object_counts_copies_and_prefers_the_lowest_id(spark):
         spark, "id", [(10.0, 0.999 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, -0.5 * ARCSEC), (10.0, 1.001 * ARCSEC)]
     )
     targets = points(spark, "target", [(10.0, 0.0), (50.0, 0.0)])
-    nearest = nearest_within(targets, ["target"], distinct_positions(objects, "id"), "id", 1.0)
-    assert rows_of(nearest, "target", "id", "n_candidates") == [(0, 1, 3)]
+    nearest = with_nearest(targets, distinct_positions(objects, "id"), "id", 1.0)
+    assert rows_of(nearest, "target", "id", "n_candidates") == [(0, 1, 3), (1, None, 0)]
+
+
+def test_a_pile_of_copies_beside_a_dense_cloud_is_not_compared_pair_by_pair(spark):
+    pile = spark.range(300_000).selectExpr("id", "10D AS ra", "0D AS decl")
+    cloud = pile.withColumn("decl", (F.col("id") + 1) * 1e-6 * ARCSEC)
+    for targets, objects in ((pile, cloud), (cloud, pile)):
+        nearest = with_nearest(targets.drop("id"), distinct_positions(objects, "id"), "id", 1.0)
+        assert rows_of(nearest.groupBy("id", "n_candidates").count()) == [(0, 300_000, 300_000)]
 
 
 @pytest.mark.parametrize("max_broadcast_fields", [1000, 0], ids=["index", "widening"])
