@@ -18,33 +18,33 @@ from skyqueue.sources.mask_files import read_masks, write_masks
 from skyqueue.sources.tables import read_table
 
 
-def _magnitude_checks(spark: SparkSession, data_dir: str, curves: OffsetCurves) -> DataFrame:
+def _limit_verdicts(spark: SparkSession, data_dir: str, curves: OffsetCurves) -> DataFrame:
     requests = stored_requests(spark, data_dir)
     if curves.by_setup:
         requests = with_nearest_field(requests, read_table(spark, data_dir, "sky_fields"), FIELD_PLAN)
     return brightness.check_magnitudes(requests, read_table(spark, data_dir, "design_modes"), curves)
 
 
-def _all_checks(spark: SparkSession, data_dir: str, clock: Clock) -> DataFrame:
+def _all_verdicts(spark: SparkSession, data_dir: str, clock: Clock) -> DataFrame:
     design_modes, masks = read_tables(spark, data_dir, "design_modes", "bright_masks")
     return brightness.check_brightness(stored_requests(spark, data_dir), design_modes, masks, clock.year)
 
 
 def magnitude_limit_check(spark: SparkSession, data_dir: str, curves: OffsetCurves = STANDARD_CURVES) -> DataFrame:
     """Every stored target against the magnitude limits of each design mode that applies to it."""
-    return _magnitude_checks(spark, data_dir, curves).selectExpr(
+    return _limit_verdicts(spark, data_dir, curves).selectExpr(
         "target_id", "design_mode", "within_limits", "excess", "waived", "magnitude_valid AS valid"
     )
 
 
 def bright_target_offsets(spark: SparkSession, data_dir: str, curves: OffsetCurves = STANDARD_CURVES) -> DataFrame:
     """How far east of each over-bright target to point, per design mode, from given light-loss curves."""
-    return _magnitude_checks(spark, data_dir, curves).select("target_id", "design_mode", "offset_flag", "offset_arcsec")
+    return _limit_verdicts(spark, data_dir, curves).select("target_id", "design_mode", "offset_flag", "offset_arcsec")
 
 
 def solve_light_loss_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset of each over-bright target from the physical model of its site, instrument and sky brightness."""
-    over_bright = _magnitude_checks(spark, data_dir, physical_curves()).where("excess >= 0")
+    over_bright = _limit_verdicts(spark, data_dir, physical_curves()).where("excess >= 0")
     return over_bright.select(
         *("target_id", "design_mode", "observatory", "fiber_type", "brightness_class"),
         *("excess", "offset_flag", "offset_arcsec"),
@@ -53,14 +53,14 @@ def solve_light_loss_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bright_neighbour_check(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """Whether each target's pointing tonight falls on a pixel spoilt by a bright neighbour, per design mode."""
-    return _all_checks(spark, data_dir, clock).selectExpr(
+    return _all_verdicts(spark, data_dir, clock).selectExpr(
         "target_id", "design_mode", "pixel", "mask_in_force", "neighbour_valid AS valid"
     )
 
 
 def bright_limit_flags(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """A neighbour flag and a magnitude flag per design mode for every stored target, rejecting none."""
-    verdicts = _all_checks(spark, data_dir, clock)
+    verdicts = _all_verdicts(spark, data_dir, clock)
     flagged = brightness.with_mode_flags(stored_requests(spark, data_dir), verdicts, FLAG_MODES)
     return flagged.select("target_id", *brightness.flag_columns(FLAG_MODES))
 

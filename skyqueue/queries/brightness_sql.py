@@ -12,7 +12,7 @@ def _bound(side: str) -> str:
     return f"nullif(nullif({entry}[band], -999), 'nan'::DOUBLE)"
 
 
-def _magnitude_checks(requests: str) -> str:
+def _limit_verdicts(requests: str) -> str:
     return f"""(
         WITH bands AS (
             SELECT target_id, design_mode, fiber_type, ra, decl, pmra, pmdec, epoch, can_offset,
@@ -36,8 +36,8 @@ def _magnitude_checks(requests: str) -> str:
         FROM compared)"""
 
 
-def _all_checks(requests: str) -> str:
-    placed = f"(FROM {_magnitude_checks(requests)} WHERE {valid()})"
+def _all_verdicts(requests: str) -> str:
+    placed = f"(FROM {_limit_verdicts(requests)} WHERE {valid()})"
     return f"""(
         WITH offset_positions AS MATERIALIZED {moved(placed, "offset_arcsec", "0")},
         pointings AS MATERIALIZED {propagated("offset_positions", 2025.16)},
@@ -58,7 +58,7 @@ def screened(batch: str) -> str:
             SELECT target_id, count(design_mode)::INT AS n_modes,
                    (count(*) FILTER (NOT magnitude_valid))::INT AS n_magnitude_failures,
                    (count(*) FILTER (NOT neighbour_valid))::INT AS n_neighbour_failures
-            FROM (SELECT target_id FROM requests) LEFT JOIN {_all_checks("requests")} USING (target_id) GROUP BY ALL)
+            FROM (SELECT target_id FROM requests) LEFT JOIN {_all_verdicts("requests")} USING (target_id) GROUP BY ALL)
         SELECT *, sky_brightness_mode <> 'either'
                AND greatest(n_magnitude_failures, n_neighbour_failures) > 0 AS discarded
         FROM requests JOIN counts USING (target_id))"""
@@ -66,12 +66,12 @@ def screened(batch: str) -> str:
 
 MAGNITUDE_VERDICTS = f"""
     SELECT target_id, design_mode, within_limits, excess, waived, within_limits OR waived AS valid
-    FROM {_magnitude_checks(STORED_REQUESTS)}"""
+    FROM {_limit_verdicts(STORED_REQUESTS)}"""
 
-FIBER_OFFSETS = f"SELECT target_id, design_mode, offset_flag, offset_arcsec FROM {_magnitude_checks(STORED_REQUESTS)}"
+FIBER_OFFSETS = f"SELECT target_id, design_mode, offset_flag, offset_arcsec FROM {_limit_verdicts(STORED_REQUESTS)}"
 
 NEIGHBOUR_VERDICTS = f"""
-    SELECT target_id, design_mode, pixel, mask_in_force, neighbour_valid AS valid FROM {_all_checks(STORED_REQUESTS)}"""
+    SELECT target_id, design_mode, pixel, mask_in_force, neighbour_valid AS valid FROM {_all_verdicts(STORED_REQUESTS)}"""
 
 _FLAGS = ", ".join(
     f"count(*) FILTER (design_mode = '{mode}' AND {verdict}) > 0 AS {prefix}_{mode}_valid"
@@ -83,7 +83,7 @@ BRIGHTNESS_FLAGS = f"""
     SELECT target_id, {_FLAGS}
     FROM (SELECT target_id FROM {STORED_REQUESTS}
           WHERE {valid()} AND fiber_type IN ('BOSS', 'APOGEE') AND sky_brightness_mode IN ('bright', 'dark', 'either'))
-    LEFT JOIN {_all_checks(STORED_REQUESTS)} USING (target_id)
+    LEFT JOIN {_all_verdicts(STORED_REQUESTS)} USING (target_id)
     GROUP BY target_id"""
 
 SCREENED_SUBMISSIONS = f"""
