@@ -71,7 +71,8 @@ MAGNITUDE_VERDICTS = f"""
 FIBER_OFFSETS = f"SELECT target_id, design_mode, offset_flag, offset_arcsec FROM {_limit_verdicts(STORED_REQUESTS)}"
 
 NEIGHBOUR_VERDICTS = f"""
-    SELECT target_id, design_mode, pixel, mask_in_force, neighbour_valid AS valid FROM {_all_verdicts(STORED_REQUESTS)}"""
+    SELECT target_id, design_mode, pixel, mask_in_force, neighbour_valid AS valid
+    FROM {_all_verdicts(STORED_REQUESTS)}"""
 
 _FLAGS = ", ".join(
     f"count(*) FILTER (design_mode = '{mode}' AND {verdict}) > 0 AS {prefix}_{mode}_valid"
