@@ -71,7 +71,8 @@ def test_nearest_field_equals_brute_force(spark, layout, max_broadcast_fields):
     distances = arcsec_between(targets, centres)
     ids, chosen, separations = zip(*rows_of(placed, "id", "field_pk", "field_separation"))
     assert list(ids) == list(range(len(targets)))
-    assert list(chosen) == distances.argmin(axis=1).tolist()
+    # Copies of a centre can differ in their last bits here, so the first of those within rounding is expected.
+    assert list(chosen) == (distances <= distances.min(axis=1, keepdims=True) + 1e-7).argmax(axis=1).tolist()
     assert separations == pytest.approx(distances.min(axis=1) / 3600, abs=1e-9)
 
 
