@@ -27,17 +27,18 @@ UNDETERMINED = "und"
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
-_NGRAMS_PER_EXAMPLE = 256
+_SNIPPETS_PER_EXAMPLE, _NGRAMS_PER_SNIPPET = 16, 32
+_NGRAMS_PER_EXAMPLE = _SNIPPETS_PER_EXAMPLE * _NGRAMS_PER_SNIPPET
 _EXAMPLES_PER_STEP = 32
 _POSITIONS_PER_BLOCK = 2**13
 
 # Examples are cut to these numbers of n-grams in turn, so that the model also knows short texts.
-_LENGTHS = (8, 16, 32, 64, 128, 256)
+_LENGTHS = (16, 32, 64, 128, 256, 512)
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. At most ``max_examples`` texts are used, each as 256 n-grams drawn from all of it."""
+    """How a model is fitted. At most ``max_examples`` texts are used, each as 16 snippets from all over it."""
 
     max_examples: int = 20_000
     steps: int = 3_000
@@ -70,7 +71,8 @@ class _Subwords:
         return np.diff(offsets_of(np.count_nonzero(self.buckets, axis=0))[self.offsets])
 
     def of_text(self, index: int) -> np.ndarray:
-        own = self.buckets[:, self.offsets[index] : self.offsets[index + 1]]
+        """A text's n-grams in reading order."""
+        own = self.buckets[:, self.offsets[index] : self.offsets[index + 1]].T
         return own[own != 0]
 
     def sum_embeddings(self, embeddings: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """An inverse temperature of ``scale * (n_ngrams / 256) ** exponent``: short texts give weaker evidence."""
+    """An inverse temperature of ``scale * (n_ngrams / 512) ** exponent``: short texts give weaker evidence."""
 
     scale: float = 1.0
     exponent: float = 0.0
@@ -131,7 +133,8 @@ def _draw_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = np.zeros((len(batch), _NGRAMS_PER_EXAMPLE), np.int32)
         seeds = batch["draw"].to_numpy().view(np.uint64)
         for index in np.flatnonzero(counts):
-            drawn[index] = np.random.default_rng(seeds[index]).choice(subwords.of_text(index), _NGRAMS_PER_EXAMPLE)
+            starts = np.random.default_rng(seeds[index]).integers(counts[index], size=(_SNIPPETS_PER_EXAMPLE, 1))
+            drawn[index] = subwords.of_text(index).take(starts + np.arange(_NGRAMS_PER_SNIPPET), mode="wrap").ravel()
         columns = {"draw": batch["draw"], "lang": batch["stratum"], "n_ngrams": counts, "ngrams": matrix_rows(drawn)}
         yield pa.record_batch(columns).filter(pa.array(counts > 0))
 
@@ -154,8 +157,8 @@ def _descend(ngrams: np.ndarray, labels: np.ndarray, noise: int, training: Train
     for step in range(training.steps if len(labels) else 0):
         rate, length = training.learning_rate * (1 - step / training.steps), _LENGTHS[step % len(_LENGTHS)]
         chosen = random.integers(len(labels), size=_EXAMPLES_PER_STEP)
-        inputs = ngrams[chosen[:, None], random.integers(_NGRAMS_PER_EXAMPLE, size=length)]
-        targets = labels[chosen]
+        first = random.integers(_NGRAMS_PER_EXAMPLE - length + 1)
+        inputs, targets = ngrams[chosen, first : first + length], labels[chosen]
         inputs[:2], targets[:2] = random.integers(1, len(embeddings), (2, length)), noise
 
         averages = embeddings[inputs].mean(axis=1)
