@@ -13,7 +13,6 @@ class Entry(NamedTuple):
 
     name: str
     path: str
-    is_folder: bool
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,28 +20,25 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entry(status) -> Entry:
-    path = status.getPath().toString()
-    return Entry(path.rsplit("/", 1)[-1], path, status.isDirectory())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def describe(spark: SparkSession, path: str) -> Entry:
-    """The entry of an existing path, fully qualified."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
-    return _entry(system.getFileStatus(location))
+    return system.getFileStatus(location).isDirectory()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The direct children of a folder in name order; none if it does not exist."""
+    """The direct children of a folder in name order, or a file itself; nothing if the path does not exist."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    return sorted(_entry(status) for status in system.listStatus(location))
+    # All paths cross from the JVM in one string, instead of in several calls each.
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
+    return sorted(Entry(child.rsplit("/", 1)[-1], child) for child in joined.split("\0") if child)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

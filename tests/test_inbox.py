@@ -13,10 +13,11 @@ from skyqueue.errors import ConfigurationError, ValidationError
 from skyqueue.functions.text import csv_fields
 from skyqueue.operators.conform import conform
 from skyqueue.plans.validate import require_valid_files, validate_files
+from skyqueue.queries.intake import check_inbox_files
 from skyqueue.runtime import session_settings
 from skyqueue.schemas import SUBMISSION
 from skyqueue.sources.inbox import read_submissions
-from tests.builders import NAN, arrow_table, frame, request, rows_of
+from tests.builders import NAN, arrow_table, frame, make_store, request, rows_of
 
 HEADER = ",".join(SUBMISSION)
 
@@ -35,7 +36,7 @@ def write_parquet(folder: Path, name: str, *rows: dict, schema=SUBMISSION) -> No
 
 
 def findings(inbox) -> dict[str, tuple]:
-    return {Path(report.file).name: (report.status, report.detail) for report in inbox.skipped}
+    return {Path(report.file).name: (report.status, report.detail) for report in inbox.skipped.collect()}
 
 
 def test_csv_files_of_any_layout_keep_every_digit_and_character(spark, tmp_path):
@@ -92,8 +93,7 @@ def test_a_bad_csv_file_is_skipped_whole_and_its_fault_is_named(spark, tmp_path)
     write_text(tmp_path, "quote.csv", HEADER, record(program='"open'))
     write_text(tmp_path, "header_again.csv", HEADER, record(), HEADER)
     write_text(tmp_path, "empty.csv")
-    write_text(tmp_path, "_uploading.csv", HEADER, record())
-    write_text(tmp_path, "at 20:00.csv", HEADER, record())
+    write_text(tmp_path, "_short at 20:00.csv", HEADER, "1,2")
     (tmp_path / "latin.csv").write_text(f"{HEADER}\n{record(program='é')}", encoding="latin-1")
     inbox = read_submissions(spark, [str(tmp_path)], skip_bad_files=True)
     assert rows_of(inbox.rows, "file_name") == [("good.csv",)]
@@ -105,14 +105,47 @@ def test_a_bad_csv_file_is_skipped_whole_and_its_fault_is_named(spark, tmp_path)
         "quote.csv": ("bad_record", record(program='"open')),
         "header_again.csv": ("bad_value", "target_id"),
         "empty.csv": ("bad_header", "the file is empty"),
-        "_uploading.csv": ("bad_name", None),
-        "at 20:00.csv": ("bad_name", None),
+        "_short at 20:00.csv": ("bad_record", "1,2"),
         "latin.csv": ("bad_record", record(program="\N{REPLACEMENT CHARACTER}")),
     }
     with pytest.raises(ValidationError, match="g_mag"):
         read_submissions(spark, [str(tmp_path / "g_mag.csv")])
 
 
+def test_no_file_is_lost_because_of_its_name(spark, tmp_path):
+    names = [".x.csv", "_late.csv", "_x.parquet", "a_20:00.parquet", "t_20:00.csv"]
+    for target_id, name in enumerate(names):
+        if name.endswith(".csv"):
+            write_text(tmp_path, name, HEADER, record(target_id=target_id))
+        else:
+            write_parquet(tmp_path, name, request(target_id))
+    assert rows_of(read_submissions(spark, [str(tmp_path)]).rows, "target_id", "file_name") == list(enumerate(names))
+    verdicts = validate_files(spark, [str(tmp_path / name) for name in names])
+    assert rows_of(verdicts) == [(name, 1, None, 0, True) for name in names]
+
+
+def test_a_csv_file_is_used_exactly_if_its_lines_are_rated_ok(spark, tmp_path):
+    mark, inbox = "\N{ZERO WIDTH NO-BREAK SPACE}", tmp_path / "inbox"
+    texts = {
+        "bare_return.csv": ([HEADER, record(program="c\rd")], "ok"),
+        "mark.csv": ([mark + HEADER, record()], "bad_header"),
+        "mark_alone.csv": ([mark, HEADER, record()], "bad_header"),
+        "mark_on_extra_column.csv": ([f"{mark}note,{HEADER}", f"x,{record(program=mark)}"], "ok"),
+        "quoted_return.csv": ([HEADER, record(program='"a\rb"')], "ok"),
+        "return_between_records.csv": ([HEADER, f"{record()}\r{record()}"], "bad_record"),
+    }
+    inbox.mkdir()
+    stored = []
+    for name, (lines, _) in texts.items():
+        write_text(inbox, name, *lines)
+        stored += [{"file_name": name, "line_no": number, "line": line} for number, line in enumerate(lines)]
+    rated = rows_of(check_inbox_files(spark, make_store(spark, tmp_path, inbox_lines=stored).base_dir))
+    assert [row[:2] for row in rated] == [(name, status) for name, (_, status) in texts.items()]
+    read = read_submissions(spark, [str(inbox)], skip_bad_files=True)
+    assert [(Path(file).name, status, n_records) for file, status, n_records, _ in rows_of(read.reports)] == rated
+    assert [program for _, program in rows_of(read.rows, "file_name", "program")] == ["c\rd", mark, "a\rb"]
+
+
 def test_a_csv_file_that_is_split_between_tasks_keeps_its_header(spark, tmp_path):
     write_text(tmp_path, "large.csv", HEADER, *(record(target_id=number) for number in range(2000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
