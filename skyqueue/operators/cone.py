@@ -2,15 +2,20 @@
 
 Positions become points of the unit sphere and space is cut into small cubes. One side of a join lies in
 exactly one cube; the other probes the few cubes that its search radius touches. Every pair therefore meets
-once, and ``ra`` 0 and the poles are no special cases. Both sides go from a shuffle straight into the join, so
-adaptive execution can split a crowded cube over many tasks.
+once, and ``ra`` 0 and the poles are no special cases.
+
+A cube with few probes costs work in proportion to its objects, which adaptive execution can see and split. One
+with many is cut into tiles of a bounded number of pairs, which are spread over all tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.frames import stack_frames
 from skyqueue.functions.sphere import ARCSEC_PER_DEGREE, chord, separation_arcsec, unit_vector, valid_position
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.runtime import Sized, materialize, materialize_sized
@@ -20,6 +25,8 @@ POSITION = ("ra", "decl")
 # Up to this many points are broadcast, each to at most eight cubes, so that the other side is only scanned.
 MAX_BROADCAST_POINTS = 200_000
 
+POINTS_PER_TILE = 500
+
 # Three cube coordinates of 21 bits each are packed into one long.
 _AXIS_BITS = 21
 SMALLEST_CELL = 2.0 ** (1 - _AXIS_BITS) * 1.01
@@ -51,19 +58,54 @@ def _with_probed_cells(points: DataFrame, side: float, reach: float, name: str)
     return probes.withColumn(name, _pack(*axes)).drop(*axes)
 
 
-def cone_join(left: DataFrame, right: DataFrame, radius_arcsec: float, cell_radii: float = 6.0) -> DataFrame:
+def _join_in_tiles(probes: DataFrame, others: DataFrame, crowded: Sized) -> DataFrame:
+    """Join the crowded cubes as grids of tiles. A probe goes to one row of its cube's grid, an object to one column."""
+    others = materialize(others.join(crowded.keys("_cell"), "_cell", "left_semi"))
+    widths = others.groupBy("_cell").agg(F.ceil(F.count("*") / POINTS_PER_TILE).alias("_width"))
+    grids = materialize_sized(widths.join(crowded.lookup, "_cell"))
+    tile, n_partitions = ["_cell", "_row", "_column"], int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, n_own: str, across: str, n_across: str) -> DataFrame:
+        placed = join_hot_keys(rows, grids.lookup, "_cell").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
+            F.expr(f"explode(sequence(0, {n_across} - 1)) AS {across}"),
+        )
+        # Tiles are small in bytes but not in work, so their number of partitions must not be left to shrink.
+        return placed.repartition(n_partitions, *tile)
+
+    rows = dealt(probes, "_row", "_height", "_column", "_width")
+    columns = dealt(others, "_column", "_width", "_row", "_height")
+    return rows.join(columns.hint("merge"), tile).drop("_row", "_column")
+
+
+def _join_cells(probes: DataFrame, others: DataFrame, strategy: str | None) -> DataFrame:
+    """Join on the cube, so that no object meets more than a tile's worth of probes in one task."""
+    heights = probes.groupBy("_cell").agg(F.ceil(F.count("*") / POINTS_PER_TILE).alias("_height")).where("_height > 1")
+    parts = []
+    if not heights.isEmpty():
+        crowded = materialize_sized(heights)
+        parts.append(_join_in_tiles(probes, others, crowded))
+        probes = probes.join(crowded.keys("_cell"), "_cell", "left_anti")
+    return stack_frames([(probes.hint(strategy) if strategy else probes).join(others, "_cell"), *parts])
+
+
+def cone_join(
+    left: DataFrame, right: DataFrame, radius_arcsec: float, cell_radii: float = 6.0, strategy: str | None = None
+) -> DataFrame:
     """Every pair of a left and a right row at most ``radius_arcsec`` apart, with its ``distance`` in arcsec.
 
     Both sides need ``ra`` and ``decl`` and no other column in common; the right position comes back as
     ``other_ra`` and ``other_decl``. Rows without a valid position match nothing. Cells are ``cell_radii``
     search radii wide: wider cells copy left rows less often, narrower ones test fewer distant pairs.
+    ``strategy`` is a join hint for the left side, which is read once beforehand to find its crowded cells.
     """
     reach = chord(radius_arcsec) + _ROUNDING_MARGIN
     side = max(cell_radii * reach, SMALLEST_CELL)
     probes = _with_probed_cells(left.where(valid_position()), side, reach, "_cell")
     others = with_cell(right.where(valid_position()), side, "_cell")
     return (
-        probes.join(others.withColumnsRenamed({"ra": "other_ra", "decl": "other_decl"}), "_cell")
+        _join_cells(probes, others.withColumnsRenamed({"ra": "other_ra", "decl": "other_decl"}), strategy)
         .drop("_cell")
         .where(f"abs(decl - other_decl) <= {radius_arcsec / ARCSEC_PER_DEGREE + _ROUNDING_MARGIN!r}D")
         .withColumn("distance", separation_arcsec("ra", "decl", "other_ra", "other_decl"))
@@ -80,23 +122,34 @@ def distinct_positions(objects: DataFrame, key: str) -> DataFrame:
     return placed.groupBy(*POSITION).agg(F.min(key).alias(key), F.count("*").alias("n_copies"))
 
 
-def closest_pairs(pairs: DataFrame, key: str) -> DataFrame:
+def closeness(key: str, radius_arcsec: float) -> Column:
+    """One number that orders the pairs within a radius by ``distance``, then by an integer ``key``.
+
+    The least of structs is found by sorting all pairs; that of numbers by hashing. The distance is kept to one
+    part in 2^60 of the radius, which is far finer than positions are.
+    """
+    scale = 2.0 ** (61 - math.frexp(radius_arcsec)[1])
+    return F.expr(f"cast(floor(distance * {scale!r}D) AS decimal(19)) * {2**64} + {key}")
+
+
+def closest_pairs(pairs: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
     """Reduce pairs with :func:`distinct_positions` to each left position's nearest; ties go to the lowest ``key``."""
-    closest = pairs.groupBy(*POSITION).agg(
-        F.min(F.struct("distance", key, "other_ra", "other_decl")).alias("_closest"),
+    ranked = pairs.withColumn("_closeness", closeness(key, radius_arcsec))
+    return ranked.groupBy(*POSITION).agg(
+        F.min("distance").alias("distance"),
+        *(F.min_by(name, "_closeness").alias(name) for name in (key, "other_ra", "other_decl")),
         F.sum("n_copies").cast("int").alias("n_candidates"),
     )
-    return closest.select(*POSITION, "_closest.*", "n_candidates")
 
 
-def _positions_to_search(points: Sized) -> DataFrame:
-    """Each position once, however many points share it.
+def _search(points: Sized, objects: DataFrame, radius_arcsec: float) -> DataFrame:
+    """The cone join of each position once, however many points share it.
 
     The measured size picks the join. The planner's estimate does not count the copies made for neighbouring
     cubes, and would broadcast millions of them.
     """
-    positions = points.rows.select(*POSITION).distinct()
-    return positions.hint("broadcast" if points.n_rows <= MAX_BROADCAST_POINTS else "merge")
+    strategy = "broadcast" if points.n_rows <= MAX_BROADCAST_POINTS else "merge"
+    return cone_join(points.rows.select(*POSITION).distinct(), objects, radius_arcsec, strategy=strategy)
 
 
 def with_nearest(points: DataFrame, positions: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
@@ -106,22 +159,23 @@ def with_nearest(points: DataFrame, positions: DataFrame, key: str, radius_arcse
     the number of objects within the radius.
     """
     sized = materialize_sized(points)
-    closest = closest_pairs(cone_join(_positions_to_search(sized), positions, radius_arcsec), key)
+    closest = closest_pairs(_search(sized, positions, radius_arcsec), key, radius_arcsec)
     return join_hot_keys(sized.rows, closest, POSITION, "left").fillna({"n_candidates": 0})
 
 
-def all_within(points: DataFrame, objects: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
+def all_within(points: Sized, objects: DataFrame, key: str, radius_arcsec: float) -> DataFrame:
     """Each point with every object within the radius, and how that object compares with the point's others.
 
     Adds ``distance``, ``n_candidates``, ``nearest_distance`` and ``is_nearest``; ties go to the lowest ``key``.
     """
-    sized = materialize_sized(points)
-    pairs = materialize(cone_join(_positions_to_search(sized), objects, radius_arcsec))
+    pairs = materialize(_search(points, objects, radius_arcsec))
     surroundings = pairs.groupBy(*POSITION).agg(
-        F.expr(f"min(struct(distance, {key})) AS _nearest"), F.expr("int(count(*)) AS n_candidates")
+        F.min("distance").alias("nearest_distance"),
+        F.min_by(key, closeness(key, radius_arcsec)).alias("_nearest"),
+        F.expr("int(count(*)) AS n_candidates"),
     )
     return (
-        join_hot_keys(sized.rows, join_hot_keys(pairs, surroundings, POSITION), POSITION)
-        .selectExpr("*", "_nearest.distance AS nearest_distance", f"{key} = _nearest.{key} AS is_nearest")
+        join_hot_keys(join_hot_keys(points.rows, surroundings, POSITION), pairs, POSITION)
+        .withColumn("is_nearest", F.col(key) == F.col("_nearest"))
         .drop("_nearest")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds
-from skyqueue.operators.cone import closest_pairs, cone_join, distinct_positions, with_nearest
+from skyqueue.operators.cone import closeness, closest_pairs, cone_join, distinct_positions, with_nearest
 from skyqueue.operators.crossmatch import PHASE_NAMES
 from skyqueue.operators.links import current_objects, source_matches
 from skyqueue.operators.motion import MAS_PER_ARCSEC, has_motion, propagate_positions
@@ -97,8 +97,8 @@ def match_surveys(sources: DataFrame, left: str, right: str, radius_arcsec: floa
             distinct_positions(lefts, left_id).drop("n_copies"), distinct_positions(rights, right_id), radius_arcsec
         )
     )
-    chosen_back = pairs.groupBy(right_id).agg(F.min(F.struct("distance", left_id))[left_id].alias("chosen_back"))
-    per_position = join_hot_keys(closest_pairs(pairs, right_id), chosen_back, right_id)
+    chosen_back = pairs.groupBy(right_id).agg(F.min_by(left_id, closeness(left_id, radius_arcsec)).alias("chosen_back"))
+    per_position = join_hot_keys(closest_pairs(pairs, right_id, radius_arcsec), chosen_back, right_id)
     return join_hot_keys(lefts, per_position, ["ra", "decl"], "left").select(
         left_id,
         right_id,

@@ -16,6 +16,7 @@ from skyqueue.operators.links import current_objects, source_matches
 from skyqueue.operators.motion import has_motion
 from skyqueue.operators.skew import join_hot_keys
 from skyqueue.operators.surveys import as_submission_columns
+from skyqueue.runtime import materialize_sized
 
 OPTICAL_MAGNITUDES = ("gaia_g_mag", "gaia_bp_mag", "gaia_rp_mag")
 MIN_TRAINING_STARS = 10
@@ -87,7 +88,8 @@ def match_candidates(
     )
     motion = F.when(has_motion(), F.hypot("pmra", "pmdec")).otherwise(0.0)
     objects = current_objects(catalog).select("catalogid", "ra", "decl", motion.alias("motion"))
-    return all_within(detections, objects, "catalogid", radius_arcsec).drop("ra", "decl", "other_ra", "other_decl")
+    pairs = all_within(materialize_sized(detections), objects, "catalogid", radius_arcsec)
+    return pairs.drop("ra", "decl", "other_ra", "other_decl")
 
 
 def with_match_labels(candidates: DataFrame, links: DataFrame) -> DataFrame:

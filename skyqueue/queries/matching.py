@@ -10,6 +10,7 @@ from skyqueue.operators.links import TARGET_ORIGIN, target_links
 from skyqueue.operators.surveys import hold_out_sample
 from skyqueue.plans import match
 from skyqueue.queries.snapshot import SEED, read_tables, working_copy
+from skyqueue.runtime import materialize_sized
 from skyqueue.schemas import CATALOG
 from skyqueue.settings import MatchPlan
 from skyqueue.sources.tables import read_table
@@ -47,7 +48,9 @@ def resolve_target_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cone_match_targets(spark: SparkSession, data_dir: str, radius_arcsec: float = MATCH_RADIUS) -> DataFrame:
     """All current objects within the radius of each stored target, with the best marked."""
-    return crossmatch.cone_candidates(*read_tables(spark, data_dir, "stored_targets", "sky_catalog"), radius_arcsec)
+    targets, catalog = read_tables(spark, data_dir, "stored_targets", "sky_catalog")
+    points = materialize_sized(targets.select("target_id", "ra", "decl"))
+    return crossmatch.cone_candidates(points, catalog, radius_arcsec)
 
 
 def cone_match_with_motion(spark: SparkSession, data_dir: str, radius_arcsec: float = MATCH_RADIUS) -> DataFrame:

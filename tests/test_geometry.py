@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError, ValidationError
 from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, with_pixel
-from skyqueue.operators import fields
+from skyqueue.operators import cone, fields
 from skyqueue.operators.cone import cone_join, distinct_positions, with_nearest
 from skyqueue.operators.motion import apply_offsets, propagate_positions
 from tests.builders import (
@@ -23,10 +23,14 @@ from tests.builders import (
     scattered,
 )
 from tests.pixels import pixel_centres
+from tests.plans import plan_of
 
 
-@pytest.mark.parametrize("radius", [0.05, 1.0, 3.0])
-def test_cone_join_equals_brute_force_at_the_poles_and_across_ra_zero(spark, as_on_a_cluster, radius):
+@pytest.mark.parametrize(("radius", "points_per_tile"), [(0.05, 500), (1.0, 500), (1.0, 7), (3.0, 500)])
+def test_cone_join_equals_brute_force_at_the_poles_and_across_ra_zero(
+    spark, as_on_a_cluster, monkeypatch, radius, points_per_tile
+):
+    monkeypatch.setattr(cone, "POINTS_PER_TILE", points_per_tile)
     rng = np.random.default_rng(1)
     left, right = awkward_clumps(rng, 40, 4 * radius), awkward_clumps(rng, 40, 4 * radius)
     pairs = cone_join(
@@ -55,6 +59,19 @@ def test_a_pile_of_copies_beside_a_dense_cloud_is_not_compared_pair_by_pair(spar
         assert rows_of(nearest.groupBy("id", "n_candidates").count()) == [(0, 300_000, 300_000)]
 
 
+def test_two_dense_clouds_are_shared_by_all_tasks_and_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    left, right = ((rng.uniform(0, 0.9 * ARCSEC, (6000, 2)) + (40, -30)).tolist() for _ in range(2))
+    targets, objects = points(spark, "target", left), distinct_positions(points(spark, "id", right), "id")
+    nearest = with_nearest(targets, objects, "id", 1.0).select("target", "id", "n_candidates")
+    assert "SortAggregate" not in plan_of(nearest)
+    blocks = (arcsec_between(left[start : start + 100], right) for start in range(0, 6000, 100))
+    expected = [(row.argmin(), (row <= 1).sum()) for block in blocks for row in block]
+    assert [row[1:] for row in rows_of(nearest)] == expected
+    shares = [count for _, count in rows_of(cone_join(targets, objects, 1.0).groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == 8 and max(shares) < sum(shares) / 4
+
+
 @pytest.mark.parametrize("max_broadcast_fields", [1000, 0], ids=["index", "widening"])
 @pytest.mark.parametrize("layout", ["whole_sky", "one_patch"])
 def test_nearest_field_equals_brute_force(spark, layout, max_broadcast_fields):

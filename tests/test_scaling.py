@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue import runtime
@@ -11,19 +10,10 @@ from skyqueue.errors import ConfigurationError
 from skyqueue.operators.skew import broadcast_up_to, join_hot_keys, join_increment
 from skyqueue.queries import brightness, matching, observing, registry, sky, surveys
 from tests.builders import rows_of
+from tests.plans import plan_of, recorded_plans
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows: DataFrame, mode: str = "simple") -> str:
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_on_a_cluster, plan_of):
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_on_a_cluster):
     facts = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     small_partitions = {
         "spark.sql.shuffle.partitions": 64,
@@ -43,38 +33,40 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_on_a_c
     [
         brightness.bright_limit_flags,
         matching.blind_match_accuracy,
+        matching.cone_match_targets,
         matching.match_radius_sweep,
+        matching.match_surveys_by_position,
         observing.eligible_targets,
         sky.field_target_demand,
         surveys.sample_surveys,
     ],
     ids=lambda query: query.__name__,
 )
-def test_spatial_work_needs_no_nested_loop_and_no_python(spark, small_tables, as_on_a_cluster, plan_of, query):
-    plan = plan_of(query(spark, small_tables))
-    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "InArrow", "InPandas"))
+def test_spatial_work_needs_no_nested_loop_no_sorted_pairs_and_no_python(spark, small_tables, as_on_a_cluster, query):
+    with recorded_plans(spark) as plans:
+        plans.append(plan_of(query(spark, small_tables)))
+    for node in ("Cartesian", "NestedLoop", "SortAggregate", "Python", "InArrow", "InPandas"):
+        assert not any(node in plan for plan in plans), node
 
 
-def test_placing_targets_in_fields_shuffles_nothing_and_reads_three_columns(
-    spark, small_tables, as_on_a_cluster, plan_of
-):
+def test_placing_targets_in_fields_shuffles_nothing_and_reads_three_columns(spark, small_tables, as_on_a_cluster):
     plan = plan_of(sky.nearest_field(spark, small_tables), "formatted")
     assert "hashpartitioning" not in plan
     assert "struct<target_id:bigint,ra:double,decl:double>" in plan
 
 
-def test_versions_of_a_target_are_reduced_before_the_shuffle(spark, small_tables, plan_of):
+def test_versions_of_a_target_are_reduced_before_the_shuffle(spark, small_tables):
     assert "row_number(), 1, Partial" in plan_of(registry.report_ignored_changes(spark, small_tables))
 
 
-def test_only_frames_that_were_measured_to_be_small_are_broadcast(spark, as_on_a_cluster, plan_of, monkeypatch):
+def test_only_frames_that_were_measured_to_be_small_are_broadcast(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 80)
     for size, expected in ((10, True), (11, False)):
         for side in (broadcast_up_to(spark.range(size), 10), runtime.materialize_sized(spark.range(size)).lookup):
             assert ("Broadcast" in plan_of(spark.range(100).join(side, "id"))) == expected
 
 
-def test_a_large_table_is_filtered_by_a_small_increment_before_it_is_shuffled(spark, as_on_a_cluster, plan_of):
+def test_a_large_table_is_filtered_by_a_small_increment_before_it_is_shuffled(spark, as_on_a_cluster):
     joined = join_increment(spark.range(-1, 2), spark.range(10**6).groupBy("id").count(), "id", "left")
     plan = plan_of(joined)
     assert rows_of(joined) == [(-1, None), (0, 1), (1, 1)]
