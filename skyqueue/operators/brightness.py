@@ -12,21 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.errors import ConfigurationError
-from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, with_pixel
+from skyqueue.frames import stack_frames
+from skyqueue.functions.healpix import MASK_NSIDE, with_pixel
 from skyqueue.functions.magnitudes import LIMIT_BANDS, bound_list, magnitude_list
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds
 from skyqueue.operators.light_loss import OFFSET_APPLIED, STANDARD_CURVES, OffsetCurves, with_offsets
 from skyqueue.operators.motion import apply_offsets, propagate_positions
-from skyqueue.operators.skew import broadcast_up_to, join_hot_keys
+from skyqueue.operators.skew import broadcast_up_to, computed_once_if_few, join_hot_keys
 from skyqueue.runtime import materialize_sized
 from skyqueue.settings import BRIGHTNESS_CLASSES, BRIGHTNESS_MODES, INSTRUMENTS
 
 logger = logging.getLogger(__name__)
 
-# Design modes are written by hand; a table of more than this many is neither broadcast nor collected.
-MAX_DESIGN_MODES = 1000
+# Design modes are written by hand; a table of more than this many is joined like any other.
+MAX_BROADCAST_MODES = 1000
+_MODES_NAMED_IN_A_WARNING = 20
 
 
 def _limits_by_instrument(design_modes: DataFrame) -> DataFrame:
@@ -54,11 +55,8 @@ def mode_limits(design_modes: DataFrame) -> DataFrame:
 
 
 def mode_labels(design_modes: DataFrame) -> list[str]:
-    """The names of all design modes."""
-    labels = sorted(row.design_mode for row in design_modes.select("design_mode").take(MAX_DESIGN_MODES + 1))
-    if len(labels) > MAX_DESIGN_MODES:
-        raise ConfigurationError(f"There are more than {MAX_DESIGN_MODES} design modes")
-    return labels
+    """The names of all design modes, for use as column names."""
+    return sorted(row.design_mode for row in design_modes.select("design_mode").collect())
 
 
 def checkable(requests: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def applicable_modes(requests: DataFrame, design_modes: DataFrame) -> DataFrame:
     return (
         checkable(requests)
         .withColumn("brightness_class", F.explode(classes))
-        .join(broadcast_up_to(limits, MAX_DESIGN_MODES * len(INSTRUMENTS)), ["brightness_class", "fiber_type"])
+        .join(broadcast_up_to(limits, MAX_BROADCAST_MODES * len(INSTRUMENTS)), ["brightness_class", "fiber_type"])
     )
 
 
@@ -101,17 +99,16 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
     )
 
 
-def masked_modes(masks: DataFrame, labels: Sequence[str]) -> list[str]:
-    """Those of the design modes whose neighbour check is in force: they have a mask for both instruments."""
-    present = masks.where(F.col("design_mode").isin(*labels) & F.col("fiber_type").isin(*INSTRUMENTS))
-    found = set(map(tuple, present.select("design_mode", "fiber_type").distinct().collect()))
-    return [label for label in labels if all((label, instrument) in found for instrument in INSTRUMENTS)]
-
-
-def _mask_slot(labels: Sequence[str]) -> Column:
-    """Pixel, design mode and instrument as one number, which shrinks the shuffle of the masks severalfold."""
-    mode = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("design_mode"))
-    return (mode * 2 + F.expr(f"int(fiber_type = '{INSTRUMENTS[0]}')")) * pixel_count(MASK_NSIDE) + F.col("pixel")
+def masks_in_force(design_modes: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each ``design_mode`` with ``mask_in_force``: whether it has a mask for both instruments."""
+    present = masks.where(f"fiber_type IN {INSTRUMENTS}").select("design_mode", "fiber_type").distinct()
+    listed = design_modes.selectExpr("design_mode", "true AS listed")
+    modes = (
+        stack_frames([present, listed])
+        .groupBy("design_mode")
+        .agg(F.expr(f"count(fiber_type) = {len(INSTRUMENTS)} AS mask_in_force"), F.expr("bool_or(listed) AS listed"))
+    )
+    return modes.where("listed").drop("listed")
 
 
 def check_brightness(
@@ -119,29 +116,27 @@ def check_brightness(
 ) -> DataFrame:
     """:func:`check_magnitudes`, and a lookup of where each row points in a given year in its mode's mask.
 
-    Returns ``target_id``, ``design_mode``, ``pixel``, ``mask_in_force`` and the verdicts ``magnitude_valid``
-    and ``neighbour_valid``, for the requests with a valid position. For a small batch the masks, which
-    grow with the sky, are not shuffled but only scanned for its pixels.
+    Returns ``target_id``, ``design_mode``, ``waived``, ``offset_arcsec``, ``pixel``, ``mask_in_force`` and the
+    verdicts ``magnitude_valid`` and ``neighbour_valid``, for the requests with a valid position. For a small batch
+    the masks, which grow with the sky, are not shuffled but only scanned for its pixels.
     """
-    labels = mode_labels(design_modes)
-    masked = masked_modes(masks, labels)
-    if unmasked := [label for label in labels if label not in masked]:
-        logger.warning("These design modes lack a mask and pass the neighbour check unchecked: %s", ", ".join(unmasked))
-    in_force, slot = F.col("design_mode").isin(masked), _mask_slot(labels)
+    modes = computed_once_if_few(masks_in_force(design_modes, masks), MAX_BROADCAST_MODES)
+    if unmasked := sorted(row.design_mode for row in modes.where("NOT mask_in_force").take(_MODES_NAMED_IN_A_WARNING)):
+        logger.warning("Design modes without a mask pass the neighbour check unchecked: %s", ", ".join(unmasked))
 
     checked = check_magnitudes(requests.where(valid_position()), design_modes, curves)
     moved = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
+    spot = ["pixel", "design_mode", "fiber_type"]
     pointings = materialize_sized(
-        with_pixel(moved, MASK_NSIDE).select("target_id", "design_mode", "pixel", "magnitude_valid", slot.alias("slot"))
+        with_pixel(moved, MASK_NSIDE).select("target_id", *spot, "waived", "offset_arcsec", "magnitude_valid")
     )
-    usable = in_force & F.expr(f"fiber_type IN {INSTRUMENTS} AND pixel >= 0 AND pixel < {pixel_count(MASK_NSIDE)}")
-    spoilt = pointings.narrow_down(masks.where(usable).select(slot.alias("slot")), "slot").distinct()
+    spoilt = pointings.narrow_down(masks.select(*spot), "pixel").distinct()
     # Masks compress so well that the planner, going by their files, would broadcast millions of pixels.
-    spoilt = F.broadcast(spoilt) if pointings.has_few_keys else spoilt.hint("merge")
     return (
-        join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)), "slot", "left")
-        .withColumns({"mask_in_force": in_force, "neighbour_valid": F.isnull("spoilt")})
-        .drop("slot", "spoilt")
+        join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)).hint("merge"), spot, "left")
+        .join(modes, "design_mode")
+        .withColumn("neighbour_valid", F.expr("spoilt IS NULL OR NOT mask_in_force"))
+        .drop("fiber_type", "spoilt")
     )
 
 
@@ -173,14 +168,14 @@ def with_mode_flags(requests: DataFrame, verdicts: DataFrame, labels: Sequence[s
             for name, (verdict, label) in flags.items()
         )
     )
-    flagged = rows.join(passed, "target_id", "left")
+    flagged = join_hot_keys(rows, passed, "target_id", "left")
     return flagged.withColumns({name: F.expr(f"`{name}` IS TRUE") for name in flags})
 
 
 def screen(
     batch: DataFrame, design_modes: DataFrame, masks: DataFrame, year: float, curves: OffsetCurves = STANDARD_CURVES
 ) -> DataFrame:
-    """Count each request's failed checks and decide whether it is ``discarded``.
+    """Count each request's offsets and failed checks and decide whether it is ``discarded``.
 
     A request that names its brightness class must pass every mode of it. One that takes either is kept.
     """
@@ -189,6 +184,7 @@ def screen(
         .groupBy("target_id")
         .agg(
             F.expr("int(count(*)) AS n_modes"),
+            F.expr("int(count_if(waived)) AS n_offset_modes"),
             F.expr("int(count_if(NOT magnitude_valid)) AS n_magnitude_failures"),
             F.expr("int(count_if(NOT neighbour_valid)) AS n_neighbour_failures"),
         )

@@ -4,40 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise, product
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.frames import literal_frame
-from skyqueue.functions.values import first_that_holds
+from skyqueue.functions.values import first_that_holds, is_finite
 from skyqueue.settings import BRIGHTNESS_CLASSES, INSTRUMENTS
 
 OFFSET_APPLIED, OFFSET_NOT_NEEDED, NO_USABLE_MAGNITUDE, OFFSET_NOT_ALLOWED, BEYOND_CURVE = 0, 1, 2, 4, 8
 
-# Nominal values of the physical model: arcsec, except the wavelength in nm and the margin in magnitudes.
-FIBER_DIAMETER = {"APO": 2.0, "LCO": 1.3}
-SEEING_AT_500_NM = {"APO": 1.5, "LCO": 1.1}
-WAVELENGTH = {"BOSS": 540, "APOGEE": 1600}
-MARGIN = {"bright": 0.25, "dark": 0.5}
+_CURVE = {"excesses": "array<double>", "heights": "array<double>", "endless": "boolean"}
+_OPTICS = ("fiber_diameter", "seeing_fwhm", "beta", "margin_mag")
 
 
 @dataclass(frozen=True)
 class Curve:
-    """Straight lines between points: the offset in arcsec that removes each excess, in magnitudes from 0."""
+    """Straight lines between points: the offset in arcsec that removes each excess, in magnitudes from 0.
+
+    The lines of an ``endless`` curve are straight in ``log(1 + offset ** 2)``, as the light of a star is both at
+    its centre and far out in its wings, and the last one continues for ever. Any other curve ends at its last point.
+    """
 
     excesses: tuple[float, ...]
     offsets: tuple[float, ...]
+    endless: bool = False
 
     def __post_init__(self) -> None:
         rising = all(low < high for low, high in pairwise(self.excesses))
-        if not (len(self.excesses) == len(self.offsets) > 1 and self.excesses[0] == 0 and rising):
-            raise ValueError("A curve needs at least two points whose excess rises from 0")
+        if not (len(self.excesses) == len(self.offsets) > 1 and self.excesses[0] <= 0 and rising):
+            raise ValueError("A curve needs at least two points whose excess rises from 0 or less")
 
-    def as_lists(self) -> tuple[list[float], list[float]]:
-        return list(map(float, self.excesses)), list(map(float, self.offsets))
+    def as_row(self) -> tuple[list[float], list[float], bool]:
+        offsets = np.array(self.offsets, float)
+        heights = np.log1p(offsets**2) if self.endless else offsets
+        return list(map(float, self.excesses)), heights.tolist(), self.endless
 
 
 class Setup(NamedTuple):
@@ -50,10 +54,14 @@ class Setup(NamedTuple):
 
 @dataclass(frozen=True)
 class OffsetCurves:
-    """A curve per set-up, and one for all other rows. Where there is no curve, nothing can be offset."""
+    """A curve per set-up, and one for all other rows. Where there is no curve, nothing can be offset.
+
+    With ``max_offset``, a target that would need more arcsec than that is not offset either.
+    """
 
     default: Curve | None = None
     by_setup: Mapping[Setup, Curve] = field(default_factory=dict)
+    max_offset: float | None = None
 
 
 STANDARD_CURVES = OffsetCurves(Curve(excesses=(0, 1, 4), offsets=(0, 1.5, 3)))
@@ -71,71 +79,79 @@ class MoffatModel:
     beta: float = 3.0
     margin: float = 0.0
 
-    @classmethod
-    def nominal(cls, setup: Setup) -> MoffatModel:
-        """The model of a set-up. Seeing sharpens with the fifth root of the wavelength."""
-        fwhm = SEEING_AT_500_NM[setup.observatory] * (500 / WAVELENGTH[setup.fiber_type]) ** 0.2
-        return cls(FIBER_DIAMETER[setup.observatory], fwhm, margin=MARGIN[setup.brightness_class])
-
     def loss(self, offsets: np.ndarray) -> np.ndarray:
         """Magnitudes lost at these offsets compared with a centred fibre.
 
         By Green's theorem the light in the fibre is an integral around its rim of the profile's encircled
-        energy. The integrand is smooth and periodic, so an even sum converges very fast.
+        energy. The integrand is smooth and periodic, so an even sum converges very fast. With the star well
+        outside the fibre, the energy beyond the rim gives the same integral, and does so without cancellation.
         """
         radius = self.fiber_diameter / 2
         core = (self.fwhm / 2) ** 2 / (2 ** (1 / self.beta) - 1)
         shift = np.append(offsets, 0.0)[:, np.newaxis]
-        along = shift * radius * np.cos((np.arange(64) + 0.5) * np.pi / 64)
+        along = shift * radius * np.cos((np.arange(256) + 0.5) * np.pi / 256)
         squared = shift**2 + radius**2 + 2 * along
-        light = np.mean((1 - (1 + squared / core) ** (1 - self.beta)) * (radius**2 + along) / squared, axis=1)
-        return 2.5 * np.log10(light[-1] / light[:-1])
+        log_beyond, is_far = (1 - self.beta) * np.log1p(squared / core), shift > 1.2 * radius
+        log_scale = np.where(is_far, log_beyond[:, -1:], 0)
+        light = np.mean(-np.expm1(log_beyond - log_scale) * (radius**2 + along) / squared, axis=1)
+        log_light = np.log(np.maximum(light, np.finfo(float).tiny)) + log_scale[:, 0]
+        return 2.5 / np.log(10) * (log_light[-1] - log_light[:-1])
 
-    def curve(self, max_offset: float = 6.0, n_points: int = 160) -> Curve:
-        """The model solved for the offset, with points that crowd near the star, where it bends most."""
-        trials = np.linspace(0, max_offset, 4000)
-        least = np.interp(self.margin, self.loss(trials), trials)
-        offsets = least + (max_offset - least) * np.linspace(0, 1, n_points) ** 2
-        losses = self.loss(offsets)
-        return Curve(tuple(losses - losses[0]), tuple(offsets))
+    def curve(self, n_points: int = 600) -> Curve:
+        """The model solved for the offset, at any excess. The points crowd near the star, where it bends most."""
+        offsets = (self.fiber_diameter + self.fwhm) / 2 * np.sqrt(np.expm1(np.linspace(0, 4, n_points) ** 2))
+        excesses, firsts = np.unique(np.maximum.accumulate(self.loss(offsets)) - self.margin, return_index=True)
+        return Curve(tuple(excesses), tuple(offsets[firsts]), endless=True)
 
 
-def physical_curves() -> OffsetCurves:
-    """The curve of the nominal model of every set-up."""
-    setups = (Setup(*labels) for labels in product(FIBER_DIAMETER, INSTRUMENTS, BRIGHTNESS_CLASSES))
-    return OffsetCurves(by_setup={setup: MoffatModel.nominal(setup).curve() for setup in setups})
+def physical_curves(optics: DataFrame, max_offset: float | None = None) -> OffsetCurves:
+    """The curve of each set-up in the table ``fiber_optics``.
+
+    A set-up with a value that is missing or not physical gets no curve, so none of its targets is waived.
+    """
+    physical = F.expr("fiber_diameter > 0 AND seeing_fwhm > 0 AND beta > 1 AND margin_mag >= 0")
+    usable = optics.where(f"fiber_type IN {INSTRUMENTS} AND lunation IN {BRIGHTNESS_CLASSES}").where(
+        physical & is_finite(" + ".join(_OPTICS))
+    )
+    rows = usable.select("observatory", "fiber_type", "lunation", *_OPTICS).collect()
+    return OffsetCurves(None, {Setup(*row[:3]): MoffatModel(*row[3:]).curve() for row in rows}, max_offset)
 
 
-def _with_curve(rows: DataFrame, curves: OffsetCurves) -> DataFrame:
-    points = dict.fromkeys(("excesses", "offsets"), "array<double>")
-    default = curves.default.as_lists() if curves.default else (None, None)
-    columns = {name: F.lit(values).cast(points[name]) for name, values in zip(points, default)}
+def _with_curve(rows: DataFrame, curves: OffsetCurves, wanted: Column) -> DataFrame:
+    """Add the points of their curve to the rows that want an offset. The others stay narrow."""
+    default = curves.default.as_row() if curves.default else (None,) * len(_CURVE)
+    columns = {name: F.when(wanted, F.lit(value).cast(kind)) for (name, kind), value in zip(_CURVE.items(), default)}
     if not curves.by_setup:
         return rows.withColumns(columns)
-    entries = [(*setup, *curve.as_lists()) for setup, curve in curves.by_setup.items()]
-    table = literal_frame(rows.sparkSession, entries, {**dict.fromkeys(Setup._fields, "string"), **points})
-    with_own = rows.join(table, list(Setup._fields), "left")
+    keys = {**dict.fromkeys(Setup._fields, "string"), "wanted": "boolean"}
+    entries = [(*setup, True, *curve.as_row()) for setup, curve in curves.by_setup.items()]
+    table = F.broadcast(literal_frame(rows.sparkSession, entries, keys | _CURVE))
+    with_own = rows.withColumn("wanted", wanted).join(table, list(keys), "left").drop("wanted")
     return with_own.withColumns({name: F.coalesce(name, fallback) for name, fallback in columns.items()})
 
 
 def with_offsets(rows: DataFrame, curves: OffsetCurves) -> DataFrame:
     """Add ``offset_flag`` and ``offset_arcsec`` to rows with an ``excess``; only an applied offset is not 0."""
+    passed = "least(greatest(size(filter(excesses, x -> x < excess)), 1), size(excesses) - 1)"
+    share = "(excess - excesses[segment - 1]) / (excesses[segment] - excesses[segment - 1])"
+    reachable = is_finite("needed")
+    if curves.max_offset is not None:
+        reachable &= F.col("needed") <= curves.max_offset
     flag = first_that_holds(
         [
             (NO_USABLE_MAGNITUDE, "excess IS NULL"),
             (OFFSET_NOT_NEEDED, "excess < 0"),
             (OFFSET_NOT_ALLOWED, "can_offset IS NOT TRUE"),
-            (OFFSET_APPLIED, "excess <= element_at(excesses, -1)"),
+            (OFFSET_APPLIED, reachable),
         ],
         otherwise=BEYOND_CURVE,
     )
-    segment = f"if(offset_flag = {OFFSET_APPLIED}, greatest(size(filter(excesses, x -> x < excess)), 1), NULL)"
-    share = "(excess - excesses[segment - 1]) / (excesses[segment] - excesses[segment - 1])"
-    offset = f"coalesce(offsets[segment - 1] + {share} * (offsets[segment] - offsets[segment - 1]), 0)"
     return (
-        _with_curve(rows, curves)
+        _with_curve(rows, curves, F.expr("excess >= 0 AND can_offset"))
+        .withColumn("segment", F.expr(f"if(endless OR excess <= element_at(excesses, -1), {passed}, NULL)"))
+        .withColumn("height", F.expr(f"heights[segment - 1] + {share} * (heights[segment] - heights[segment - 1])"))
+        .withColumn("needed", F.expr("if(endless, exp(height / 2) * sqrt(abs(expm1(-height))), height)"))
         .withColumn("offset_flag", flag)
-        .withColumn("segment", F.expr(segment))
-        .withColumn("offset_arcsec", F.expr(offset))
-        .drop("excesses", "offsets", "segment")
+        .withColumn("offset_arcsec", F.expr(f"if(offset_flag = {OFFSET_APPLIED}, needed, 0)"))
+        .drop(*_CURVE, "segment", "height", "needed")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyqueue.functions.healpix import MASK_NSIDE, pixel_count, ring_layout, ring_number
 from skyqueue.functions.sphere import valid_position
 from skyqueue.functions.values import first_that_holds, look_up
-from skyqueue.operators.brightness import MAX_DESIGN_MODES
+from skyqueue.operators.brightness import MAX_BROADCAST_MODES
 from skyqueue.operators.skew import broadcast_up_to
 from skyqueue.settings import INSTRUMENTS
 
@@ -68,7 +68,7 @@ def mask_pixels(sources: DataFrame, design_modes: DataFrame, nside: int = MASK_N
         .select("ra", "decl", instrument.alias("fiber_type"), magnitude.cast("double").alias("magnitude"))
         .where("magnitude > 0")
     )
-    rules = broadcast_up_to(keep_out_rules(design_modes), MAX_DESIGN_MODES * len(INSTRUMENTS))
+    rules = broadcast_up_to(keep_out_rules(design_modes), MAX_BROADCAST_MODES * len(INSTRUMENTS))
     discs = (
         stars.join(rules, "fiber_type")
         .where("magnitude < lim")

@@ -56,3 +56,9 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
 def broadcast_up_to(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark a frame for broadcast if it is counted to be small; otherwise leave it to a shuffled join."""
     return F.broadcast(frame) if len(frame.select(F.lit(1)).take(max_rows + 1)) <= max_rows else frame
+
+
+def computed_once_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Like :func:`broadcast_up_to`, for a frame that is costly to compute: few rows are kept in the plan itself."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema)) if len(rows) <= max_rows else frame

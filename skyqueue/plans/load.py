@@ -15,11 +15,13 @@ from skyqueue.functions.nights import MICROSECONDS_PER_DAY
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
 from skyqueue.operators.conform import conform
+from skyqueue.operators.fields import with_nearest_field
+from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves
 from skyqueue.operators.rules import invalid_rows, removal_reason
 from skyqueue.operators.submissions import accepted_batch, normalize_labels, replayed_requests
 from skyqueue.runtime import Sized, materialize, materialize_measuring, materialize_sized, run_together
 from skyqueue.schemas import QUARANTINE
-from skyqueue.settings import Clock
+from skyqueue.settings import FIELD_PLAN, Clock
 from skyqueue.sources.tables import Store
 
 logger = logging.getLogger(__name__)
@@ -34,7 +36,8 @@ class LoadOptions:
     ``strict`` rejects the whole batch on an invalid row instead of quarantining the row; with ``prefilter``,
     rows that lack a position, a mode or an instrument are still only quarantined. ``screening`` says what
     happens to over-bright targets. Without ``update_existing``, stored targets keep their metadata.
-    ``normalize`` forgives the wrong case and stray spaces in labels.
+    ``normalize`` forgives the wrong case and stray spaces in labels. If the offset ``curves`` are not the same
+    everywhere, each target is screened at the observatory of its nearest field in ``field_plan``.
     """
 
     strict: bool = False
@@ -42,16 +45,22 @@ class LoadOptions:
     screening: Screening = "discard"
     update_existing: bool = True
     normalize: bool = False
+    curves: OffsetCurves = STANDARD_CURVES
+    field_plan: str | None = FIELD_PLAN
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The counts of a load, and the batch that it ``loaded``."""
+    """The counts of a load, and its accepted batch with the brightness verdicts."""
 
     n_invalid: int
     n_discarded: int
     n_new: int
-    loaded: DataFrame = field(repr=False, compare=False)
+    screened: DataFrame = field(repr=False, compare=False)
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.screened.where("NOT discarded")
 
 
 def accept(submissions: DataFrame, clock: Clock, options: LoadOptions = LoadOptions()) -> tuple[DataFrame, DataFrame]:
@@ -67,14 +76,16 @@ def accept(submissions: DataFrame, clock: Clock, options: LoadOptions = LoadOpti
 
 
 def screen_batch(
-    store: Store, batch: DataFrame, clock: Clock, screening: Screening = "discard"
+    store: Store, batch: DataFrame, clock: Clock, options: LoadOptions = LoadOptions()
 ) -> tuple[DataFrame, int]:
     """The batch with its brightness verdicts, computed once, and the number of targets to discard."""
-    if screening == "off":
+    if options.screening == "off":
         return batch.withColumn("discarded", F.lit(False)).withColumn("n_magnitude_failures", F.lit(0)), 0
-    screened = screen(batch, store.read("design_modes"), store.read("bright_masks"), clock.year)
+    if options.curves.by_setup or not options.curves.default:
+        batch = with_nearest_field(batch, store.read("sky_fields"), options.field_plan)
+    screened = screen(batch, store.read("design_modes"), store.read("bright_masks"), clock.year, options.curves)
     screened, n_discarded = materialize_measuring(screened, F.count_if("discarded"))
-    if n_discarded and screening == "error":
+    if n_discarded and options.screening == "error":
         raise ValidationError(f"{n_discarded} targets are too bright or too close to a bright neighbour")
     return screened, n_discarded
 
@@ -133,7 +144,7 @@ def load_submissions(
     """
     batch, invalid = accept(conform(submissions), clock, options)
     accepted = materialize_sized(batch)
-    screened, n_discarded = screen_batch(store, accepted.rows, clock, options.screening)
+    screened, n_discarded = screen_batch(store, accepted.rows, clock, options)
     kept = screened.where("NOT discarded")
     n_rejected, n_new = run_together(
         store.spark,
@@ -141,15 +152,18 @@ def load_submissions(
         lambda: write_batch(store, accepted.subset(kept), clock, options.update_existing),
     )
     _check_metadata(store.read("stored_targets"), store.read("stored_metadata"))
-    report = LoadReport(n_invalid=n_rejected - n_discarded, n_discarded=n_discarded, n_new=n_new, loaded=kept)
+    report = LoadReport(n_invalid=n_rejected - n_discarded, n_discarded=n_discarded, n_new=n_new, screened=screened)
     logger.info("Loaded submissions: %s", report)
     return report
 
 
-def registry_rows(store: Store) -> DataFrame:
-    """Every target with its metadata, if it has any, and whether it ``is_new`` since the store's base tables."""
+def registry_rows(store: Store, orphans: bool = False) -> DataFrame:
+    """Every target with its metadata, if it has any, and whether it ``is_new`` since the store's base tables.
+
+    With ``orphans``, metadata that has no target is listed too.
+    """
     targets = store.table("stored_targets").read_marking_new("is_new")
-    return targets.join(store.read("stored_metadata"), "target_id", "left")
+    return targets.join(store.read("stored_metadata"), "target_id", "full" if orphans else "left")
 
 
 def rebuild_registry(store: Store, archive: DataFrame) -> DataFrame:

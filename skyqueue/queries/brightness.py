@@ -9,7 +9,7 @@ from skyqueue.operators.fields import with_nearest_field
 from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves, physical_curves
 from skyqueue.operators.masks import mask_differences, mask_pixels
 from skyqueue.operators.submissions import accepted_batch
-from skyqueue.plans.load import Screening, discarded_rows, screen_batch
+from skyqueue.plans.load import LoadOptions, Screening, discarded_rows, screen_batch
 from skyqueue.queries.snapshot import AS_OF, FLAG_MODES, read_tables, stored_requests, working_copy
 from skyqueue.runtime import materialize, run_together, scratch_folder
 from skyqueue.schemas import SUBMISSION
@@ -42,10 +42,11 @@ def bright_target_offsets(spark: SparkSession, data_dir: str, curves: OffsetCurv
     return _limit_verdicts(spark, data_dir, curves).select("target_id", "design_mode", "offset_flag", "offset_arcsec")
 
 
-def solve_light_loss_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset of each over-bright target from the physical model of its site, instrument and sky brightness."""
-    over_bright = _limit_verdicts(spark, data_dir, physical_curves()).where("excess >= 0")
-    return over_bright.select(
+def solve_light_loss_offsets(spark: SparkSession, data_dir: str, max_offset: float | None = None) -> DataFrame:
+    """Each placed target's offset per design mode, from the optics of its site, instrument and sky brightness."""
+    fields, design_modes, optics = read_tables(spark, data_dir, "sky_fields", "design_modes", "fiber_optics")
+    placed = with_nearest_field(stored_requests(spark, data_dir), fields, FIELD_PLAN)
+    return brightness.check_magnitudes(placed, design_modes, physical_curves(optics, max_offset)).select(
         *("target_id", "design_mode", "observatory", "fiber_type", "brightness_class"),
         *("excess", "offset_flag", "offset_arcsec"),
     )
@@ -71,7 +72,7 @@ def screen_bright_submissions(
     """Screen the accepted batch: write the targets that are kept and quarantine the over-bright ones."""
     store = working_copy(spark, data_dir)
     batch = materialize(accepted_batch(store.read("submissions"), clock.tonight))
-    screened, _ = screen_batch(store, batch, clock, screening)
+    screened, _ = screen_batch(store, batch, clock, LoadOptions(screening=screening))
     run_together(
         spark,
         lambda: store.table("screened_submissions", SUBMISSION).replace(screened.where("NOT discarded")),

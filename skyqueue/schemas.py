@@ -177,6 +177,11 @@ DESIGN_MODE: Schema = {
     "apogee_sky_neighbors_targets": "array<double>",
 }
 
+FIBER_OPTICS: Schema = {
+    **dict.fromkeys(("observatory", "fiber_type", "lunation"), "string"),
+    **dict.fromkeys(("fiber_diameter", "seeing_fwhm", "beta", "margin_mag"), "double"),
+}
+
 MASK: Schema = {"pixel": "bigint", "design_mode": "string", "fiber_type": "string"}
 
 CARTON: Schema = {"carton_pk": "int", "carton": "string", "plan_name": "string", "run_on": "date"}
@@ -218,6 +223,16 @@ NIGHTLY_TARGET: Schema = {
     "field_separation": "double",
 }
 
+# An export by design mode has these columns instead of the flags.
+MODE_VERDICT: Schema = {
+    "night": "int",
+    "n_done": "bigint",
+    "design_mode": "string",
+    "offset_arcsec": "double",
+    "mag_lim_valid": "boolean",
+    "bn_valid": "boolean",
+}
+
 SUBMISSION_MATCH: Schema = {
     **dict.fromkeys(("row_id", "target_id", "matched_catalogid"), "bigint"),
     "distance": "double",
@@ -262,7 +277,10 @@ TABLES: Mapping[str, Schema] = {
     "bright_masks": MASK,
     "sky_fields": FIELD,
     "design_modes": DESIGN_MODE,
+    "fiber_optics": FIBER_OPTICS,
     "quarantine": QUARANTINE,
+    "removed_metadata": {**METADATA, "reason": "string"},
+    "removed_links": {**LINK, "reason": "string", "n_copies": "bigint"},
     "matches": MATCH,
     "cartons": CARTON,
     "carton_targets": CARTON_TARGET,
@@ -293,6 +311,7 @@ INPUT_TABLES = (
     "bright_masks",
     "sky_fields",
     "design_modes",
+    "fiber_optics",
 )
 
 

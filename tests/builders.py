@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -103,6 +103,13 @@ def design_mode(name: str, g_min: float = 15.0, **changes) -> dict:
     return {"design_mode": name, "boss_bright_limit_targets_min": [g_min], **changes}
 
 
+def optics(observatory: str, fiber_type: str = "BOSS", lunation: str = "dark", **changes) -> dict:
+    """A wide fibre under soft seeing at APO, and a narrow one under sharp seeing elsewhere."""
+    sizes = zip(("fiber_diameter", "seeing_fwhm"), (2.0, 1.5) if observatory == "APO" else (1.3, 0.9))
+    setup = {"observatory": observatory, "fiber_type": fiber_type, "lunation": lunation}
+    return {**setup, **dict(sizes), "beta": 3.0, "margin_mag": 0.5, **changes}
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls first."""
     table = (rows.select(*columns) if columns else rows).toArrow()
@@ -145,12 +152,15 @@ def awkward_clumps(rng: np.random.Generator, count: int, arcsec: float) -> list[
 @contextmanager
 def stopped_while_writing(table_name: str) -> Iterator[None]:
     """Expect the block to die after it has written a table's files but before they count."""
-    create_marker = files.create_marker
 
-    def die(spark: SparkSession, path: str) -> None:
-        if f"/{table_name}/" in path:
-            raise InterruptedError("stopped on purpose")
-        create_marker(spark, path)
+    def dying(commit: Callable[..., None]) -> Callable[..., None]:
+        def die(spark: SparkSession, *paths: str) -> None:
+            if any(f"/{table_name}/" in f"{path}/" for path in paths):
+                raise InterruptedError("stopped on purpose")
+            commit(spark, *paths)
+
+        return die
 
-    with mock.patch.object(files, "create_marker", die), pytest.raises(Exception, match="stopped on purpose"):
+    stops = mock.patch.multiple(files, create_marker=dying(files.create_marker), rename=dying(files.rename))
+    with stops, pytest.raises(Exception, match="stopped on purpose"):
         yield

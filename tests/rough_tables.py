@@ -24,6 +24,7 @@ KEYS = {
     "bright_masks": ("design_mode", "fiber_type"),
     "sky_fields": ("pk", "racen", "deccen", "observatory"),
     "design_modes": ("design_mode",),
+    "fiber_optics": ("observatory", "fiber_type", "lunation"),
 }
 MAY_REPEAT = ("catalog_links", "bright_masks")
 

@@ -1,6 +1,7 @@
 """Magnitude limits, offsets, masks and screening."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,10 +13,15 @@ from skyqueue.operators.brightness import check_magnitudes, screen
 from skyqueue.operators.light_loss import Curve, MoffatModel, OffsetCurves, Setup
 from skyqueue.operators.masks import disc_pixels
 from skyqueue.operators.motion import apply_offsets
-from skyqueue.queries.brightness import build_bright_masks, preview_mask_changes, solve_light_loss_offsets
+from skyqueue.queries.brightness import (
+    bright_neighbour_check,
+    build_bright_masks,
+    preview_mask_changes,
+    solve_light_loss_offsets,
+)
 from skyqueue.sources.mask_files import read_masks, write_masks
 from skyqueue.sources.tables import read_table
-from tests.builders import NAN, arcsec_between, design_mode, field, frame, make_store, points, request, rows_of
+from tests.builders import NAN, arcsec_between, design_mode, field, frame, make_store, optics, points, request, rows_of
 from tests.pixels import pixel_centres
 
 
@@ -61,7 +67,7 @@ def test_each_set_up_can_have_its_own_curve(spark):
 
 
 def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
-    magnitudes = [15.0, 14.99, 14.3, 12.7, 11.0, 1.0, 16.0, NAN]
+    magnitudes = [15.0, 14.99, 14.3, 12.7, 11.0, 1.0, -60.0, 16.0, NAN]
     requests = [
         request(
             index, ra=ra, fiber_type=instrument, g_mag=mag, h_mag=mag, can_offset=True, sky_brightness_mode="either"
@@ -72,17 +78,36 @@ def test_solved_offsets_lose_just_the_excess_light(spark, tmp_path):
     ]
     modes = [design_mode(name, apogee_bright_limit_targets_min=[15.0] * 10) for name in ("dark_a", "bright_a")]
     fields = [field(1, 10.0, 20.0, "APO"), field(2, 200.0, 20.0, "LCO")]
-    store = make_store(
-        spark, tmp_path, stored_targets=requests, stored_metadata=requests, design_modes=modes, sky_fields=fields
-    )
+    setups = list(product(("APO", "LCO"), ("BOSS", "APOGEE"), ("bright", "dark")))
+    table = {setup: optics(*setup, beta=1.5 + n, margin_mag=n % 3 / 2) for n, setup in enumerate(setups)}
+    table[setups[-1]]["seeing_fwhm"] = None
+    tables = {"stored_targets": requests, "stored_metadata": requests, "design_modes": modes, "sky_fields": fields}
+    store = make_store(spark, tmp_path, fiber_optics=table.values(), **tables)
     solved = solve_light_loss_offsets(spark, store.base_dir).collect()
-    assert len(solved) == 8 * 6
+    assert Counter(row.offset_flag for row in solved) == {0: 7 * 7, 8: 7, 1: 8, 2: 8}
     for row in solved:
-        model = MoffatModel.nominal(Setup(row.observatory, row.fiber_type, row.brightness_class))
-        if row.excess == 14:
-            assert (row.offset_flag, row.offset_arcsec) == (8, 0)
-        else:
+        if row.offset_flag == 0:
+            model = MoffatModel(*list(table[row.observatory, row.fiber_type, row.brightness_class].values())[3:])
             assert brute_force_loss(model, row.offset_arcsec) == pytest.approx(row.excess + model.margin, abs=1e-3)
+        else:
+            assert row.offset_arcsec == 0
+
+    limited = solve_light_loss_offsets(spark, store.base_dir, max_offset=6).where("offset_flag = 0")
+    assert 0 < limited.count() == sum(row.offset_flag == 0 and row.offset_arcsec <= 6 for row in solved) < 7 * 7
+
+
+def test_the_neighbour_check_takes_any_number_of_design_modes(spark, tmp_path):
+    ((pixel,),) = rows_of(with_pixel(points(spark, "id", [(11.0, 20.0)]), MASK_NSIDE), "pixel")
+    store = make_store(
+        spark,
+        tmp_path,
+        stored_targets=[request(1)],
+        stored_metadata=[request(1)],
+        design_modes=[design_mode(f"dark_{number}") for number in range(1001)],
+        bright_masks=[{"pixel": pixel, "design_mode": "dark_1000", "fiber_type": name} for name in ("BOSS", "APOGEE")],
+    )
+    verdicts = rows_of(bright_neighbour_check(spark, store.base_dir), "valid", "mask_in_force", "design_mode")
+    assert verdicts[0] == (False, True, "dark_1000") and [row[:2] for row in verdicts[1:]] == [(True, False)] * 1000
 
 
 def test_screening_needs_both_masks_and_never_discards_either(spark, caplog):
