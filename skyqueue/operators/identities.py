@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.frames import project, stack_frames
 from skyqueue.operators.components import connected_components
-from skyqueue.operators.links import matched_objects, survey_links
+from skyqueue.operators.links import survey_links
 from skyqueue.operators.numbering import greatest, number_rows
 from skyqueue.operators.skew import join_hot_keys, join_increment
 from skyqueue.runtime import materialize, materialize_sized
@@ -36,10 +36,12 @@ def older_relatives(objects: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def new_identities(links: DataFrame, catalog: DataFrame, identities: DataFrame, today: date) -> DataFrame:
-    """Identities for the matched objects that have none: one per combination of their older relatives."""
+def new_identities(
+    matched: DataFrame, links: DataFrame, catalog: DataFrame, identities: DataFrame, today: date
+) -> DataFrame:
+    """Identities for those ``matched`` objects that have none: one per combination of their older relatives."""
     known = identities.where("catalogid31 IS NOT NULL").selectExpr("catalogid31 AS catalogid").distinct()
-    unknown = join_increment(matched_objects(links), known, "catalogid", "left_anti")
+    unknown = join_increment(matched, known, "catalogid", "left_anti")
     objects = materialize_sized(join_increment(unknown, catalog.select("catalogid", "ra", "decl"), "catalogid"))
     relatives = materialize(older_relatives(objects.lookup.select("catalogid"), links))
     rows = objects.rows.withColumnRenamed("catalogid", "catalogid31")
@@ -66,13 +68,12 @@ def held_ids(identities: DataFrame) -> DataFrame:
     return held.where("catalogid IS NOT NULL")
 
 
-def flat_rows(
-    identities: DataFrame, catalog: DataFrame, only: DataFrame | None = None, first_pk: int = 1
-) -> DataFrame:
+def flat_rows(identities: DataFrame, catalog: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The lookup table from catalogue ids to identities: one row per identity and version that it has an id in.
 
     ``only`` restricts the result to some of the identities; their counts and ranks still refer to all.
-    Keys are unique and at least ``first_pk``.
+    A row's ``pk`` is three times its identity plus the place of its version, so every table, delta and replica
+    gives it the same one on any day. It wraps around at 64 bits, which only ids over 6 * 10^18 apart could notice.
     """
     held = held_ids(identities).drop("last_updated")
     if only is not None:
@@ -89,28 +90,17 @@ def flat_rows(
     if only is not None:
         numbered = numbered.join(only.select("identity_id"), "identity_id", "left_semi")
     versions = ", ".join(f"if(catalogid{version} = catalogid, {version}, NULL)" for version in VERSIONS)
+    key = f"pmod(cast(identity_id AS decimal(19)) * {len(VERSIONS)} + slot + {2**63}, {2**64}) - {2**63}"
     flat = (
         join_hot_keys(numbered, per_object, "catalogid")
         .selectExpr("*", f"posexplode(array({versions})) AS (slot, version_id)")
         .where("version_id IS NOT NULL")
         .withColumnsRenamed({"ra": "ra_identity", "decl": "decl_identity"})
-        .selectExpr("*", "place - first_place + 1 AS id_rank", f"{first_pk} + place * {len(VERSIONS)} + slot AS pk")
+        .selectExpr("*", "place - first_place + 1 AS id_rank", f"{key} AS pk")
     )
     return project(flat, FLAT_IDENTITY)
 
 
-def day_delta(identities: DataFrame, flat: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The identities last updated on a day, and their flat rows."""
-    stacked = identities.where(F.col("last_updated") == day)
-    return stacked, join_increment(stacked.select("identity_id"), flat, "identity_id")
-
-
-def with_current_counts(flat: DataFrame, identities: DataFrame) -> DataFrame:
-    """Bring ``n_associated`` up to date. Stored flat rows do not change when a later identity shares their id."""
-    holders = held_ids(identities).groupBy("catalogid").agg(F.count("*").alias("n_associated"))
-    return project(join_increment(flat.drop("n_associated"), holders, "catalogid"), FLAT_IDENTITY)
-
-
 def with_flat_counts(identities: DataFrame, flat: DataFrame) -> DataFrame:
     """Add each identity's number of flat rows, and how many of them name an id that another identity shares."""
     counts = flat.groupBy("identity_id").agg(

@@ -27,12 +27,12 @@ LISTED_STATUSES = ("marked_observed", "zero_priority", "not_started", "ready")
 URGENCY_COLUMNS = ("field_pk", "field_id", "fiber_type", "priority", "observed", "observe_until_mjd")
 
 
-def is_live(night: int) -> Column:
-    """True for a request that is active and has not expired by this night."""
+def is_live(night: int | str) -> Column:
+    """True for a request that is active and has not expired by this night, a number or the name of a column."""
     return F.expr(f"active AND (observe_until_mjd IS NULL OR observe_until_mjd >= {night})")
 
 
-def _holds(night: int) -> list[tuple[str, str]]:
+def _holds(night: int | str) -> list[tuple[str, str]]:
     return [
         ("marked_observed", "observed"),
         ("zero_priority", "priority = 0"),
@@ -40,7 +40,7 @@ def _holds(night: int) -> list[tuple[str, str]]:
     ]
 
 
-def is_held_back(night: int) -> Column:
+def is_held_back(night: int | str) -> Column:
     """True if the sender marked the request as observed, to be ignored or not to be started yet."""
     return first_that_holds(_holds(night)).isNotNull()
 
@@ -62,7 +62,7 @@ def _with_done_counts(
 ) -> DataFrame:
     """Each pair's terms and ``keep`` columns, with named counts of its exposures after ``observe_from_mjd``."""
     start = [*OBJECT_AT_SITE, "observe_from_mjd"]
-    wanted = materialize_sized(pairs.select("target_id", *start, "n_exposures", *keep))
+    wanted = materialize_sized(pairs.select(*dict.fromkeys(["target_id", *start, "n_exposures", *keep])))
     daily = (
         wanted.narrow_down(exposed, "catalogid")
         .groupBy(*OBJECT_AT_SITE, "day")

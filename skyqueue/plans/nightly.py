@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import project
-from skyqueue.operators.brightness import check_brightness, flag_columns, mode_labels, with_mode_flags
+from skyqueue.functions.values import look_up
+from skyqueue.operators.brightness import check_brightness, checkable, flag_columns, mode_labels, with_mode_flags
 from skyqueue.operators.fields import with_nearest_field
 from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves
-from skyqueue.operators.links import best_links, linked_objects
+from skyqueue.operators.links import linked_objects
 from skyqueue.operators.observing import exposures, is_held_back, is_live, pair_with_objects, unfinished
 from skyqueue.operators.registry import requests_of
-from skyqueue.runtime import materialize, materialize_measuring, run_together
-from skyqueue.schemas import NIGHTLY_TARGET
+from skyqueue.operators.skew import join_hot_keys
+from skyqueue.runtime import materialize, run_together
+from skyqueue.schemas import MODE_VERDICT, NIGHTLY_TARGET
 from skyqueue.settings import FIELD_PLAN, OBSERVATORIES, Clock, Observatory, find_observatory
 from skyqueue.sources import files
-from skyqueue.sources.tables import Store, Table
+from skyqueue.sources.outputs import Output
+from skyqueue.sources.tables import Store
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +37,10 @@ _CURRENT = "current"
 class NightlyOptions:
     """What goes on a nightly list.
 
-    ``best_only`` ignores a target's links that are not its best. ``strict`` also holds back requests that
-    are marked as observed, have priority 0 or start later. ``epoch_offset`` is subtracted from the log's
+    ``best_only`` ignores links that are not marked as best, in whichever version. ``strict`` holds back requests
+    that are marked as observed, have priority 0 or start later. ``epoch_offset`` is subtracted from the log's
     epochs to make them MJDs. ``flag_modes`` names the design modes that get flag columns, by default all.
+    ``by_mode`` lists a row per applicable mode instead, with its offset and verdicts.
     """
 
     field_plan: str | None = FIELD_PLAN
@@ -44,28 +48,36 @@ class NightlyOptions:
     strict: bool = False
     epoch_offset: float = 0.0
     flag_modes: Sequence[str] | None = None
+    by_mode: bool = False
     curves: OffsetCurves = STANDARD_CURVES
 
 
 class Export(NamedTuple):
     observatory: str
-    table: Table
+    output: Output
     n_rows: int
 
 
 def placed_requests(store: Store, night: int, options: NightlyOptions = NightlyOptions()) -> DataFrame:
     """The requests that are live on a night, each with its nearest field and so its observatory."""
-    metadata = store.read("stored_metadata").where(is_live(night))
-    if options.strict:
-        metadata = metadata.where(~is_held_back(night))
-    requests = requests_of(store.read("stored_targets"), metadata)
+    requests = requests_of(store.read("stored_targets"), store.read("stored_metadata").where(is_live(night)))
     return with_nearest_field(requests, store.read("sky_fields"), options.field_plan)
 
 
+def placed_tonight(
+    store: Store, clock: Clock, sites: Sequence[Observatory] = OBSERVATORIES, options: NightlyOptions = NightlyOptions()
+) -> DataFrame:
+    """The requests placed at these sites that are wanted there in the current ``night``."""
+    nights = {site.name: clock.night_at(site) for site in sites}
+    placed = placed_requests(store, min(nights.values(), default=clock.tonight), options)
+    live = placed.withColumn("night", look_up("observatory", nights)).where(F.isnotnull("night") & is_live("night"))
+    return live.where(~is_held_back("night")) if options.strict else live
+
+
 def object_pairs(store: Store, requests: DataFrame, options: NightlyOptions = NightlyOptions()) -> DataFrame:
     """One row per request and catalogue object linked to it."""
     links = store.read("catalog_links")
-    objects = linked_objects(best_links(links) if options.best_only else links, store.read("sky_catalog"))
+    objects = linked_objects(links.where("best") if options.best_only else links, store.read("sky_catalog"))
     return pair_with_objects(requests, objects)
 
 
@@ -77,19 +89,17 @@ def eligible_pairs(
     return unfinished(object_pairs(store, placed, options), exposed, keep)
 
 
-def nightly_list(
-    store: Store, placed: DataFrame, clock: Clock, options: NightlyOptions = NightlyOptions()
-) -> DataFrame:
-    """The eligible pairs with their brightness flags, in the columns that the observatories read."""
+def _with_verdicts(store: Store, eligible: DataFrame, clock: Clock, options: NightlyOptions) -> DataFrame:
+    """Eligible pairs with their brightness verdicts, in the columns that the observatories read."""
     design_modes = store.read("design_modes")
+    requests = eligible.drop("catalogid", "n_done").distinct()
+    verdicts = check_brightness(requests, design_modes, store.read("bright_masks"), clock.year, options.curves)
+    if options.by_mode:
+        named = verdicts.withColumnsRenamed({"magnitude_valid": "mag_lim_valid", "neighbour_valid": "bn_valid"})
+        return project(join_hot_keys(checkable(eligible), named, "target_id", "left"), NIGHTLY_TARGET | MODE_VERDICT)
     labels = mode_labels(design_modes) if options.flag_modes is None else options.flag_modes
-    verdicts, eligible = run_together(
-        store.spark,
-        lambda: check_brightness(placed, design_modes, store.read("bright_masks"), clock.year, options.curves),
-        lambda: eligible_pairs(store, placed, options),
-    )
-    flagged = pair_with_objects(with_mode_flags(placed, verdicts, labels), eligible.select("target_id", "catalogid"))
-    return project(flagged, {**NIGHTLY_TARGET, **dict.fromkeys(flag_columns(labels), "boolean")})
+    flags = dict.fromkeys(flag_columns(labels), "boolean")
+    return project(with_mode_flags(eligible, verdicts, labels), NIGHTLY_TARGET | flags)
 
 
 def export_nightly(
@@ -101,32 +111,37 @@ def export_nightly(
 ) -> list[Export]:
     """Write a dated Parquet export for each of the observatories, by default all, and mark it as current.
 
-    The list is computed once for all of them. An empty list is written too, and a rerun replaces the day's.
+    Each list is for the night that the clock gives at its own site, and all are computed together. Only eligible
+    targets have their brightness checked. An empty list is written too, and a rerun replaces the day's.
     """
-    sites = OBSERVATORIES if observatories is None else dict.fromkeys(map(find_observatory, observatories))
-    at_these_sites = F.col("observatory").isin([site.name for site in sites])
-    placed, n_live = materialize_measuring(placed_requests(store, clock.tonight, options), F.count("*"))
-    listed = materialize(nightly_list(store, placed.where(at_these_sites), clock, options))
+    sites = OBSERVATORIES if observatories is None else list(dict.fromkeys(map(find_observatory, observatories)))
+    placed = placed_tonight(store, clock, sites, options)
+    eligible, n_stored = run_together(
+        store.spark,
+        lambda: materialize(eligible_pairs(store, placed, options, keep=[*NIGHTLY_TARGET, "night"])),
+        store.read("stored_targets").count,
+    )
+    listed = materialize(_with_verdicts(store, eligible, clock, options))
     exports = run_together(store.spark, *(partial(_export_site, listed, site, folder, clock) for site in sites))
     for export in exports:
-        logger.info(
-            "Exported %d eligible rows for %s, of %d live targets in all", export.n_rows, export.observatory, n_live
-        )
+        logger.info("Exported %d eligible rows for %s, of %d targets", export.n_rows, export.observatory, n_stored)
     return exports
 
 
 def _export_site(listed: DataFrame, site: Observatory, folder: str, clock: Clock) -> Export:
     spark, prefix = listed.sparkSession, site.name.lower()
     name = f"targets_{prefix}_{clock.today}"
-    table = Table(spark, f"{folder}/{prefix}/{name}", dict(listed.dtypes))
-    n_rows = table.replace(listed.where(F.col("observatory") == site.name).orderBy("target_id", "catalogid"))
-    files.create_marker(spark, f"{folder}/{prefix}/{_CURRENT}/{name}@{table.paths()[0].rsplit('/', 1)[-1]}")
-    return Export(site.name, table, n_rows)
+    output = Output(spark, f"{folder}/{prefix}/{name}", dict(listed.dtypes))
+    n_rows = output.replace(listed.where(F.col("observatory") == site.name).orderBy("target_id", "catalogid"))
+    if not files.exists(spark, marker := f"{folder}/{prefix}/{_CURRENT}/{name}"):
+        files.create_marker(spark, marker)
+    return Export(site.name, output, n_rows)
 
 
 def current_export(spark: SparkSession, folder: str, observatory: str) -> str:
-    """The path of an observatory's current export: that of the last marker in its folder ``current``."""
+    """The path of an observatory's current export: the latest one that has a marker in its folder ``current``."""
     site_folder = f"{folder}/{find_observatory(observatory).name.lower()}"
-    if not (markers := files.list_folder(spark, f"{site_folder}/{_CURRENT}")):
-        raise ConfigurationError(f"{site_folder} holds no complete export")
-    return f"{site_folder}/{markers[-1].name.replace('@', '/')}"
+    markers = files.list_folder(spark, f"{site_folder}/{_CURRENT}")
+    if not markers or not files.exists(spark, path := f"{site_folder}/{markers[-1].name}"):
+        raise ConfigurationError(f"{site_folder} holds no complete current export")
+    return path

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyqueue.frames import stack_frames
 from skyqueue.operators import history, observing, sketches
+from skyqueue.operators.light_loss import physical_curves
 from skyqueue.operators.links import linked_objects, matched_pairs
 from skyqueue.plans import nightly
 from skyqueue.plans.layout import write_log_by_night
@@ -17,19 +18,48 @@ from skyqueue.runtime import materialize, scratch_folder
 from skyqueue.settings import OBSERVATORIES, Clock, Observatory
 from skyqueue.sources.tables import Store, read_table
 
+# LCO's next night has begun at this time of day, and APO's has not.
+BETWEEN_ROLLOVERS = Clock(AS_OF.now.replace(hour=15))
+
 
 def _eligible(store: Store, clock: Clock, keep: Sequence[str] = ()) -> DataFrame:
     return nightly.eligible_pairs(store, nightly.placed_requests(store, clock.tonight), keep=keep)
 
 
+def _exported(
+    store: Store, clock: Clock, observatories: Sequence[str] | None, options: nightly.NightlyOptions
+) -> DataFrame:
+    exports = nightly.export_nightly(store, f"{store.folder}/exports", clock, observatories, options)
+    return stack_frames([export.output.read() for export in exports])
+
+
 def export_nightly_targets(
     spark: SparkSession, data_dir: str, clock: Clock = AS_OF, observatories: Sequence[str] | None = None
 ) -> DataFrame:
     """Export each observatory's unfinished targets with their field and brightness flags, and read them back."""
+    return _exported(working_copy(spark, data_dir), clock, observatories, nightly.NightlyOptions(flag_modes=FLAG_MODES))
+
+
+def strict_nightly_targets(
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, observatories: Sequence[str] | None = None
+) -> DataFrame:
+    """The exports under the documented rules: best links only, and no observed, ignored or future requests."""
+    options = nightly.NightlyOptions(best_only=True, strict=True, flag_modes=FLAG_MODES)
+    return _exported(working_copy(spark, data_dir), clock, observatories, options)
+
+
+def export_by_site_night(spark: SparkSession, data_dir: str, clock: Clock = BETWEEN_ROLLOVERS) -> DataFrame:
+    """Each observatory's list for its own night, per design mode, with the offsets that its own optics need."""
     store = working_copy(spark, data_dir)
-    options = nightly.NightlyOptions(flag_modes=FLAG_MODES)
-    exports = nightly.export_nightly(store, f"{store.folder}/exports", clock, observatories, options)
-    return stack_frames([export.table.read() for export in exports])
+    options = nightly.NightlyOptions(by_mode=True, curves=physical_curves(store.read("fiber_optics")))
+    return (
+        _exported(store, clock, None, options)
+        .where("design_mode IS NOT NULL")
+        .select(
+            *("target_id", "catalogid", "design_mode", "observatory", "night", "field_id", "n_done"),
+            *("offset_arcsec", "mag_lim_valid", "bn_valid"),
+        )
+    )
 
 
 def eligible_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:

@@ -31,6 +31,12 @@ NIGHTLY_EXPORTS = f"""
     JOIN ({BRIGHTNESS_FLAGS}) USING (target_id)
     WHERE observatory IN ('APO', 'LCO')"""
 
+STRICT_NIGHTLY_EXPORTS = f"""
+    FROM ({NIGHTLY_EXPORTS})
+    SEMI JOIN (SELECT source_id AS target_id, catalogid FROM catalog_links WHERE origin = 'target' AND best)
+      USING (target_id, catalogid)
+    ANTI JOIN (FROM stored_metadata WHERE observed OR priority = 0 OR observe_from_mjd > 60736) USING (target_id)"""
+
 TARGET_STATUSES = f"""
     WITH eligible AS MATERIALIZED (SELECT DISTINCT target_id FROM {_eligible()})
     SELECT t.target_id,

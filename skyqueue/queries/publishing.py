@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyqueue.frames import stack_frames
 from skyqueue.operators import identities as identity_rules
 from skyqueue.operators.links import matched_objects
-from skyqueue.plans.identities import assign_identities, extend_flat_table, write_delta
+from skyqueue.plans.identities import assign_identities, export_delta, extend_flat_table
 from skyqueue.plans.publish import publish, published_rows
 from skyqueue.plans.transfer import back_up, identity_backup_report
 from skyqueue.queries.snapshot import AS_OF, read_tables, working_copy
@@ -69,10 +69,7 @@ def export_identity_delta(
 ) -> DataFrame:
     """Export a day's identities and their flat rows as CSV; return what was written, with counts of flat rows."""
     store = working_copy(spark, data_dir)
-    identities = store.read("identities")
-    of_the_day = identities.where(F.col("last_updated") == day)
-    flat = identity_rules.flat_rows(identities, store.read("sky_catalog"), only=of_the_day)
-    delta = write_delta(of_the_day, flat, folder or f"{store.folder}/identity_deltas/{day}", overwrite)
+    delta = export_delta(store, day, folder or f"{store.folder}/identity_deltas/{day}", overwrite)
     return identity_rules.with_flat_counts(delta.stacked.read(), delta.flat.read())
 
 

@@ -60,8 +60,8 @@ FLAT_IDENTITIES = f"""
            c.ra AS ra_catalogid, c.decl AS decl_catalogid,
            (count(DISTINCT identity_id) OVER (PARTITION BY catalogid))::INT AS n_associated,
            (dense_rank() OVER (PARTITION BY catalogid ORDER BY identity_id))::INT AS id_rank,
-           3 * (dense_rank() OVER (ORDER BY catalogid,
-           identity_id) - 1) + list_position([21, 25, 31], h.version_id) AS pk
+           ((3 * identity_id::HUGEINT + list_position([21, 25, 31], h.version_id) - 1 + {5 * 2**63}) % {2**64}
+            - {2**63})::BIGINT AS pk
     FROM {HELD_IDS} h LEFT JOIN sky_catalog c USING (catalogid)"""
 
 IDENTITY_DELTA = f"""

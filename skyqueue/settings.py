@@ -69,10 +69,14 @@ class Clock:
         """The UTC date."""
         return self.now.astimezone(timezone.utc).date()
 
+    def night_at(self, site: Observatory) -> int:
+        """The current observing night at a site."""
+        return math.floor(UNIX_EPOCH_MJD + self.now.timestamp() / 86400 + site.night_rollover)
+
     @property
     def tonight(self) -> int:
-        """The current observing night at APO, which both sites plan by."""
-        return math.floor(UNIX_EPOCH_MJD + self.now.timestamp() / 86400 + APO.night_rollover)
+        """The current night for whatever belongs to no site, such as a request's default start: that of APO."""
+        return self.night_at(APO)
 
     @property
     def year(self) -> float:

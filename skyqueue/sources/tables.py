@@ -14,27 +14,28 @@ the same files whatever is written later. Nothing is ever deleted, and a table t
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.frames import empty_frame, project, upsert
-from skyqueue.operators.skew import join_increment
+from skyqueue.frames import empty_frame, project, stack_frames, upsert
+from skyqueue.operators.skew import first_per_key, join_increment
 from skyqueue.schemas import INPUT_TABLES, TABLES, UPSERT_KEYS, Schema, ddl
 from skyqueue.sources import files
-from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.mask_files import read_masks
 
 _PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace|upsert)(?:-(?P<label>.+))?")
 _COMPLETE_MARKER = "_COMPLETE"
 
-# Every pending upsert costs readers a join, so after this many the table is written out whole.
+# Readers have to merge the pending upserts, so after this many the table is written out whole.
 MAX_PENDING_UPSERTS = 8
 
+Check = Callable[[DataFrame], object]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` with the table's declared schema."""
@@ -63,7 +64,6 @@ class Table:
     folder: str
     schema: Schema
     base: str | None = None
-    file_format: Literal["parquet", "csv"] = "parquet"
     key: Sequence[str] = ()
 
     def parts(self) -> list[Part]:
@@ -88,9 +88,11 @@ class Table:
         """The whole table, or only the rows of some of its writes."""
         parts = self._parts_from_base() if parts is None else parts
         rows = self._scan([part for part in parts if part.mode != "upsert"])
-        for changes in (self._scan([part]) for part in parts if part.mode == "upsert"):
-            rows = upsert(rows, changes, changes.select(*self.key))
-        return rows
+        if not (pending := [part for part in parts if part.mode == "upsert"]):
+            return rows
+        changes = stack_frames([self._scan([part]).withColumn("_age", F.lit(-part.number)) for part in pending])
+        latest = first_per_key(changes, self.key, ["_age"]) if len(pending) > 1 else changes
+        return upsert(rows, latest.drop("_age"), changes.select(*self.key))
 
     def read_written(self) -> DataFrame:
         """The rows written to this table, without those of its base."""
@@ -109,9 +111,12 @@ class Table:
         """Append the rows whose integer key the table does not hold yet, and return their number."""
         return self.append(join_increment(rows, self.read().select(*keys), keys, "left_anti"))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make these rows the whole table, and return their number. They may be derived from the table."""
-        return self._write(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> int:
+        """Make these rows the whole table, and return their number. They may be derived from the table.
+
+        ``check`` is given the written rows before they count, and can refuse them by raising.
+        """
+        return self._write(rows, "replace", label, check)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put rows in the place of those with their ``key``, usually without rewriting the others."""
@@ -130,21 +135,17 @@ class Table:
         paths = [files.literal_path(part.path) for part in parts]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        if self.file_format == "csv":
-            return read_dump(self.spark, paths, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> int:
+    def _write(self, rows: DataFrame, mode: str, label: str | None, check: Check | None = None) -> int:
         if label is not None and self.find(label):
             return 0
         number = max((part.number for part in self._attempts()), default=0) + 1
         path = f"{self.folder}/{number:06d}-{mode}" + (f"-{label}" if label else "")
         counter = Observation()
-        counted = project(rows, self.schema).observe(counter, F.count(F.lit(1)).alias("n_rows"))
-        if self.file_format == "csv":
-            write_dump(counted, path)
-        else:
-            counted.write.parquet(path)
+        project(rows, self.schema).observe(counter, F.count(F.lit(1)).alias("n_rows")).write.parquet(path)
+        if check:
+            check(self._scan([Part(number, mode, label, path)]))
         files.create_marker(self.spark, f"{path}/{_COMPLETE_MARKER}")
         return counter.get["n_rows"]
 

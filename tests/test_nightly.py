@@ -8,7 +8,7 @@ from pyarrow import parquet
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.operators.observing import JULIAN_DATE_OF_MJD_ZERO
-from skyqueue.plans.nightly import NightlyOptions, current_export, eligible_pairs, export_nightly, placed_requests
+from skyqueue.plans.nightly import NightlyOptions, current_export, eligible_pairs, export_nightly, placed_tonight
 from skyqueue.settings import Clock
 from tests.builders import (
     CLOCK,
@@ -76,7 +76,7 @@ def test_the_clock():
     ],
 )
 def test_eligibility_at_its_boundaries(store, options, expected):
-    eligible = eligible_pairs(store, placed_requests(store, CLOCK.tonight, options), options)
+    eligible = eligible_pairs(store, placed_tonight(store, CLOCK, options=options), options)
     assert rows_of(eligible, "target_id", "catalogid", "n_done") == expected
 
 
@@ -98,12 +98,18 @@ def test_exports_are_sorted_and_an_empty_one_has_the_full_schema(spark, store, t
 
 def test_a_rerun_replaces_the_export_but_only_once_it_is_complete(spark, store, tmp_path):
     folder, stricter = str(tmp_path / "out"), NightlyOptions(strict=True)
+    with stopped_while_writing("targets_apo_2025-03-01"):
+        export_nightly(store, folder, CLOCK, ["apo"])
+    with pytest.raises(ConfigurationError):
+        current_export(spark, folder, "APO")
     export_nightly(store, folder, CLOCK, ["apo"])
     with stopped_while_writing("targets_apo_2025-03-01"):
         export_nightly(store, folder, CLOCK, ["Apo"], stricter)
     assert parquet.read_table(current_export(spark, folder, "APO")).num_rows == 5
     (export,) = export_nightly(store, folder, CLOCK, ["Apo"], stricter)
-    assert export.table.read().count() == parquet.read_table(current_export(spark, folder, "APO")).num_rows == 4
+    dated = f"{folder}/apo/targets_apo_2025-03-01"
+    assert current_export(spark, folder, "APO") == export.output.path == dated
+    assert spark.read.parquet(dated).count() == parquet.read_table(dated).num_rows == 4
     assert not Path(folder, "lco").exists()
 
 

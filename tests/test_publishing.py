@@ -7,6 +7,7 @@ import pytest
 from skyqueue.errors import ConfigurationError, OutputExistsError
 from skyqueue.plans.identities import IdentityTables, apply_delta, assign_identities, export_delta, extend_flat_table
 from skyqueue.plans.publish import publish, published_rows
+from skyqueue.queries.publishing import export_identity_delta
 from skyqueue.schemas import IDENTITY
 from skyqueue.settings import FIRST_IDENTITY_ID, Carton
 from skyqueue.sources.database import embedded_database
@@ -83,13 +84,26 @@ def test_a_delta_counts_all_current_holders_of_an_id(store, tmp_path):
 def test_an_empty_delta_has_headers_and_an_existing_one_is_kept_unless_overwritten(store, tmp_path):
     folder = tmp_path / "delta"
     delta = export_delta(store, date(2000, 1, 1), str(folder))
-    assert [path.read_text() for path in folder.glob("identity_stacked/*/*.csv")] == [",".join(IDENTITY) + "\n"]
+    assert [path.read_text() for path in folder.glob("identity_stacked/*.csv")] == [",".join(IDENTITY) + "\n"]
     before = sorted(folder.rglob("*"))
     with pytest.raises(OutputExistsError):
         export_delta(store, EARLIER, str(folder))
     assert sorted(folder.rglob("*")) == before
     export_delta(store, EARLIER, str(folder), overwrite=True)
-    assert [table.read().count() for table in delta] == [1, 1]
+    assert [spark.read.csv(output.path, header=True).count() for output in delta] == [1, 1]
+
+
+def test_the_deltas_of_two_days_give_a_replica_no_key_twice(spark, tmp_path):
+    rows = [{"identity_id": n, "catalogid25": -n, "catalogid31": 7, "last_updated": date(2025, 2, n)} for n in (1, 2)]
+    replica = IdentityTables.of_store(Store(spark, str(tmp_path / "replica")))
+    for n in (1, 2):
+        tables_of_the_day = make_store(spark, tmp_path / f"day{n}", identities=rows[:n]).base_dir
+        export_identity_delta(spark, tables_of_the_day, date(2025, 2, n), str(tmp_path / f"delta{n}"))
+        apply_delta(replica, str(tmp_path / f"delta{n}"))
+    assert rows_of(replica.flat.read(), "pk", "identity_id", "version_id") == [
+        *((4, 1, 25), (5, 1, 31)),
+        *((7, 2, 25), (8, 2, 31)),
+    ]
 
 
 @pytest.mark.parametrize("table", ["identities", "flat_identities"])
@@ -102,6 +116,7 @@ def test_a_delta_is_applied_once_however_often_it_is_tried(spark, store, tmp_pat
         apply_delta(replica, folder)
     apply_delta(replica, folder)
     assert apply_delta(replica, folder) == 0
+    extend_flat_table(store)
     assert [rows_of(copy.read()) for copy in replica] == [rows_of(own.read()) for own in IdentityTables.of_store(store)]
 
 

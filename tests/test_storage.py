@@ -6,11 +6,19 @@ import pytest
 
 from skyqueue.errors import ConfigurationError, IntegrityError
 from skyqueue.plans.layout import write_catalog_by_region, write_log_by_night
-from skyqueue.plans.transfer import identity_backup_report, import_dumps, require_faithful, tally
+from skyqueue.plans.transfer import (
+    fetch_live_requests,
+    identity_backup_report,
+    import_dumps,
+    require_faithful,
+    send_registry,
+    tally,
+)
+from skyqueue.runtime import session_settings
 from skyqueue.schemas import CATALOG
 from skyqueue.sources import tables
 from skyqueue.sources.csv_dumps import read_dump, write_dump
-from skyqueue.sources.database import embedded_database
+from skyqueue.sources.database import Database, embedded_database
 from skyqueue.sources.tables import Store, Table
 from tests.builders import NAN, exposure, frame, make_store, request, rows_of, sky_object, stopped_while_writing
 
@@ -116,6 +124,15 @@ def test_a_faulty_catalogue_dump_is_refused(spark, tmp_path, records, message):
     assert table.parts() == []
 
 
+def test_a_large_plain_dump_without_line_breaks_is_shared_between_tasks(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("\n".join([",".join(CATALOG), *(f'{n},"a,b",,,,,,,31' for n in range(3000))]))
+    table = Table(spark, str(tmp_path / "catalog"), CATALOG)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        assert import_dumps(table, [str(tmp_path / "dump.csv")], "catalogid", multi_line=False) == 3000
+    assert len(table.read().inputFiles()) > 3
+    assert rows_of(table.read(), "catalogid", "iauname") == [(n, "a,b") for n in range(3000)]
+
+
 def test_a_backup_that_differs_is_noticed(spark):
     source = frame(spark, "identities", [{"identity_id": 1, "ra": NAN}, {"identity_id": 2, "catalogid21": 7}])
     restored = frame(spark, "identities", [{"identity_id": 1, "ra": NAN}] * 2)
@@ -152,3 +169,14 @@ def test_an_in_process_database_keeps_ids_instants_and_text(spark):
         assert rows_of(database.read_query('SELECT * FROM things WHERE "id" = 1', schema)) == expected[:1]
         database.replace(frame(spark, schema, []), "things")
         assert rows_of(database.read_table("things", schema, split_by="id")) == []
+
+
+def test_names_follow_the_dialect_and_the_database_filters_the_live_requests(spark, capsys):
+    assert [Database(spark, f"jdbc:{kind}:").quoted("id") for kind in ("mysql", "postgresql")] == ["`id`", '"id"']
+    rows = [request(1), request(2, active=False), request(3, observe_until_mjd=9), request(4, observe_until_mjd=10)]
+    with embedded_database(spark) as database:
+        send_registry(database, frame(spark, "stored_targets", rows), frame(spark, "stored_metadata", rows))
+        live = fetch_live_requests(database, 10)
+        assert rows_of(live, "target_id") == [(1,), (4,)]
+        live.explain("formatted")
+    assert "*EqualTo(active,true)" in capsys.readouterr().out
