@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyqueue.schemas import Schema
 
@@ -31,7 +32,9 @@ def stack_frames(frames: Sequence[DataFrame]) -> DataFrame:
 
 def upsert(stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
     """Each changed row replaces the stored row of its key whole, nulls included; other rows stay."""
-    return changes.unionByName(stored.join(changed_keys, changed_keys.columns, "left_anti"))
+    # Unlike an anti-join, an outer one lets a reader's own semi-join move below it, to the scan.
+    marked = stored.join(changed_keys.withColumn("_changed", F.lit(True)), changed_keys.columns, "left")
+    return changes.unionByName(marked.where("_changed IS NULL").drop("_changed"))
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:

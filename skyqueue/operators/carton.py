@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyqueue.functions.values import look_up
 from skyqueue.operators.links import matched_pairs
-from skyqueue.operators.skew import first_per_key, join_hot_keys, join_increment
+from skyqueue.operators.skew import first_per_key, join_increment
 from skyqueue.settings import CATALOG_EPOCH
 
 INSTRUMENT_KEYS = {"BOSS": 0, "APOGEE": 1}
@@ -15,16 +15,18 @@ INSTRUMENT_KEYS = {"BOSS": 0, "APOGEE": 1}
 _PUBLISHED_TERMS = ("priority", "lambda_eff", "delta_ra", "delta_dec", "inertial", "can_offset")
 
 
-def select_carton(requests: DataFrame, links: DataFrame, catalog: DataFrame, published: DataFrame) -> DataFrame:
+def select_carton(
+    targets: DataFrame, metadata: DataFrame, links: DataFrame, catalog: DataFrame, published: DataFrame
+) -> DataFrame:
     """The matched objects whose ``catalogid`` is not in ``published``, each with its most important request.
 
-    The highest priority wins, then the lowest ``target_id``. Astrometry is the catalogue's.
+    The highest priority wins, then the lowest ``target_id``. Astrometry is the catalogue's. Published objects
+    are removed first, so the rest of the work follows the size of what is new.
     """
-    wishes = requests.select(
-        "target_id", look_up("fiber_type", INSTRUMENT_KEYS).alias("instrument_pk"), *_PUBLISHED_TERMS
-    )
-    candidates = join_hot_keys(matched_pairs(links), wishes, "target_id")
-    objects = catalog.select("catalogid", "ra", "decl", "pmra", "pmdec", "parallax")
+    candidates = matched_pairs(links).join(published.select("catalogid"), "catalogid", "left_anti")
+    instruments = targets.select("target_id", look_up("fiber_type", INSTRUMENT_KEYS).alias("instrument_pk"))
+    for terms in (instruments, metadata.select("target_id", *_PUBLISHED_TERMS)):
+        candidates = join_increment(candidates, terms, "target_id")
     representatives = first_per_key(candidates, ["catalogid"], [F.desc_nulls_last("priority"), "target_id"])
-    unpublished = representatives.join(published.select("catalogid"), "catalogid", "left_anti")
-    return join_increment(unpublished, objects, "catalogid").withColumn("epoch", F.lit(CATALOG_EPOCH))
+    objects = catalog.select("catalogid", "ra", "decl", "pmra", "pmdec", "parallax")
+    return join_increment(representatives, objects, "catalogid").withColumn("epoch", F.lit(CATALOG_EPOCH))

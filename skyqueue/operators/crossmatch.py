@@ -34,8 +34,8 @@ PHASE_NAMES = {SURVEY_KEY_PHASE: "survey_key", POSITION_PHASE: "position", NEW_O
 
 
 def unmatched_targets(targets: DataFrame, links: DataFrame) -> DataFrame:
-    """The targets without a best current link to an object."""
-    return targets.join(best_links(target_links(links)).select("target_id").distinct(), "target_id", "left_anti")
+    """The targets without a best current link to an object among these :func:`target_links`."""
+    return targets.join(best_links(links).select("target_id").distinct(), "target_id", "left_anti")
 
 
 def explain_unmatched(targets: DataFrame, links: DataFrame) -> DataFrame:
@@ -114,10 +114,11 @@ def audit_identifiers(
     )
 
 
-def cone_candidates(targets: DataFrame, catalog: DataFrame, radius_arcsec: float) -> DataFrame:
+def cone_candidates(targets: Sized, catalog: DataFrame, radius_arcsec: float) -> DataFrame:
     """Every current object within the radius of each target; the nearest, then lowest id, is ``best``."""
     objects = current_objects(catalog).select("catalogid", "ra", "decl")
-    pairs = all_within(targets.select("target_id", "ra", "decl"), objects, "catalogid", radius_arcsec)
+    points = targets.subset(targets.rows.select("target_id", "ra", "decl"))
+    pairs = all_within(points, objects, "catalogid", radius_arcsec)
     return pairs.selectExpr("target_id", "catalogid", "distance", "is_nearest AS best", "n_candidates")
 
 
@@ -146,12 +147,12 @@ def match_targets(
     catalog: DataFrame,
     plan: MatchPlan = MatchPlan(),
 ) -> DataFrame:
-    """The new links of all unmatched targets. Each step sees only the targets that the earlier ones left.
+    """The new links of targets that have none. Each step sees only the targets that the earlier ones left.
 
     The steps are: the submitted catalogue id or identity; a survey key; every object within the plan's
     radius; and a new catalogue id. The last two need a valid position.
     """
-    unmatched = unmatched_targets(targets, links).withColumn("has_position", valid_position())
+    unmatched = targets.withColumn("has_position", valid_position())
     if plan.use_motion:
         unmatched = propagate_positions(unmatched, CATALOG_EPOCH)
     pending = materialize_sized(unmatched.select("target_id", "has_position", "ra", "decl", *IDENTIFIERS))
@@ -166,7 +167,7 @@ def match_targets(
     )
     resolved = materialize(identified)
     unresolved = resolved.where("catalogid IS NULL AND has_position")
-    nearby = materialize(cone_candidates(unresolved, catalog, plan.radius_arcsec))
+    nearby = cone_candidates(pending.subset(unresolved), catalog, plan.radius_arcsec)
     alone = unresolved.join(nearby.where("best").select("target_id"), "target_id", "left_anti")
     matches = stack_frames(
         [
@@ -187,7 +188,7 @@ def link_rows(matches: DataFrame) -> DataFrame:
 def minted_catalog_rows(matches: DataFrame, targets: DataFrame) -> DataFrame:
     """The catalogue rows for the ids that were minted, each at its target's position."""
     minted = matches.where(f"added_by_phase = {NEW_OBJECT_PHASE}").select("target_id", "catalogid", "version_id")
-    rows = minted.join(targets.drop("catalogid"), "target_id")
+    rows = join_increment(minted, targets.select("target_id", "ra", "decl", "pmra", "pmdec", "parallax"), "target_id")
     return pad(rows.withColumn("lead_table", F.lit(TARGET_ORIGIN)), CATALOG)
 
 

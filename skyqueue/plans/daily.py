@@ -8,22 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyqueue.functions.sphere import valid_position
 from skyqueue.operators.identities import lowest_identity_per_object
-from skyqueue.operators.links import TARGET_ORIGIN, lowest_object_per_source
+from skyqueue.operators.links import TARGET_ORIGIN, best_links, lowest_object_per_source, target_links
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.plans.identities import IdentityTables, apply_delta, assign_identities, export_delta
+from skyqueue.plans.identities import IdentityTables, add_identities, missing_identities, sync_replicas
 from skyqueue.plans.load import LoadOptions, LoadReport, load_submissions, registry_rows
 from skyqueue.plans.match import crossmatch
 from skyqueue.plans.nightly import Export, NightlyOptions, export_nightly
 from skyqueue.plans.publish import publish
-from skyqueue.runtime import run_together
+from skyqueue.runtime import materialize_sized, run_together
 from skyqueue.settings import Carton, Clock, MatchPlan
-from skyqueue.sources.inbox import FileReport, read_submissions
+from skyqueue.sources.inbox import read_submissions
 from skyqueue.sources.tables import Store
 
 
@@ -43,7 +43,7 @@ class IntakeOptions:
 class IntakeReport:
     """What each stage did. ``load`` is None if there were no files."""
 
-    skipped_files: Sequence[FileReport] = ()
+    skipped_files: DataFrame | None = None
     load: LoadReport | None = None
     n_links: int = 0
     n_published: int = 0
@@ -57,18 +57,34 @@ class DailyReport:
     delta_folder: str
 
 
-def match_and_publish(store: Store, clock: Clock, options: IntakeOptions = IntakeOptions()) -> IntakeReport:
-    """Cross-match the stored targets, then publish them and give their objects identities."""
+def match_and_publish(
+    store: Store, clock: Clock, options: IntakeOptions = IntakeOptions(), arrived: DataFrame | None = None
+) -> IntakeReport:
+    """Cross-match the stored targets, then publish them and give their objects identities.
+
+    If all that was done before, pass the targets that have ``arrived`` since. Each stage is then driven by their
+    ids or their objects, and the stored tables are only scanned for those.
+    """
     if not options.match:
         return IntakeReport()
-    report = IntakeReport(n_links=crossmatch(store, options.match_plan).n_links)
+    candidates = objects = None
+    if arrived is not None:
+        # Only a target without a valid position can have been left unmatched.
+        leftovers = store.read("stored_targets").where(~valid_position())
+        candidates = materialize_sized(arrived.select("target_id").union(leftovers.select("target_id")))
+    report = IntakeReport(n_links=crossmatch(store, options.match_plan, candidates=candidates).n_links)
     if not options.publish:
         return report
-    # The two read the same links and write different tables.
-    n_published, n_identities = run_together(
-        store.spark, lambda: publish(store, clock, options.carton), lambda: assign_identities(store, clock)
+    if candidates is not None:
+        links = candidates.narrow_down(best_links(target_links(store.read("catalog_links"))), "target_id")
+        objects = materialize_sized(links.select("catalogid").distinct())
+    # The identities are worked out during the publication, but stored only once that has succeeded.
+    n_published, identities = run_together(
+        store.spark,
+        lambda: publish(store, clock, options.carton, objects=objects),
+        lambda: missing_identities(store, clock, objects),
     )
-    return replace(report, n_published=n_published, n_identities=n_identities)
+    return replace(report, n_published=n_published, n_identities=add_identities(store, identities))
 
 
 def process_files(
@@ -76,7 +92,7 @@ def process_files(
 ) -> IntakeReport:
     """Take request files or folders through the whole intake. With no files, matching and publishing still run."""
     inbox = read_submissions(store.spark, paths, options.skip_bad_files)
-    loaded = load_submissions(store, inbox.rows, clock, options.load) if inbox.reports else None
+    loaded = load_submissions(store, inbox.rows, clock, options.load) if inbox.n_files else None
     return replace(match_and_publish(store, clock, options), skipped_files=inbox.skipped, load=loaded)
 
 
@@ -92,9 +108,7 @@ def run_day(
     """Process the inbox, export each observatory's list, export the day's identities and send them to the replicas."""
     processed = process_files(store, [inbox], clock, intake)
     exports = export_nightly(store, f"{output_folder}/targets", clock, options=nightly)
-    delta_folder = f"{output_folder}/identity_deltas/{clock.today}"
-    export_delta(store, clock.today, delta_folder, overwrite=True)
-    run_together(store.spark, *(partial(apply_delta, replica, delta_folder) for replica in replicas))
+    (delta_folder,) = sync_replicas(store, [clock.today], f"{output_folder}/identity_deltas", replicas)
     return DailyReport(processed, exports, delta_folder)
 
 

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyqueue.operators.crossmatch import link_rows, match_targets, minted_catalog_rows
-from skyqueue.runtime import materialize_measuring, run_together
+from skyqueue.operators.crossmatch import link_rows, match_targets, minted_catalog_rows, unmatched_targets
+from skyqueue.operators.links import target_links
+from skyqueue.runtime import Sized, materialize_measuring, run_together
 from skyqueue.settings import MatchPlan
 from skyqueue.sources.tables import Store
 
@@ -22,23 +23,25 @@ class MatchResult(NamedTuple):
     n_links: int
 
 
-def crossmatch(store: Store, plan: MatchPlan = MatchPlan(), dry_run: bool = False) -> MatchResult:
+def crossmatch(
+    store: Store, plan: MatchPlan = MatchPlan(), dry_run: bool = False, candidates: Sized | None = None
+) -> MatchResult:
     """Link every unmatched target and return the new links. A dry run writes nothing to the store.
 
+    ``candidates`` names the only targets that can be unmatched, so that the others are not compared with the links.
+
     A match changes two tables, and neither order of writing them is safe alone: with the new objects stored
     but not their links, a restart would match the targets to them by position. So the outcome is first
     written whole to the table ``matches``, and every run starts by finishing the previous one from there.
     """
     if not dry_run:
         _apply_recorded_matches(store)
-    found = match_targets(
-        store.read("stored_targets"),
-        store.read("catalog_links"),
-        store.read("identities"),
-        store.read("survey_sources"),
-        store.read("sky_catalog"),
-        plan,
-    )
+    targets, links = store.read("stored_targets"), store.read("catalog_links")
+    known = target_links(links)
+    if candidates is not None:
+        targets, known = (candidates.narrow_down(table, "target_id") for table in (targets, known))
+    tables = map(store.read, ("identities", "survey_sources", "sky_catalog"))
+    found = match_targets(unmatched_targets(targets, known), links, *tables, plan)
     if dry_run:
         return MatchResult(*materialize_measuring(found, F.count("*")))
     n_links = store.table("matches").replace(found)

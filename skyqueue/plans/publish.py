@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from skyqueue.frames import literal_frame
 from skyqueue.operators.carton import select_carton
 from skyqueue.operators.numbering import greatest, number_rows
-from skyqueue.operators.registry import requests_of
-from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import run_together
+from skyqueue.operators.skew import join_increment
+from skyqueue.runtime import Sized, run_together
 from skyqueue.schemas import CARTON, CARTON_MAGNITUDE
 from skyqueue.settings import Carton, Clock
 from skyqueue.sources.tables import Store
@@ -31,29 +30,40 @@ def _carton_key(store: Store, carton: Carton, clock: Clock) -> int:
     return key
 
 
-def publish(store: Store, clock: Clock, carton: Carton = Carton(), targets: DataFrame | None = None) -> int:
+def publish(
+    store: Store,
+    clock: Clock,
+    carton: Carton = Carton(),
+    targets: DataFrame | None = None,
+    objects: Sized | None = None,
+) -> int:
     """Append the matched objects that the carton lacks, and return their number.
 
-    ``targets`` narrows the candidates to some of the stored targets. Published rows and keys never change.
-    Each table gets only what it lacks, parents first, so a restart at any point completes the publication.
+    ``targets`` narrows the candidates to some of the stored targets, and ``objects`` names the only ones that can
+    be missing. Published rows and keys never change. Each table gets only what it lacks, parents first, so a
+    restart at any point completes the publication.
     """
     published, members, magnitudes = (store.table(f"carton_{name}") for name in ("targets", "members", "magnitudes"))
     carton_pk = _carton_key(store, carton, clock)
     target_keys, all_members = published.read().select("target_pk", "catalogid"), members.read()
     own_members = all_members.where(F.col("carton_pk") == carton_pk)
-    last_target, last_member, last_run = run_together(
+    last_target, last_member, last_run, last_with_magnitudes = run_together(
         store.spark,
         lambda: greatest(target_keys, "target_pk", default=0),
         lambda: greatest(all_members, "member_pk", default=0),
         lambda: greatest(own_members, "run_no", default=0),
+        lambda: greatest(magnitudes.read(), "member_pk", default=0),
     )
 
-    metadata = store.read("stored_metadata")
+    metadata, links = store.read("stored_metadata"), store.read("catalog_links")
+    if objects is not None:
+        links, target_keys = (objects.narrow_down(table, "catalogid") for table in (links, target_keys))
     selection = select_carton(
-        requests_of(store.read("stored_targets") if targets is None else targets, metadata),
-        store.read("catalog_links"),
+        store.read("stored_targets") if targets is None else targets,
+        metadata,
+        links,
         store.read("sky_catalog"),
-        published=target_keys.join(own_members, "target_pk", "left_semi"),
+        published=join_increment(target_keys, own_members.select("target_pk"), "target_pk", "left_semi"),
     )
     additions = number_rows(selection.join(target_keys, "catalogid", "left"), ["catalogid"], "number")
     if additions.n_rows:
@@ -69,9 +79,9 @@ def publish(store: Store, clock: Clock, carton: Carton = Carton(), targets: Data
         published.append(keyed.where("is_new_target"))
         members.append(keyed)
 
-    bare = members.read().select("member_pk", "target_id").join(magnitudes.read(), "member_pk", "left_anti")
+    bare = members.read().select("member_pk", "target_id").where(F.col("member_pk") > last_with_magnitudes)
     photometry = metadata.select("target_id", *(name for name in CARTON_MAGNITUDE if name != "member_pk"))
-    magnitudes.append(join_hot_keys(bare, photometry, "target_id", "left"))
+    magnitudes.append(join_increment(bare, photometry, "target_id", "left"))
     logger.info("Published %d targets in carton %s", additions.n_rows, carton.name)
     return additions.n_rows
 

@@ -15,8 +15,8 @@ from skyqueue.frames import stack_frames
 from skyqueue.operators.links import matched_pairs
 from skyqueue.operators.numbering import greatest
 from skyqueue.operators.observing import OBJECT_AT_SITE, exposures
-from skyqueue.operators.skew import join_hot_keys, top_per_key
-from skyqueue.runtime import Sized, materialize_sized
+from skyqueue.operators.skew import join_hot_keys, join_increment, top_per_key
+from skyqueue.runtime import Sized, materialize_sized, session_settings
 from skyqueue.schemas import FIBER_ASSIGNMENT
 from skyqueue.sources.tables import Store
 from skyqueue.streaming.arrivals import Arrivals, start_job
@@ -56,15 +56,20 @@ def _progress_in(log: DataFrame, requests: Sized, most_exposures: int) -> DataFr
             F.expr("sort_array(collect_list(if(place <= n_needed, epoch, NULL))) AS earliest"),
         )
     )
-    per_request = join_hot_keys(requests.rows, per_start, start)
+    per_request = join_increment(per_start, requests.rows, start)
     return per_request.withColumn("earliest", F.expr("slice(earliest, 1, n_exposures)"))
 
 
 def advance(progress: DataFrame, log: DataFrame, requests: Sized, most_exposures: int) -> DataFrame:
-    """The rows of the progress table that a further piece of the log changes. Pieces may come in any order."""
-    gained = _progress_in(log, requests, most_exposures).withColumn("changed", F.lit(True))
+    """The rows of the progress table that a further piece of the log changes. Pieces may come in any order.
+
+    The progress table is only scanned for the targets that the piece touches.
+    """
+    # Spark only cuts a ranking short before the shuffle if its limit is below this threshold.
+    with session_settings(log.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": most_exposures + 1}):
+        gained = materialize_sized(_progress_in(log, requests, most_exposures))
     merged = (
-        stack_frames([progress, gained])
+        stack_frames([gained.rows.withColumn("changed", F.lit(True)), gained.narrow_down(progress, "target_id")])
         .groupBy(*_REQUEST_AT_SITE)
         .agg(
             F.expr("max(n_exposures) AS n_exposures"),
@@ -89,7 +94,4 @@ def start_completion(store: Store, arrivals: Arrivals) -> StreamingQuery:
     def handle(batch: DataFrame, label: str) -> None:
         table.upsert(advance(table.read(), batch, requests, most_exposures), label)
 
-    stream = arrivals.read(store.spark, FIBER_ASSIGNMENT)
-    # Spark only cuts a ranking short before the shuffle if its limit is below this threshold.
-    settings = {"spark.sql.optimizer.windowGroupLimitThreshold": most_exposures + 1}
-    return start_job("completion", stream, store, arrivals, handle, settings=settings)
+    return start_job("completion", arrivals.read(store.spark, FIBER_ASSIGNMENT), store, arrivals, handle)

@@ -2,7 +2,7 @@
 
 The state is the table ``leading_versions``: the versions of each request that were its latest when they
 arrived. A late file is compared with it, so nothing needs a watermark and nothing is dropped for lateness.
-Loading a small batch only scans the stored tables for its ids, and writes no more than its own rows.
+A small batch only scans the stored tables for its ids, and writes no more than its own rows.
 """
 
 from __future__ import annotations
@@ -32,12 +32,15 @@ def not_superseded(batch: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock, options: IntakeOptions) -> None:
-    """Take one batch of submissions through the intake. Doing so again changes nothing."""
+    """Take one batch of submissions through the intake. Doing so again changes nothing.
+
+    The first batch also matches and publishes whatever the store held before; later ones only what they bring.
+    """
     versions = store.table("leading_versions")
     batch, invalid = accept(submissions, clock, options.load)
     accepted = materialize_sized(batch)
     leading = materialize(not_superseded(accepted.rows, accepted.narrow_down(versions.read(), "target_id")))
-    screened, _ = screen_batch(store, leading, clock, options.load.screening)
+    screened, _ = screen_batch(store, leading, clock, options.load)
     kept = accepted.subset(screened.where("NOT discarded"))
     run_together(
         store.spark,
@@ -45,7 +48,8 @@ def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock
         lambda: store.table("quarantine").append(invalid.unionByName(discarded_rows(screened)), label),
         lambda: write_batch(store, kept, clock, options.load.update_existing, rewrite=False),
     )
-    match_and_publish(store, clock, options)
+    is_first = versions.parts()[0].label == label
+    match_and_publish(store, clock, options, arrived=None if is_first else kept.rows)
 
 
 def start_intake(
@@ -67,7 +71,8 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Like :func:`start_intake`, for request files as senders write them: CSV or Parquet, in any layout.
 
-    The stream carries only the names of new files, and each batch reads them as the daily run would.
+    The stream carries only the names of new files, and each batch reads them as the daily run would. Spark's
+    file stream does not report names that start with ``_`` or ``.``, which it takes for uploads in progress.
     """
 
     def handle(listing: DataFrame, label: str) -> None:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyarrow import csv, parquet
 
+from skyqueue.runtime import session_settings
 from skyqueue.schemas import SUBMISSION, TABLES
 from skyqueue.settings import FIRST_IDENTITY_ID, MatchPlan
 from skyqueue.streaming.arrivals import Arrivals
@@ -27,6 +28,7 @@ from tests.builders import (
     sky_object,
     stopped_while_writing,
 )
+from tests.plans import recorded_plans, tables_shuffled_whole
 
 
 @pytest.fixture
@@ -80,6 +82,32 @@ def test_a_replayed_intake_reissues_no_id_and_a_discarded_target_stays_out(spark
     assert rows_of(store.read("quarantine"), "target_id", "reason") == [(3, "magnitude_limit")]
 
 
+def test_a_later_batch_shuffles_no_whole_stored_table(spark, tmp_path, arrivals, as_on_a_cluster):
+    store = make_store(
+        spark,
+        tmp_path,
+        stored_targets=[request(1), request(2, ra=NAN, identity_id=FIRST_IDENTITY_ID)],
+        stored_metadata=[request(1), request(2)],
+        design_modes=[design_mode("dark_a")],
+        **dict.fromkeys(("catalog_links", "identities", "flat_identities"), ()),
+        **dict.fromkeys(("carton_targets", "carton_members", "carton_magnitudes"), ()),
+    )
+    shuffled = []
+    for target_id in (3, 4):
+        arrival = arrow_table(TABLES["submissions"], [request(target_id, gaia_dr3_source_id=7)])
+        parquet.write_table(arrival, Path(arrivals.folder, f"{target_id}.parquet"))
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded_plans(spark) as plans:
+            start_intake(store, arrivals, CLOCK).awaitTermination()
+        shuffled.append(set().union(*map(tables_shuffled_whole, plans)))
+    assert "stored_targets" in shuffled[0] and shuffled[1] == set()
+    new = MatchPlan().first_id
+    assert rows_of(store.read("catalog_links"), "source_id", "catalogid") == [
+        *((1, new), (2, new)),
+        *((3, new + 1), (4, new + 2)),
+    ]
+    assert rows_of(store.read("carton_members"), "target_id", "run_no") == [(1, 1), (3, 1), (4, 2)]
+
+
 def test_request_files_of_any_layout_are_loaded_as_they_arrive(spark, tmp_path, arrivals, caplog):
     store, inbox = make_store(spark, tmp_path), Path(arrivals.folder)
     parquet.write_table(arrow_table(SUBMISSION, [request(1, priority=1), request(2, priority=1)]), inbox / "b.parquet")
@@ -140,3 +168,14 @@ def test_a_late_exposure_moves_the_completion_earlier(spark, tmp_path, arrivals)
         (1, "LCO", 1, 60510.5, None),
         (2, "APO", 3, 60700.3, None),
     ]
+
+
+def test_exposures_are_cut_short_before_the_shuffle_however_many_are_wanted(spark, tmp_path, arrivals):
+    requests = [request(1, observe_from_mjd=60500, n_exposures=2000)]
+    store = make_store(spark, tmp_path, stored_metadata=requests, catalog_links=[link(1, 101)], request_progress=())
+    log = arrow_table(TABLES["fiber_assignments"], [exposure(101, 60600.5)])
+    parquet.write_table(log, Path(arrivals.folder, "log.parquet"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded_plans(spark) as plans:
+        start_completion(store, arrivals).awaitTermination()
+    assert any("WindowGroupLimit" in plan and "row_number(), 2000, Partial" in plan for plan in plans)
+    assert not any("request_progress" in tables_shuffled_whole(plan) for plan in plans)
