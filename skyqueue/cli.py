@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
 from skyqueue.errors import SkyQueueError
+from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves, physical_curves
 from skyqueue.operators.masks import mask_pixels
 from skyqueue.plans import daily, identities, nightly, transfer, validate
 from skyqueue.plans.load import LoadOptions
+from skyqueue.plans.repair import repair
 from skyqueue.runtime import build_session
 from skyqueue.schemas import TABLES
 from skyqueue.settings import FIELD_PLAN, Clock
@@ -33,13 +36,35 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store, args.base_tables, args.masks)
 
 
-def _intake_options(args: argparse.Namespace) -> daily.IntakeOptions:
-    load = LoadOptions(strict=args.strict, prefilter=args.prefilter, screening=args.screening, normalize=args.normalize)
+def _curves(store: Store, args: argparse.Namespace) -> OffsetCurves:
+    curves = physical_curves(store.read("fiber_optics")) if args.site_optics else STANDARD_CURVES
+    return replace(curves, max_offset=args.max_offset)
+
+
+def _intake_options(store: Store, args: argparse.Namespace) -> daily.IntakeOptions:
+    load = LoadOptions(
+        strict=args.strict,
+        prefilter=args.prefilter,
+        screening=args.screening,
+        normalize=args.normalize,
+        curves=_curves(store, args),
+        field_plan=args.field_plan,
+    )
     return daily.IntakeOptions(skip_bad_files=args.skip_bad_files, load=load, match=args.match, publish=args.publish)
 
 
-def _nightly_options(args: argparse.Namespace) -> nightly.NightlyOptions:
-    return nightly.NightlyOptions(field_plan=args.field_plan, best_only=args.best_only, strict=args.honor_holds)
+def _nightly_options(store: Store, args: argparse.Namespace) -> nightly.NightlyOptions:
+    return nightly.NightlyOptions(
+        field_plan=args.field_plan,
+        best_only=args.best_only,
+        strict=args.honor_holds,
+        by_mode=args.by_mode,
+        curves=_curves(store, args),
+    )
+
+
+def _replicas(spark: SparkSession, args: argparse.Namespace) -> list[identities.IdentityTables]:
+    return [identities.IdentityTables.at(spark, address) for address in args.replica]
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,18 +74,20 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load request files, cross-match, publish and assign identities."""
-    daily.process_files(_store(spark, args), args.paths, args.now, _intake_options(args))
+    store = _store(spark, args)
+    daily.process_files(store, args.paths, args.now, _intake_options(store, args))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process each file of an inbox once, as it arrives."""
-    arrivals, clock = Arrivals(args.inbox, interval=args.interval), None if args.interval else args.now
-    watch_inbox(_store(spark, args), arrivals, clock, _intake_options(args)).awaitTermination()
+    store, arrivals = _store(spark, args), Arrivals(args.inbox, interval=args.interval)
+    watch_inbox(store, arrivals, None if args.interval else args.now, _intake_options(store, args)).awaitTermination()
 
 
 def _export_targets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export tonight's list per observatory."""
-    nightly.export_nightly(_store(spark, args), args.output, args.now, args.observatory, _nightly_options(args))
+    store = _store(spark, args)
+    nightly.export_nightly(store, args.output, args.now, args.observatory, _nightly_options(store, args))
 
 
 def _export_identities(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +95,17 @@ def _export_identities(spark: SparkSession, args: argparse.Namespace) -> None:
     identities.export_delta(_store(spark, args), args.day or args.now.today, args.output, args.overwrite)
 
 
+def _sync_replicas(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring replicas up to date from the identity deltas of the past days."""
+    days = [args.since + timedelta(days=number) for number in range((args.now.today - args.since).days + 1)]
+    identities.sync_replicas(_store(spark, args), days, args.output, _replicas(spark, args))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend orphaned metadata and broken links, keeping what is removed."""
+    repair(_store(spark, args))
+
+
 def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Back up the identity tables as CSV and verify the backups."""
     transfer.require_faithful(transfer.back_up(_store(spark, args), args.output, suffix=f"{args.now.today:%Y%m%d}"))
@@ -76,7 +114,7 @@ def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a table of the store by plain or gzipped CSV dumps."""
     table = _store(spark, args).table(args.table)
-    logger.info("Imported %d rows", transfer.import_dumps(table, args.paths, args.key))
+    logger.info("Imported %d rows", transfer.import_dumps(table, args.paths, args.key, args.multi_line))
 
 
 def _build_masks(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,13 +125,13 @@ def _build_masks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the inbox, export the lists and update the replicas."""
-    replicas = [identities.IdentityTables.of_store(Store(spark, folder)) for folder in args.replica]
-    options = _intake_options(args), _nightly_options(args)
-    daily.run_day(_store(spark, args), args.inbox, args.output, args.now, replicas, *options)
+    store = _store(spark, args)
+    options = _intake_options(store, args), _nightly_options(store, args)
+    daily.run_day(store, args.inbox, args.output, args.now, _replicas(spark, args), *options)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    tables, output, intake, listing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables, output, sites, intake, listing, replicas = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     tables.add_argument("--store", required=True, help="folder that the tables are written under")
     tables.add_argument("--base-tables", help="read-only folder of NAME.parquet tables to start from")
     tables.add_argument("--masks", help="folder of bright-neighbour mask files, instead of the table bright_masks")
@@ -109,7 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     intake.add_argument(
         "--screening", choices=("discard", "error", "off"), default="discard", help="for bright targets"
     )
-    listing.add_argument("--field-plan", default=FIELD_PLAN, help="plan whose fields the targets are placed in")
+    sites.add_argument("--field-plan", default=FIELD_PLAN, help="plan whose fields the targets are placed in")
+    sites.add_argument("--site-optics", action="store_true", help="solve fibre offsets from the table fiber_optics")
+    sites.add_argument("--max-offset", type=float, help="largest fibre offset in arcsec; no limit by default")
+    replicas.add_argument("--replica", action="append", default=[], help="store folder or JDBC URL; may be repeated")
+    listing.add_argument("--by-mode", action="store_true", help="list a row per design mode, with its offset")
     listing.add_argument("--best-only", action="store_true", help="list a target only under its best link")
     listing.add_argument("--honor-holds", action="store_true", help="omit observed, ignored and future requests")
 
@@ -124,24 +166,29 @@ def build_parser() -> argparse.ArgumentParser:
     checking = command("validate", _validate)
     checking.add_argument("paths", nargs="+", help="request files or folders")
     checking.add_argument("--cast", action="store_true", help="cast columns to the submission types first")
-    command("process", _process, tables, intake).add_argument("paths", nargs="*", help="request files or folders")
-    watching = command("watch", _watch, tables, intake)
+    command("process", _process, tables, sites, intake).add_argument("paths", nargs="*", help="files or folders")
+    watching = command("watch", _watch, tables, sites, intake)
     watching.add_argument("inbox", help="folder of request files")
     watching.add_argument("--interval", help="keep watching this often, e.g. '1 minute', by the present time")
-    targets = command("export-targets", _export_targets, tables, output, listing)
+    targets = command("export-targets", _export_targets, tables, output, sites, listing)
     targets.add_argument("--observatory", action="append", help="may be repeated; all by default")
     delta = command("export-identities", _export_identities, tables, output)
     delta.add_argument("--day", type=date.fromisoformat, help="today by default")
     delta.add_argument("--overwrite", action="store_true", help="supersede an existing export")
+    syncing = command("sync-replicas", _sync_replicas, tables, output, replicas)
+    syncing.add_argument("--since", type=date.fromisoformat, required=True, help="first day that a replica may lack")
+    command("repair", _repair, tables)
     command("backup", _backup, tables, output)
     importing = command("import-table", _import_table, tables)
     importing.add_argument("table", choices=sorted(TABLES), metavar="table", help="name of the table")
     importing.add_argument("paths", nargs="+", help="CSV files or folders")
     importing.add_argument("--key", help="column that must be filled and unique")
+    importing.add_argument(
+        "--multi-line", action=argparse.BooleanOptionalAction, help="text may hold line breaks, so files cannot split"
+    )
     command("build-masks", _build_masks, tables, output)
-    whole_day = command("daily", _daily, tables, output, intake, listing)
+    whole_day = command("daily", _daily, tables, output, sites, intake, listing, replicas)
     whole_day.add_argument("inbox", help="folder of request files")
-    whole_day.add_argument("--replica", action="append", default=[], help="store folder of a replica; may be repeated")
     return parser
 
 

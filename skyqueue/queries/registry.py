@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyqueue.functions.values import first_that_holds
 from skyqueue.operators import registry
 from skyqueue.operators.brightness import screen
+from skyqueue.operators.light_loss import physical_curves
 from skyqueue.operators.submissions import accepted_batch
 from skyqueue.plans.load import LoadOptions, load_submissions, rebuild_registry, registry_rows
+from skyqueue.plans.repair import repair
 from skyqueue.plans.transfer import fetch_live_requests, send_registry
 from skyqueue.queries.snapshot import AS_OF, read_tables, working_copy
 from skyqueue.runtime import materialize, run_together
 from skyqueue.schemas import SUBMISSION
-from skyqueue.settings import Clock
+from skyqueue.settings import FIELD_PLAN, Clock
 from skyqueue.sources.database import Database, embedded_database
 
 _STORED_COLUMNS = (*SUBMISSION, "added_date", "last_modified_date")
@@ -27,6 +31,30 @@ def load_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF, stric
     return registry.with_load_action(registry_rows(store), report.loaded).selectExpr(*_STORED_COLUMNS, "action")
 
 
+def load_screened_by_site(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock = AS_OF,
+    field_plan: str = FIELD_PLAN,
+    optics: DataFrame | None = None,
+    screening: Literal["discard", "error"] = "discard",
+) -> DataFrame:
+    """Load the submissions that pass at their own observatory, and return what happened to each.
+
+    Offsets follow from the ``optics``, by default the table ``fiber_optics``.
+    """
+    store = working_copy(spark, data_dir)
+    curves = physical_curves(store.read("fiber_optics") if optics is None else optics)
+    options = LoadOptions(screening=screening, curves=curves, field_plan=field_plan)
+    verdicts = load_submissions(store, store.read("submissions"), clock, options).screened.drop("priority")
+    afterwards = registry_rows(store, orphans=True).select("target_id", "is_new", "priority", "last_modified_date")
+    action = first_that_holds([("discarded", "discarded"), ("inserted", "is_new")], otherwise="updated")
+    return verdicts.join(afterwards, "target_id", "left").select(
+        *("target_id", "observatory", "n_offset_modes", "n_magnitude_failures", "n_neighbour_failures"),
+        *(action.alias("action"), "priority", "last_modified_date"),
+    )
+
+
 def insert_new_targets(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """Load only the targets that are not stored yet, and return them as written."""
     store = working_copy(spark, data_dir)
@@ -60,6 +88,12 @@ def check_registry_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.integrity_problems(targets, metadata, links, catalog)
 
 
+def repair_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove orphaned metadata and broken links, merge repeated links, and return the targets' links afterwards."""
+    mended = repair(working_copy(spark, data_dir)).links
+    return mended.selectExpr("source_id AS target_id", "catalogid", "version_id", "best", "n_merged", "demoted")
+
+
 def summarize_load(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """A receipt per file: its rows that are invalid, superseded, discarded, updated and inserted."""
     submissions, targets, design_modes, masks = read_tables(

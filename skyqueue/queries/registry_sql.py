@@ -2,6 +2,7 @@
 
 from skyqueue.queries.brightness_sql import screened
 from skyqueue.queries.intake_sql import BATCH, IS_VALID, SUBMISSION_COLUMNS
+from skyqueue.queries.sphere_sql import degrees_apart, valid
 from skyqueue.schemas import FIXED_COLUMNS, METADATA_COLUMNS
 
 _NOW = "TIMESTAMPTZ '2025-03-01 20:00:00+00'"
@@ -68,6 +69,22 @@ INTEGRITY_PROBLEMS = """
     UNION SELECT target_id, 'several_best_links' FROM links WHERE best AND version_id = 31
           GROUP BY target_id HAVING count(DISTINCT catalogid) > 1"""
 
+REPAIRED_LINKS = f"""
+    WITH merged AS (
+        SELECT t.target_id, l.catalogid, l.version_id, bool_or(best IS TRUE) AS was_best, count(*) AS n_merged,
+               min(if({valid("t.ra", "t.decl")} AND {valid("c.ra", "c.decl")},
+                      {degrees_apart("t.ra", "t.decl", "c.ra", "c.decl")}, NULL)) AS angle
+        FROM catalog_links l
+        JOIN stored_targets t ON t.target_id = l.source_id JOIN sky_catalog c ON c.catalogid = l.catalogid
+        WHERE origin = 'target' GROUP BY ALL),
+    ranked AS (
+        SELECT *, (was_best AND version_id = 31) IS TRUE AS competes,
+               row_number() OVER (PARTITION BY target_id, competes ORDER BY angle NULLS LAST, catalogid) AS place
+        FROM merged)
+    SELECT target_id, catalogid, version_id, was_best AND NOT (competes AND place > 1) AS best, n_merged,
+           competes AND place > 1 AS demoted
+    FROM ranked"""
+
 LOAD_RECEIPTS = f"""
     WITH outcomes AS (
         SELECT file_name, CASE WHEN NOT {IS_VALID} THEN 'invalid'

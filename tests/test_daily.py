@@ -1,13 +1,17 @@
 """The whole daily run, driven through the command line."""
 
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 
 from skyqueue.cli import main
+from skyqueue.plans.identities import IdentityTables, dated_flat_rows
 from skyqueue.plans.nightly import current_export
 from skyqueue.schemas import DESIGN_MODE, SUBMISSION
+from skyqueue.sources.database import embedded_database
 from skyqueue.sources.tables import Store
 from tests.builders import (
     arrow_table,
@@ -88,6 +92,30 @@ def test_a_run_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, tmp_pat
     assert installation.outcome() == unbroken
 
 
+def test_a_failed_publication_leaves_both_identity_tables_unchanged(spark, tmp_path):
+    installation = Installation(spark, tmp_path)
+    with stopped_while_writing("carton_magnitudes"):
+        installation.run("process")
+    assert [installation.store.table(name).parts() for name in IDENTITY_TABLES] == [[], []]
+
+
+def test_replicas_in_databases_are_loaded_in_turn_until_one_fails(spark, tmp_path):
+    installation = Installation(spark, tmp_path)
+    rows = [{"identity_id": 2**60 + day, "catalogid31": 101, "last_updated": date(2025, 2, day)} for day in (27, 28)]
+    installation.store.table("identities").append(frame(spark, "identities", rows))
+    with embedded_database(spark) as database:
+        replicas = ["--replica", tmp_path / "replica", "--replica", database.url]
+        sync = partial(installation.run, "sync-replicas", "--since", "2025-02-27", "--output", tmp_path, *replicas)
+        with stopped_while_writing("replica/flat_identities"):
+            sync()
+        with pytest.raises(Exception, match="does not exist"):
+            IdentityTables.of_database(database).stacked.read()
+        assert sync() == 0
+        found = rows_of(dated_flat_rows(IdentityTables.of_database(database)), "identity_id", "id_rank", "last_updated")
+    assert found == [(2**60 + 27, 1, date(2025, 2, 27)), (2**60 + 28, 2, date(2025, 2, 28))]
+    assert Store(spark, str(tmp_path / "replica")).read("identities").count() == 2
+
+
 def test_without_files_matching_still_runs_and_publishing_can_be_switched_off(spark, tmp_path):
     installation = Installation(spark, tmp_path)
     assert installation.run("process", "--no-publish") == 0
