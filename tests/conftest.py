@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyqueue.runtime import build_session, session_settings
+from tests.builders import make_store
 from tests.rough_tables import write_rough_copy
 
 
@@ -35,6 +36,12 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a ready-made query on tables that are given as rows."""
+    return lambda query, **tables: query(spark, make_store(spark, tmp_path, **tables).base_dir)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
