@@ -101,7 +101,7 @@ class Blocklist:
     def probe(self, urls: DataFrame) -> DataFrame:
         """Add ``possible``, which is true for every ``canonical`` URL on the list and for few others."""
         bits_set = " AND ".join(f"(word{word} & {_mask(word)}) <> 0" for word in range(_WORDS_PER_BLOCK))
-        with_blocks = _with_filter_position(urls, self.n_blocks).join(self.blocks, "block", "left")
+        with_blocks = join_hot_keys(_with_filter_position(urls, self.n_blocks), self.blocks, "block", "left")
         return with_blocks.select(*urls.columns, F.expr(f"(canonical IS NOT NULL AND {bits_set}) IS TRUE AS possible"))
 
 
