@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end, and every ready-made query on empty tables."""
 
+import hashlib
 import random
 
 import pyarrow as pa
@@ -44,8 +45,10 @@ def test_each_stage_acts_on_what_the_previous_one_kept(spark, tmp_path):
 
     library = load_vocabulary().processor()
     kept = [(None, clean[14][::-1]), *clean.items(), (52, f"{own_words}##")]
-    expected = [(doc_id, ids := library.encode(text, add_eos=True), len(ids)) for doc_id, text in kept]
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == expected
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == [
+        (doc_id, ids := library.encode(text, add_eos=True), len(ids), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in kept
+    ]
 
 
 @pytest.mark.parametrize(
