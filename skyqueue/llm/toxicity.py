@@ -28,7 +28,7 @@ from skyqueue.llm.abuse_grammar import (
     GrammarWeights,
     abuse_grammar,
 )
-from skyqueue.llm.arrays import owners_of, small_batches
+from skyqueue.llm.arrays import offsets_of, owners_of, small_batches
 from skyqueue.llm.columns import map_texts, text_of, thin_out
 from skyqueue.llm.words import Words, is_alphanumeric
 from skyqueue.runtime import materialize_sized
@@ -39,7 +39,7 @@ SEED_LEXICON: Lexicon = {word: (tag, weight) for tag, weight, words in SEED_WORD
 
 _STEM_LENGTHS = range(3, 9)
 _PRIOR_DOCUMENTS = 3
-_VOTES_PER_TEXT = 2
+_STRONGEST_PER_TEXT = 2
 _CLAUSES_PER_SCORE = 3
 _CLAUSE_END = re.compile(r"[.!?;\n。！？]")
 _MARKS = {**dict.fromkeys('"“”„«»', QUOTE), **dict.fromkeys(",:()–—", PAUSE)}
@@ -153,27 +153,42 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": hashes, "n_texts": n_texts, "n_toxic": n_toxic})
 
 
-def _elected_terms(toxic_texts: DataFrame, candidates: pa.Table) -> dict[str, float]:
-    """The candidates that are among the strongest of some toxic text.
+def _spell(word: str, column: int) -> str:
+    """The term of a word that stands in a column of :class:`_Terms`."""
+    lowered = "".join(letter.lower()[0] for letter in word)
+    return f"{lowered[: _STEM_LENGTHS[column - 1]]}*" if column else lowered
 
-    A word that merely keeps company with insults, as those of a much-copied toxic text do, is never among them.
+
+def _confirmed_terms(examples: DataFrame, candidates: pa.Table, min_weight: float) -> dict[str, float]:
+    """Weigh the candidates, given strongest first, again without the evidence that stronger ones explain.
+
+    Each word now counts only for its strongest term, so a stem gains nothing from an insult that merely starts
+    with it. A term must also fit one of the two strongest words of some toxic text. Words that only keep
+    company with insults, such as those of a much-copied toxic text, never do.
     """
     known, weights = pd.Index(candidates["term"].to_numpy()), candidates["weight"].to_numpy()
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        elected = {}
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"].to_pylist(), is_alphanumeric)
             places, columns = _Terms(words).best(known, weights)
             found = np.flatnonzero(places >= 0)
-            ballots = pd.DataFrame({"row": words.owners(found), "place": places[found]}, found).drop_duplicates()
-            for index in ballots.sort_values("place").groupby("row").head(_VOTES_PER_TEXT).index:
-                word, column = "".join(letter.lower()[0] for letter in words[index]), columns[index]
-                elected[word[: _STEM_LENGTHS[column - 1]] + "*" if column else word] = weights[places[index]]
-        if elected:
-            yield pa.record_batch({"term": list(elected), "weight": list(elected.values())})
-
-    return dict(toxic_texts.mapInArrow(vote, "term string, weight double").distinct().collect())
+            ranks = words.owners(found) * len(known) + places[found]
+            _, firsts, n_words = np.unique(ranks, return_index=True, return_counts=True)
+            rows, n_earlier = words.owners(found[firsts]), offsets_of(n_words)[:-1]
+            terms = pa.array([_spell(words[index], columns[index]) for index in found[firsts]], pa.string())
+            n_stronger = n_earlier - n_earlier[np.searchsorted(rows, rows)]
+            yield pa.record_batch({"term": terms, "toxic": batch["toxic"].take(rows), "n_stronger": n_stronger})
+
+    tallies = (
+        examples.mapInArrow(tally, "term string, toxic boolean, n_stronger bigint")
+        .groupBy("term")
+        .agg(
+            F.expr(f"count_if(toxic) / (count(*) + {_PRIOR_DOCUMENTS}) AS weight"),
+            F.expr(f"bool_or(toxic AND n_stronger < {_STRONGEST_PER_TEXT}) AS is_needed"),
+        )
+    )
+    return dict(tallies.where(F.col("is_needed") & (F.col("weight") >= min_weight)).drop("is_needed").collect())
 
 
 def learn_lexicon(
@@ -203,7 +218,7 @@ def learn_lexicon(
         .sort_by([("weight", "descending"), ("is_seed", "descending"), ("term", "ascending")])
     )
     candidates = evidence.filter(evidence["weight"].to_numpy() >= learning.min_weight)
-    learned = _elected_terms(examples.where("toxic").select("text"), candidates)
+    learned = _confirmed_terms(examples, candidates, learning.min_weight)
     lexicon = {term: (INSULT, learned[term]) for term in sorted(learned)} | dict(seeds)
     for row in evidence.filter(evidence["is_seed"]).to_pylist():
         tag, prior = seeds[term := seed_of[row["term"]]]
