@@ -3,7 +3,7 @@
 A text starts as single characters. An agenda holds every adjacent pair that spells a piece, best score first
 and leftmost among equals; its top pair is merged and the new neighbours join it, until it is empty. No merge
 crosses a place whose two characters are adjacent in no piece, so a text is first cut at all such places, and
-a task merges each distinct segment once. Only Unicode normalisation is left to the sentencepiece library,
+a batch merges each distinct segment once. Only Unicode normalisation is left to the sentencepiece library,
 against which the results of every Arrow batch are then checked.
 """
 
@@ -16,29 +16,53 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.llm.arrays import binary_array, bounded_slices, bytes_of, list_array, offsets_of, small_batches
+from skyqueue.llm.arrays import (
+    binary_array,
+    bounded_slices,
+    bytes_of,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    small_batches,
+)
 from skyqueue.llm.columns import text_of
 from skyqueue.llm.vocabulary import WORD_START, Vocabulary
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**22
 _BATCH_IDS = 2**19
-_CACHED_SEGMENTS = 400_000
+_BYTES_MERGED_TOGETHER = 2**15
+_LONGEST_SHORT_SEGMENT = 48
+_NO_MERGE = 2**30
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class Encoder:
-    """Turns texts into ids, remembering a bounded number of merged segments."""
+    """Turns texts into ids. Short segments work off their agendas side by side in arrays; any other uses a heap."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, self.library = vocabulary, vocabulary.processor()
-        self._costs = {piece: -score for piece, (_, score) in vocabulary.pieces.items()}
-        self._merged: dict[bytes, bytes] = {}
+        self._vocabulary, self.library, pieces = vocabulary, vocabulary.processor(), vocabulary.pieces
+        self._costs = {piece: -score for piece, (_, score) in pieces.items()}
+        characters = {ord(piece): number for piece, (number, _) in pieces.items() if len(piece) == 1}
+        self._character_ids = np.full(max(characters, default=0) + 2, -1)
+        self._character_ids[list(characters)] = list(characters.values())
+
+        merges = {
+            pieces[piece[:cut]][0] << 32 | pieces[piece[cut:]][0]: entry
+            for piece, entry in pieces.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in pieces and piece[cut:] in pieces
+        }
+        merged_ids, scores = np.array(list(merges.values())).reshape(-1, 2).T
+        self._pairs, self._merged_ids = pd.Index(list(merges), np.int64), merged_ids.astype(np.int64)
+        self._ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_MERGE)
 
         # Whether a cut is safe between two bytes: the second starts a character, and no piece has them adjacent.
         self._is_cut = np.ones((256, 256), bool)
@@ -76,24 +100,55 @@ class Encoder:
                 ids.extend(self._vocabulary.byte_ids[byte] for byte in symbol.encode())
         return ids
 
-    def _merge_and_remember(self, segment: bytes) -> bytes:
-        packed = array("i", self.merge(segment.decode())).tobytes()
-        if len(self._merged) < _CACHED_SEGMENTS and len(segment) <= 32:
-            self._merged[segment] = packed
-        return packed
+    def _merge_side_by_side(self, characters: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Merge segments, given by their characters' ids. In each step, every one merges its top pair."""
+        bounds = offsets_of(lengths + 1)
+        symbols = np.full(bounds[-1], -1)
+        symbols[ranges(bounds[:-1], lengths)] = characters
+        places = np.arange(len(symbols))
+        following, preceding, pairs, agenda = np.roll(places, -1), np.roll(places, 1), places.copy(), places.copy()
+
+        def propose(lefts: np.ndarray) -> None:
+            pairs[lefts] = found = self._pairs.get_indexer(symbols[lefts] << 32 | symbols[following[lefts]])
+            agenda[lefts] = self._ranks[found] << 32 | lefts
+
+        propose(places)
+        unfinished = np.c_[bounds[:-1], bounds[1:] - 1]
+        while len(unfinished):
+            tops = np.minimum.reduceat(agenda, unfinished.ravel())[::2]
+            can_merge = tops >> 32 != _NO_MERGE
+            unfinished, lefts = unfinished[can_merge], tops[can_merge] & 0xFFFFFFFF
+            rights = following[lefts]
+            symbols[lefts], symbols[rights], agenda[rights] = self._merged_ids[pairs[lefts]], -1, _NO_MERGE << 32
+            following[lefts], preceding[following[rights]] = following[rights], lefts
+            propose(np.concatenate([preceding[lefts], lefts]))
+        live = np.flatnonzero(symbols >= 0)
+        return binary_array(symbols[live].astype(np.int32), np.searchsorted(live, bounds) * 4)
+
+    def _merge_all(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, packed as 32-bit integers."""
+        lengths = pc.utf8_length(segments.cast(pa.string())).to_numpy()
+        points = np.frombuffer(str(bytes_of(segments)[0], "utf-8").encode("utf-32-le"), np.uint32)
+        characters, owners = self._character_ids.take(points, mode="clip"), owners_of(lengths)
+        is_plain = lengths <= _LONGEST_SHORT_SEGMENT
+        is_plain[owners[characters < 0]] = False
+        plain = self._merge_side_by_side(characters[is_plain[owners]], lengths[is_plain])
+        others = [array("i", self.merge(other.decode())).tobytes() for other in segments.filter(~is_plain).to_pylist()]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, pa.array(others, pa.binary())]).take(places)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset into them."""
         normalised = [self.library.normalize(text).replace(WORD_START, " ") for text in texts]
         data, text_offsets = bytes_of(pa.array(normalised, pa.string()))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._is_cut[data[:-1], data[1:]]
+        is_cut[1:-1] = self._is_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        merged = [self._merged.get(segment) or self._merge_and_remember(segment) for segment in distinct]
-        packed, segment_offsets = bytes_of(pa.array(merged, pa.binary()).take(segments.indices))
+        blocks = bounded_slices(pc.binary_length(segments.dictionary).to_numpy(), _BYTES_MERGED_TOGETHER)
+        merged = pa.chunked_array([self._merge_all(segments.dictionary[block]) for block in blocks], pa.binary())
+        packed, segment_offsets = bytes_of(merged.combine_chunks().take(segments.indices))
         return packed.view(np.int32), segment_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
 
@@ -145,7 +200,8 @@ def encode_documents(
             encoder, texts = encoder or Encoder(vocabulary), batch["text"].to_pylist()
             ids, offsets = encoder.encode(texts)
             for row in range(0, len(texts), check_every):
-                if ids[offsets[row] : offsets[row + 1]].tolist() != encoder.library.encode(texts[row]):
+                expected = encoder.library.encode_as_numpy(texts[row])
+                if not np.array_equal(ids[offsets[row] : offsets[row + 1]], expected):
                     raise ValueError(f"sentencepiece encodes document {batch['doc_id'][row]} differently")
             if add_start:
                 ids, offsets = np.insert(ids, offsets[:-1], encoder.library.bos_id()), offsets + np.arange(len(offsets))
@@ -174,7 +230,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, check_every: in
                 ids = np.where((ids >= 0) & (ids < library.vocab_size()), ids, library.unk_id())
                 texts = decoder.decode(ids, offsets)
                 for row in range(0, len(texts), check_every):
-                    if texts[row] != library.decode(ids[offsets[row] : offsets[row + 1]].tolist()):
+                    if texts[row] != library.decode(ids[offsets[row] : offsets[row + 1]]):
                         raise ValueError(f"sentencepiece decodes document {part['doc_id'][row]} differently")
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
