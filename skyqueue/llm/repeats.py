@@ -1,227 +1,76 @@
-"""Removing every long byte string that occurred earlier in a corpus (Lee et al., ACL 2022), with sharded suffix arrays.
-
-A *window* is the ``min_bytes`` bytes at one position. Equal windows have equal anchors, so the anchor decides
-which shard indexes a window, and shards never need each other.
-
-1. Documents are dealt into chunks, once; every later step reads that same shuffle.
-2. Anchors are counted. A window whose anchor is unique in the corpus can match nothing and stays at home.
-3. The other windows travel to their shard as *pieces* of text. A frequent anchor would crowd one shard, so its
-   pieces are cut finer and routed by nearly all of their bytes; equal pieces of a chunk are sent once.
-4. A shard receives its pieces in corpus order, in batches. Each batch gets a suffix array, is scanned against
-   the levels of the shard's index family, and joins them. Matches are comparisons of bytes, never of hashes.
-5. The matched spans return to their chunks and are cut out.
-"""
+"""Removing every long byte string that occurred earlier in a corpus (Lee et al., ACL 2022)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyqueue.errors import ConfigurationError
-from skyqueue.llm.arrays import binary_array, bounded_slices, bytes_of, list_array, merge_spans, ranges, struct_array
-from skyqueue.llm.columns import row_key, text_of
-from skyqueue.llm.suffix_arrays import ANCHOR_BYTES, IndexFamily, Runs, anchored_runs, hash_bytes
+from skyqueue.llm.repeat_steps import (
+    MATCH,
+    Chunks,
+    Matching,
+    by_shard,
+    corpus_order,
+    count_anchors,
+    cut_out,
+    cut_pieces,
+    deal_into_chunks,
+    match_pieces,
+)
+from skyqueue.llm.suffix_arrays import IndexFamily
 
-_WINDOWS_PER_FINE_PIECE = 4
-_MATCHES = "doc_id bigint, row_key bigint, start int, n_windows int"
+# Finds the runs of windows of some documents that also start earlier.
+Search = Callable[[Chunks, Matching], DataFrame]
 
 
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a repeat. The other settings size the tasks and do not change the result.
+def among_themselves(chunks: Chunks, matching: Matching) -> DataFrame:
+    """Search a corpus that is complete, so that a window whose anchor is unique need not be indexed at all.
 
-    ``chunk_bytes`` and ``shard_bytes`` are the text per chunk and per shard, ``batch_windows`` the size of a
-    shard's batches, and ``crowded_anchor`` the count above which an anchor's windows are spread over the shards.
+    A task streams its pieces and holds one shard's index family at a time.
     """
-
-    min_bytes: int = 100
-    chunk_bytes: int = 2**22
-    shard_bytes: int = 2**19
-    batch_windows: int = 2**14
-    crowded_anchor: int = 2048
-
-
-class _Chunk:
-    """A chunk's rows in corpus order, and the bytes of its distinct documents end to end."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
-        self.document_of_row, keys = pd.factorize(self.rows["row_key"].to_numpy())
-        self.keys = pd.Index(keys)
-        self.documents = self.rows.take(np.unique(self.document_of_row, return_index=True)[1])
-        self.text, self.offsets = bytes_of(self.documents["text"].combine_chunks())
-
-    def describe(self, starts: np.ndarray, n_windows: np.ndarray) -> pa.Table:
-        """Runs of windows as rows that name their document and their start in it."""
-        owners = np.searchsorted(self.offsets, starts, "right") - 1
-        return _matches(self.documents, owners, starts - self.offsets[owners], n_windows)
-
-
-def _matches[Rows: (pa.Table, pa.RecordBatch)](
-    documents: Rows, owners: np.ndarray, starts: np.ndarray, n_windows: np.ndarray
-) -> Rows:
-    named = documents.select(["doc_id", "row_key"]).take(owners)
-    return named.append_column("start", pa.array(starts, pa.int32())).append_column(
-        "n_windows", pa.array(n_windows, pa.int32())
-    )
-
-
-def _repeated_anchors(chunks: DataFrame, matching: Matching) -> DataFrame:
-    """Per chunk, its anchors that occur more than once in the corpus. An anchor has at most one row per chunk."""
-
-    def tally(rows: pa.Table) -> pa.Table:
-        chunk = _Chunk(rows)
-        blocks = anchored_runs(chunk.text, chunk.offsets, matching.min_bytes)
-        hashes = [hash_bytes(chunk.text, runs.anchors, ANCHOR_BYTES) for runs in blocks]
-        anchors, counts = np.unique(np.concatenate([np.empty(0, np.int64), *hashes]), return_counts=True)
-        return pa.table({"chunk": pa.repeat(rows["chunk"][0], len(anchors)), "count": counts, "anchor": anchors})
-
-    tallies = chunks.groupBy("chunk").applyInArrow(tally, "chunk bigint, count bigint, anchor bigint")
-    totals = tallies.withColumn("total", F.sum("count").over(Window.partitionBy("anchor"))).where("total > 1")
-    return totals.select("chunk", "anchor", (F.col("total") > matching.crowded_anchor).alias("crowded"))
-
-
-def _routed_runs(chunk: _Chunk, repeated: pa.Table, depth: int) -> Iterator[tuple[Runs, np.ndarray]]:
-    """The runs of a chunk that could match, each with the hash that routes it."""
-    known, crowded = pd.Index(repeated["anchor"].to_numpy()), np.append(repeated["crowded"].to_numpy(), False)
-    for runs in anchored_runs(chunk.text, chunk.offsets, depth):
-        hashes = hash_bytes(chunk.text, runs.anchors, ANCHOR_BYTES)
-        found = known.get_indexer(hashes)
-        ordinary = (found >= 0) & ~crowded[found]
-        yield runs[ordinary], hashes[ordinary]
-        fine = runs[crowded[found]].refined(_WINDOWS_PER_FINE_PIECE)
-        yield fine, hash_bytes(chunk.text, fine.anchors, depth - _WINDOWS_PER_FINE_PIECE + 1)
-
-
-def _pieces(chunks: DataFrame, n_shards: int, matching: Matching) -> DataFrame:
-    """Runs of windows with their ``shard`` and ``bytes``. Those that repeat a piece of their chunk have no bytes."""
-
-    def cut(rows: pa.Table, repeated: pa.Table) -> pa.Table:
-        chunk, tail = _Chunk(rows), matching.min_bytes - 1
-        text, firsts, is_copy = chunk.text.tobytes(), {}, np.zeros(len(chunk.text), bool)
-        for runs, routes in _routed_runs(chunk, repeated, matching.min_bytes):
-            for run in zip(runs.starts.tolist(), runs.n_windows.tolist(), routes.tolist()):
-                start, n_windows, _ = run
-                if firsts.setdefault(text[start : start + n_windows + tail], run) is not run:
-                    is_copy[start : start + n_windows] = True
-        copy_starts, copy_ends = np.flatnonzero(np.diff(is_copy, prepend=False)).reshape(-1, 2).T
-        copies = np.c_[copy_starts, copy_ends - copy_starts, copy_starts + rows["chunk"][0].as_py()]
-        starts, n_windows, routes = np.r_[np.array(list(firsts.values()), np.int64).reshape(-1, 3), copies].T
-        pieces = chunk.describe(starts, n_windows).append_column("shard", pa.array(routes % n_shards))
-        return pieces.append_column("bytes", pa.array([*firsts, *[None] * len(copies)], pa.binary()))
-
-    together = chunks.groupBy("chunk").cogroup(_repeated_anchors(chunks, matching).groupBy("chunk"))
-    return together.applyInArrow(cut, f"{_MATCHES}, shard bigint, bytes binary")
-
-
-def _split_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bounds = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
-        yield from (batch[start:stop] for start, stop in pairwise(bounds.tolist()))
-
-
-def _match_batch(family: IndexFamily, pieces: pa.RecordBatch) -> pa.RecordBatch:
-    text, offsets = bytes_of(pieces["bytes"])
-    matched = family.add(text, ranges(offsets[:-1], pieces["n_windows"].to_numpy()))
-    starts, ends = merge_spans(matched, matched + 1)
-    owners = np.searchsorted(offsets, starts, "right") - 1
-    return _matches(pieces, owners, pieces["start"].to_numpy()[owners] + starts - offsets[owners], ends - starts)
-
-
-def _matched_windows(pieces: DataFrame, matching: Matching) -> DataFrame:
-    """Runs of windows that also start earlier. A task streams its pieces and holds one shard's index at a time."""
+    totals = count_anchors(chunks, matching).withColumn("total", F.sum("count").over(Window.partitionBy("anchor")))
+    is_crowded = (F.col("total") > matching.crowded_anchor).alias("crowded")
+    repeated = totals.where("total > 1").select("chunk", "anchor", is_crowded)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_split_by_shard(batches), lambda part: part["shard"][0].as_py()):
+        for _, parts in by_shard(batches):
             family = IndexFamily(matching.min_bytes)
             for part in parts:
-                yield part.filter(part["bytes"].is_null()).drop_columns(["shard", "bytes"])
-                undecided = part.filter(part["bytes"].is_valid())
-                for rows in bounded_slices(undecided["n_windows"].to_numpy(), matching.batch_windows):
-                    yield _match_batch(family, undecided[rows])
-
-    in_order = pieces.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "row_key", "start")
-    return in_order.mapInArrow(scan, _MATCHES)
-
-
-def _to_character_boundaries(text: np.ndarray, positions: np.ndarray, step: int) -> np.ndarray:
-    for _ in range(3):
-        positions = positions + step * ((positions < len(text)) & (text.take(positions, mode="clip") >> 6 == 2))
-    return positions
-
-
-def _cut_out(rows: pa.Table, matches: pa.Table, depth: int, whole_characters: bool) -> pa.Table:
-    chunk = _Chunk(rows)
-    owners = chunk.keys.get_indexer(matches["row_key"].to_numpy())
-    starts = chunk.offsets[owners] + matches["start"].to_numpy()
-    ends = starts + matches["n_windows"].to_numpy() + depth - 1
-    if whole_characters:
-        starts, ends = _to_character_boundaries(chunk.text, starts, -1), _to_character_boundaries(chunk.text, ends, 1)
-
-    # With one spare position after each document, spans of neighbouring documents cannot merge.
-    spaced = chunk.offsets + np.arange(len(chunk.offsets))
-    starts, ends = merge_spans(starts + owners, ends + owners)
-    owners, span_offsets = np.searchsorted(spaced, starts, "right") - 1, np.searchsorted(starts, spaced)
-    removed = list_array(struct_array(start=starts - spaced[owners], end=ends - spaced[owners]), span_offsets)
-
-    stretches = np.diff(np.c_[starts - owners, ends - owners].ravel(), prepend=0, append=len(chunk.text))
-    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    kept = binary_array(chunk.text[stays], chunk.offsets - np.r_[0, np.cumsum(ends - starts)][span_offsets])
-    per_document = pa.table({"n_bytes": np.diff(chunk.offsets), "removed": removed, "kept": kept})
-    return per_document.take(chunk.document_of_row).add_column(0, "row", chunk.rows["row"])
-
-
-def _without_repeats(docs: DataFrame, carried: Column, matching: Matching, whole_characters: bool) -> DataFrame:
-    if matching.min_bytes < ANCHOR_BYTES:
-        raise ConfigurationError(f"A repeat must be at least {ANCHOR_BYTES} bytes long")
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod("row_key", F.lit(total_bytes // matching.chunk_bytes + 1))
-    rows = docs.select(
-        F.col("doc_id").cast("bigint"),
-        row_key().alias("row_key"),
-        text_of().cast("binary").alias("text"),
-        carried.alias("row"),
-    )
-    chunks = rows.withColumn("chunk", chunk).repartition("chunk")
-    matches = _matched_windows(_pieces(chunks, total_bytes // matching.shard_bytes + 1, matching), matching)
-    together = chunks.groupBy("chunk").cogroup(matches.drop("doc_id").withColumn("chunk", chunk).groupBy("chunk"))
-    return together.applyInArrow(
-        lambda rows, matches: _cut_out(rows, matches, matching.min_bytes, whole_characters),
-        f"{rows.select('row').schema.toDDL()}, n_bytes bigint, "
-        "removed array<struct<start: bigint, end: bigint>>, kept binary",
-    )
-
-
-def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
+                yield from match_pieces(family, part, matching.batch_windows)
+
+    pieces = cut_pieces(chunks, repeated, chunks.n_bytes // matching.shard_bytes + 1, matching)
+    return pieces.repartition("shard").sortWithinPartitions("shard", *corpus_order()).mapInArrow(scan, MATCH)
+
+
+def find_repeats(docs: DataFrame, matching: Matching = Matching(), search: Search = among_themselves) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a window that also starts earlier: in a document of lower
     id, or further left in the same one. Windows never cross documents, may overlap, and are judged on the input.
     Spans are maximal, ordered and half-open. A null text is empty. A null id comes after all others, and different
     texts under one id are ordered by a hash. Repeated rows are one document, so each gets the same answer.
+
+    For a corpus that arrives in deliveries, pass a ``search`` of a :class:`~skyqueue.llm.repeat_index.RepeatIndex`.
     """
-    found = _without_repeats(docs, F.struct("doc_id"), matching, whole_characters=False)
+    chunks = deal_into_chunks(docs, F.struct("doc_id"), matching)
+    found = cut_out(chunks, search(chunks, matching), matching, whole_characters=False)
     return found.select("row.doc_id", "n_bytes", "removed", "kept")
 
 
-def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def remove_repeats(docs: DataFrame, matching: Matching = Matching(), search: Search = among_themselves) -> DataFrame:
     """The rows with all their columns, and ``text`` without what :func:`find_repeats` removes.
 
     A character that loses a byte goes whole, so texts stay valid UTF-8. A row that loses all of its text goes.
     In a row that loses some, ``n_chars`` is updated if there is such a column; other rows are unchanged.
     """
-    carried = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
-    cut = _without_repeats(docs, carried, matching, whole_characters=True).where("n_bytes = 0 OR length(kept) > 0")
+    chunks = deal_into_chunks(docs, F.struct("*").withField("text", F.when(F.col("text").isNotNull(), "")), matching)
+    cut = cut_out(chunks, search(chunks, matching), matching, whole_characters=True)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         n_chars = F.char_length(text).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("removed") > 0, n_chars).otherwise(F.col("row.n_chars")))
-    return cut.select(row.alias("row")).select("row.*")
+    return cut.where("n_bytes = 0 OR length(kept) > 0").select(row.alias("row")).select("row.*")

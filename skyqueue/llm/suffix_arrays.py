@@ -140,15 +140,13 @@ class Runs:
         return Runs.of(windows, windows + (anchors - windows) % width)
 
 
-def anchored_runs(text: np.ndarray, offsets: np.ndarray, depth: int) -> Iterable[Runs]:
-    """All windows that lie inside one of some concatenated texts, in order, a block of runs at a time.
+def anchored_runs(text: np.ndarray, is_window: np.ndarray, depth: int) -> Iterable[Runs]:
+    """The windows at the marked positions of a text, in order, a block of runs at a time.
 
     A window's anchor is chosen by its own bytes alone (winnowing; Schleimer et al., SIGMOD 2003), so equal
     windows have equal anchors wherever they stand, while neighbouring windows mostly share one.
     """
-    n_windows = np.maximum(np.diff(offsets) - depth + 1, 0)
-    inside = np.repeat(np.tile([True, False], len(n_windows)), np.c_[n_windows, np.diff(offsets) - n_windows].ravel())
     for first in range(0, len(text) - depth + 1, _WINDOWS_PER_BLOCK):
         anchors = _minimizers(text[first : first + _WINDOWS_PER_BLOCK + depth - 1], depth)
-        windows = np.flatnonzero(inside[first : first + len(anchors)])
+        windows = np.flatnonzero(is_window[first : first + len(anchors)])
         yield Runs.of(windows + first, anchors[windows] + first)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.llm.queries import repeated_passages
-from skyqueue.llm.repeats import Matching, find_repeats, remove_repeats
+from skyqueue.llm.repeat_index import RepeatIndex
+from skyqueue.llm.repeat_steps import Matching
+from skyqueue.llm.repeats import find_repeats, remove_repeats
 from skyqueue.llm.suffix_arrays import IndexFamily
-from tests.builders import rows_of
+from tests.builders import rows_of, stopped_while_writing
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, edited, prose, stored_rows, with_clashing_columns
 
 
@@ -75,6 +77,23 @@ def test_repeats_equal_brute_force(spark, as_on_a_cluster, matching):
     assert rows_of(find_repeats(documents(spark, rows), matching)) == brute_force(rows, matching.min_bytes)
 
 
+def test_deliveries_to_a_stored_index_equal_brute_force_despite_a_stop_and_a_rerun(spark, tmp_path):
+    rows, matching = sorted(tangled_corpus()), Matching(shard_bytes=30_000, batch_windows=500, crowded_anchor=25)
+    index, size = RepeatIndex(str(tmp_path / "index"), capacity_bytes=150_000), len(rows) // 4 + 1
+
+    def deliver(number: int, settings: Matching = matching) -> list[tuple]:
+        docs = documents(spark, rows[number * size : (number + 1) * size])
+        return rows_of(find_repeats(docs, settings, index.search(f"week{number}")))
+
+    found = deliver(0)
+    with stopped_while_writing("index"):
+        deliver(1)
+    found += deliver(1) + deliver(2) + deliver(3)
+    assert found == brute_force(rows) and deliver(1) == found[size : 2 * size]
+    with pytest.raises(ConfigurationError):
+        deliver(4, Matching(min_bytes=50))
+
+
 def test_the_stored_documents_equal_brute_force_and_are_shuffled_once(spark, small_tables, capsys):
     found = repeated_passages(spark, small_tables)
     assert sorted(map(tuple, found.collect())) == [
