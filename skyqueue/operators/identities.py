@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyqueue.frames import project, stack_frames
@@ -17,6 +17,7 @@ from skyqueue.schemas import FLAT_IDENTITY, IDENTITY
 from skyqueue.settings import CURRENT_VERSION, FIRST_IDENTITY_ID, OLD_VERSIONS, VERSIONS
 
 ID_COLUMNS = tuple(f"catalogid{version}" for version in VERSIONS)
+_IDENTITIES_PER_RANGE = 2**16
 
 
 def older_relatives(objects: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,6 +69,21 @@ def held_ids(identities: DataFrame) -> DataFrame:
     return held.where("catalogid IS NOT NULL")
 
 
+def _ranked_holders(held: DataFrame) -> DataFrame:
+    """Add each identity's ``id_rank`` among the ``n_associated`` holders of its ``catalogid``.
+
+    Identity ids are issued consecutively. Holders are ranked within ranges of them and offset by the sizes of
+    the earlier ranges, so those of even a very popular id are ranked in parallel.
+    """
+    stretch, same_id = ["catalogid", "id_range"], Window.partitionBy("catalogid")
+    held = held.withColumn("id_range", F.expr(f"identity_id div {_IDENTITIES_PER_RANGE}"))
+    earlier = F.sum("count").over(same_id.orderBy("id_range")) - F.col("count")
+    totals = {"earlier": earlier, "n_associated": F.sum("count").over(same_id)}
+    sizes = held.groupBy(*stretch).count().withColumns(totals)
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("identity_id"))
+    return held.join(sizes, stretch).withColumn("id_rank", F.col("earlier") + place)
+
+
 def flat_rows(identities: DataFrame, catalog: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The lookup table from catalogue ids to identities: one row per identity and version that it has an id in.
 
@@ -76,27 +92,20 @@ def flat_rows(identities: DataFrame, catalog: DataFrame, only: DataFrame | None
     gives it the same one on any day. It wraps around at 64 bits, which only ids over 6 * 10^18 apart could notice.
     """
     held = held_ids(identities).drop("last_updated")
-    if only is not None:
-        concerned = materialize_sized(held_ids(only).select("catalogid").distinct())
-        held = join_hot_keys(held, concerned.keys("catalogid"), "catalogid", "left_semi")
-        catalog = concerned.narrow_down(catalog, "catalogid")
-    # One numbering by id, then identity, ranks the holders of even a very popular id in parallel.
-    numbered = number_rows(held, ["catalogid", "identity_id"], "place", start=0).rows
-    per_object = (
-        numbered.groupBy("catalogid")
-        .agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS n_associated"))
-        .join(catalog.selectExpr("catalogid", "ra AS ra_catalogid", "decl AS decl_catalogid"), "catalogid", "left")
-    )
-    if only is not None:
-        numbered = numbered.join(only.select("identity_id"), "identity_id", "left_semi")
+    positions = catalog.selectExpr("catalogid", "ra AS ra_catalogid", "decl AS decl_catalogid")
+    if only is None:
+        ranked = join_hot_keys(_ranked_holders(held), positions, "catalogid", "left")
+    else:
+        concerned = join_increment(held_ids(only).select("catalogid").distinct(), positions, "catalogid", "left")
+        ranked = _ranked_holders(join_increment(concerned, held, "catalogid"))
+        ranked = ranked.join(only.select("identity_id"), "identity_id", "left_semi")
     versions = ", ".join(f"if(catalogid{version} = catalogid, {version}, NULL)" for version in VERSIONS)
     key = f"pmod(cast(identity_id AS decimal(19)) * {len(VERSIONS)} + slot + {2**63}, {2**64}) - {2**63}"
     flat = (
-        join_hot_keys(numbered, per_object, "catalogid")
-        .selectExpr("*", f"posexplode(array({versions})) AS (slot, version_id)")
+        ranked.selectExpr("*", f"posexplode(array({versions})) AS (slot, version_id)")
         .where("version_id IS NOT NULL")
         .withColumnsRenamed({"ra": "ra_identity", "decl": "decl_identity"})
-        .selectExpr("*", "place - first_place + 1 AS id_rank", f"{key} AS pk")
+        .withColumn("pk", F.expr(key))
     )
     return project(flat, FLAT_IDENTITY)
 

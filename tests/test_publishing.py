@@ -81,7 +81,7 @@ def test_a_delta_counts_all_current_holders_of_an_id(store, tmp_path):
     assert rows_of(delta.flat.read(), "identity_id", "n_associated") == [(5, 3)]
 
 
-def test_an_empty_delta_has_headers_and_an_existing_one_is_kept_unless_overwritten(store, tmp_path):
+def test_an_empty_delta_has_headers_and_an_existing_one_is_kept_unless_overwritten(spark, store, tmp_path):
     folder = tmp_path / "delta"
     delta = export_delta(store, date(2000, 1, 1), str(folder))
     assert [path.read_text() for path in folder.glob("identity_stacked/*.csv")] == [",".join(IDENTITY) + "\n"]
