@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import empty_frame, project, stack_frames, upsert
 from skyqueue.operators.skew import first_per_key, join_increment
+from skyqueue.runtime import MAX_BROADCAST_KEYS, planner_would_broadcast
 from skyqueue.schemas import INPUT_TABLES, TABLES, UPSERT_KEYS, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.mask_files import read_masks
@@ -92,7 +93,9 @@ class Table:
             return rows
         changes = stack_frames([self._scan([part]).withColumn("_age", F.lit(-part.number)) for part in pending])
         latest = first_per_key(changes, self.key, ["_age"]) if len(pending) > 1 else changes
-        return upsert(rows, latest.drop("_age"), changes.select(*self.key))
+        keys = changes.select(*self.key)
+        are_few = planner_would_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS
+        return upsert(rows, latest.drop("_age"), F.broadcast(keys) if are_few else keys)
 
     def read_written(self) -> DataFrame:
         """The rows written to this table, without those of its base."""
