@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from skyqueue.llm.arrays import text_slices
-from skyqueue.runtime import materialize_sized
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -38,11 +37,6 @@ def map_texts(compute: Callable[[list[str]], pa.Array], result_type: DataType |
     return over_slices(text_of(text))
 
 
-def thin_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Keep about ``n_rows`` at most, with an equal quota for each value of the column ``stratum``.
-
-    The column ``draw``, a 64-bit hash, decides which rows stay, so partitioning and retries do not.
-    """
-    sizes = materialize_sized(rows.groupBy("stratum").agg(F.count("*").alias("stratum_size")))
-    place = F.pmod("draw", F.lit(2**52)) / 2**52 * F.col("stratum_size")
-    return rows.join(sizes.lookup, "stratum").where(place < n_rows / max(sizes.n_rows, 1)).drop("stratum_size")
+def is_drawn(draw: Column | str, quota: float, population: Column | int) -> Column:
+    """True for about ``quota`` rows of a population. A 64-bit hash decides, so partitioning and retries do not."""
+    return F.pmod(draw, F.lit(2**52)) / 2**52 * population < quota

@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.llm.arrays import GOLDEN, matrix_rows, offsets_of, owners_of, small_batches, struct_array
-from skyqueue.llm.columns import map_texts, text_of, thin_out
+from skyqueue.llm.columns import is_drawn, map_texts, text_of
 from skyqueue.llm.words import fold
+from skyqueue.operators.skew import join_hot_keys
+from skyqueue.runtime import materialize_sized
 
 UNDETERMINED = "und"
 
@@ -135,16 +137,19 @@ def _draw_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index in np.flatnonzero(counts):
             starts = np.random.default_rng(seeds[index]).integers(counts[index], size=(_SNIPPETS_PER_EXAMPLE, 1))
             drawn[index] = subwords.of_text(index).take(starts + np.arange(_NGRAMS_PER_SNIPPET), mode="wrap").ravel()
-        columns = {"draw": batch["draw"], "lang": batch["stratum"], "n_ngrams": counts, "ngrams": matrix_rows(drawn)}
+        columns = {"draw": batch["draw"], "lang": batch["lang"], "n_ngrams": counts, "ngrams": matrix_rows(drawn)}
         yield pa.record_batch(columns).filter(pa.array(counts > 0))
 
 
 def _examples(docs: DataFrame, max_examples: int) -> pa.Table:
     """Distinct labelled texts with letters, as evenly spread over the languages as they allow, in random order."""
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("stratum"), text_of().alias("text")
+    labelled = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna(subset="lang")
+    sizes = materialize_sized(labelled.groupBy("lang").count())
+    sample = (
+        join_hot_keys(labelled, sizes.lookup, "lang")
+        .withColumn("draw", F.xxhash64("text", "lang"))
+        .where(is_drawn("draw", max_examples / max(sizes.n_rows, 1), F.col("count")))
     )
-    sample = thin_out(labelled.withColumn("draw", F.xxhash64("text", "stratum")), max_examples)
     drawn = sample.mapInArrow(_draw_ngrams, "draw bigint, lang string, n_ngrams bigint, ngrams array<int>")
     return drawn.distinct().orderBy("draw").limit(max_examples).toArrow()
 

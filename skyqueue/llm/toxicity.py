@@ -29,7 +29,7 @@ from skyqueue.llm.abuse_grammar import (
     abuse_grammar,
 )
 from skyqueue.llm.arrays import offsets_of, owners_of, small_batches
-from skyqueue.llm.columns import map_texts, text_of, thin_out
+from skyqueue.llm.columns import is_drawn, map_texts, text_of
 from skyqueue.llm.words import Words, is_alphanumeric
 from skyqueue.runtime import materialize_sized
 
@@ -201,8 +201,8 @@ def learn_lexicon(
     document with any toxic label is toxic. With no labels the seeds are returned unchanged.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic)) = 1 AS toxic"))
-    drawn = thin_out(verdicts.withColumns({"stratum": F.lit(0), "draw": F.xxhash64("doc_id")}), learning.max_examples)
-    sample = materialize_sized(drawn.orderBy("draw").limit(learning.max_examples).select("doc_id", "toxic"))
+    drawn = verdicts.where(is_drawn(F.xxhash64("doc_id"), learning.max_examples, labels.count()))
+    sample = materialize_sized(drawn.orderBy(F.xxhash64("doc_id")).limit(learning.max_examples))
     examples = docs.select("doc_id", text_of().alias("text")).join(sample.lookup, "doc_id")
 
     seed_of = dict(zip(_hash_terms(list(seeds)).tolist(), seeds))
