@@ -3,7 +3,8 @@
 In each pass every node merges into the node of lowest random priority that it is known to be connected to,
 and the edges are rewritten between the survivors. A constant share of the nodes goes in each pass whatever
 the shape of the graph, so long chains cost a logarithmic number of passes over a shrinking table. Tasks
-first resolve the edges that they hold themselves, which saves most of those passes.
+first resolve the edges that they hold themselves, which saves most of those passes, and the last
+chunk's worth of edges is resolved in one go.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.operators.skew import join_hot_keys
-from skyqueue.runtime import materialize, materialize_measuring
+from skyqueue.runtime import materialize, materialize_measuring, materialize_sized
 
 # The most edges that a task resolves at once, which bounds its memory to a few hundred megabytes.
 EDGES_PER_CHUNK = 2_000_000
@@ -55,35 +56,38 @@ def _local_stars(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
         if n_edges:
             yield resolve(chunk)
 
-    # Edges that share their lower end go to one task, unless there are too many, so small components arrive whole.
-    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").hint("rebalance", "node")
-    ranked = ordered.selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
+    ranked = edges.selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
     return ranked.mapInArrow(resolve_chunks, "node bigint, root bigint")
 
 
+def _lower_end_first(edges: DataFrame, one: str, another: str) -> DataFrame:
+    return edges.select(F.least(one, another).alias("node"), F.greatest(one, another).alias("other"))
+
+
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label every node of an undirected graph, given as non-null bigint columns ``node`` and ``other``.
 
     Returns ``node`` and ``component``. The label is one of the component's nodes, but which one is open.
     An edge from a node to itself lists a node that may have no neighbours.
     """
-    merges = []
+    merges, edges = [], _lower_end_first(edges, "node", "other")
     for seed in count():
-        stars = materialize(_local_stars(edges, seed, chunk_size))
-        merge = materialize(stars.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS component")))
-        merges.append(merge)
+        # Edges that share their lower end go to one task, unless there are too many, so small components arrive whole.
+        stars = materialize(_local_stars(edges.hint("rebalance", "node"), seed, chunk_size))
+        lowest_root = F.expr(f"min_by(root, xxhash64({seed}, root)) AS component")
+        merges.append(materialize_sized(stars.groupBy("node").agg(lowest_root)))
         for end in ("node", "root"):
-            stars = join_hot_keys(stars, merge.toDF(end, f"{end}_component"), end)
-        apart = stars.where("node_component <> root_component").selectExpr(
-            "least(node_component, root_component) AS node", "greatest(node_component, root_component) AS other"
-        )
+            stars = join_hot_keys(stars, merges[-1].lookup.toDF(end, f"{end}_component"), end)
+        apart = _lower_end_first(stars.where("node_component <> root_component"), "node_component", "root_component")
         edges, n_edges = materialize_measuring(apart.distinct(), F.count("*"))
-        if n_edges == 0:
+        if n_edges <= chunk_size:
             break
+    if n_edges:
+        merges.append(materialize_sized(_local_stars(edges.coalesce(1), seed, chunk_size).toDF("node", "component")))
 
     labels = merges.pop()
     for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        relabelled = join_hot_keys(merge, later, "component", "left")
-        labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
+        later = labels.lookup.selectExpr("node AS component", "component AS final")
+        relabelled = join_hot_keys(merge.rows, later, "component", "left")
+        labels = materialize_sized(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
+    return labels.rows
