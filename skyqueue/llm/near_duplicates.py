@@ -99,7 +99,7 @@ def _crowds(nodes: DataFrame, nearness: Nearness) -> Sized:
 
 def _with_texts(members: Sized, docs: DataFrame) -> DataFrame:
     texts = members.narrow_down(docs.select(*_digest(), text_of().alias("text")), _DIGEST[0])
-    return members.rows.join(texts.dropDuplicates(_DIGEST), _DIGEST)
+    return texts.dropDuplicates(_DIGEST).join(members.lookup, _DIGEST)
 
 
 def _leader_tiles(members: Sized, docs: DataFrame, *columns: str) -> DataFrame:
@@ -177,12 +177,16 @@ def _remaining_tiles(members: DataFrame, labels: DataFrame, docs: DataFrame, nea
 def _components(nodes: DataFrame, docs: DataFrame, nearness: Nearness) -> DataFrame:
     """The nodes with the ``component`` that near pairs connect them to."""
     members = _crowds(nodes, nearness)
-    labels = connected_components(_link_tiles(_leader_tiles(members, docs), nearness))
+
+    def connect(tiles: DataFrame) -> DataFrame:
+        return members.subset(connected_components(_link_tiles(tiles, nearness))).lookup
+
+    labels = connect(_leader_tiles(members, docs))
     nodes = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = members.rows.where("n_blocks > 1")
     if unsettled.isEmpty():
         return nodes
-    merges = connected_components(_link_tiles(_remaining_tiles(unsettled, labels, docs, nearness), nearness))
+    merges = connect(_remaining_tiles(unsettled, labels, docs, nearness))
     merged = join_hot_keys(nodes, merges.toDF("component", "merged"), "component", "left")
     return merged.withColumn("component", F.coalesce("merged", "component"))
 
