@@ -168,6 +168,10 @@ class Decoder:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         data, id_offsets = bytes_of(self._spellings.take(ids))
+        # A control id ends a run of byte pieces, so the byte after it cannot continue a character.
+        resumptions = id_offsets[:-1][(np.diff(id_offsets) == 0) & (id_offsets[:-1] < len(data))]
+        data = data.copy()
+        data[resumptions[data[resumptions] >> 6 == 2]] = 0xFF
         text_offsets = id_offsets[offsets]
         first_visible = np.searchsorted(id_offsets, text_offsets, "right") - 1
         texts = []

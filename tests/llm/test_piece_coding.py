@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from skyqueue.llm.piece_coding import Decoder, Encoder, decode_documents, encode_documents
@@ -28,10 +28,10 @@ def test_the_agenda_merges_like_the_library(texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(3, 300) | st.sampled_from([0, 28705]), max_size=12))
+@given(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 3 + 0xC3, 3 + 0xA9, 28705]), max_size=12))
+@example([3 + 0xC3, 2, 3 + 0xA9])
 def test_any_ids_decode_like_the_library(ids):
-    ids = [1, *ids, 2]
-    assert DECODER.decode(np.array(ids), np.array([0, len(ids)])) == [LIBRARY.decode(ids)]
+    assert DECODER.decode(np.array(ids, np.int32), np.array([0, len(ids)])) == [LIBRARY.decode(ids)]
 
 
 def test_odd_rows_are_encoded_and_come_back(spark):
