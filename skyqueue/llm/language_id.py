@@ -175,8 +175,8 @@ def _descend(ngrams: np.ndarray, labels: np.ndarray, noise: int, training: Train
         output -= rate / len(targets) * averages.T @ errors
 
     # N-grams that no example holds are rarely drawn as noise one by one, so they share what they learned.
-    unseen = np.bincount(ngrams.ravel(), minlength=len(embeddings)) == 0
-    unseen[0] = False
+    unseen = np.ones(len(embeddings), bool)
+    unseen[ngrams] = unseen[0] = False
     if unseen.any():
         embeddings[unseen] = embeddings[unseen].mean(axis=0)
     return embeddings, output
