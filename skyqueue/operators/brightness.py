@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ logger = logging.getLogger(__name__)
 MAX_BROADCAST_MODES = 1000
 _MODES_NAMED_IN_A_WARNING = 20
 
+# With "left", a request that no mode applies to keeps one row, whose mode is null.
+Pairing = Literal["inner", "left"]
+
 
 def _limits_by_instrument(design_modes: DataFrame) -> DataFrame:
     """One row per mode and instrument with its lists of bounds, ``minima`` and ``maxima``."""
@@ -64,7 +68,7 @@ def checkable(requests: DataFrame) -> DataFrame:
     return requests.where(f"fiber_type IN {INSTRUMENTS} AND sky_brightness_mode IN {BRIGHTNESS_MODES}")
 
 
-def applicable_modes(requests: DataFrame, design_modes: DataFrame) -> DataFrame:
+def applicable_modes(requests: DataFrame, design_modes: DataFrame, how: Pairing = "inner") -> DataFrame:
     """Pair each request with the limits of every mode of its brightness class; 'either' is in both classes."""
     mode_class = first_that_holds((name, f"startswith(design_mode, '{name}')") for name in BRIGHTNESS_CLASSES)
     limits = _limits_by_instrument(design_modes).withColumn("brightness_class", mode_class)
@@ -72,11 +76,13 @@ def applicable_modes(requests: DataFrame, design_modes: DataFrame) -> DataFrame:
     return (
         checkable(requests)
         .withColumn("brightness_class", F.explode(classes))
-        .join(broadcast_up_to(limits, MAX_BROADCAST_MODES * len(INSTRUMENTS)), ["brightness_class", "fiber_type"])
+        .join(broadcast_up_to(limits, MAX_BROADCAST_MODES * len(INSTRUMENTS)), ["brightness_class", "fiber_type"], how)
     )
 
 
-def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: OffsetCurves = STANDARD_CURVES) -> DataFrame:
+def check_magnitudes(
+    requests: DataFrame, design_modes: DataFrame, curves: OffsetCurves = STANDARD_CURVES, how: Pairing = "inner"
+) -> DataFrame:
     """Compare each request with the magnitude limits of each applicable mode, and offset it where that helps.
 
     Adds ``excess``, the magnitudes by which it is too bright; ``within_limits``; ``offset_flag`` and
@@ -84,7 +90,7 @@ def check_magnitudes(requests: DataFrame, design_modes: DataFrame, curves: Offse
     Missing magnitudes are not compared. Curves that differ by site need a column ``observatory``.
     """
     overshoot = "array_max(zip_with({}, {}, (low, high) -> low - high))"
-    compared = applicable_modes(requests.withColumn("magnitudes", magnitude_list()), design_modes).withColumns(
+    compared = applicable_modes(requests.withColumn("magnitudes", magnitude_list()), design_modes, how).withColumns(
         {
             "excess": F.expr(overshoot.format("minima", "magnitudes")),
             "shortfall": F.expr(overshoot.format("magnitudes", "maxima")),
@@ -112,7 +118,12 @@ def masks_in_force(design_modes: DataFrame, masks: DataFrame) -> DataFrame:
 
 
 def check_brightness(
-    requests: DataFrame, design_modes: DataFrame, masks: DataFrame, year: float, curves: OffsetCurves = STANDARD_CURVES
+    requests: DataFrame,
+    design_modes: DataFrame,
+    masks: DataFrame,
+    year: float,
+    curves: OffsetCurves = STANDARD_CURVES,
+    how: Pairing = "inner",
 ) -> DataFrame:
     """:func:`check_magnitudes`, and a lookup of where each row points in a given year in its mode's mask.
 
@@ -124,7 +135,7 @@ def check_brightness(
     if unmasked := sorted(row.design_mode for row in modes.where("NOT mask_in_force").take(_MODES_NAMED_IN_A_WARNING)):
         logger.warning("Design modes without a mask pass the neighbour check unchecked: %s", ", ".join(unmasked))
 
-    checked = check_magnitudes(requests.where(valid_position()), design_modes, curves)
+    checked = check_magnitudes(requests.where(valid_position()), design_modes, curves, how)
     moved = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
     spot = ["pixel", "design_mode", "fiber_type"]
     pointings = materialize_sized(
@@ -134,7 +145,7 @@ def check_brightness(
     # Masks compress so well that the planner, going by their files, would broadcast millions of pixels.
     return (
         join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)).hint("merge"), spot, "left")
-        .join(modes, "design_mode")
+        .join(modes, "design_mode", "left")
         .withColumn("neighbour_valid", F.expr("spoilt IS NULL OR NOT mask_in_force"))
         .drop("fiber_type", "spoilt")
     )
@@ -154,22 +165,16 @@ def usable_mode_count(labels: Sequence[str]) -> Column:
     return F.expr(" + ".join(["0", *(f"int(`bn_{label}_valid` AND `mag_lim_{label}_valid`)" for label in labels)]))
 
 
-def with_mode_flags(requests: DataFrame, verdicts: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add a neighbour flag and a magnitude flag per mode to the requests that can be checked.
+def mode_flags(verdicts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per ``target_id`` of :func:`check_brightness`, a neighbour flag and a magnitude flag for each mode.
 
-    ``verdicts`` comes from :func:`check_brightness`. A mode that does not apply to a request is false.
+    A mode that does not apply to a request is false.
     """
-    rows = checkable(requests).where(valid_position())
-    if not (flags := flag_columns(labels)):
-        return rows
-    passed = verdicts.groupBy("target_id").agg(
-        *(
-            F.bool_or(F.col(verdict) & (F.col("design_mode") == label)).alias(name)
-            for name, (verdict, label) in flags.items()
-        )
-    )
-    flagged = join_hot_keys(rows, passed, "target_id", "left")
-    return flagged.withColumns({name: F.expr(f"`{name}` IS TRUE") for name in flags})
+    flags = [
+        F.bool_or(F.col(verdict) & F.col("design_mode").eqNullSafe(label)).alias(name)
+        for name, (verdict, label) in flag_columns(labels).items()
+    ]
+    return verdicts.groupBy("target_id").agg(*flags) if flags else verdicts.select("target_id").distinct()
 
 
 def screen(

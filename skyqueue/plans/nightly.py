@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyqueue.errors import ConfigurationError
 from skyqueue.frames import project
 from skyqueue.functions.values import look_up
-from skyqueue.operators.brightness import check_brightness, checkable, flag_columns, mode_labels, with_mode_flags
+from skyqueue.operators.brightness import check_brightness, mode_flags, mode_labels
 from skyqueue.operators.fields import with_nearest_field
 from skyqueue.operators.light_loss import STANDARD_CURVES, OffsetCurves
 from skyqueue.operators.links import linked_objects
@@ -91,15 +91,14 @@ def eligible_pairs(
 
 def _with_verdicts(store: Store, eligible: DataFrame, clock: Clock, options: NightlyOptions) -> DataFrame:
     """Eligible pairs with their brightness verdicts, in the columns that the observatories read."""
-    design_modes = store.read("design_modes")
+    design_modes, masks = store.read("design_modes"), store.read("bright_masks")
     requests = eligible.drop("catalogid", "n_done").distinct()
-    verdicts = check_brightness(requests, design_modes, store.read("bright_masks"), clock.year, options.curves)
+    verdicts = check_brightness(requests, design_modes, masks, clock.year, options.curves, "left")
     if options.by_mode:
         named = verdicts.withColumnsRenamed({"magnitude_valid": "mag_lim_valid", "neighbour_valid": "bn_valid"})
-        return project(join_hot_keys(checkable(eligible), named, "target_id", "left"), NIGHTLY_TARGET | MODE_VERDICT)
-    labels = mode_labels(design_modes) if options.flag_modes is None else options.flag_modes
-    flags = dict.fromkeys(flag_columns(labels), "boolean")
-    return project(with_mode_flags(eligible, verdicts, labels), NIGHTLY_TARGET | flags)
+        return project(join_hot_keys(eligible, named, "target_id"), NIGHTLY_TARGET | MODE_VERDICT)
+    flags = mode_flags(verdicts, mode_labels(design_modes) if options.flag_modes is None else options.flag_modes)
+    return project(join_hot_keys(eligible, flags, "target_id"), NIGHTLY_TARGET | dict(flags.dtypes))
 
 
 def export_nightly(

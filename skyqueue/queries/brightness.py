@@ -25,9 +25,9 @@ def _limit_verdicts(spark: SparkSession, data_dir: str, curves: OffsetCurves) ->
     return brightness.check_magnitudes(requests, read_table(spark, data_dir, "design_modes"), curves)
 
 
-def _all_verdicts(spark: SparkSession, data_dir: str, clock: Clock) -> DataFrame:
+def _all_verdicts(spark: SparkSession, data_dir: str, clock: Clock, how: brightness.Pairing = "inner") -> DataFrame:
     design_modes, masks = read_tables(spark, data_dir, "design_modes", "bright_masks")
-    return brightness.check_brightness(stored_requests(spark, data_dir), design_modes, masks, clock.year)
+    return brightness.check_brightness(stored_requests(spark, data_dir), design_modes, masks, clock.year, how=how)
 
 
 def magnitude_limit_check(spark: SparkSession, data_dir: str, curves: OffsetCurves = STANDARD_CURVES) -> DataFrame:
@@ -61,9 +61,7 @@ def bright_neighbour_check(spark: SparkSession, data_dir: str, clock: Clock = AS
 
 def bright_limit_flags(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """A neighbour flag and a magnitude flag per design mode for every stored target, rejecting none."""
-    verdicts = _all_verdicts(spark, data_dir, clock)
-    flagged = brightness.with_mode_flags(stored_requests(spark, data_dir), verdicts, FLAG_MODES)
-    return flagged.select("target_id", *brightness.flag_columns(FLAG_MODES))
+    return brightness.mode_flags(_all_verdicts(spark, data_dir, clock, "left"), FLAG_MODES)
 
 
 def screen_bright_submissions(
