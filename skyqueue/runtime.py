@@ -25,7 +25,13 @@ RECOMMENDED_SETTINGS = {
     # The jobs repeat many wide plans: keep their generated classes, and keep each small enough to be compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # They add no jars, so sessions need no class loaders of their own, each of which would compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Aids to debugging that are paid for at every step of planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A write only counts once it is marked or renamed, so its tasks can commit their files directly.
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
