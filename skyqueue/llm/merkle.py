@@ -1,8 +1,8 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches lead to the edits.
 
 The root hashes a text's sections, a section its paragraphs, and a paragraph, which is one line, its sentences.
-A section ends at a blank line, or after a paragraph whose own digest says so. Every boundary thus depends only
-on nearby text, and an edit leaves the digests of all other branches as they were.
+A section ends at a blank line, or after a paragraph whose own digest says so. An edit thus leaves the digests
+of all other branches as they were.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ _DIGEST_BYTES = 16
 _PARAGRAPHS_PER_SECTION = 8
 _TREES_PER_STEP = 64
 
-# A sentence runs to its closing marks and the blanks after them, or to the end of its line.
-_SENTENCE = re.compile(r"[^.!?。！？\n]+[.!?。！？]* *\n?|[.!?。！？]+ *\n?|\n")
+# A sentence runs to its closing marks and the blanks after them, or to the end of its line. A long one counts as
+# several, each ending with the word that holds its 48th character, so that edits are located even without marks.
+_SENTENCE = re.compile(r"[^.!?。！？\n]{1,48}[^.!?。！？\n ]{0,32}[.!?。！？]* *\n?|[.!?。！？]+ *\n?|\n")
 _PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
 
 # Each level lists its nodes' digests end to end, and their sizes: children, or code points for a sentence.
