@@ -69,8 +69,9 @@ def match_and_publish(
         return IntakeReport()
     candidates = objects = None
     if arrived is not None:
-        # Only a target without a valid position can have been left unmatched.
-        leftovers = store.read("stored_targets").where(~valid_position())
+        # Only a target without a valid position can have been left unmatched. NaN is asked for by name, because
+        # the statistics by which a scan skips files leave it out.
+        leftovers = store.read("stored_targets").where(F.isnan("ra") | F.isnan("decl") | ~valid_position())
         candidates = materialize_sized(arrived.select("target_id").union(leftovers.select("target_id")))
     report = IntakeReport(n_links=crossmatch(store, options.match_plan, candidates=candidates).n_links)
     if not options.publish:
