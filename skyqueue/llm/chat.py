@@ -98,7 +98,7 @@ def _blocks(conversations: DataFrame, budget: Budget) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns")
     short = numbered(is_short).groupBy("stretch").agg(turns).selectExpr("stretch.conv_id", "0L AS block", "turns")
     long = numbered(~is_short).withColumn("block", blocks).groupBy("stretch.conv_id", "block").agg(turns)
-    return short.unionByName(long)
+    return short.withColumn("is_whole", F.lit(True)).unionByName(long.withColumn("is_whole", F.lit(False)))
 
 
 def _spans(budget: Budget) -> Column:
@@ -116,14 +116,11 @@ def _spans(budget: Budget) -> Column:
             array_append(spans, named_struct('start', {history_start}, 'fresh', next))))""")
 
 
-def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
-    """One row per window, with its ``turns`` and the position of the first fresh one."""
+def _with_windows(blocks: DataFrame, budget: Budget) -> DataFrame:
+    """Add each block's ``windows``, each with its ``turns`` and the position of the first fresh one."""
     is_system, block_start = "turn.position = 0 AND turn.role = 'system'", f"block * {budget.block_turns}"
     split = blocks.selectExpr(
-        "conv_id",
-        "block",
-        f"filter(turns, turn -> {is_system}) AS system",
-        f"filter(turns, turn -> NOT ({is_system})) AS dialogue",
+        "*", f"filter(turns, turn -> {is_system}) AS system", f"filter(turns, turn -> NOT ({is_system})) AS dialogue"
     )
     summed = split.selectExpr(
         "*",
@@ -132,28 +129,28 @@ def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
         f"size(filter(dialogue.position, position -> position < {block_start})) AS n_history",
     )
     stop = "coalesce(get(spans.fresh, index + 1), size(dialogue))"
-    return summed.withColumn("spans", _spans(budget)).selectExpr(
-        "conv_id",
-        f"""inline(transform(spans, (span, index) -> named_struct(
-            'first_turn', if(index = 0, {block_start}, dialogue[span.fresh].position),
-            'turns', concat(system, slice(dialogue, span.start + 1, {stop} - span.start)))))""",
-    )
+    windows = F.expr(f"""transform(spans, (span, index) -> named_struct(
+        'first_turn', if(index = 0, {block_start}, dialogue[span.fresh].position),
+        'turns', concat(system, slice(dialogue, span.start + 1, {stop} - span.start))))""")
+    return summed.withColumn("spans", _spans(budget)).withColumn("windows", windows)
 
 
-def _loss_spans(template: Template, mask_turn_end: bool) -> Column:
-    end = len(template.turn_end)
-    return F.expr(f"""aggregate(
-        turns,
-        named_struct('at', {len(template.start)}, 'spans', cast(array() AS array<struct<start: int, end: int>>)),
-        (done, turn) -> named_struct(
-            'at', done.at + length(turn.head) + length(turn.body) + {end},
-            'spans', if(
-                turn.role = 'assistant' AND turn.position >= first_turn,
-                array_append(done.spans, named_struct(
-                    'start', done.at + length(turn.head),
-                    'end', done.at + length(turn.head) + length(turn.body) + {end * mask_turn_end})),
-                done.spans)),
-        done -> done.spans)""")
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def _loss_spans(window: Column, template: Template, mask_turn_end: bool) -> Column:
+    def advance(done: Column, turn: Column) -> Column:
+        start = done["at"] + F.length(turn["head"])
+        end = start + F.length(turn["body"]) + len(template.turn_end)
+        span = F.struct(start.alias("start"), (end if mask_turn_end else end - len(template.turn_end)).alias("end"))
+        is_target = (turn["role"] == "assistant") & (turn["position"] >= window["first_turn"])
+        spans = F.when(is_target, F.array_append(done["spans"], span)).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
+    beginning = F.struct(F.lit(len(template.start)).alias("at"), no_spans.alias("spans"))
+    return F.aggregate(window["turns"], beginning, advance)["spans"]
 
 
 def format_conversations(
@@ -163,78 +160,96 @@ def format_conversations(
     count_tokens: Callable[[Column], Column] = estimate_tokens,
     mask_turn_end: bool = False,
 ) -> DataFrame:
-    """Windows of the rows ``conv_id``, ``turn``, ``role``, ``text``; other columns are ignored.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+
+    The result has a row per ``conv_id`` and ``block`` of turns, with its ``windows`` and ``is_whole``, which
+    promises that the conversation has no other block; :func:`training_rows` gives a row per window.
 
-    A window has ``conv_id``; ``first_turn``, the position of its first fresh turn, which orders the windows;
-    ``n_turns``, of which the first ``n_repeated`` were fresh earlier; ``n_tokens``; ``over_budget``; ``text``; and
-    ``loss_spans``, half-open in code points, which include each answer's end marker if ``mask_turn_end``.
+    A window has ``first_turn``, the position of its first fresh turn; ``n_turns``, of which the first
+    ``n_repeated`` were fresh earlier; ``n_tokens``; ``over_budget``; ``text``; and ``loss_spans``, half-open in
+    code points, which include each answer's end marker if ``mask_turn_end``.
 
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, then by role and text; repeated rows
     are all kept, and rows without a ``conv_id`` form one conversation. Nothing is truncated: a turn that does not
     fit beside the system turn gets a window of its own, without history, which is ``over_budget``.
     """
 
-    def rendered(turn: Column) -> Column:
-        role, body = template.escape(turn["role"]), template.escape(turn["text"])
+    def escaped(turn: Column) -> Column:
+        role = template.escape(turn["role"])
         return F.struct(
             turn["position"].alias("position"),
             turn["role"].alias("role"),
             F.concat(F.lit(template.role_start), role, F.lit(template.role_end)).alias("head"),
-            body.alias("body"),
+            template.escape(turn["text"]).alias("body"),
             (count_tokens(role) + 3).alias("n_tokens"),
         )
 
     def counted(turn: Column) -> Column:
         return turn.withField("n_tokens", turn["n_tokens"] + count_tokens(turn["body"]))
 
-    blocks = _blocks(conversations, budget).withColumn("turns", F.transform(F.transform("turns", rendered), counted))
-    whole_turns = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.turn_end)))
-    n_tokens = F.expr("aggregate(turns.n_tokens, 1L, (total, n) -> total + n)")
-    return _windows(blocks, budget).select(
-        "conv_id",
-        "first_turn",
-        F.size("turns").alias("n_turns"),
-        F.expr("size(filter(turns.position, position -> position < first_turn)) AS n_repeated"),
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget.max_tokens).alias("over_budget"),
-        F.concat(F.lit(template.start), F.array_join(whole_turns, "")).alias("text"),
-        _loss_spans(template, mask_turn_end).alias("loss_spans"),
-    )
+    def rendered(window: Column) -> Column:
+        turns, n_tokens = window["turns"], _total(window["turns"]["n_tokens"]) + 1
+        spelt = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.turn_end)))
+        return F.struct(
+            window["first_turn"].alias("first_turn"),
+            F.size(turns).alias("n_turns"),
+            F.size(F.filter(turns["position"], lambda position: position < window["first_turn"])).alias("n_repeated"),
+            n_tokens.alias("n_tokens"),
+            (n_tokens > budget.max_tokens).alias("over_budget"),
+            F.concat(F.lit(template.start), F.array_join(spelt, "")).alias("text"),
+            _loss_spans(window, template, mask_turn_end).alias("loss_spans"),
+        )
 
+    blocks = _blocks(conversations, budget).withColumn("turns", F.transform(F.transform("turns", escaped), counted))
+    windows = F.transform("windows", rendered).alias("windows")
+    return _with_windows(blocks, budget).select("conv_id", "block", "is_whole", windows)
 
-def fresh_turns(template: Template = Template()) -> Column:
-    """The turns that a window adds to its conversation, parsed back from its ``text``."""
-    return F.filter(template.parse(F.col("text")), lambda turn, index: index >= F.col("n_repeated"))
 
+def training_rows(formatted: DataFrame) -> DataFrame:
+    """One row per window, with its ``conv_id``."""
+    return formatted.selectExpr("conv_id", "inline_outer(windows)")
 
-def loss_text(template: Template = Template()) -> Column:
-    """All of a window's ``text`` that lies under its loss mask, unescaped."""
-    masked = F.expr("transform(loss_spans, span -> substring(text, span.start + 1, span.end - span.start))")
+
+def fresh_turns(window: Column, template: Template = Template()) -> Column:
+    """The turns that a window adds to its conversation, parsed back from its text."""
+    return F.filter(template.parse(window["text"]), lambda turn, index: index >= window["n_repeated"])
+
+
+def loss_text(window: Column, template: Template = Template()) -> Column:
+    """All of a window's text that lies under its loss mask, unescaped."""
+    spans, text = window["loss_spans"], window["text"]
+    masked = F.transform(spans, lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
     return template.unescape(F.array_join(masked, ""))
 
 
-def digest_conversations(windows: DataFrame, template: Template = Template()) -> DataFrame:
-    """Read windows back into one row per conversation, to prove that formatting lost and repeated nothing.
+def digest_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """Read the windows back into one row per conversation, to prove that formatting lost and repeated nothing.
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns`` turns, and
     ``loss_sha256`` the ``loss_chars`` code points under the masks. SHA-256 cannot be computed in parts, so this
-    audit, unlike the formatting, holds each conversation's text in one row.
+    audit, unlike the formatting, gathers the blocks of a long conversation in one row.
     """
-    lines = F.transform(fresh_turns(template), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    parts = windows.select("conv_id", "first_turn", "text", lines.alias("lines"), loss_text(template).alias("loss"))
-    gathered = parts.groupBy("conv_id").agg(
-        F.expr("sort_array(collect_list(struct(first_turn, array_join(lines, '') AS turns, loss))) AS parts"),
-        F.sum(F.size("lines")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
+    turns = F.flatten(F.transform("windows", lambda window: fresh_turns(window, template)))
+    read = formatted.withColumns(
+        {
+            "lines": F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))),
+            "losses": F.transform("windows", lambda window: loss_text(window, template)),
+            "lengths": F.transform("windows", lambda window: F.length(window["text"])),
+        }
+    )
+    lists = ("lines", "losses", "lengths")
+    gathered = (
+        read.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("block", *lists))).alias("blocks"))
+        .select("conv_id", *(F.flatten(f"blocks.{name}").alias(name) for name in lists))
     )
-    return gathered.selectExpr(
+    return gathered.unionByName(read.where("is_whole").select("conv_id", *lists)).select(
         "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.turns, ''), 256) AS turns_sha256",
-        "loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "n_windows",
+        F.expr("bigint(size(lines)) AS n_turns"),
+        F.expr("sha2(array_join(lines, ''), 256) AS turns_sha256"),
+        F.expr("bigint(length(array_join(losses, ''))) AS loss_chars"),
+        F.expr("sha2(array_join(losses, ''), 256) AS loss_sha256"),
+        _total(F.col("lengths")).alias("formatted_chars"),
+        F.size("lengths").alias("n_windows"),
     )

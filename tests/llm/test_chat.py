@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.llm.chat import Budget, Template, digest_conversations, format_conversations, loss_text
+from skyqueue.llm.chat import Budget, Template, digest_conversations, format_conversations, loss_text, training_rows
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
@@ -48,7 +48,7 @@ def test_windows_repeat_the_system_turn_and_history_but_no_target(spark):
     opening = "<s>[ROLE]system[/ROLE]Be brief</s>"
     first = f"{opening}[ROLE]user[/ROLE]a b c</s>[ROLE]assistant[/ROLE]d e</s>[ROLE]user[/ROLE]f</s>"
     second = f"{opening}[ROLE]assistant[/ROLE]d e</s>[ROLE]user[/ROLE]f</s>[ROLE]assistant[/ROLE]星<\\/s></s>"
-    assert rows_of(format_conversations(rows, Budget(max_tokens=28), mask_turn_end=True)) == [
+    assert rows_of(training_rows(format_conversations(rows, Budget(max_tokens=28), mask_turn_end=True))) == [
         (1, 0, 4, 0, 25, False, first, [{"start": first.index("d e"), "end": first.index("d e") + 7}]),
         (1, 4, 4, 3, 28, False, second, [{"start": second.index("星"), "end": len(second)}]),
     ]
@@ -64,9 +64,9 @@ def test_windows_equal_a_greedy_packing(spark, as_on_a_cluster, budget):
         rows += [(conv_id, number, *turn) for number, turn in zip(numbers, turns)]
         expected += [(conv_id, *window, window[2] > budget.max_tokens) for window in packed(turns, budget)]
     rng.shuffle(rows)
-    windows = format_conversations(spark.createDataFrame(rows, COLUMNS), budget, count_tokens=F.length)
-    parsed = Template().parse(F.col("text")).alias("turns")
-    found = windows.select("conv_id", "first_turn", parsed, "n_tokens", loss_text().alias("loss"), "over_budget")
+    windows = training_rows(format_conversations(spark.createDataFrame(rows, COLUMNS), budget, count_tokens=F.length))
+    parsed, loss = Template().parse(F.col("text")).alias("turns"), loss_text(F.struct(*windows.columns)).alias("loss")
+    found = windows.select("conv_id", "first_turn", parsed, "n_tokens", loss, "over_budget")
     assert rows_of(found) == expected
 
 
