@@ -24,6 +24,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from skyqueue.errors import ConfigurationError
 from skyqueue.llm.arrays import binary_array, bounded_slices, bytes_of, list_array, merge_spans, ranges, struct_array
@@ -187,6 +189,8 @@ def _to_character_boundaries(text: np.ndarray, positions: np.ndarray, step: int)
 
 def cut_out(chunks: Chunks, matches: DataFrame, matching: Matching, whole_characters: bool) -> DataFrame:
     """Each document's carried ``row`` with its ``n_bytes``, the ``removed`` spans and the ``kept`` bytes."""
+    # Timestamps arrive in the session's time zone, but must be returned in UTC.
+    row_type = to_arrow_type(chunks.rows.schema["row"].dataType)
 
     def cut(rows: pa.Table, runs: pa.Table) -> pa.Table:
         chunk = _Chunk(rows)
@@ -207,9 +211,9 @@ def cut_out(chunks: Chunks, matches: DataFrame, matching: Matching, whole_charac
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = binary_array(chunk.text[stays], chunk.offsets - np.r_[0, np.cumsum(ends - starts)][span_offsets])
         per_document = pa.table({"n_bytes": np.diff(chunk.offsets), "removed": removed, "kept": kept})
-        return per_document.take(chunk.document_of_row).add_column(0, "row", chunk.rows["row"])
+        return per_document.take(chunk.document_of_row).add_column(0, "row", chunk.rows["row"].cast(row_type))
 
     homeward = matches.select("row_key", "start", "n_windows", chunks.chunk_of_row.alias("chunk"))
     found = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     together = chunks.rows.groupBy("chunk").cogroup(homeward.groupBy("chunk"))
-    return together.applyInArrow(cut, f"{chunks.rows.select('row').schema.toDDL()}, {found}")
+    return together.applyInArrow(cut, StructType([chunks.rows.schema["row"], *StructType.fromDDL(found)]))

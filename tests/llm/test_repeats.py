@@ -119,6 +119,13 @@ def test_cut_texts_stay_valid_and_other_columns_and_odd_rows_survive(spark):
     ]
 
 
+def test_columns_of_nested_and_time_types_are_carried_along(spark):
+    docs = documents(spark, [(1, "short")]).selectExpr(
+        "*", "timestamp_micros(7) AS seen", "map('a', array(1.5)) AS tags", "struct(DATE '2025-01-02' AS day) AS meta"
+    )
+    assert rows_of(remove_repeats(docs)) == rows_of(docs)
+
+
 def test_windows_shorter_than_an_anchor_are_refused(spark):
     with pytest.raises(ConfigurationError):
         find_repeats(documents(spark, []), Matching(min_bytes=10))
