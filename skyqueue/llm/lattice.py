@@ -6,8 +6,10 @@ between two states. Every single byte is a piece, so every word has a path.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ from skyqueue.llm.arrays import bytes_of, ranges
 # Two bytes that UTF-8 never uses: one spells the end of a text, and one is in no piece and so separates words.
 END_OF_TEXT, _SEPARATOR = b"\xff", b"\xfe"
 _STATES_PER_BLOCK = 2**16
+_ARCS_WORTH_AN_ARRAY = 16
 
 
 def prior_probabilities(scores: Mapping[str, float]) -> dict[bytes, float]:
@@ -37,6 +40,42 @@ def prior_probabilities(scores: Mapping[str, float]) -> dict[bytes, float]:
     return {piece: float(weight / total) for piece, weight in table.items()}
 
 
+class _Arcs(NamedTuple):
+    """Arcs ordered by how far into their word they start. Those between two ``bounds`` do not depend on each other.
+
+    Deep inside a very long word only a few arcs can be taken at once, and a plain loop is faster than arrays.
+    """
+
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+    bounds: list[int]
+
+    @property
+    def are_wide(self) -> bool:
+        return len(self.sources) >= _ARCS_WORTH_AN_ARRAY * len(self.bounds)
+
+    def push_forward(self, reach: np.ndarray, log_weights: np.ndarray) -> None:
+        if self.are_wide:
+            for step in starmap(slice, pairwise(self.bounds)):
+                targets = self.targets[step]
+                reach[targets] = np.logaddexp(reach[targets], reach[self.sources[step]] + log_weights[step])
+            return
+        values = reach.data
+        for source, target, weight in zip(self.sources.tolist(), self.targets.tolist(), log_weights.tolist()):
+            old, new = values[target], values[source] + weight
+            values[target] = max(old, new) + math.log1p(math.exp(-abs(old - new)))
+
+    def pull_back(self, visits: np.ndarray, shares: np.ndarray) -> None:
+        if self.are_wide:
+            for step in reversed([*starmap(slice, pairwise(self.bounds))]):
+                np.add.at(visits, self.sources[step], visits[self.targets[step]] * shares[step])
+            return
+        values = visits.data
+        for source, target, share in zip(*(part[::-1].tolist() for part in (self.sources, self.targets, shares))):
+            values[source] += values[target] * share
+
+
 class Lattices:
     """A trie of pieces that runs the recursions on many words at once.
 
@@ -64,26 +103,24 @@ class Lattices:
             columns[-1][walking] = self._piece_at[nodes]
         return np.stack(columns, axis=1)
 
-    def _arcs(self, data: np.ndarray, offsets: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sources, targets and pieces of all arcs, grouped by how far into their word they start, in either order."""
+    def _arcs(self, data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[_Arcs]:
+        """All arcs, in blocks that follow each other into the words, or with ``order`` -1 out of them."""
         depths = ranges(0, np.diff(offsets))
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for first in range(0, len(data), _STATES_PER_BLOCK)[::step]:
+        for first in range(0, len(data), _STATES_PER_BLOCK)[::order]:
             states = by_depth[first : first + _STATES_PER_BLOCK]
             table = self._pieces_from(data, states)
             rows, extra_bytes = np.nonzero(table >= 0)
-            sources, pieces = states[rows], table[rows, extra_bytes]
-            targets = sources + extra_bytes + 1
+            sources = states[rows]
             bounds = np.flatnonzero(np.diff(depths[sources], prepend=-1, append=-1)).tolist()
-            for start, stop in list(pairwise(bounds))[::step]:
-                yield sources[start:stop], targets[start:stop], pieces[start:stop]
+            yield _Arcs(sources, sources + extra_bytes + 1, table[rows, extra_bytes], bounds)
 
     def _forward(self, data: np.ndarray, offsets: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         """The log of the total weight of all paths from its word's start to each state."""
         reach = np.full(len(data), -np.inf)
         reach[offsets[:-1]] = 0
-        for sources, targets, pieces in self._arcs(data, offsets, 1):
-            reach[targets] = np.logaddexp(reach[targets], reach[sources] + log_weights[pieces])
+        for arcs in self._arcs(data, offsets, 1):
+            arcs.push_forward(reach, log_weights[arcs.pieces])
         return reach
 
     def log_marginals(self, words: pa.Array, log_weights: np.ndarray) -> np.ndarray:
@@ -96,10 +133,10 @@ class Lattices:
         data, offsets = _spell(words)
         reach, visits, uses = self._forward(data, offsets, log_weights), np.zeros(len(data)), np.zeros_like(log_weights)
         visits[offsets[1:] - 1] = counts
-        for sources, targets, pieces in self._arcs(data, offsets, -1):
-            flows = visits[targets] * np.exp(reach[sources] + log_weights[pieces] - reach[targets])
-            np.add.at(visits, sources, flows)
-            np.add.at(uses, pieces, flows)
+        for arcs in self._arcs(data, offsets, -1):
+            shares = np.exp(reach[arcs.sources] + log_weights[arcs.pieces] - reach[arcs.targets])
+            arcs.pull_back(visits, shares)
+            np.add.at(uses, arcs.pieces, visits[arcs.targets] * shares)
         return uses
 
 

@@ -37,8 +37,10 @@ def test_scores_become_a_distribution_that_keeps_their_order():
     assert by_rank[b"y"] > by_rank[b"z"] > by_rank[b"x"] == by_rank[END_OF_TEXT] > 0
 
 
+@pytest.mark.parametrize("arcs_worth_an_array", [0, 1000], ids=["arrays", "loop"])
 @pytest.mark.parametrize("states_per_block", [2**16, 3])
-def test_the_recursions_equal_an_enumeration_of_all_segmentations(monkeypatch, states_per_block):
+def test_the_recursions_equal_an_enumeration_of_all_segmentations(monkeypatch, states_per_block, arcs_worth_an_array):
+    monkeypatch.setattr(lattice, "_ARCS_WORTH_AN_ARRAY", arcs_worth_an_array)
     monkeypatch.setattr(lattice, "_STATES_PER_BLOCK", states_per_block)
     counts, marginals, uses = {"ababab": 3, "": 2, "bé星": 1, "kalobab": 5, "a": 1}, [], Counter()
     for word, count in counts.items():
