@@ -11,8 +11,9 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, chain, starmap
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from skyqueue.operators.skew import first_per_key
 
 _DIGEST_BYTES = 16
 _PARAGRAPHS_PER_SECTION = 8
-_TREES_PER_STEP = 64
+_TREES_PER_STEP = 256
 
 # A sentence runs to its closing marks and the blanks after them, or to the end of its line. A long one counts as
 # several, each ending with the word that holds its 48th character, so that edits are located even without marks.
@@ -37,6 +38,8 @@ _TREE = pa.struct({"root": pa.string(), **dict.fromkeys(_LEVELS, _LEVEL)})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
+Spans = list[tuple[int, int]]
+
 
 def _parent(kind: bytes, children: Sequence[bytes]) -> bytes:
     return blake2b(b"".join(children), digest_size=_DIGEST_BYTES, person=kind).digest()
@@ -62,35 +65,50 @@ def build_tree(text: str) -> dict:
     return {"root": _parent(b"root", sections[0]).hex(), **tree}
 
 
-def _digests(level: dict, nodes: Sequence[int]) -> list[bytes]:
-    return [level["digests"][node * _DIGEST_BYTES : (node + 1) * _DIGEST_BYTES] for node in nodes]
+def _digests(level: dict, spans: Spans) -> list[bytes]:
+    """The digests of some ranges of a level's nodes."""
+    chosen = b"".join(level["digests"][start * _DIGEST_BYTES : stop * _DIGEST_BYTES] for start, stop in spans)
+    return np.frombuffer(chosen, f"V{_DIGEST_BYTES}").tolist()
 
 
-def _unmatched_spans(level: dict, nodes: Sequence[int], others: list[bytes]) -> list[list[int]]:
-    """The merged ranges of children of those nodes that are left over once equal digests are paired off."""
-    available, offsets, spans = Counter(others), list(accumulate(level["sizes"], initial=0)), []
-    for node, digest in zip(nodes, _digests(level, nodes)):
+def _unmatched_children(level: dict, spans: Spans, digests: list[bytes], others: list[bytes]) -> Spans:
+    """The ranges of children of those nodes that are left over once equal digests are paired off."""
+    offsets = list(accumulate(level["sizes"], initial=0))
+    if set(digests).isdisjoint(others):
+        return [(offsets[start], offsets[stop]) for start, stop in spans]
+    available, children = Counter(others), []
+    for node, digest in zip(chain.from_iterable(starmap(range, spans)), digests):
         if available.get(digest):
             available[digest] -= 1
-        elif spans and spans[-1][1] == offsets[node]:
-            spans[-1][1] = offsets[node + 1]
         else:
-            spans.append(offsets[node : node + 2])
-    return spans
+            start = children.pop()[0] if children and children[-1][1] == offsets[node] else offsets[node]
+            children.append((start, offsets[node + 1]))
+    return children
 
 
 def diff_trees(old: dict, new: dict) -> dict:
     """Descend both trees, entering only the branches that the other one lacks."""
     if old["root"] == new["root"]:
         return {"equal": True, "likeness": 1.0, "removed": [], "added": []}
-    removed, added = ([[0, len(tree["sections"]["sizes"])]] for tree in (old, new))
+    removed, added = ([(0, size)] if (size := len(tree["sections"]["sizes"])) else [] for tree in (old, new))
     for name in _LEVELS:
-        old_nodes, new_nodes = ([node for span in spans for node in range(*span)] for spans in (removed, added))
-        removed = _unmatched_spans(old[name], old_nodes, _digests(new[name], new_nodes))
-        added = _unmatched_spans(new[name], new_nodes, _digests(old[name], old_nodes))
+        old_digests, new_digests = _digests(old[name], removed), _digests(new[name], added)
+        removed = _unmatched_children(old[name], removed, old_digests, new_digests)
+        added = _unmatched_children(new[name], added, new_digests, old_digests)
     changed = sum(end - start for start, end in removed + added)
     likeness = 1 - changed / (sum(old["sentences"]["sizes"]) + sum(new["sentences"]["sizes"]))
-    return {"equal": False, "likeness": likeness, "removed": [*map(tuple, removed)], "added": [*map(tuple, added)]}
+    return {"equal": False, "likeness": likeness, "removed": removed, "added": added}
+
+
+def _unpack(trees: pa.Array) -> list[dict]:
+    """Trees as :func:`build_tree` returns them, converted a field at a time. Null is the tree of the empty text."""
+    trees = trees.fill_null(pa.scalar(build_tree(""), trees.type))
+    unpacked = [{"root": root} for root in trees.field("root").to_pylist()]
+    for name in _LEVELS:
+        digests, sizes = (field.to_numpy(zero_copy_only=False) for field in trees.field(name).flatten())
+        for tree, own_digests, own_sizes in zip(unpacked, digests, sizes):
+            tree[name] = {"digests": own_digests, "sizes": own_sizes.tolist()}
+    return unpacked
 
 
 def merkle_tree(text: Column | str = "text") -> Column:
@@ -108,10 +126,10 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     @F.arrow_udf(from_arrow_type(_COMPARISON))
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        empty, results = build_tree(""), []
+        results = []
         for start in range(0, len(olds), _TREES_PER_STEP):
-            pairs = zip(*(trees[start : start + _TREES_PER_STEP].to_pylist() for trees in (olds, news)))
-            results.append(pa.array([diff_trees(old or empty, new or empty) for old, new in pairs], _COMPARISON))
+            rows = slice(start, start + _TREES_PER_STEP)
+            results.append(pa.array([*map(diff_trees, _unpack(olds[rows]), _unpack(news[rows]))], _COMPARISON))
         return pa.concat_arrays(results)
 
     return compare(old, new)
