@@ -19,9 +19,18 @@ from skyqueue.llm.toxicity import learn_lexicon, toxicity
 from skyqueue.llm.vocabulary import load_vocabulary
 from skyqueue.sources.files import literal_path
 
+_BYTES_PER_TASK = 2**21
+_SMALL_FILE_BYTES = 2**27
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    """Read a table. Documents in one small file are often one row group, so they are shared out between tasks."""
+    rows = spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    if name == "documents" and len(rows.inputFiles()) == 1:
+        (n_bytes,) = rows.select("_metadata.file_size").first() or (0,)
+        if _BYTES_PER_TASK < n_bytes <= _SMALL_FILE_BYTES:
+            return rows.repartition(n_bytes // _BYTES_PER_TASK + 1, "doc_id")
+    return rows
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
