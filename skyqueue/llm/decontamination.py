@@ -44,9 +44,9 @@ class Screening:
     part_bytes: int = 2**20
 
 
-def _shingles(words: Words, first: int, stop: int, size: int) -> np.ndarray:
-    starts = np.arange(stop - first - size + 1)
-    return SpanHasher(words.hashes[first:stop])(starts, starts + size)
+def _shingles(hash_words: SpanHasher, first: int, stop: int, size: int) -> np.ndarray:
+    starts = np.arange(first, stop - size + 1)
+    return hash_words(starts, starts + size)
 
 
 class BenchmarkIndex:
@@ -58,10 +58,10 @@ class BenchmarkIndex:
         self._lengths, letters = np.diff(words.offsets), offsets_of(words.lengths)
         usable = np.flatnonzero(self._lengths >= max(size, WINDOW_SIZES[0]))
 
-        self._weighted_shingles = {}
+        hash_words, self._weighted_shingles = SpanHasher(words.hashes), {}
         for item in usable.tolist():
             first, stop = words.offsets[item : item + 2]
-            shingles, places = np.unique(_shingles(words, first, stop, size), return_index=True)
+            shingles, places = np.unique(_shingles(hash_words, first, stop, size), return_index=True)
             self._weighted_shingles[item] = shingles, letters[first + places + size] - letters[first + places]
 
         shortest_match = np.ceil(screening.threshold * (self._lengths[usable] - size + 1)) + size - 1
@@ -74,33 +74,45 @@ class BenchmarkIndex:
             own = fingerprints(window)[words.offsets[owners] + shifts]
             self._windows[window] = HammingIndex(own, screening.radius, screening.n_blocks), owners, shifts
 
-    def _alignments(self, words: Words) -> Iterator[list[int]]:
-        """Triples of a text, an item and the word at which a near fingerprint says that the item starts."""
+    def _alignments(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bounded lots of texts, items and the words at which a near fingerprint says that the items start."""
         fingerprints = WindowFingerprints(words)
         for window, (index, items, shifts) in self._windows.items():
             for places, entries in index.search(fingerprints(window)):
                 rows = words.owners(places)
                 inside = places + window <= words.offsets[rows + 1]
-                yield from np.unique(np.c_[rows, items[entries], places - shifts[entries]][inside], axis=0).tolist()
-
-    def _verify(self, words: Words, row: int, item: int, start: int) -> tuple[float, np.ndarray]:
-        """An item's similarity to a text around a word, with room for insertions, and the shingles that they share."""
-        slack = int(self._lengths[item] * (1 - self._screening.threshold)) + 1
-        first = max(start - slack, words.offsets[row])
-        stop = min(start + self._lengths[item] + slack, words.offsets[row + 1])
-        present = _shingles(words, first, stop, self._screening.shingle_words)
+                yield rows[inside], items[entries[inside]], (places - shifts[entries])[inside]
+
+    def _stretches(self, words: Words, hash_words: SpanHasher) -> Iterator[list[int]]:
+        """A text, an item and the span of words around an alignment of the two, with room for insertions.
+
+        A repetitive text aligns with a repetitive item at every word, so of equal stretches the leftmost stands in.
+        """
+        for rows, items, starts in self._alignments(words):
+            lengths = self._lengths[items]
+            slack = (lengths * (1 - self._screening.threshold)).astype(np.int64) + 1
+            firsts = np.maximum(starts - slack, words.offsets[rows])
+            stops = np.minimum(starts + lengths + slack, words.offsets[rows + 1])
+            cases = hash_words(firsts, stops) + (rows * len(self._item_ids) + items).astype(np.uint64)
+            from_left = np.argsort(firsts, kind="stable")
+            _, leftmost = np.unique(cases[from_left], return_index=True)
+            yield from np.c_[rows, items, firsts, stops][from_left[leftmost]].tolist()
+
+    def _verify(self, item: int, present: np.ndarray) -> tuple[float, np.ndarray]:
+        """An item's similarity to the shingles of a stretch, and the places of those that it shares."""
         shingles, weights = self._weighted_shingles[item]
         _, own, theirs = np.intersect1d(shingles, present, return_indices=True)
-        return weights[own].sum() / weights.sum(), first + theirs
+        return weights[own].sum() / weights.sum(), theirs
 
     def matches(self, texts: Sequence[str]) -> list[dict]:
         """The best match of each item that a text holds, the leftmost among equals."""
-        words, best = Words(texts, is_alphanumeric), {}
-        for row, item, start in self._alignments(words):
-            similarity, shared = self._verify(words, row, item, start)
+        words, best, size = Words(texts, is_alphanumeric), {}, self._screening.shingle_words
+        hash_words = SpanHasher(words.hashes)
+        for row, item, first, stop in self._stretches(words, hash_words):
+            similarity, shared = self._verify(item, _shingles(hash_words, first, stop, size))
             if similarity >= self._screening.threshold and len(shared):
-                origin, last = words.text_starts[row], shared.max() + self._screening.shingle_words - 1
-                found = -similarity, words.starts[shared.min()] - origin, words.ends[last] - origin
+                origin, last = words.text_starts[row], first + shared.max() + size - 1
+                found = -similarity, words.starts[first + shared.min()] - origin, words.ends[last] - origin
                 best[row, item] = min(found, best.get((row, item), found))
         return [
             {"row": row, "item_id": self._item_ids[item], "similarity": -cost, "start": start, "end": end}

@@ -41,7 +41,7 @@ class _BlockTable:
     """Fingerprints by one block of their bits, and by every variant of it with up to ``radius`` bits flipped."""
 
     def __init__(self, fingerprints: np.ndarray, low: int, high: int, radius: int) -> None:
-        self._low, self._mask = low, 2 ** (high - low) - 1
+        self._low, self._mask, self._radius = low, 2 ** (high - low) - 1, radius
         bits = [1 << place for place in range(high - low)]
         flips = [sum(chosen) for n_flipped in range(radius + 1) for chosen in combinations(bits, n_flipped)]
         variants = (self._block(fingerprints)[:, None] ^ np.array(flips, np.uint64)).ravel()
@@ -54,6 +54,10 @@ class _BlockTable:
     def _block(self, fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints >> self._low & self._mask
 
+    def reaches(self, differences: np.ndarray) -> np.ndarray:
+        """Whether fingerprints that differ in these bits are candidates for each other in this table."""
+        return np.bitwise_count(self._block(differences)) <= self._radius
+
     def candidates(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         keys = self._block(queries)
         cells = (keys & (2**_FILTER_BITS - 1)).view(np.int64)
@@ -77,8 +81,11 @@ class HammingIndex:
         self._tables = [_BlockTable(fingerprints, low, high, radius // n_blocks) for low, high in pairwise(bounds)]
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of queries and of indexed fingerprints within the radius, in bounded lots; pairs can recur."""
-        for table in self._tables:
+        """Positions of queries and of indexed fingerprints within the radius, in bounded lots, each pair once."""
+        for number, table in enumerate(self._tables):
             for asking, entries in table.candidates(queries):
-                near = np.bitwise_count(queries[asking] ^ self._fingerprints[entries]) <= self._radius
+                differences = queries[asking] ^ self._fingerprints[entries]
+                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                for earlier in self._tables[:number]:
+                    near = near[~earlier.reaches(differences[near])]
                 yield asking[near], entries[near]

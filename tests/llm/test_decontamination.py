@@ -29,8 +29,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius, n_bl
     stored = rng.integers(0, 2**64, 400, np.uint64)
     flips = [sum(1 << int(bit) for bit in rng.choice(64, rng.integers(11), replace=False)) for _ in range(2000)]
     queries = rng.choice(stored, 2000) ^ np.array(flips, np.uint64)
-    found = {pair for lot in HammingIndex(stored, radius, n_blocks).search(queries) for pair in zip(*lot)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
+    found = [pair for lot in HammingIndex(stored, radius, n_blocks).search(queries) for pair in zip(*lot)]
+    assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
 
 
 @pytest.mark.parametrize("size", WINDOW_SIZES)
@@ -54,6 +54,19 @@ def test_nearly_all_items_with_an_edited_word_are_found_with_their_exact_similar
     assert len(matches) >= 0.97 * sum(similarity >= 0.8 for similarity in exact.values())
 
 
+def test_a_repetitive_text_is_not_verified_at_every_word(monkeypatch):
+    verify, verified = BenchmarkIndex._verify, []
+    monkeypatch.setattr(BenchmarkIndex, "_verify", lambda *arguments: verified.append(1) or verify(*arguments))
+    zeros, item = "0 " * 50_000, "the sum of " + "0 " * 60
+    matches = BenchmarkIndex([7], [item], Screening()).matches([zeros, zeros + item + zeros + item, item])
+    # The leftmost stretch with all four shingles has the item's 63 words and 13 more on each side, 82 before "the".
+    assert sorted(tuple(match.values()) for match in matches) == [
+        (1, 7, 1.0, len(zeros) - 2 * 82, len(zeros + "the sum of 0 0 0 0")),
+        (2, 7, 1.0, 0, len("the sum of 0 0 0 0 0")),
+    ]
+    assert len(verified) < 1000
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 1500], ids=["one_part", "several_parts"])
 def test_leaks_are_located_whatever_their_case_and_punctuation(spark, part_bytes):
     rng = random.Random(14)
