@@ -1,7 +1,7 @@
 """The pattern grammar of abusive clauses, and the words that it knows before any training.
 
 Five transducers are composed into one. A path through a clause's tags picks one insult or threat as the *hit*
-and is weighed by whether the hit is aimed at someone, negated, or only reported.
+and is weighed by whether the hit is meant, aimed at someone, negated, or only reported.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from skyqueue.llm.transducers import Move, Transducer
 
 # Tags of a clause's words and marks, and tags that the transducers write.
 WORD, INSULT, THREAT, TARGET, NEGATION, REPORT = "word", "insult", "threat", "target", "negation", "report"
-QUOTE, PAUSE = "quote", "pause"
+SPEAKER, URGING, CONTRAST, QUOTE, PAUSE = "speaker", "urging", "contrast", "quote", "pause"
 ABUSE, MENACE, HIT = "abuse", "menace", "hit"
-_TAGS = (WORD, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ABUSE, MENACE, HIT)
+_TAGS = (WORD, INSULT, THREAT, TARGET, NEGATION, REPORT, SPEAKER, URGING, CONTRAST, QUOTE, PAUSE, ABUSE, MENACE, HIT)
 
 # Common English, German, French and Spanish words by tag, with how surely each is abusive when aimed at someone.
 SEED_WORDS = (
@@ -29,6 +29,9 @@ SEED_WORDS = (
     (NEGATION, 1.0, "no not never nobody neither nor hardly cannot nicht kein keine niemals ne pas jamais nunca"),
     (REPORT, 1.0, "said says wrote writes called calls claimed claims quoted reported according alleged"),
     (REPORT, 1.0, "sagte schrieb nannte laut dit écrit selon dijo escribió llamó según"),
+    (SPEAKER, 1.0, "i we ich wir je nous yo nosotros voy vamos"),
+    (URGING, 1.0, "go gonna let please should must ought geh sollte muss va faut devrait debería debe"),
+    (CONTRAST, 1.0, "but only just merely aber sondern nur mais seulement pero sino solo"),
 )
 
 
@@ -38,23 +41,41 @@ class GrammarWeights:
 
     untargeted_insult: float = 0.7
     untargeted_threat: float = 0.1
+    unmeant_threat: float = 0.4
     negated: float = 0.15
     reported: float = 0.2
     target_gap: int = 4
     negation_gap: int = 2
 
 
-def _marker(word_tag: str, mark: str) -> Transducer:
-    """May mark any word of one tag."""
+def _insult() -> Transducer:
+    """May mark any insulting word."""
 
     def moves(state: int, tag: str) -> Iterator[Move]:
         yield tag, state, 1.0
-        if tag == word_tag:
-            yield mark, state, 1.0
+        if tag == INSULT:
+            yield ABUSE, state, 1.0
 
     return Transducer.build(_TAGS, 0, moves)
 
 
+def _threat(weights: GrammarWeights) -> Transducer:
+    """May mark any violent verb, at a discount if nobody means it, as in the warning "smoking can kill you".
+
+    It is meant after a word for the speaker or one of urging, and as a command: at the start of the clause or
+    after a mark, with nothing but targets and words of contrast between.
+    """
+
+    def moves(state: tuple[bool, bool], tag: str) -> Iterator[Move]:
+        intending, opening = state
+        after = intending or tag in (SPEAKER, URGING), tag in (PAUSE, QUOTE) or (opening and tag in (TARGET, CONTRAST))
+        yield tag, after, 1.0
+        if tag == THREAT:
+            yield MENACE, after, 1.0 if any(state) else weights.unmeant_threat
+
+    return Transducer.build(_TAGS, (False, True), moves)
+
+
 def _target(weights: GrammarWeights) -> Transducer:
     """Accepts exactly one marked word and makes it the hit, at a discount unless a target is near on either side.
 
@@ -77,26 +98,26 @@ def _target(weights: GrammarWeights) -> Transducer:
 
 
 def _negation(weights: GrammarWeights) -> Transducer:
-    """Discounts a hit that closely follows a negation, unless a comma or the like stands between them."""
+    """Discounts a hit that closely follows a negation, unless a pause or a contrast ("not only") stands between."""
 
     def moves(near: int, tag: str) -> Iterator[Move]:
-        after = weights.negation_gap + 1 if tag == NEGATION else 0 if tag == PAUSE else max(near - 1, 0)
+        after = weights.negation_gap + 1 if tag == NEGATION else 0 if tag in (PAUSE, CONTRAST) else max(near - 1, 0)
         yield tag, after, weights.negated if tag == HIT and near else 1.0
 
     return Transducer.build(_TAGS, 0, moves)
 
 
 def _reported_speech(weights: GrammarWeights) -> Transducer:
-    """Discounts a hit after a verb of reporting or between quotation marks."""
+    """Discounts a hit between quotation marks or after a verb of reporting, but not the speaker's own ("I said")."""
 
-    def moves(state: tuple[bool, bool], tag: str) -> Iterator[Move]:
-        reporting, quoting = state
-        after = reporting or tag == REPORT, quoting != (tag == QUOTE)
-        yield tag, after, weights.reported if tag == HIT and any(state) else 1.0
+    def moves(state: tuple[bool, bool, bool], tag: str) -> Iterator[Move]:
+        reporting, quoting, follows_speaker = state
+        after = reporting or (tag == REPORT and not follows_speaker), quoting != (tag == QUOTE), tag == SPEAKER
+        yield tag, after, weights.reported if tag == HIT and (reporting or quoting) else 1.0
 
-    return Transducer.build(_TAGS, (False, False), moves)
+    return Transducer.build(_TAGS, (False, False, False), moves)
 
 
 def abuse_grammar(weights: GrammarWeights = GrammarWeights()) -> Transducer:
-    marked = _marker(INSULT, ABUSE).then(_marker(THREAT, MENACE))
+    marked = _insult().then(_threat(weights))
     return marked.then(_target(weights)).then(_negation(weights)).then(_reported_speech(weights))
