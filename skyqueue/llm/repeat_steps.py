@@ -3,7 +3,8 @@
 A *window* is the ``min_bytes`` bytes at one position. Equal windows have equal anchors, so the anchor decides
 which shard indexes a window, and shards never need each other.
 
-1. Documents are dealt into chunks, once; every later step reads that same shuffle.
+1. Documents are dealt into chunks, once; every later step reads that same shuffle. Of a *pile*, a row that is
+   repeated so often that it would overfill its chunk, one copy stands in for all.
 2. Each chunk's anchors are counted, which tells which of them are worth indexing and which are frequent.
 3. Windows travel to their shard as *pieces* of text. A frequent anchor would crowd one shard, so its pieces are
    cut finer and routed by nearly all of their bytes; equal pieces of a chunk are sent once.
@@ -31,10 +32,13 @@ from skyqueue.errors import ConfigurationError
 from skyqueue.llm.arrays import binary_array, bounded_slices, bytes_of, list_array, merge_spans, ranges, struct_array
 from skyqueue.llm.columns import row_key, text_of
 from skyqueue.llm.suffix_arrays import ANCHOR_BYTES, IndexFamily, Runs, anchored_runs, hash_bytes
+from skyqueue.operators.skew import join_hot_keys
+from skyqueue.runtime import materialize, materialize_sized
 
 # A run of windows in a document.
 MATCH = "doc_id bigint, row_key bigint, start int, n_windows int"
 _WINDOWS_PER_FINE_PIECE = 4
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -52,27 +56,49 @@ class Matching:
     crowded_anchor: int = 2048
 
 
+class Piles(NamedTuple):
+    """The ``row_key`` of each pile, and all rows of the piles."""
+
+    keys: DataFrame
+    rows: DataFrame
+
+    def share_out(self, results: DataFrame) -> DataFrame:
+        """Replace the result of each pile's stand-in by one for every ``row`` of the pile."""
+        results = materialize(results)
+        others, stand_ins = (results.join(self.keys, "row_key", how) for how in ("left_anti", "left_semi"))
+        return others.unionByName(join_hot_keys(self.rows.select("row_key", "row"), stand_ins.drop("row"), "row_key"))
+
+
 class Chunks(NamedTuple):
-    """Documents partitioned by ``chunk``, the chunk of any ``row_key``, and the size of all texts."""
+    """Documents partitioned by ``chunk``, the chunk of any ``row_key``, the size of all texts, and any piles."""
 
     rows: DataFrame
     chunk_of_row: Column
     n_bytes: int
+    piles: Piles | None
 
 
 def deal_into_chunks(docs: DataFrame, carried: Column, matching: Matching) -> Chunks:
     """``carried`` is what each document takes along to its result."""
     if matching.min_bytes < ANCHOR_BYTES:
         raise ConfigurationError(f"A repeat must be at least {ANCHOR_BYTES} bytes long")
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod("row_key", F.lit(n_bytes // matching.chunk_bytes + 1))
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         row_key().alias("row_key"),
         text_of().cast("binary").alias("text"),
         carried.alias("row"),
     )
-    return Chunks(rows.withColumn("chunk", chunk).repartition("chunk"), chunk, n_bytes)
+    sizes = rows.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.sum(F.length("text")).alias("n_bytes"))
+    load = F.col("n_bytes") + F.col("n_rows") * _ROW_OVERHEAD_BYTES
+    is_pile = (F.col("n_rows") > 1) & (load > matching.chunk_bytes)
+    n_bytes, total_load, n_piles = sizes.agg(F.sum("n_bytes"), F.sum(load), F.count_if(is_pile)).first()
+    piles = None
+    if n_piles:
+        keys = materialize_sized(sizes.where(is_pile).select("row_key")).lookup
+        piles = Piles(keys, join_hot_keys(rows, keys, "row_key", "left_semi"))
+        rows = join_hot_keys(rows, keys, "row_key", "left_anti").unionByName(piles.rows.dropDuplicates(["row_key"]))
+    chunk = F.pmod("row_key", F.lit((total_load or 0) // matching.chunk_bytes + 1))
+    return Chunks(rows.withColumn("chunk", chunk).repartition("chunk"), chunk, n_bytes or 0, piles)
 
 
 class _Chunk:
@@ -211,9 +237,11 @@ def cut_out(chunks: Chunks, matches: DataFrame, matching: Matching, whole_charac
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = binary_array(chunk.text[stays], chunk.offsets - np.r_[0, np.cumsum(ends - starts)][span_offsets])
         per_document = pa.table({"n_bytes": np.diff(chunk.offsets), "removed": removed, "kept": kept})
-        return per_document.take(chunk.document_of_row).add_column(0, "row", chunk.rows["row"].cast(row_type))
+        per_row = per_document.take(chunk.document_of_row).append_column("row_key", chunk.rows["row_key"])
+        return per_row.add_column(0, "row", chunk.rows["row"].cast(row_type))
 
     homeward = matches.select("row_key", "start", "n_windows", chunks.chunk_of_row.alias("chunk"))
-    found = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+    found = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, row_key bigint"
     together = chunks.rows.groupBy("chunk").cogroup(homeward.groupBy("chunk"))
-    return together.applyInArrow(cut, StructType([chunks.rows.schema["row"], *StructType.fromDDL(found)]))
+    results = together.applyInArrow(cut, StructType([chunks.rows.schema["row"], *StructType.fromDDL(found)]))
+    return (results if chunks.piles is None else chunks.piles.share_out(results)).drop("row_key")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from skyqueue.errors import ConfigurationError
 from skyqueue.llm.queries import repeated_passages
 from skyqueue.llm.repeat_index import RepeatIndex
-from skyqueue.llm.repeat_steps import Matching
+from skyqueue.llm.repeat_steps import Matching, deal_into_chunks
 from skyqueue.llm.repeats import find_repeats, remove_repeats
 from skyqueue.llm.suffix_arrays import IndexFamily
+from skyqueue.runtime import materialize
 from tests.builders import rows_of, stopped_while_writing
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, edited, prose, stored_rows, with_clashing_columns
 
@@ -129,3 +131,16 @@ def test_columns_of_nested_and_time_types_are_carried_along(spark):
 def test_windows_shorter_than_an_anchor_are_refused(spark):
     with pytest.raises(ConfigurationError):
         find_repeats(documents(spark, []), Matching(min_bytes=10))
+
+
+def test_neither_a_much_repeated_row_nor_many_empty_texts_overfill_a_chunk(spark, as_on_a_cluster):
+    first, second = (" ".join(prose(random.Random(seed), 40)) for seed in (31, 32))
+    empty = [(doc_id, "") for doc_id in range(10, 1010)]
+    docs = documents(spark, [(1, first), *[(2, f"{second}#{first}")] * 500, (3, second), *[(None, None)] * 500, *empty])
+    matching = Matching(chunk_bytes=4096)
+    chunks = deal_into_chunks(docs, F.struct("doc_id"), matching)
+    assert chunks.rows.groupBy("chunk").count().where("count > 64").isEmpty()
+    kept = remove_repeats(materialize(docs.withColumn("copy", F.monotonically_increasing_id())), matching).collect()
+    expected = [(1, first), *[(2, f"{second}#")] * 500, *[(None, None)] * 500, *empty]
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(expected)
+    assert len({row.copy for row in kept}) == len(expected)
