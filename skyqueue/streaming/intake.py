@@ -7,6 +7,9 @@ A small batch only scans the stored tables for its ids, and writes no more than
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,9 @@ from skyqueue.plans.load import LoadOptions, accept, discarded_rows, screen_batc
 from skyqueue.runtime import materialize, materialize_sized, run_together
 from skyqueue.schemas import ARCHIVED_SUBMISSION
 from skyqueue.settings import Clock
+from skyqueue.sources import files
 from skyqueue.sources.inbox import read_submissions
+from skyqueue.sources.inbox_files import HIDDEN_PREFIXES, request_files
 from skyqueue.sources.tables import Store
 from skyqueue.streaming.arrivals import Arrivals, start_job
 
@@ -66,17 +71,35 @@ def start_intake(
     return start_job("intake", arrivals.read(store.spark, ARCHIVED_SUBMISSION), store, arrivals, handle)
 
 
+def _take_in_hidden_files(store: Store, folder: str, take_in: Callable[[Sequence[str], str], None]) -> None:
+    """Take in each request file that Spark's file stream hides, once, as a batch of its own."""
+    spark = store.spark
+    for path in request_files(spark, [folder]):
+        name = path.rsplit("/", 1)[-1]
+        if name.startswith(HIDDEN_PREFIXES) and not files.is_folder(spark, path):
+            label = f"hidden{hashlib.sha1(name.encode()).hexdigest()}"
+            if not files.exists(spark, done := f"{store.folder}/stream_progress/hidden_files/{label}"):
+                take_in([path], label)
+                files.create_marker(spark, done)
+
+
 def watch_inbox(
     store: Store, arrivals: Arrivals, clock: Clock | None = None, options: IntakeOptions = IntakeOptions()
 ) -> StreamingQuery:
     """Like :func:`start_intake`, for request files as senders write them: CSV or Parquet, in any layout.
 
     The stream carries only the names of new files, and each batch reads them as the daily run would. Spark's
-    file stream does not report names that start with ``_`` or ``.``, which it takes for uploads in progress.
+    file stream does not report names that start with ``_`` or ``.``, so such a file starts no batch. It is taken
+    in after the next one, or when the job next starts.
     """
 
-    def handle(listing: DataFrame, label: str) -> None:
-        inbox = read_submissions(store.spark, [row.path for row in listing.collect()], options.skip_bad_files)
+    def take_in(paths: Sequence[str], label: str) -> None:
+        inbox = read_submissions(store.spark, paths, options.skip_bad_files)
         take_in_batch(store, inbox.rows, label, clock or Clock.at_present(), options)
 
+    def handle(listing: DataFrame, label: str) -> None:
+        take_in([row.path for row in listing.collect()], label)
+        _take_in_hidden_files(store, arrivals.folder, take_in)
+
+    _take_in_hidden_files(store, arrivals.folder, take_in)
     return start_job("inbox", arrivals.list_files(store.spark, "*.{csv,parquet}"), store, arrivals, handle)

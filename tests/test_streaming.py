@@ -121,6 +121,20 @@ def test_request_files_of_any_layout_are_loaded_as_they_arrive(spark, tmp_path,
     assert "unusable.csv: bad_header" in caplog.text and "notes.txt" not in caplog.text
 
 
+def test_request_files_of_any_name_are_loaded_once(spark, tmp_path, arrivals):
+    store, inbox = make_store(spark, tmp_path), Path(arrivals.folder)
+    parquet.write_table(arrow_table(SUBMISSION, [request(1), request(None)]), inbox / "_x.parquet")
+    with stopped_while_writing("stored_targets"):
+        watch_inbox(store, arrivals, CLOCK, LOAD_ONLY).awaitTermination()
+    csv.write_csv(arrow_table(SUBMISSION, [request(2)]), inbox / ".x.csv")
+    csv.write_csv(arrow_table(SUBMISSION, [request(1, priority=9), request(3)]), inbox / "t_20:00.csv")
+    for _ in range(2):
+        watch_inbox(store, arrivals, CLOCK, LOAD_ONLY).awaitTermination()
+    assert rows_of(store.read("stored_targets"), "target_id") == [(1,), (2,), (3,)]
+    assert rows_of(store.read("stored_metadata"), "target_id", "priority") == [(1, 9), (2, 5), (3, 5)]
+    assert rows_of(store.read("quarantine"), "reason") == [("null_target_id",)]
+
+
 def test_each_submitted_position_is_matched_once(spark, tmp_path, arrivals):
     store = make_store(spark, tmp_path, sky_catalog=[sky_object(102, 11.0, 20.0), sky_object(101, 11.0, 20.0)])
     first, second = [request(1)], [request(2), request(3, ra=NAN)]
