@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -36,12 +36,16 @@ from skyqueue.llm.arrays import (
 from skyqueue.llm.columns import text_of
 from skyqueue.llm.vocabulary import WORD_START, Vocabulary
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**20
 _BATCH_IDS = 2**19
 _BYTES_MERGED_TOGETHER = 2**15
 _LONGEST_SHORT_SEGMENT = 48
 _NO_MERGE = 2**30
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Encoder:
@@ -185,16 +189,7 @@ class Decoder:
         return texts
 
 
-def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, add_start: bool = False, add_end: bool = True, check_every: int = 1
-) -> DataFrame:
-    """One row of ``doc_id`` and ``ids`` per row of ``doc_id`` and ``text``, without a shuffle.
-
-    A null text is empty and gets only the requested start and end ids. The strings of control pieces are
-    ordinary text. Rows are independent, so null or repeated ids pass through, and other columns are ignored.
-    Of each batch, the first and every ``check_every``-th text is also encoded by the sentencepiece library, and
-    a difference fails the job; that is how a model of another type, or with user-defined symbols, is refused.
-    """
+def _encoding(vocabulary: Vocabulary, add_start: bool, add_end: bool, check_every: int) -> _Step:
     if not vocabulary.byte_ids:
         raise ConfigurationError("Encoding needs a vocabulary with byte fallback")
 
@@ -213,16 +208,10 @@ def encode_documents(
                 ids, offsets = np.insert(ids, offsets[1:], encoder.library.eos_id()), offsets + np.arange(len(offsets))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(ids, offsets)})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return encode
 
 
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, check_every: int = 1) -> DataFrame:
-    """Rows of ``doc_id`` and ``ids`` with the ``text`` that they spell, checked as in :func:`encode_documents`.
-
-    A null list is empty. An id that is null or outside the vocabulary is spelled like the unknown piece.
-    """
-
+def _decoding(vocabulary: Vocabulary, check_every: int) -> _Step:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = None
         for batch in batches:
@@ -238,5 +227,41 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, check_every: in
                         raise ValueError(f"sentencepiece decodes document {part['doc_id'][row]} differently")
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
+    return decode
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+
+
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, add_start: bool = False, add_end: bool = True, check_every: int = 1
+) -> DataFrame:
+    """One row of ``doc_id`` and ``ids`` per row of ``doc_id`` and ``text``, without a shuffle.
+
+    A null text is empty and gets only the requested start and end ids. The strings of control pieces are
+    ordinary text. Rows are independent, so null or repeated ids pass through, and other columns are ignored.
+    Of each batch, the first and every ``check_every``-th text is also encoded by the sentencepiece library, and
+    a difference fails the job; that is how a model of another type, or with user-defined symbols, is refused.
+    """
+    return _texts(docs).mapInArrow(_encoding(vocabulary, add_start, add_end, check_every), _ENCODED)
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, check_every: int = 1) -> DataFrame:
+    """Rows of ``doc_id`` and ``ids`` with the ``text`` that they spell, checked as in :func:`encode_documents`.
+
+    A null list is empty. An id that is null or outside the vocabulary is spelled like the unknown piece.
+    """
     lists = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return lists.mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+    return lists.mapInArrow(_decoding(vocabulary, check_every), _DECODED)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, add_start: bool = False, add_end: bool = True, check_every: int = 1
+) -> DataFrame:
+    """The result of :func:`decode_documents` on that of :func:`encode_documents`.
+
+    Chaining those two gives every task two Python workers, which then stay in the executor's memory. This takes one.
+    """
+    encode, decode = _encoding(vocabulary, add_start, add_end, check_every), _decoding(vocabulary, check_every)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)

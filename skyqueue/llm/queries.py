@@ -13,7 +13,7 @@ from skyqueue.llm.decontamination import flag_contaminated
 from skyqueue.llm.language_id import fit_language_classifier, predict_language
 from skyqueue.llm.likelihood import fit_language_model, score_documents
 from skyqueue.llm.near_duplicates import near_duplicate_classes
-from skyqueue.llm.piece_coding import decode_documents, encode_documents
+from skyqueue.llm.piece_coding import encode_and_decode
 from skyqueue.llm.repeats import find_repeats
 from skyqueue.llm.toxicity import learn_lexicon, toxicity
 from skyqueue.llm.vocabulary import load_vocabulary
@@ -44,8 +44,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    vocabulary = load_vocabulary(model_path)
-    return decode_documents(encode_documents(read_corpus_table(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(read_corpus_table(spark, data_dir), load_vocabulary(model_path)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
