@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyqueue.llm.decontamination import drop_contaminated
 from skyqueue.llm.language_id import drop_rejected, fit_language_classifier
 from skyqueue.llm.near_duplicates import drop_near_duplicates
-from skyqueue.llm.piece_coding import decode_documents, encode_documents
+from skyqueue.llm.piece_coding import encode_and_decode
 from skyqueue.llm.queries import read_corpus_table
 from skyqueue.llm.repeats import remove_repeats
 from skyqueue.llm.vocabulary import load_vocabulary
@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids`` with an end id, their number, and a digest of what they decode to."""
-    vocabulary = load_vocabulary()
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(docs, load_vocabulary()).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256"
     )
 
