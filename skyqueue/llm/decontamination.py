@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, by SimHash windows and exact verification.
 
-Texts are compared as lower-cased words without punctuation. Each item is indexed by the fingerprints of all its
-windows of one size: the shortest stretch of it that could still match, rounded down to a fixed ladder so that a
-few sizes serve all items. Documents are fingerprinted at every word in each size. Any window within the Hamming
-radius of an item's window aligns the item with the document, and their shingles are then compared exactly.
+Texts are compared as lower-cased words without punctuation. An item's anchors are so many of its shingles that
+the others together stay below the threshold, so every match holds an anchor unedited (prefix filtering, Chaudhuri
+et al., ICDE 2006). Each anchor is indexed by the fingerprint of a window that fits inside it, and documents are
+fingerprinted at every word. Wherever that turns up an anchor, all stretches around it are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyqueue.frames import stack_frames
-from skyqueue.llm.arrays import SpanHasher, offsets_of, ranges, small_batches
+from skyqueue.llm.arrays import SpanHasher, merge_spans, offsets_of, small_batches
 from skyqueue.llm.columns import row_key, text_of
 from skyqueue.llm.simhash import WINDOW_SIZES, HammingIndex, WindowFingerprints
 from skyqueue.llm.words import Words, is_alphanumeric
@@ -31,10 +31,11 @@ _MATCH = pa.schema({"row": "int64", "item_id": "int64", "similarity": "double",
 class Screening:
     """When a document holds an item.
 
-    The similarity is the weighted share of the item's distinct shingles that the aligned stretch of the document
-    has. A shingle weighs as much as it has letters, so phrases of short, common words count little. ``radius``
-    is in bits of 64, and ``n_blocks`` trades index size against speed. The benchmark is indexed in parts of about
-    ``part_bytes`` of text, each of which takes one scan of the documents; neither changes the result.
+    The similarity is the greatest weighted share of the item's distinct shingles that one stretch of the document
+    has. A stretch is as long as the item plus, on each side, ``1 - threshold`` of it as room for insertions. A shingle
+    weighs as much as it has letters, so phrases of short, common words count little. ``radius`` is in bits of 64,
+    and ``n_blocks`` trades index size against speed. The benchmark is indexed in parts of about ``part_bytes`` of
+    text, each of which takes one scan of the documents. None of these three changes the result.
     """
 
     shingle_words: int = 5
@@ -49,68 +50,85 @@ def _shingles(hash_words: SpanHasher, first: int, stop: int, size: int) -> np.nd
     return hash_words(starts, starts + size)
 
 
+def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
+    """From each word on, the fingerprint of the longest window that fits in a shingle. A lone word's is its hash."""
+    fitting = [window for window in WINDOW_SIZES if window <= shingle_words]
+    return WindowFingerprints(words)(fitting[-1]) if fitting else words.hashes
+
+
+def _choose_anchors(weights: np.ndarray, frequencies: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest and then heaviest of an item's shingles, until the rest cannot reach the threshold."""
+    order = np.lexsort((-weights, frequencies))
+    remaining = weights.sum() - offsets_of(weights[order])[:-1]
+    return order[remaining / weights.sum() >= threshold]
+
+
 class BenchmarkIndex:
-    """Some items' weighted shingles and, per window size, a Hamming index of their windows."""
+    """Some items' weighted shingles, and a Hamming index of the windows that their anchors start with."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], screening: Screening) -> None:
         self._item_ids, self._screening = list(item_ids), screening
         words, size = Words(texts, is_alphanumeric), screening.shingle_words
-        self._lengths, letters = np.diff(words.offsets), offsets_of(words.lengths)
-        usable = np.flatnonzero(self._lengths >= max(size, WINDOW_SIZES[0]))
+        lengths, letters = np.diff(words.offsets), offsets_of(words.lengths)
+        self._stretch_words = lengths + 2 * ((lengths * (1 - screening.threshold)).astype(np.int64) + 1)
 
-        hash_words, self._weighted_shingles = SpanHasher(words.hashes), {}
-        for item in usable.tolist():
+        hashes = _shingles(SpanHasher(words.hashes), 0, len(words), size)
+        _, kinds, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
+        is_anchor, self._weighted_shingles = np.zeros(len(hashes), bool), {}
+        for item in np.flatnonzero(lengths >= size).tolist():
             first, stop = words.offsets[item : item + 2]
-            shingles, places = np.unique(_shingles(hash_words, first, stop, size), return_index=True)
-            self._weighted_shingles[item] = shingles, letters[first + places + size] - letters[first + places]
-
-        shortest_match = np.ceil(screening.threshold * (self._lengths[usable] - size + 1)) + size - 1
-        rungs = np.maximum(np.searchsorted(WINDOW_SIZES, shortest_match, "right") - 1, 0)
-        fingerprints, self._windows = WindowFingerprints(words), {}
-        for rung in np.unique(rungs):
-            window, items = WINDOW_SIZES[rung], usable[rungs == rung]
-            n_windows = self._lengths[items] - window + 1
-            owners, shifts = np.repeat(items, n_windows), ranges(0, n_windows)
-            own = fingerprints(window)[words.offsets[owners] + shifts]
-            self._windows[window] = HammingIndex(own, screening.radius, screening.n_blocks), owners, shifts
-
-    def _alignments(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Bounded lots of texts, items and the words at which a near fingerprint says that the items start."""
-        fingerprints = WindowFingerprints(words)
-        for window, (index, items, shifts) in self._windows.items():
-            for places, entries in index.search(fingerprints(window)):
-                rows = words.owners(places)
-                inside = places + window <= words.offsets[rows + 1]
-                yield rows[inside], items[entries[inside]], (places - shifts[entries])[inside]
-
-    def _stretches(self, words: Words, hash_words: SpanHasher) -> Iterator[list[int]]:
-        """A text, an item and the span of words around an alignment of the two, with room for insertions.
-
-        A repetitive text aligns with a repetitive item at every word, so of equal stretches the leftmost stands in.
+            shingles, shifts = np.unique(hashes[first : stop - size + 1], return_index=True)
+            places = first + shifts
+            weights = letters[places + size] - letters[places]
+            self._weighted_shingles[item] = shingles, weights
+            is_anchor[places[_choose_anchors(weights, frequencies[kinds[places]], screening.threshold)]] = True
+
+        anchors = np.flatnonzero(is_anchor)
+        self._anchors, self._anchor_items = hashes[anchors], words.owners(anchors)
+        self._windows = HammingIndex(_fingerprints(words, size)[anchors], screening.radius, screening.n_blocks)
+
+    def _regions(self, words: Words, hash_words: SpanHasher) -> Iterator[list[int]]:
+        """A text, an item and a span of words that covers all stretches around one of the item's anchors.
+
+        A repetitive text has an anchor of a repetitive item at every word, so overlapping spans are merged.
         """
-        for rows, items, starts in self._alignments(words):
-            lengths = self._lengths[items]
-            slack = (lengths * (1 - self._screening.threshold)).astype(np.int64) + 1
-            firsts = np.maximum(starts - slack, words.offsets[rows])
-            stops = np.minimum(starts + lengths + slack, words.offsets[rows + 1])
-            cases = hash_words(firsts, stops) + (rows * len(self._item_ids) + items).astype(np.uint64)
-            from_left = np.argsort(firsts, kind="stable")
-            _, leftmost = np.unique(cases[from_left], return_index=True)
-            yield from np.c_[rows, items, firsts, stops][from_left[leftmost]].tolist()
+        size, stride = self._screening.shingle_words, len(words) + 1
+        for places, entries in self._windows.search(_fingerprints(words, size)):
+            rows = words.owners(places)
+            inside = np.flatnonzero(places + size <= words.offsets[rows + 1])
+            held = inside[hash_words(places[inside], places[inside] + size) == self._anchors[entries[inside]]]
+            places, rows, items = places[held], rows[held], self._anchor_items[entries[held]]
+            firsts = np.maximum(places + size - self._stretch_words[items], words.offsets[rows])
+            stops = np.minimum(places + self._stretch_words[items], words.offsets[rows + 1])
+            # Each pair of a text and an item gets a range of its own, so only its own spans merge.
+            origins = (rows * len(self._item_ids) + items) * stride
+            firsts, stops = merge_spans(origins + firsts, origins + stops)
+            rows, items = np.divmod(firsts // stride, len(self._item_ids))
+            yield from np.c_[rows, items, firsts % stride, stops % stride].tolist()
 
     def _verify(self, item: int, present: np.ndarray) -> tuple[float, np.ndarray]:
-        """An item's similarity to the shingles of a stretch, and the places of those that it shares."""
+        """An item's similarity to the leftmost best stretch of some shingles, and the places of those it shares."""
         shingles, weights = self._weighted_shingles[item]
-        _, own, theirs = np.intersect1d(shingles, present, return_indices=True)
-        return weights[own].sum() / weights.sum(), theirs
+        kinds = np.minimum(np.searchsorted(shingles, present), len(shingles) - 1)
+        places = np.flatnonzero(shingles[kinds] == present)
+        places = places[np.argsort(kinds[places], kind="stable")]
+        kinds = kinds[places]
+        # A shingle counts for the stretches that reach it and start after its previous occurrence.
+        earliest = np.maximum(places + self._screening.shingle_words - self._stretch_words[item], 0)
+        again = np.flatnonzero(kinds[1:] == kinds[:-1]) + 1
+        earliest[again] = np.maximum(earliest[again], places[again - 1] + 1)
+        gains, losses = (np.bincount(at, weights[kinds], len(present) + 1) for at in (earliest, places + 1))
+        totals = np.cumsum(gains - losses)
+        best = totals.argmax()
+        return totals[best] / weights.sum(), places[(earliest <= best) & (best <= places)]
 
     def matches(self, texts: Sequence[str]) -> list[dict]:
         """The best match of each item that a text holds, the leftmost among equals."""
         words, best, size = Words(texts, is_alphanumeric), {}, self._screening.shingle_words
         hash_words = SpanHasher(words.hashes)
-        for row, item, first, stop in self._stretches(words, hash_words):
+        for row, item, first, stop in self._regions(words, hash_words):
             similarity, shared = self._verify(item, _shingles(hash_words, first, stop, size))
-            if similarity >= self._screening.threshold and len(shared):
+            if similarity >= self._screening.threshold:
                 origin, last = words.text_starts[row], first + shared.max() + size - 1
                 found = -similarity, words.starts[first + shared.min()] - origin, words.ends[last] - origin
                 best[row, item] = min(found, best.get((row, item), found))
@@ -144,9 +162,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, screening: Screening) -> DataF
 def find_leaks(docs: DataFrame, benchmark: DataFrame, screening: Screening = Screening()) -> DataFrame:
     """One row per document row and item that it holds: ``doc_id``, ``item_id``, ``similarity``, ``start``, ``end``.
 
-    ``benchmark`` has ``item_id`` and ``text``. The span of the best match is half-open, in code points. A stretch
-    of an item that is long enough is always found; one with edited words is found unless all of its windows move
-    beyond the radius. Null texts are empty, and an item shorter than a shingle is no evidence and matches nothing.
+    ``benchmark`` has ``item_id`` and ``text``. The span of the best match is half-open, in code points. Every
+    stretch that reaches the threshold is found, wherever its words were replaced, dropped or inserted.
+    Null texts are empty, and an item shorter than a shingle is no evidence and matches nothing.
     Repeated items count once, null ids pass through, and other columns are ignored. No text is shuffled.
     """
     return _leaks(docs, benchmark, screening).drop("row_key")

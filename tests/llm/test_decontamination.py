@@ -54,6 +54,43 @@ def test_nearly_all_items_with_an_edited_word_are_found_with_their_exact_similar
     assert len(matches) >= 0.97 * sum(similarity >= 0.8 for similarity in exact.values())
 
 
+@pytest.mark.parametrize(("n_dropped", "n_added"), [(1, 1), (2, 2), (3, 3), (6, 6), (0, 3), (0, 6), (3, 0)])
+def test_every_item_with_an_edited_phrase_is_found_if_it_reaches_the_threshold(n_dropped, n_added):
+    # The items and their altered copies are made up for the test.
+    rng = random.Random(16)
+    items, texts = [prose(rng, rng.randint(20, 120)) for _ in range(200)], []
+    for item in items:
+        place = rng.randrange(len(item) - n_dropped + 1)
+        copy = item[:place] + prose(rng, n_added) + item[place + n_dropped :]
+        texts.append(" ".join(prose(rng, 30) + copy + prose(rng, 30)))
+    items = [" ".join(item) for item in items]
+    exact = [(row, row, share(shingles(item), shingles(text))) for row, (item, text) in enumerate(zip(items, texts))]
+    matches = BenchmarkIndex(range(200), items, Screening()).matches(texts)
+    found = sorted((match["row"], match["item_id"], match["similarity"]) for match in matches)
+    assert found and found == [case for case in exact if case[2] >= 0.8]
+
+
+@pytest.mark.parametrize(("size", "threshold"), [(1, 0.8), (2, 0.9), (3, 0.5), (5, 0.8), (5, 1.0), (8, 0.3)])
+def test_overlapping_and_repetitive_items_equal_a_comparison_with_every_stretch(size, threshold):
+    def runs(words: list[str]) -> set[tuple]:
+        return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
+
+    # Made up from four words, so that shingles recur within and between items.
+    rng = random.Random(17)
+    items = [prose(rng, rng.randint(size, 40), "ka") for _ in range(12)]
+    texts = [prose(rng, rng.randrange(40), "ka") + edited(rng, item * 2, rng.randrange(3)) for item in items] + [[]]
+    expected = {}
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            width = len(item) + 2 * (int(len(item) * (1 - threshold)) + 1)
+            best = max(share(runs(item), runs(text[start : start + width])) for start in range(len(text) + 1))
+            if best >= threshold:
+                expected[row, number] = best
+    index = BenchmarkIndex(range(12), [" ".join(item) for item in items], Screening(size, threshold))
+    matches = index.matches([" ".join(text) for text in texts])
+    assert expected and {(match["row"], match["item_id"]): match["similarity"] for match in matches} == expected
+
+
 def test_a_repetitive_text_is_not_verified_at_every_word(monkeypatch):
     verify, verified = BenchmarkIndex._verify, []
     monkeypatch.setattr(BenchmarkIndex, "_verify", lambda *arguments: verified.append(1) or verify(*arguments))
