@@ -96,12 +96,11 @@ def discarded_rows(screened: DataFrame) -> DataFrame:
     return pad(screened.where("discarded").withColumn("reason", reason), QUARANTINE)
 
 
-def write_batch(store: Store, batch: Sized, clock: Clock, update_existing: bool, rewrite: bool = True) -> int:
+def write_batch(store: Store, batch: Sized, clock: Clock, update_existing: bool) -> int:
     """Insert the new targets of an accepted batch, upsert its metadata and return the number inserted.
 
     The metadata goes first. If the job stops in between, the targets still count as new on the next run,
-    which therefore completes the load. Without ``rewrite`` only the changed metadata is written, not the
-    merged table, which suits frequent small batches.
+    which therefore completes the load.
     """
     targets, metadata = store.table("stored_targets"), store.table("stored_metadata")
     stored = batch.narrow_down(targets.read(), "target_id")
@@ -110,10 +109,7 @@ def write_batch(store: Store, batch: Sized, clock: Clock, update_existing: bool,
     changes = batch.subset(registry.metadata_rows(stamped if update_existing else new))
 
     def write_metadata() -> None:
-        if rewrite:
-            metadata.replace(upsert(metadata.read(), changes.rows, changes.keys("target_id")))
-        else:
-            metadata.upsert(changes.rows)
+        metadata.replace(upsert(metadata.read(), changes.rows, changes.keys("target_id")))
 
     run_together(store.spark, write_metadata, lambda: _warn_of_ignored_changes(batch.rows, stored))
     return targets.append(registry.target_rows(new))

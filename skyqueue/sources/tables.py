@@ -5,7 +5,6 @@ goes to a new numbered subfolder and counts only once it is marked as complete::
 
     stored_targets/000001-append/      rows added to what came before
     stored_metadata/000002-replace/    the whole table; earlier writes no longer count
-    stored_metadata/000003-upsert/     rows that take the place of earlier ones with their key
 
 A stopped job leaves only an unmarked folder, which readers ignore. A frame that was read keeps pointing at
 the same files whatever is written later. Nothing is ever deleted, and a table takes one writer at a time.
@@ -22,9 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyqueue.errors import ConfigurationError
-from skyqueue.frames import empty_frame, project, stack_frames, upsert
-from skyqueue.operators.skew import first_per_key, join_increment
-from skyqueue.runtime import MAX_BROADCAST_KEYS, planner_would_broadcast
+from skyqueue.frames import empty_frame, project
+from skyqueue.operators.skew import join_increment
+from skyqueue.runtime import materialize_sized
 from skyqueue.schemas import INPUT_TABLES, TABLES, UPSERT_KEYS, Schema, ddl
 from skyqueue.sources import files
 from skyqueue.sources.mask_files import read_masks
@@ -32,9 +31,6 @@ from skyqueue.sources.mask_files import read_masks
 _PART_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>append|replace|upsert)(?:-(?P<label>.+))?")
 _COMPLETE_MARKER = "_COMPLETE"
 
-# Readers have to merge the pending upserts, so after this many the table is written out whole.
-MAX_PENDING_UPSERTS = 8
-
 Check = Callable[[DataFrame], object]
 
 
@@ -88,14 +84,9 @@ class Table:
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The whole table, or only the rows of some of its writes."""
         parts = self._parts_from_base() if parts is None else parts
-        rows = self._scan([part for part in parts if part.mode != "upsert"])
-        if not (pending := [part for part in parts if part.mode == "upsert"]):
-            return rows
-        changes = stack_frames([self._scan([part]).withColumn("_age", F.lit(-part.number)) for part in pending])
-        latest = first_per_key(changes, self.key, ["_age"]) if len(pending) > 1 else changes
-        keys = changes.select(*self.key)
-        are_few = planner_would_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS
-        return upsert(rows, latest.drop("_age"), F.broadcast(keys) if are_few else keys)
+        if unmerged := [part.path for part in parts if part.mode == "upsert"]:
+            raise ConfigurationError(f"Compact {unmerged} into the table with the release that wrote them")
+        return self._scan(parts)
 
     def read_written(self) -> DataFrame:
         """The rows written to this table, without those of its base."""
@@ -122,12 +113,15 @@ class Table:
         return self._write(rows, "replace", label, check)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put rows in the place of those with their ``key``, usually without rewriting the others."""
+        """Put rows in the place of those with their ``key``, nulls being equal, and write the table anew."""
         if not self.key:
             raise ConfigurationError(f"{self.folder} has no key to upsert by")
-        self._write(rows, "upsert", label)
-        if sum(part.mode == "upsert" for part in self.parts()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        if label is not None and self.find(label):
+            return
+        changes = materialize_sized(project(rows, self.schema))
+        keys = changes.subset(changes.rows.select(*(F.col(name).alias(f"_new_{name}") for name in self.key)))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key]
+        self.replace(changes.rows.unionByName(self.read().join(keys.lookup, same_key, "left_anti")), label)
 
     def _parts_from_base(self) -> list[Part]:
         parts = self.parts()

@@ -2,7 +2,7 @@
 
 The state is the table ``leading_versions``: the versions of each request that were its latest when they
 arrived. A late file is compared with it, so nothing needs a watermark and nothing is dropped for lateness.
-A small batch only scans the stored tables for its ids, and writes no more than its own rows.
+A small batch only scans the stored tables for its ids. It appends its own rows and writes the metadata anew.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock
         store.spark,
         lambda: versions.append(pad(leading, versions.schema), label),
         lambda: store.table("quarantine").append(invalid.unionByName(discarded_rows(screened)), label),
-        lambda: write_batch(store, kept, clock, options.load.update_existing, rewrite=False),
+        lambda: write_batch(store, kept, clock, options.load.update_existing),
     )
     is_first = versions.parts()[0].label == label
     match_and_publish(store, clock, options, arrived=None if is_first else kept.rows)

@@ -16,7 +16,6 @@ from skyqueue.plans.transfer import (
 )
 from skyqueue.runtime import session_settings
 from skyqueue.schemas import CATALOG
-from skyqueue.sources import tables
 from skyqueue.sources.csv_dumps import read_dump, write_dump
 from skyqueue.sources.database import Database, embedded_database
 from skyqueue.sources.tables import Store, Table
@@ -52,19 +51,34 @@ def test_a_table_appends_and_replaces_without_touching_its_base_or_earlier_reade
     assert rows_of(spark.read.parquet(table.base), "target_id") == [(1,)]
 
 
-def test_upserts_replace_whole_rows_and_are_folded_in_before_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_replace_whole_rows_and_leave_one_plain_dataset(spark, tmp_path):
     stored = [request(1, priority=1), request(2, priority=1)]
     table = make_store(spark, tmp_path, stored_metadata=stored).table("stored_metadata")
     for label, changes, modes, expected in [
-        ("a", {2: 2, 3: 2}, ["upsert"], [1, 2, 2]),
-        ("b", {3: None}, ["upsert", "upsert"], [1, 2, None]),
+        ("a", {2: 2, 3: 2}, ["replace"], [1, 2, 2]),
+        ("b", {3: None}, ["replace"], [1, 2, None]),
         ("c", {1: 4}, ["replace"], [4, 2, None]),
         ("a", {2: 2, 3: 2}, ["replace"], [4, 2, None]),
     ]:
         table.upsert(frame(spark, "stored_metadata", [request(n, priority=p) for n, p in changes.items()]), label)
         assert [part.mode for part in table.parts()] == modes
         assert rows_of(table.read(), "target_id", "priority") == list(enumerate(expected, 1))
+        assert rows_of(spark.read.parquet(*table.paths()), "target_id", "priority") == list(enumerate(expected, 1))
+
+
+def test_an_upsert_replaces_a_row_with_a_null_in_its_key(spark, tmp_path):
+    schema = {"day": "int", "program": "string", "total": "int"}
+    table = Table(spark, str(tmp_path / "totals"), schema, key=("day", "program"))
+    table.replace(frame(spark, schema, [{"day": 1, "total": 1}, {"day": 2, "total": 2}]))
+    table.upsert(frame(spark, schema, [{"day": 1, "total": 5}]))
+    assert rows_of(table.read()) == [(1, None, 5), (2, None, 2)]
+
+
+def test_a_table_with_unmerged_changes_is_refused_rather_than_read_without_them(spark, tmp_path):
+    (tmp_path / "000001-upsert").mkdir()
+    (tmp_path / "000001-upsert" / "_COMPLETE").touch()
+    with pytest.raises(ConfigurationError, match="000001-upsert"):
+        Table(spark, str(tmp_path), {"id": "bigint"}).read()
 
 
 def test_an_unfinished_write_does_not_count_and_a_label_is_written_once(spark, tmp_path):
