@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyqueue.runtime import materialize_sized, planner_would_broadcast
+from skyqueue.runtime import materialize_sized
 
 
 def join_hot_keys(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,10 +30,9 @@ def join_increment(rows: DataFrame, table: DataFrame, keys: str | Sequence[str],
     The rows are measured first. If they are indeed few, the table is only scanned for their first key, which
     must be an integer, instead of being shuffled.
     """
-    if not planner_would_broadcast(table):
-        measured = materialize_sized(rows)
-        rows, table = measured.rows, measured.narrow_down(table, keys if isinstance(keys, str) else keys[0])
-    return join_hot_keys(rows, table, keys, how)
+    measured = materialize_sized(rows)
+    narrowed = measured.narrow_down(table, keys if isinstance(keys, str) else keys[0])
+    return join_hot_keys(measured.rows, narrowed, keys, how)
 
 
 def top_per_key(

@@ -39,9 +39,6 @@ RECOMMENDED_SETTINGS = {
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
-# More keys than that are broadcast as a bitmap of this fixed size (a million longs), until it would be too full.
-KEY_BITMAP_BITS = 2**26
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without a master, spark-submit's is used."""
@@ -107,18 +104,13 @@ class Sized(NamedTuple):
         return F.broadcast(self.rows.select(key)) if self.has_few_keys else self.rows.select(key)
 
     def narrow_down(self, table: DataFrame, key: str) -> DataFrame:
-        """Drop most rows of a large table whose integer key is not among these, if that takes no shuffle.
-
-        With few keys all such rows go. A row whose key is among these always stays.
-        """
+        """The rows of a large table whose integer key is among these. With few keys, the table is not shuffled."""
         if self.has_few_keys:
             return table.join(self.keys(key), key, "left_semi")
-        if self.n_rows > KEY_BITMAP_BITS // 2:
-            return table
-        bit = f"pmod(xxhash64(bigint({key})), {KEY_BITMAP_BITS})"
-        word, mask = f"shiftright({bit}, 6)", f"shiftleft(1L, int({bit} & 63))"
-        bitmap = self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-        return table.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {mask}) <> 0"), "left_semi")
+        # Joining on the key's hash as well gives the join shuffles of its own, in which a hot key can be split.
+        spread = F.xxhash64(F.col(key).cast("bigint"))
+        rows, keys = (side.withColumn("_spread", spread) for side in (table, self.keys(key)))
+        return rows.join(keys, [key, "_spread"], "left_semi").drop("_spread")
 
     def subset(self, rows: DataFrame) -> Sized:
         """Some of these rows, for which the bounds still hold."""
@@ -137,12 +129,6 @@ def materialize_sized(frame: DataFrame) -> Sized:
     return Sized(*materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")))
 
 
-def planner_would_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of a frame is below its own threshold for broadcasting. No job is run."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's."""

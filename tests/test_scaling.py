@@ -73,13 +73,15 @@ def test_a_large_table_is_filtered_by_a_small_increment_before_it_is_shuffled(sp
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
-@pytest.mark.parametrize(("bits", "most_rows"), [(2**14, 7_000), (2**10, 100_000)], ids=["bitmap", "too_many_keys"])
-def test_narrowing_by_many_keys_never_loses_a_match(spark, monkeypatch, bits, most_rows):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 10)
-    monkeypatch.setattr(runtime, "KEY_BITMAP_BITS", bits)
+@pytest.mark.parametrize("most_keys", [1000, 10], ids=["few_keys", "many_keys"])
+def test_narrowing_keeps_exactly_the_matches_and_broadcasts_only_few_keys(
+    spark, as_on_a_cluster, monkeypatch, most_keys
+):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", most_keys)
     keys = runtime.materialize_sized(spark.range(-500, 500).selectExpr("int(id) AS id"))
-    kept = {key for (key,) in rows_of(keys.narrow_down(spark.range(-50_000, 50_000), "id"))}
-    assert kept >= set(range(-500, 500)) and len(kept) <= most_rows
+    kept = keys.narrow_down(spark.range(-50_000, 50_000), "id")
+    assert ("Broadcast" in plan_of(kept)) == (most_keys == 1000)
+    assert sorted(rows_of(kept)) == [(key,) for key in range(-500, 500)]
 
 
 def test_scratch_space_is_the_configured_folder_and_a_cluster_must_name_one():
