@@ -84,6 +84,26 @@ def _ranked_holders(held: DataFrame) -> DataFrame:
     return held.join(sizes, stretch).withColumn("id_rank", F.col("earlier") + place)
 
 
+def _placed_holders(held: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ranks of :func:`_ranked_holders` and the position of each ``catalogid``.
+
+    For all but the very popular ids, one shuffle serves the count, the rank and the join.
+    """
+    popular = materialize_sized(held.groupBy("catalogid").count().where(F.col("count") > _IDENTITIES_PER_RANGE))
+    in_order = Window.partitionBy("catalogid").orderBy("identity_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = (
+        held.join(popular.keys("catalogid"), "catalogid", "left_anti")
+        .withColumns({"id_rank": F.row_number().over(in_order), "n_associated": F.count("*").over(whole)})
+        .where("identity_id IS NOT NULL")
+        .join(positions, "catalogid", "left")
+    )
+    if not popular.n_rows:
+        return ordinary
+    held, positions = (popular.narrow_down(table, "catalogid") for table in (held, positions))
+    return stack_frames([ordinary, join_hot_keys(_ranked_holders(held), positions, "catalogid", "left")])
+
+
 def flat_rows(identities: DataFrame, catalog: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The lookup table from catalogue ids to identities: one row per identity and version that it has an id in.
 
@@ -91,18 +111,18 @@ def flat_rows(identities: DataFrame, catalog: DataFrame, only: DataFrame | None
     A row's ``pk`` is three times its identity plus the place of its version, so every table, delta and replica
     gives it the same one on any day. It wraps around at 64 bits, which only ids over 6 * 10^18 apart could notice.
     """
-    held = held_ids(identities).drop("last_updated")
+    versions = ", ".join(f"if(catalogid{version} = catalogid, {version}, NULL)" for version in VERSIONS)
+    held = held_ids(identities).selectExpr("catalogid", "identity_id", "ra", "decl", f"array({versions}) AS versions")
     positions = catalog.selectExpr("catalogid", "ra AS ra_catalogid", "decl AS decl_catalogid")
     if only is None:
-        ranked = join_hot_keys(_ranked_holders(held), positions, "catalogid", "left")
+        ranked = _placed_holders(held, positions)
     else:
-        concerned = join_increment(held_ids(only).select("catalogid").distinct(), positions, "catalogid", "left")
-        ranked = _ranked_holders(join_increment(concerned, held, "catalogid"))
-        ranked = ranked.join(only.select("identity_id"), "identity_id", "left_semi")
-    versions = ", ".join(f"if(catalogid{version} = catalogid, {version}, NULL)" for version in VERSIONS)
+        concerned = materialize_sized(held_ids(only).select("catalogid", "identity_id"))
+        ranked = _placed_holders(*(concerned.prune(table, "catalogid") for table in (held, positions)))
+        ranked = concerned.narrow_down(ranked, "identity_id")
     key = f"pmod(cast(identity_id AS decimal(19)) * {len(VERSIONS)} + slot + {2**63}, {2**64}) - {2**63}"
     flat = (
-        ranked.selectExpr("*", f"posexplode(array({versions})) AS (slot, version_id)")
+        ranked.selectExpr("*", "posexplode(versions) AS (slot, version_id)")
         .where("version_id IS NOT NULL")
         .withColumnsRenamed({"ra": "ra_identity", "decl": "decl_identity"})
         .withColumn("pk", F.expr(key))

@@ -92,7 +92,10 @@ def eligible_pairs(
 def _with_verdicts(store: Store, eligible: DataFrame, clock: Clock, options: NightlyOptions) -> DataFrame:
     """Eligible pairs with their brightness verdicts, in the columns that the observatories read."""
     design_modes, masks = store.read("design_modes"), store.read("bright_masks")
-    requests = eligible.drop("catalogid", "n_done").distinct()
+    requests = eligible.drop("catalogid", "n_done")
+    # Flags are merged per target anyway, so only the list by mode needs each request just once.
+    if options.by_mode:
+        requests = requests.distinct()
     verdicts = check_brightness(requests, design_modes, masks, clock.year, options.curves, "left")
     if options.by_mode:
         named = verdicts.withColumnsRenamed({"magnitude_valid": "mag_lim_valid", "neighbour_valid": "bn_valid"})

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from skyqueue import runtime
 from skyqueue.errors import ConfigurationError
+from skyqueue.operators import identities
 from skyqueue.operators.skew import broadcast_up_to, join_hot_keys, join_increment
 from skyqueue.queries import brightness, matching, observing, registry, sky, surveys
-from tests.builders import rows_of
+from skyqueue.sources.tables import Table
+from tests.builders import frame, rows_of, sky_object
 from tests.plans import plan_of, recorded_plans
 
 
@@ -84,6 +86,44 @@ def test_narrowing_keeps_exactly_the_matches_and_broadcasts_only_few_keys(
     assert sorted(rows_of(kept)) == [(key,) for key in range(-500, 500)]
 
 
+def test_many_neighbouring_keys_narrow_a_table_exactly_without_shuffling_it(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 10)
+    wanted = [-(2**63), *range(-100, 100, 3), 2**63 - 1]
+    stored = [None, -(2**63), 1 - 2**63, *range(-200, 200), 2, 2**63 - 2, 2**63 - 1]
+    keys, table = (frame(spark, {"id": "bigint"}, [{"id": key} for key in ids]) for ids in ([*wanted, 2, None], stored))
+    kept = runtime.materialize_sized(keys).narrow_down(table, "id")
+    assert "BroadcastHashJoin" in plan_of(kept)
+    assert rows_of(kept) == [(key,) for key in sorted([*wanted, 2])]
+
+
+def test_many_scattered_keys_shuffle_each_side_of_a_join_once(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 10)
+    joined = join_increment(spark.range(0, 10_000, 100), spark.range(5000), "id")
+    assert plan_of(joined).count("Exchange hashpartitioning") == 2
+    assert rows_of(joined) == [(key,) for key in range(0, 5000, 100)]
+
+
+def test_missing_rows_are_appended_without_a_shuffle(spark, as_on_a_cluster, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), {"id": "bigint"})
+    table.append(spark.range(10))
+    with recorded_plans(spark) as plans:
+        assert table.append_missing(spark.range(8, 15), ["id"]) == 5
+    assert not any("hashpartitioning" in plan for plan in plans)
+    assert rows_of(table.read()) == [(key,) for key in range(15)]
+
+
+@pytest.mark.parametrize("per_range", [2, 100], ids=["a_popular_id", "no_popular_id"])
+def test_only_the_holders_of_popular_ids_are_ranked_in_ranges(spark, as_on_a_cluster, monkeypatch, per_range):
+    monkeypatch.setattr(identities, "_IDENTITIES_PER_RANGE", per_range)
+    holders = frame(spark, "identities", [{"identity_id": n, "catalogid31": 7 if n < 5 else 8} for n in range(7)])
+    catalog = frame(spark, "sky_catalog", [sky_object(7, ra=1.0), sky_object(8, ra=2.0)])
+    expected = [*((n, 1.0, 5, n + 1) for n in range(5)), (5, 2.0, 2, 1), (6, 2.0, 2, 2)]
+    for only, rows in ((None, expected), (holders.where("identity_id % 3 = 0"), expected[::3])):
+        flat = identities.flat_rows(holders, catalog, only)
+        assert ("id_range" in plan_of(flat)) == (per_range == 2)
+        assert rows_of(flat, "identity_id", "ra_catalogid", "n_associated", "id_rank") == rows
+
+
 def test_scratch_space_is_the_configured_folder_and_a_cluster_must_name_one():
     def cluster(settings: dict, in_use: str | None = None) -> SimpleNamespace:
         chosen = [in_use]
