@@ -137,17 +137,20 @@ def check_brightness(
 
     checked = check_magnitudes(requests.where(valid_position()), design_modes, curves, how)
     moved = propagate_positions(apply_offsets(checked, F.col("offset_arcsec"), F.lit(0.0)), year)
-    spot = ["pixel", "design_mode", "fiber_type"]
+    mask = ["design_mode", "fiber_type"]
     pointings = materialize_sized(
-        with_pixel(moved, MASK_NSIDE).select("target_id", *spot, "waived", "offset_arcsec", "magnitude_valid")
+        with_pixel(moved, MASK_NSIDE).select("target_id", "pixel", *mask, "waived", "offset_arcsec", "magnitude_valid")
     )
-    spoilt = pointings.narrow_down(masks.select(*spot), "pixel").distinct()
+    # A join on the pixel alone keeps a request's rows together, so they compress well and are merged before a shuffle.
+    hit = pointings.narrow_down(masks.select("pixel", *mask).dropna(), "pixel")
+    spoilt = hit.groupBy("pixel").agg(F.collect_set(F.struct(*mask)).alias("spoilt_in"))
+    is_spoilt = F.array_contains("spoilt_in", F.struct(*mask)).eqNullSafe(True)
     # Masks compress so well that the planner, going by their files, would broadcast millions of pixels.
     return (
-        join_hot_keys(pointings.rows, spoilt.withColumn("spoilt", F.lit(True)).hint("merge"), spot, "left")
+        join_hot_keys(pointings.rows, spoilt.hint("merge"), "pixel", "left")
         .join(modes, "design_mode", "left")
-        .withColumn("neighbour_valid", F.expr("spoilt IS NULL OR NOT mask_in_force"))
-        .drop("fiber_type", "spoilt")
+        .withColumn("neighbour_valid", ~is_spoilt | ~F.col("mask_in_force"))
+        .drop("fiber_type", "spoilt_in")
     )
 
 

@@ -103,7 +103,7 @@ def write_batch(store: Store, batch: Sized, clock: Clock, update_existing: bool)
     which therefore completes the load.
     """
     targets, metadata = store.table("stored_targets"), store.table("stored_metadata")
-    stored = batch.narrow_down(targets.read(), "target_id")
+    stored = batch.prune(targets.read(), "target_id")
     stamped = registry.stamp_provenance(batch.rows, added=F.lit(clock.now), modified=F.lit(clock.now))
     new = registry.new_targets(stamped, stored)
     changes = batch.subset(registry.metadata_rows(stamped if update_existing else new))
