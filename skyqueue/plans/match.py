@@ -39,7 +39,7 @@ def crossmatch(
     targets, links = store.read("stored_targets"), store.read("catalog_links")
     known = target_links(links)
     if candidates is not None:
-        targets, known = (candidates.narrow_down(table, "target_id") for table in (targets, known))
+        targets, known = candidates.narrow_down(targets, "target_id"), candidates.prune(known, "target_id")
     tables = map(store.read, ("identities", "survey_sources", "sky_catalog"))
     found = match_targets(unmatched_targets(targets, known), links, *tables, plan)
     if dry_run:

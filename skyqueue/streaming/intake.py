@@ -44,7 +44,7 @@ def take_in_batch(store: Store, submissions: DataFrame, label: str, clock: Clock
     versions = store.table("leading_versions")
     batch, invalid = accept(submissions, clock, options.load)
     accepted = materialize_sized(batch)
-    leading = materialize(not_superseded(accepted.rows, accepted.narrow_down(versions.read(), "target_id")))
+    leading = materialize(not_superseded(accepted.rows, accepted.prune(versions.read(), "target_id")))
     screened, _ = screen_batch(store, leading, clock, options.load)
     kept = accepted.subset(screened.where("NOT discarded"))
     run_together(

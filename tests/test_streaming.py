@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyarrow import csv, parquet
 
+from skyqueue import runtime
 from skyqueue.runtime import session_settings
 from skyqueue.schemas import SUBMISSION, TABLES
 from skyqueue.settings import FIRST_IDENTITY_ID, MatchPlan
@@ -82,6 +83,20 @@ def test_a_replayed_intake_reissues_no_id_and_a_discarded_target_stays_out(spark
     assert rows_of(store.read("quarantine"), "target_id", "reason") == [(3, "magnitude_limit")]
 
 
+def test_a_large_later_batch_meets_the_known_versions_in_one_join(
+    spark, tmp_path, arrivals, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 0)
+    store = make_store(spark, tmp_path, stored_targets=(), stored_metadata=())
+    later = [request(1, priority=1, added_on=date(2024, 1, 1)), request(2, priority=2, added_on=date(2025, 2, 1))]
+    for number, rows in enumerate(([request(1, priority=7), request(2, priority=7)], later)):
+        parquet.write_table(arrow_table(TABLES["submissions"], rows), Path(arrivals.folder, f"{number}.parquet"))
+        with recorded_plans(spark) as plans:
+            start_intake(store, arrivals, CLOCK, LOAD_ONLY).awaitTermination()
+    assert [plan.count("SortMergeJoin") for plan in plans if "_known" in plan] == [1]
+    assert rows_of(store.read("stored_metadata"), "target_id", "priority") == [(1, 7), (2, 2)]
+
+
 def test_a_later_batch_shuffles_no_whole_stored_table(spark, tmp_path, arrivals, as_on_a_cluster):
     store = make_store(
         spark,
