@@ -3,8 +3,8 @@
 A text starts as single characters. An agenda holds every adjacent pair that spells a piece, best score first
 and leftmost among equals; its top pair is merged and the new neighbours join it, until it is empty. No merge
 crosses a place whose two characters are adjacent in no piece, so a text is first cut at all such places, and
-a batch merges each distinct segment once. Only Unicode normalisation is left to the sentencepiece library,
-against which the results of every Arrow batch are then checked.
+a task merges each distinct segment once, as far as its bounded memory of them reaches. Only Unicode normalisation
+is left to the sentencepiece library, against which every merged segment and every decoded text is then checked.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ from skyqueue.llm.vocabulary import WORD_START, Vocabulary
 _BATCH_BYTES = 2**20
 _BATCH_IDS = 2**19
 _BYTES_MERGED_TOGETHER = 2**15
+_REMEMBERED_BYTES = 2**23
+_SEGMENTS_CHECKED_TOGETHER = 64
+_SEPARATOR = "\n"
 _LONGEST_SHORT_SEGMENT = 48
 _NO_MERGE = 2**30
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
@@ -49,7 +52,10 @@ _Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Encoder:
-    """Turns texts into ids. Short segments work off their agendas side by side in arrays; any other uses a heap."""
+    """Turns texts into ids. Short segments work off their agendas side by side in arrays; any other uses a heap.
+
+    ``is_confirmed`` holds as long as the library has given the same ids for every segment that was merged.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary, self.library, pieces = vocabulary, vocabulary.processor(), vocabulary.pieces
@@ -74,6 +80,9 @@ class Encoder:
         for first, second in {pair for piece in vocabulary.pieces for pair in pairwise(piece.encode())}:
             self._is_cut[first, second] = False
 
+        self._known_segments = self._known_ids = pa.array([], pa.binary())
+        self.is_confirmed = True
+
     def merge(self, segment: str) -> list[int]:
         """The ids of a normalised string. A character that is no piece becomes the pieces of its bytes."""
         cost_of, size = self._costs.get, len(segment)
@@ -141,6 +150,32 @@ class Encoder:
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([plain, pa.array(others, pa.binary())]).take(places)
 
+    def _library_confirms(self, segments: pa.Array, merged: pa.Array) -> bool:
+        """Whether the library gives segments these ids. It gets several in each call, each after a separator."""
+        separator_ids = array("i", self.merge(_SEPARATOR))
+        n_prefix_ids = len(self.library.encode(_SEPARATOR)) - len(separator_ids)
+        data, offsets = bytes_of(pc.binary_join_element_wise(b"", segments, _SEPARATOR.encode()))
+        groups = binary_array(data, np.r_[offsets[:-1:_SEGMENTS_CHECKED_TOGETHER], len(data)]).cast(pa.string())
+        expected = [self.library.encode_as_numpy(group)[n_prefix_ids:] for group in groups.to_pylist()]
+        packed, _ = bytes_of(pc.binary_join_element_wise(b"", merged, separator_ids.tobytes()))
+        return np.array_equal(packed.view(np.int32), np.concatenate(expected))
+
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        """The packed ids of distinct segments. Those that are not remembered are merged and checked."""
+        found = pc.index_in(self._known_segments, value_set=segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new, ids = segments.filter(places < 0), self._known_ids
+        if len(new):
+            blocks = bounded_slices(pc.binary_length(new).to_numpy(), _BYTES_MERGED_TOGETHER)
+            merged = pa.concat_arrays([self._merge_all(new[block]) for block in blocks])
+            self.is_confirmed = self.is_confirmed and self._library_confirms(new, merged)
+            places[places < 0] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, merged])
+            if self._known_segments.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+                self._known_segments, self._known_ids = pa.concat_arrays([self._known_segments, new]), ids
+        return ids.take(places)
+
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset into them."""
         normalised = [self.library.normalize(text).replace(WORD_START, " ") for text in texts]
@@ -150,9 +185,7 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(data, cuts).dictionary_encode()
-        blocks = bounded_slices(pc.binary_length(segments.dictionary).to_numpy(), _BYTES_MERGED_TOGETHER)
-        merged = pa.chunked_array([self._merge_all(segments.dictionary[block]) for block in blocks], pa.binary())
-        packed, segment_offsets = bytes_of(merged.combine_chunks().take(segments.indices))
+        packed, segment_offsets = bytes_of(self._ids_of(segments.dictionary).take(segments.indices))
         return packed.view(np.int32), segment_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
 
@@ -198,7 +231,7 @@ def _encoding(vocabulary: Vocabulary, add_start: bool, add_end: bool, check_ever
         for batch in small_batches(batches, _BATCH_BYTES):
             encoder, texts = encoder or Encoder(vocabulary), batch["text"].to_pylist()
             ids, offsets = encoder.encode(texts)
-            for row in range(0, len(texts), check_every):
+            for row in [0] if encoder.is_confirmed else range(0, len(texts), check_every):
                 expected = encoder.library.encode_as_numpy(texts[row])
                 if not np.array_equal(ids[offsets[row] : offsets[row + 1]], expected):
                     raise ValueError(f"sentencepiece encodes document {batch['doc_id'][row]} differently")
@@ -241,15 +274,17 @@ def encode_documents(
 
     A null text is empty and gets only the requested start and end ids. The strings of control pieces are
     ordinary text. Rows are independent, so null or repeated ids pass through, and other columns are ignored.
-    Of each batch, the first and every ``check_every``-th text is also encoded by the sentencepiece library, and
-    a difference fails the job; that is how a model of another type, or with user-defined symbols, is refused.
+    The sentencepiece library also encodes every distinct segment of the texts, and the first text of each batch.
+    Once a segment differs, it encodes every ``check_every``-th text whole, and a difference there fails the job;
+    that is how a model of another type, or with user-defined symbols, is refused.
     """
     return _texts(docs).mapInArrow(_encoding(vocabulary, add_start, add_end, check_every), _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, check_every: int = 1) -> DataFrame:
-    """Rows of ``doc_id`` and ``ids`` with the ``text`` that they spell, checked as in :func:`encode_documents`.
+    """Rows of ``doc_id`` and ``ids`` with the ``text`` that they spell.
 
+    The library also decodes the first and every ``check_every``-th list of each batch; a difference fails the job.
     A null list is empty. An id that is null or outside the vocabulary is spelled like the unknown piece.
     """
     lists = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))

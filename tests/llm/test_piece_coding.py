@@ -3,12 +3,15 @@
 import hashlib
 import random
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from skyqueue.llm import piece_coding
 from skyqueue.llm.piece_coding import Decoder, Encoder, decode_documents, encode_documents
 from skyqueue.llm.queries import piece_round_trip
 from skyqueue.llm.vocabulary import load_vocabulary
@@ -54,6 +57,34 @@ def test_a_disagreement_with_the_library_fails_the_job(spark):
         encode_documents(documents(spark, [(7, "the")]), replace(VOCABULARY, pieces=without_a_piece)).collect()
 
 
+def encoded_in_one_task(batches, vocabulary=VOCABULARY):
+    batches = [pa.record_batch({"doc_id": range(len(texts)), "text": texts}) for texts in batches]
+    encode = piece_coding._encoding(vocabulary, add_start=False, add_end=False, check_every=1)
+    return [ids for batch in encode(batches) for ids in batch["ids"].to_pylist()]
+
+
+def test_a_disagreement_in_a_later_text_of_a_later_batch_fails_too():
+    without_a_piece = {piece: entry for piece, entry in VOCABULARY.pieces.items() if piece != " the"}
+    with pytest.raises(ValueError, match="encodes document 2 differently"):
+        encoded_in_one_task([["a"], ["a", "b", "in the sky", "c"]], replace(VOCABULARY, pieces=without_a_piece))
+
+
+def test_the_library_checks_a_recurring_word_once():
+    texts = [f"{'a faint star beside a bright one ' * 20}{number}" for number in range(100)]
+    kind = type(LIBRARY)
+    with mock.patch.object(kind, "encode_as_numpy", autospec=True, side_effect=kind.encode_as_numpy) as checks:
+        assert encoded_in_one_task([texts[:50], texts[50:]]) == LIBRARY.encode(texts)
+    assert 0 < sum(len(call.args[1]) for call in checks.call_args_list) < 3 * len(texts[0])
+
+
+def test_segments_that_do_not_fit_the_memory_are_encoded_all_the_same(monkeypatch):
+    monkeypatch.setattr(piece_coding, "_REMEMBERED_BYTES", 100)
+    texts = ["a faint star", " ".join(prose(random.Random(3), 300)), "a bright star", "", "a bright star"]
+    encoder = Encoder(VOCABULARY)
+    assert [encoder.encode([text])[0].tolist() for text in texts] == LIBRARY.encode(texts)
+    assert encoder.is_confirmed and 0 < encoder._known_segments.nbytes + encoder._known_ids.nbytes <= 100
+
+
 def test_the_stored_documents_equal_the_library(spark, small_tables):
     expected = []
     for doc_id, text in sorted(stored_rows(small_tables, "documents", "doc_id", "text")):
